@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -14,6 +15,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.days import DayRange
+from tillbook.plans.load import LoadJob
 from tillbook.sources.exports import PRODUCT_ITEM_SCHEMA, PURCHASE_SCHEMA, RUN_REQUEST_SCHEMA
 from tillbook.sources.feeds import FEEDS, Events
 from tillbook.sources.schemas import Schema
@@ -55,6 +58,10 @@ def day(text: str) -> date:
     return date.fromisoformat(text if len(text) == 10 else f"2023-{text}")
 
 
+def days(start: str, end: str | None = None) -> DayRange:
+    return DayRange(day(start), day(end or start))
+
+
 def event(purchase_id: int | None, at: str, landed: str | None = None, **values: Any) -> Row:
     """An event that is dated, and by default lands, on the day of its time."""
     instant = datetime.fromisoformat(at)
@@ -133,3 +140,23 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
 def data_files(folder: str | Path) -> set[Path]:
     """The Parquet files under a folder. Every write uses new names."""
     return set(Path(folder).rglob("*.parquet"))
+
+
+def contents(job: LoadJob) -> dict[str, Counter]:
+    """The rows of a load job's tables, without the columns that tell when they were written."""
+    tables = {"history": job.history, "snapshots": job.snapshots, "closings": job.closings}
+    incidental = ("created_at", "period", "opened_by", "closed_by")
+    return {name: bag(table.read().drop(*incidental)) for name, table in tables.items()}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a `with` block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -1,0 +1,188 @@
+"""The command line: one subcommand per job."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillbook.analytics import queries as analytics
+from tillbook.days import incremental_days, parse_day, replay_days
+from tillbook.models import queries as models
+from tillbook.plans import catalog, reports
+from tillbook.plans import queries as plans
+from tillbook.plans.event_history import EventHistory
+from tillbook.plans.facts import FactTable
+from tillbook.plans.incremental import IncrementalJob
+from tillbook.plans.replay import ReplayJob
+from tillbook.plans.requests import run_requests
+from tillbook.quality import queries as quality
+from tillbook.session import build_session
+from tillbook.sources import queries as sources
+from tillbook.sources.bronze import DayFolders
+from tillbook.sources.exports import read_events, read_run_requests
+from tillbook.streaming import activity, ingest, monitors, purchases, totals
+from tillbook.streaming import queries as streaming
+from tillbook.streaming.job import Inbox
+
+LOAD_JOBS = {"replay": ReplayJob, "incremental": IncrementalJob}
+STREAM_JOBS = {
+    "ingest": ingest.CleanIngest,
+    "state": purchases.CurrentState,
+    "history": purchases.LiveHistory,
+    "daily-gmv": totals.ApprovedDailyGmv,
+    "top-producers": totals.TopProducers,
+    "item-match": monitors.ApprovalItemMatch,
+    "missing-subsidiary": monitors.MissingSubsidiaryAlerts,
+    "status-windows": activity.StatusWindows,
+    "bursts": activity.ChangeBursts,
+}
+QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    name: function
+    for module in (sources, plans, quality, analytics, streaming, models)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+
+_PATHS = {
+    "data_dir": "folder with one <table>.parquet per input table",
+    "bronze": "root of the <feed>/year=/month=/day= folders",
+    "inbox": "folder with one subfolder per feed, in which files arrive",
+    "output": "folder of the job's tables",
+}
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one subcommand. Bad arguments are refused before Spark starts or anything is written."""
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if "days_rule" in args:
+        try:
+            args.days = args.days_rule(args.start, args.end)
+        except ValueError as error:
+            parser.error(str(error))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillbook").setLevel(logging.INFO)
+    args.action(spark or build_session(f"tillbook {args.command}"), args)
+
+
+def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the three feeds in day folders."""
+    DayFolders(spark, args.bronze).land(read_events(spark, args.data_dir))
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replay all events for yesterday, one day or an inclusive range."""
+    job = ReplayJob(spark, args.output, count_later_days=args.count_later_days)
+    job.run(read_events(spark, args.data_dir), args.days)
+    if args.facts:
+        snapshots = job.snapshots.read(job.snapshots.partitions_for(args.days))
+        FactTable(spark, args.output).load(snapshots, args.days)
+
+
+def _requests(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry out all replay requests in the scheduler's log."""
+    events, requests = read_events(spark, args.data_dir), read_run_requests(spark, args.data_dir)
+    run_requests(ReplayJob(spark, args.output), events, requests)
+
+
+def _incremental(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the day folders of a range into the stored history."""
+    job = IncrementalJob(spark, args.output, dated_by_arrival=args.dated_by_arrival)
+    job.run_from_folders(args.bronze, args.days, args.text_ids)
+    if args.publish:
+        catalog.publish(job.history, args.publish)
+
+
+def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Restore the incremental history to how it was after a day."""
+    IncrementalJob(spark, args.output).history.roll_back(args.day)
+
+
+def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the gap-free history from all events."""
+    EventHistory(spark, f"{args.output}/event_history").rebuild(read_events(spark, args.data_dir))
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the history and the closings of a load job, with their summaries."""
+    job = LOAD_JOBS[args.job](spark, args.output)
+    for title, table, summarize in (
+        ("History", job.history, reports.history_counts),
+        ("Monthly GMV", job.closings, reports.gmv_by_subsidiary),
+    ):
+        if table.exists():
+            print(f"{title}:")
+            table.read().show(args.rows, truncate=False)
+            summarize(table).show(args.rows, truncate=False)
+        else:
+            print(f"{title}: {table.path} does not exist yet.")
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start or resume a streaming job."""
+    job = STREAM_JOBS[args.job](spark, args.output)
+    job.start(Inbox(spark, args.inbox, args.files_per_batch), args.every).awaitTermination()
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a named query on a data folder."""
+    result = QUERIES[args.name](spark, args.data_dir)
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(args.rows, truncate=False)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("tillbook", description="Purchase history and GMV on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, action: Callable[..., None], *paths: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(action=action)
+        for path in paths:
+            added.add_argument(path, help=_PATHS[path])
+        return added
+
+    command("land", _land, "data_dir", "bronze")
+    command("requests", _requests, "data_dir", "output")
+    command("rebuild", _rebuild, "data_dir", "output")
+    command("rollback", _rollback, "output").add_argument("day", type=parse_day)
+
+    replay = command("replay", _replay, "data_dir", "output")
+    replay.set_defaults(days_rule=replay_days)
+    replay.add_argument("start", nargs="?", help="yyyy-MM-dd; yesterday by default")
+    replay.add_argument("end", nargs="?", help="yyyy-MM-dd; the start by default")
+    replay.add_argument("--facts", action="store_true", help="load the fact table as well")
+    replay.add_argument(
+        "--count-later-days", action="store_true", help="let closings count later snapshots too"
+    )
+
+    incremental = command("incremental", _incremental, "bronze", "output")
+    incremental.set_defaults(days_rule=incremental_days)
+    for bound in ("--start", "--end"):
+        incremental.add_argument(bound, help="yyyy-MM-dd; yesterday by default")
+    incremental.add_argument("--text-ids", action="store_true", help="ids are not numbers")
+    incremental.add_argument("--publish", metavar="DATABASE", help="expose the history to SQL")
+    incremental.add_argument(
+        "--dated-by-arrival", action="store_true", help="date versions by their landing day"
+    )
+
+    report = command("report", _report, "output")
+    report.add_argument("--job", choices=LOAD_JOBS, default="replay")
+    report.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
+    stream = command("stream", _stream, "inbox", "output")
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--every", help="batch interval such as '5 minutes'; else catch up and stop")
+    stream.add_argument("--files-per-batch", type=int)
+
+    query = command("query", _query, "data_dir")
+    query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
+    query.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
+    query.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
+    return parser

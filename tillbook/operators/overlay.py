@@ -18,10 +18,6 @@ from tillbook.sources.schemas import select_as
 
 STATE_COLUMNS = (*ALL_ATTRIBUTES, "transaction_date")
 
-# Columns in which a state can differ from the last version without becoming one: the date is no
-# attribute, and empty text over null is no change. Such a difference lasts for its day only.
-_FLEETING = ("transaction_date", "subsidiary", "purchase_status")
-
 _VIEW = StateView(
     *ALL_ATTRIBUTES,
     "item_prod_item_id",
@@ -61,11 +57,21 @@ def overlay(updates: DataFrame, current: DataFrame) -> DataFrame:
     return _as_spans(_lay_over(updates.unionByName(seeds, allowMissingColumns=True)))
 
 
+def _fleeting(states: DataFrame) -> list[str]:
+    """The columns in which a state can differ from the last version without becoming one.
+
+    The date is no attribute, and empty text over null is no change. Such a difference lasts for
+    its day only, since the next day starts from the version again.
+    """
+    texts = (name for name, kind in states.dtypes if name in ALL_ATTRIBUTES and kind == "string")
+    return ["transaction_date", *texts]
+
+
 def _lay_over(updates: DataFrame) -> DataFrame:
     """Each day's state, with its fleeting columns both for `today` and as they are `kept`."""
     ordered = Window.partitionBy("purchase_id").orderBy(DAYS.step)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    columns = updates.columns
+    columns, fleeting = updates.columns, _fleeting(updates)
 
     def carried(name: str, value: Column) -> Column:
         newest = F.last(value, ignorenulls=True).over(so_far)
@@ -76,16 +82,16 @@ def _lay_over(updates: DataFrame) -> DataFrame:
     # Carrying every update is enough to find the versions, as a forgotten update changed nothing.
     states = updates.withColumns(
         {
-            "brought": F.struct(*_FLEETING),
+            "brought": F.struct(*fleeting),
             DAYS.until: F.lead(DAYS.step).over(ordered),
             **{name: carried(name, F.col(name)) for name in ALL_ATTRIBUTES},
         }
     )
     states = states.withColumn("is_version", is_change(states, ALL_ATTRIBUTES, DAYS.step))
     versioned = F.when(F.col("is_version"), F.col("brought"))
-    kept = F.struct(*(carried(name, versioned[name]).alias(name) for name in _FLEETING))
+    kept = F.struct(*(carried(name, versioned[name]).alias(name) for name in fleeting))
     today = F.struct(
-        *(F.coalesce(f"brought.{name}", f"kept.{name}").alias(name) for name in _FLEETING)
+        *(F.coalesce(f"brought.{name}", f"kept.{name}").alias(name) for name in fleeting)
     )
     return states.withColumn("kept", kept).withColumn("today", today)
 
@@ -104,6 +110,6 @@ def _as_spans(states: DataFrame) -> DataFrame:
     return states.select(
         "purchase_id",
         (F.col("is_version") & day.isNotNull()).alias("is_version"),
-        *(name for name in ALL_ATTRIBUTES if name not in _FLEETING),
+        *(name for name in ALL_ATTRIBUTES if name not in _fleeting(states)),
         F.inline(spans),
     )

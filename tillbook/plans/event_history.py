@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.days import ONE_DAY
 from tillbook.functions.changes import BOOKING_ATTRIBUTES
 from tillbook.functions.money import gmv
+from tillbook.operators.joins import join_summary
 from tillbook.operators.spans import DAYS
 from tillbook.operators.state import StateView
 from tillbook.operators.timeline import daily_timeline, timeline
@@ -54,7 +55,7 @@ class EventHistory:
             self.table.merge(versions, since, through)
 
     def repair(self, events: Events, landed_after: date, through: date) -> DataFrame:
-        """Fold in the events dated through `through` that landed after `landed_after`.
+        """Fold the events that landed after `landed_after` into a history that ends on `through`.
 
         Only their purchases are replayed. Returns the versions that were inserted, deleted, or
         updated in a tracked value or their end, with the new values, or the old ones if deleted.
@@ -64,9 +65,9 @@ class EventHistory:
         with Scratch(self.table.spark) as scratch:
             late = stacked.where(F.col("landing_date") > landed_after).select("purchase_id")
             affected = scratch.keep(late.distinct())
-            replayed = timeline(stacked.join(affected, "purchase_id", "left_semi"), self.view)
+            replayed = join_summary(stacked, affected, ["purchase_id"], "left_semi")
             old = self.table.read().join(affected, "purchase_id", "left_semi")
-            new = self.table.filed(self._versions(replayed))
+            new = self.table.filed(self._versions(timeline(replayed, self.view)))
             changes = materialize(differences(old, new, [*self.view.attributes, "valid_to"]))
         wrong, right = (changes.where(F.isnotnull(s)).select(f"{s}.*") for s in ("old", "new"))
         self.table.correct(wrong, right)

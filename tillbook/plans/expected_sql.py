@@ -6,6 +6,7 @@ from tillbook.sources.sql_parts import (
     EVENT_DAYS,
     EVERYTHING,
     FOREVER,
+    USABLE_EVENTS,
     YEAR_TO_DATE,
     days_between,
     differs_from_day_before,
@@ -138,6 +139,19 @@ FROM written JOIN closings USING (turn)
 QUALIFY turn = max(turn) OVER (PARTITION BY day)
 """
 
+STALE_REPLAY_DAYS = f"""
+WITH {USABLE_EVENTS},
+last_runs AS (
+    SELECT processing_date AS day, request_id, submitted_at::DATE AS submitted_on
+    FROM ({RUN_DATES}) JOIN run_requests USING (request_id, job_name) WHERE job_name = 'replay'
+    QUALIFY row_number() OVER (PARTITION BY day ORDER BY submitted_at DESC, request_id DESC) = 1)
+SELECT day AS transaction_date, request_id, count(purchase_id) AS missed_events,
+       count(DISTINCT purchase_id) AS missed_purchases, max(landing_date) AS last_landing
+FROM ({YEAR_TO_DATE}) LEFT JOIN last_runs USING (day)
+LEFT JOIN all_events a ON a.transaction_date = day AND (landing_date >= submitted_on) IS NOT FALSE
+GROUP BY day, request_id HAVING request_id IS NULL OR missed_events > 0
+"""
+
 _RERUN_CUTS = f"""
 SELECT day, if(day = DATE '2023-07-14', {FOREVER}, day) AS known_through
 FROM ({listed_days("2023-07-13", "2023-07-14", "2023-07-15")})"""
@@ -202,6 +216,21 @@ WHERE as_of_date IN (last_day(reference_month), DATE '2023-07-31')
 GROUP BY reference_month, subsidiary
 """
 
+_LATEST = "QUALIFY recency = max(recency) OVER (PARTITION BY purchase_id)"
+
+LATEST_FEED_STATES = f"""
+WITH {USABLE_EVENTS}
+SELECT purchase_id, buyer_id, producer_id, p.prod_item_id, release_date, order_date,
+       purchase_status, p.transaction_datetime AS purchase_event_at,
+       p.transaction_date AS purchase_event_date, i.product_id,
+       i.prod_item_id AS item_prod_item_id, item_quantity, purchase_value AS unit_price,
+       i.transaction_datetime AS item_event_at, i.transaction_date AS item_event_date, subsidiary,
+       e.transaction_datetime AS extra_event_at, e.transaction_date AS extra_event_date
+FROM (FROM p WHERE transaction_date <= DATE '2023-07-15' {_LATEST}) p
+FULL JOIN (FROM i WHERE transaction_date <= DATE '2023-07-15' {_LATEST}) i USING (purchase_id)
+FULL JOIN (FROM e WHERE transaction_date <= DATE '2023-07-15' {_LATEST}) e USING (purchase_id)
+"""
+
 SNAPSHOT_FULL_HASHED = f"""
 WITH {snapshots_on(listed_days("2023-07-15"))}
 SELECT {_WIDE}, coalesce(item_gmv, 0) AS item_gmv, {sha256_of(EVERYTHING)} AS hash_diff FROM states
@@ -223,12 +252,25 @@ SELECT {_BOOKED}, item_gmv, {sha256_of(BOOKING)} AS hash_diff, valid_from, valid
 FROM history
 """
 
+HISTORY_AS_OF = f"""
+SELECT * FROM ({SCD2_HISTORY}) WHERE valid_from <= DATE '2023-06-30'
+QUALIFY valid_from = max(valid_from) OVER (PARTITION BY purchase_id)
+"""
+
 SCD2_MERGE = f"""
 WITH RECURSIVE {DAY_BY_DAY}
 SELECT {_WIDE}, item_gmv, processing_date AS valid_from, closed_on AS valid_to, is_current
 FROM history
 """
 
+HISTORY_CHANGE_FEED = f"""
+WITH versions AS MATERIALIZED ({SCD2_MERGE})
+SELECT 'close' AS action, valid_to AS load_day, * FROM versions WHERE valid_to = DATE '2023-07-15'
+UNION ALL
+SELECT 'insert', valid_from, * REPLACE (NULL AS valid_to, true AS is_current)
+FROM versions WHERE valid_from = DATE '2023-07-15'
+"""
+
 HISTORY_ROLLBACK = f"""
 WITH RECURSIVE {DAY_BY_DAY}
 SELECT {_WIDE}, processing_date AS valid_from,

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.days import ONE_DAY
+from tillbook.days import ONE_DAY, DayRange
 from tillbook.functions.changes import change_hash
 from tillbook.functions.dates import month_start
 from tillbook.operators.versions import VERSION_KEY, close_superseded, undo
@@ -68,6 +68,20 @@ class HistoryTable(Table):
         ended = (F.col("valid_to") <= day).eqNullSafe(True)
         return self.read().where((F.col("valid_from") <= day) & ~ended)
 
+    def change_feed(self, days: DayRange) -> DataFrame:
+        """What the loads of `days` did, for keeping a copy of the history in another system.
+
+        There is a row for each version that they closed and each that they inserted (`action`),
+        as it stood after its `load_day`. Applying the rows in that order, matched on purchase_id
+        and processing_date, takes the copy from the day before `days` to their end.
+        """
+        stored = self.read(self._changed_since(days.start))
+        inserted = undo(stored, opened=F.lit(False), closed=F.lit(True)).selectExpr(
+            "'insert' AS action", "processing_date AS load_day", "*"
+        )
+        closed = stored.selectExpr("'close' AS action", "closed_on AS load_day", "*")
+        return inserted.unionByName(closed).where(days.covers("load_day")).drop("period")
+
     def filed(self, versions: DataFrame, through: date | None = None) -> DataFrame:
         """`versions` in the table's layout, with the period they belong in after a load."""
         closed_period = F.least(F.last_day("closed_on"), F.lit(through).cast("date"))

@@ -49,9 +49,9 @@ class IncrementalJob(LoadJob):
         super().__init__(spark, root, outputs)
         self.dated_by_arrival = dated_by_arrival
 
-    def run_from_folders(self, input_root: str, days: DayRange) -> None:
+    def run_from_folders(self, input_root: str, days: DayRange, text_ids: bool = False) -> None:
         """Load `days` from their day folders under `input_root`."""
-        self.run(DayFolders(self.spark, input_root).read_events(days), days)
+        self.run(DayFolders(self.spark, input_root).read_events(days, text_ids), days)
 
     def _spans(self, events: Events, days: DayRange) -> DataFrame:
         updates = daily_updates(filter_events(events, days.covers("landing_date")))

@@ -24,10 +24,10 @@ log = logging.getLogger(__name__)
 
 
 class Output(Enum):
-    """The tables of a load job, in the order in which it writes them."""
+    """The tables of a load job in writing order. The history is first, as it can refuse a run."""
 
-    SNAPSHOTS = "snapshots"
     HISTORY = "history"
+    SNAPSHOTS = "snapshots"
     CLOSINGS = "closings"
 
 
@@ -62,8 +62,8 @@ class LoadJob(ABC):
     def steps(self, events: Events, days: DayRange) -> Iterator[Output]:
         """Load `days`, yielding after each table. The run is complete only once exhausted."""
         writers = {
-            Output.SNAPSHOTS: self._write_snapshots,
             Output.HISTORY: self._write_history,
+            Output.SNAPSHOTS: self._write_snapshots,
             Output.CLOSINGS: self._write_closings,
         }
         with self.runs.running(days) as run, Scratch(self.spark) as scratch:

@@ -18,6 +18,7 @@ from tillbook.functions.changes import BOOKING_ATTRIBUTES
 from tillbook.plans import catalog, reports, requests, states
 from tillbook.plans.event_history import EventHistory
 from tillbook.plans.facts import FactTable
+from tillbook.plans.history import HistoryTable
 from tillbook.plans.incremental import IncrementalJob
 from tillbook.plans.layouts import BOOKED_PURCHASE, CLOSING, VALIDITY, WIDE_PURCHASE
 from tillbook.plans.load import Output
@@ -75,6 +76,14 @@ def run_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select("request_id", "job_name", "processing_date", "outcome")
 
 
+def stale_replay_days(
+    spark: SparkSession, data_dir: str, days: DayRange = YEAR_TO_DATE
+) -> DataFrame:
+    """The days to replay next: those never requested, and those whose events landed too late."""
+    log = read_run_requests(spark, data_dir)
+    return requests.days_to_rerun(read_events(spark, data_dir), log, days)
+
+
 def snapshot_rerun(spark: SparkSession, data_dir: str, day: date = LOAD_DAY - ONE_DAY) -> DataFrame:
     """Replay three days as each was known that night, then the middle one with all late events."""
     job = ReplayJob(spark, new_folder(spark, "replay"), [Output.SNAPSHOTS, Output.CLOSINGS])
@@ -164,6 +173,11 @@ def gold_time_navigation(
     return reports.restatements(job.closings, latest)
 
 
+def latest_feed_states(spark: SparkSession, data_dir: str, day: date = LOAD_DAY) -> DataFrame:
+    """Each feed's latest event for every purchase, to trace where a snapshot's values come from."""
+    return states.feed_states(read_events(spark, data_dir), day)
+
+
 def snapshot_full_hashed(spark: SparkSession, data_dir: str, day: date = LOAD_DAY) -> DataFrame:
     """The wide state of every purchase known to any feed, with its ten-attribute change hash."""
     return states.wide_snapshot(read_events(spark, data_dir), day)
@@ -176,9 +190,13 @@ def changed_purchases(spark: SparkSession, data_dir: str, day: date = LOAD_DAY)
 
 def scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the whole gap-free type-2 history from all events."""
-    history = EventHistory(spark, new_folder(spark, "history"))
-    history.rebuild(read_events(spark, data_dir))
-    return history.table.read().select(*BOOKED_PURCHASE, "hash_diff", *VALIDITY)
+    return _rebuilt(spark, data_dir).read().select(*BOOKED_PURCHASE, "hash_diff", *VALIDITY)
+
+
+def history_as_of(spark: SparkSession, data_dir: str, day: date = HALF_YEAR_END) -> DataFrame:
+    """Travel back in the stored gap-free history: the version of each purchase valid on `day`."""
+    versions = _rebuilt(spark, data_dir).valid_on(day)
+    return versions.select(*BOOKED_PURCHASE, "hash_diff", *VALIDITY)
 
 
 def scd2_merge(spark: SparkSession, data_dir: str, merged_from: date = LOAD_DAY) -> DataFrame:
@@ -189,6 +207,14 @@ def scd2_merge(spark: SparkSession, data_dir: str, merged_from: date = LOAD_DAY)
     return job.history.read().select(*WIDE_PURCHASE, *VALIDITY)
 
 
+def history_change_feed(spark: SparkSession, data_dir: str, day: date = LOAD_DAY) -> DataFrame:
+    """The versions that one day's load closed and inserted, ready to merge into a warehouse."""
+    events, job = read_events(spark, data_dir), _arrival_dated_job(spark)
+    job.run(events, _landing_days(events))
+    changes = job.history.change_feed(DayRange.single(day))
+    return changes.select("action", "load_day", *WIDE_PURCHASE, *VALIDITY)
+
+
 def history_rollback(spark: SparkSession, data_dir: str, day: date = LOAD_DAY) -> DataFrame:
     """Load all days into an arrival-dated history, then restore it to how it was after `day`."""
     events, job = read_events(spark, data_dir), _arrival_dated_job(spark)
@@ -231,6 +257,12 @@ def _loaded(spark: SparkSession, data_dir: str, output: Output) -> IncrementalJo
     return job
 
 
+def _rebuilt(spark: SparkSession, data_dir: str) -> HistoryTable:
+    history = EventHistory(spark, new_folder(spark, "history"))
+    history.rebuild(read_events(spark, data_dir))
+    return history.table
+
+
 def _published(spark: SparkSession, data_dir: str) -> DataFrame:
     database = f"tillbook_{uuid.uuid4().hex}"
     catalog.publish(_loaded(spark, data_dir, Output.HISTORY).history, database)

@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.changes import ALL_ATTRIBUTES, BOOKING_ATTRIBUTES, change_hash
 from tillbook.functions.money import gmv_or_zero
-from tillbook.operators.state import StateView
+from tillbook.operators.state import ATTRIBUTE_SOURCES, StateView
 from tillbook.plans.layouts import WIDE_PURCHASE
 from tillbook.sources.feeds import Events
 from tillbook.sources.schemas import select_as
 
 
+def feed_states(events: Events, day: date) -> DataFrame:
+    """What each feed last said about each purchase by `day`, and when, side by side."""
+    return StateView(*ATTRIBUTE_SOURCES, any_feed=True).latest(events, day)
+
+
 def wide_snapshot(events: Events, day: date) -> DataFrame:
     """Every attribute of each purchase that any feed knows on `day`, with its change hash."""
     view = StateView(*ALL_ATTRIBUTES, "item_prod_item_id", any_feed=True)

@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     # Joins on a hot key count on adaptive execution to split the oversized partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Every micro-batch plans the same queries again, and should find their code compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -45,10 +45,13 @@ class DayFolders:
         folders = table.partitions().intersection(map(_folder, days))
         return self._read_folders(table, sorted(folders), schema)
 
-    def read_events(self, days: DayRange) -> Events:
-        """The rows of `days` in all three feeds."""
-        frames = concurrently(self.spark, (partial(self.read, feed, days) for feed in FEEDS))
-        return dict(zip(FEEDS, frames))
+    def read_events(self, days: DayRange, text_ids: bool = False) -> Events:
+        """The rows of `days` in all three feeds. Ids that are not numbers need `text_ids`."""
+        reads = (
+            partial(self.read, feed, days, feed.text_id_schema if text_ids else feed.schema)
+            for feed in FEEDS
+        )
+        return dict(zip(FEEDS, concurrently(self.spark, reads)))
 
     def expose_day(self, feed: Feed, day: date, view: str | None = None) -> DataFrame:
         """Offer one day in the exchange layout as a temporary view, by default `<table>_of_day`."""

@@ -49,13 +49,17 @@ class Feed:
         """The layout of events that passed validation."""
         return {**self.schema, "transaction_date": "date"}
 
+    @property
+    def text_id_schema(self) -> Schema:
+        """The layout for a source whose ids are not numbers."""
+        return {name: "string" if kind == "bigint" else kind for name, kind in self.schema.items()}
+
     @property
     def exchange_schema(self) -> Schema:
         """The layout promised to consumers of a single day: text ids, floating-point prices."""
-        exchanged = {"bigint": "string", PRICE: "double"}
         return {
-            name: exchanged.get(kind, kind)
-            for name, kind in self.schema.items()
+            name: "double" if kind == PRICE else kind
+            for name, kind in self.text_id_schema.items()
             if name != "landing_date"
         }
 
