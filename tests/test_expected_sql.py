@@ -7,7 +7,7 @@ from importlib import import_module
 import pytest
 
 from tests.support import assert_same_rows, sql
-from tillbook.cli import QUERIES
+from tillbook.registry import QUERIES
 
 STATEMENTS = {
     name.lower(): statement

@@ -106,7 +106,7 @@ def test_a_merge_that_dies_between_partitions_is_finished_by_the_restart(
 def test_publishing_twice_is_harmless(spark, resume, whole):
     job = resume(whole)
     for _ in range(2):
-        catalog.publish(job.history, "published_twice")
+        catalog.publish(job, "published_twice")
     view = catalog.analysis_view(spark, "published_twice")
     assert view.where("created_at IS NOT NULL").count() == whole[1]["history"].total()
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.support import days, settings
 from tillbook.analytics import queries as analytics
-from tillbook.cli import QUERIES
 from tillbook.operators.joins import join_summary
 from tillbook.operators.state import StateView
 from tillbook.plans.replay import daily_snapshots
+from tillbook.registry import QUERIES
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 

@@ -9,48 +9,25 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analytics import queries as analytics
 from tillbook.days import incremental_days, parse_day, replay_days
-from tillbook.models import queries as models
+from tillbook.functions.changes import ALL_ATTRIBUTES, BOOKING_ATTRIBUTES
 from tillbook.plans import catalog, reports
-from tillbook.plans import queries as plans
 from tillbook.plans.event_history import EventHistory
-from tillbook.plans.facts import FactTable
 from tillbook.plans.incremental import IncrementalJob
 from tillbook.plans.replay import ReplayJob
 from tillbook.plans.requests import run_requests
-from tillbook.quality import queries as quality
+from tillbook.quality.intake import Quarantine, compact_feeds
+from tillbook.registry import LOAD_JOBS, QUERIES, STREAM_JOBS
 from tillbook.session import build_session
-from tillbook.sources import queries as sources
 from tillbook.sources.bronze import DayFolders
-from tillbook.sources.exports import read_events, read_run_requests
-from tillbook.streaming import activity, ingest, monitors, purchases, totals
-from tillbook.streaming import queries as streaming
-from tillbook.streaming.job import Inbox
-
-LOAD_JOBS = {"replay": ReplayJob, "incremental": IncrementalJob}
-STREAM_JOBS = {
-    "ingest": ingest.CleanIngest,
-    "state": purchases.CurrentState,
-    "history": purchases.LiveHistory,
-    "daily-gmv": totals.ApprovedDailyGmv,
-    "top-producers": totals.TopProducers,
-    "item-match": monitors.ApprovalItemMatch,
-    "missing-subsidiary": monitors.MissingSubsidiaryAlerts,
-    "status-windows": activity.StatusWindows,
-    "bursts": activity.ChangeBursts,
-}
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in (sources, plans, quality, analytics, streaming, models)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+from tillbook.sources.exports import expose_tables, read_events, read_run_requests
+from tillbook.sources.streams import BATCH_BYTES, stream_day_folders
+
+Action = Callable[[SparkSession, argparse.Namespace], None]
 
 _PATHS = {
     "data_dir": "folder with one <table>.parquet per input table",
     "bronze": "root of the <feed>/year=/month=/day= folders",
-    "inbox": "folder with one subfolder per feed, in which files arrive",
     "output": "folder of the job's tables",
 }
 
@@ -74,13 +51,26 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     DayFolders(spark, args.bronze).land(read_events(spark, args.data_dir))
 
 
+def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split the feeds into accepted events and a quarantine."""
+    _deliver(Quarantine(spark, args.output).screen(read_events(spark, args.data_dir)), args)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a smaller data folder that replays to the same snapshots."""
+    compact_feeds(spark, read_events(spark, args.data_dir), args.output)
+
+
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replay all events for yesterday, one day or an inclusive range."""
-    job = ReplayJob(spark, args.output, count_later_days=args.count_later_days)
+    job = ReplayJob(
+        spark, args.output, count_later_days=args.count_later_days, as_landed=args.as_landed
+    )
     job.run(read_events(spark, args.data_dir), args.days)
     if args.facts:
-        snapshots = job.snapshots.read(job.snapshots.partitions_for(args.days))
-        FactTable(spark, args.output).load(snapshots, args.days)
+        job.load_facts(args.days)
+    if args.publish:
+        catalog.publish(job, args.publish)
 
 
 def _requests(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,17 +84,36 @@ def _incremental(spark: SparkSession, args: argparse.Namespace) -> None:
     job = IncrementalJob(spark, args.output, dated_by_arrival=args.dated_by_arrival)
     job.run_from_folders(args.bronze, args.days, args.text_ids)
     if args.publish:
-        catalog.publish(job.history, args.publish)
+        catalog.publish(job, args.publish)
 
 
 def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Restore the incremental history to how it was after a day."""
-    IncrementalJob(spark, args.output).history.roll_back(args.day)
+    """Restore the incremental job's tables to how they were after a day."""
+    IncrementalJob(spark, args.output).roll_back(args.day)
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the gap-free history from all events."""
-    EventHistory(spark, f"{args.output}/event_history").rebuild(read_events(spark, args.data_dir))
+    _event_history(spark, args).rebuild(read_events(spark, args.data_dir), args.through)
+
+
+def _extend(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add later days to the gap-free history, tracking the same attributes or more."""
+    _event_history(spark, args).extend(read_events(spark, args.data_dir), args.since, args.through)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold late events into the gap-free history and list the versions that change."""
+    events = read_events(spark, args.data_dir)
+    _deliver(_event_history(spark, args).repair(events, args.landed_after, args.through), args)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start or resume a streaming job on the day folders."""
+    job = STREAM_JOBS[args.job](spark, args.output)
+    streams = stream_day_folders(spark, args.bronze, *job.feeds, batch_bytes=args.batch_bytes)
+    job.start(streams, args.every).awaitTermination()
+    _deliver(job.result(), args)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -122,38 +131,72 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
             print(f"{title}: {table.path} does not exist yet.")
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Start or resume a streaming job."""
-    job = STREAM_JOBS[args.job](spark, args.output)
-    job.start(Inbox(spark, args.inbox, args.files_per_batch), args.every).awaitTermination()
-
-
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a data folder."""
-    result = QUERIES[args.name](spark, args.data_dir)
+    _deliver(QUERIES[args.name](spark, args.data_dir), args)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a Spark SQL statement on the input tables, a load job's tables, or both."""
+    if args.data_dir:
+        expose_tables(spark, args.data_dir)
+    if args.output:
+        catalog.expose(LOAD_JOBS[args.job](spark, args.output))
+    _deliver(spark.sql(args.statement), args)
+
+
+def _event_history(spark: SparkSession, args: argparse.Namespace) -> EventHistory:
+    tracked = list(dict.fromkeys([*BOOKING_ATTRIBUTES, *args.also_track]))
+    return EventHistory(spark, f"{args.output}/event_history", tracked)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
         result.show(args.rows, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("tillbook", description="Purchase history and GMV on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
+class _Commands:
+    """Adds subcommands, each described by the docstring of its action."""
+
+    def __init__(self, parser: argparse.ArgumentParser) -> None:
+        self._subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def command(name: str, action: Callable[..., None], *paths: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        added.set_defaults(action=action)
+    def add(
+        self, name: str, action: Action, *paths: str, has_result: bool = False
+    ) -> argparse.ArgumentParser:
+        """A subcommand with the given path arguments, and options for its result if it has one."""
+        command = self._subparsers.add_parser(
+            name,
+            help=action.__doc__,
+            description=action.__doc__,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        command.set_defaults(action=action)
         for path in paths:
-            added.add_argument(path, help=_PATHS[path])
-        return added
+            command.add_argument(path, help=_PATHS[path])
+        if has_result:
+            command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet")
+            command.add_argument("--rows", type=int, default=20, help="rows to show otherwise")
+        return command
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("tillbook", description="Purchase history and GMV on Spark.")
+    commands = _Commands(parser)
+    commands.add("land", _land, "data_dir", "bronze")
+    commands.add("screen", _screen, "data_dir", "output", has_result=True)
+    commands.add("compact", _compact, "data_dir", "output")
+    _add_load_commands(commands)
+    _add_history_commands(commands)
+    _add_stream_command(commands)
+    _add_reading_commands(commands)
+    return parser
 
-    command("land", _land, "data_dir", "bronze")
-    command("requests", _requests, "data_dir", "output")
-    command("rebuild", _rebuild, "data_dir", "output")
-    command("rollback", _rollback, "output").add_argument("day", type=parse_day)
 
-    replay = command("replay", _replay, "data_dir", "output")
+def _add_load_commands(commands: _Commands) -> None:
+    replay = commands.add("replay", _replay, "data_dir", "output")
     replay.set_defaults(days_rule=replay_days)
     replay.add_argument("start", nargs="?", help="yyyy-MM-dd; yesterday by default")
     replay.add_argument("end", nargs="?", help="yyyy-MM-dd; the start by default")
@@ -161,28 +204,66 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument(
         "--count-later-days", action="store_true", help="let closings count later snapshots too"
     )
+    replay.add_argument(
+        "--as-landed", action="store_true", help="let each day see only what had landed by then"
+    )
+    commands.add("requests", _requests, "data_dir", "output")
 
-    incremental = command("incremental", _incremental, "bronze", "output")
+    incremental = commands.add("incremental", _incremental, "bronze", "output")
     incremental.set_defaults(days_rule=incremental_days)
     for bound in ("--start", "--end"):
         incremental.add_argument(bound, help="yyyy-MM-dd; yesterday by default")
     incremental.add_argument("--text-ids", action="store_true", help="ids are not numbers")
-    incremental.add_argument("--publish", metavar="DATABASE", help="expose the history to SQL")
     incremental.add_argument(
         "--dated-by-arrival", action="store_true", help="date versions by their landing day"
     )
+    commands.add("rollback", _rollback, "output").add_argument("day", type=parse_day)
+
+    for load in (replay, incremental):
+        load.add_argument("--publish", metavar="DATABASE", help="define the tables in the catalog")
+
+
+def _add_history_commands(commands: _Commands) -> None:
+    rebuild = commands.add("rebuild", _rebuild, "data_dir", "output")
+    extend = commands.add("extend", _extend, "data_dir", "output")
+    extend.add_argument("since", type=parse_day, help="the first day to add")
+    repair = commands.add("repair", _repair, "data_dir", "output", has_result=True)
+    repair.add_argument("landed_after", type=parse_day, help="the last landing day already seen")
+    for command in (rebuild, extend, repair):
+        command.add_argument("--through", type=parse_day, help="the history's last day, if any")
+        command.add_argument(
+            "--also-track",
+            nargs="+",
+            default=[],
+            choices=ALL_ATTRIBUTES,
+            metavar="ATTRIBUTE",
+            help="what opens a version besides product, subsidiary, quantity and price",
+        )
+
+
+def _add_stream_command(commands: _Commands) -> None:
+    stream = commands.add("stream", _stream, "bronze", "output", has_result=True)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--every", help="an interval such as '5 minutes'; else catch up and stop")
+    stream.add_argument(
+        "--batch-bytes", type=int, default=BATCH_BYTES, help="the most a batch reads of one feed"
+    )
 
-    report = command("report", _report, "output")
-    report.add_argument("--job", choices=LOAD_JOBS, default="replay")
-    report.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
-    stream = command("stream", _stream, "inbox", "output")
-    stream.add_argument("job", choices=STREAM_JOBS)
-    stream.add_argument("--every", help="batch interval such as '5 minutes'; else catch up and stop")
-    stream.add_argument("--files-per-batch", type=int)
+def _add_reading_commands(commands: _Commands) -> None:
+    report = commands.add("report", _report, "output")
+    report.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
-    query = command("query", _query, "data_dir")
-    query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
-    query.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
-    query.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
-    return parser
+    sql = commands.add("sql", _sql, has_result=True)
+    sql.add_argument("statement")
+    sql.add_argument("--data-dir", help=_PATHS["data_dir"])
+    sql.add_argument("--output", help=_PATHS["output"])
+    for command in (report, sql):
+        command.add_argument("--job", choices=LOAD_JOBS, default="replay", help="whose output it is")
+
+    query = commands.add("query", _query, "data_dir", has_result=True)
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
+    query.epilog = "queries:\n" + "\n".join(
+        f"  {name}\n      {inspect.getdoc(function).splitlines()[0]}"
+        for name, function in QUERIES.items()
+    )

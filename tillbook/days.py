@@ -31,12 +31,15 @@ class DayRange:
         """The range that holds only `day`."""
         return cls(day, day)
 
+    def __len__(self) -> int:
+        return (self.end - self.start).days + 1
+
     def __iter__(self) -> Iterator[date]:
         return map(date.fromordinal, range(self.start.toordinal(), self.end.toordinal() + 1))
 
     def calendar(self, spark: SparkSession, column: str) -> DataFrame:
         """One row per day of the range."""
-        offsets = spark.range((self.end - self.start).days + 1, numPartitions=1)
+        offsets = spark.range(len(self), numPartitions=1)
         return offsets.select(F.date_add(F.lit(self.start), F.col("id").cast("int")).alias(column))
 
     def covers(self, column: str) -> Column:

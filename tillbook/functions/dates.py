@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Collection
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,3 +38,9 @@ def time_slot(instant: Column, width: timedelta) -> Column:
     """The number of the fixed-width slot of the calendar that holds `instant`."""
     origin = F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
     return F.floor(seconds_between(origin, instant) / int(width.total_seconds()))
+
+
+def is_one_of(column: str, days: Collection[date]) -> Column:
+    """A predicate like `isin` for one or more days, built in a single call however many they are."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+    return F.expr(f"`{column}` IN ({listed})")

@@ -57,7 +57,7 @@ def forecast_daily_gmv(orders: DataFrame, days: DayRange) -> DataFrame:
 
     history = _market_series(daily, "capped", 7 * GMV_HISTORY_WEEKS).reshape(-1, 7)
     weekly = history.sum(axis=1)
-    ahead = np.arange((days.end - days.start).days + 1)
+    ahead = np.arange(len(days))
     market = project(weekly, ahead // 7) * _weekday_shares(history)[ahead % 7]
 
     recent = or_zero(F.sum(F.when(is_recent, F.col("capped"))))

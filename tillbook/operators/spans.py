@@ -6,6 +6,7 @@ spans makes the cost of a date range follow the number of changes, not purchases
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,11 @@ class Axis:
 
 DAYS = Axis("day", "next_day")
 
+# When spans are written out step by step, a task takes this many steps of each of its spans.
+BLOCK_STEPS = 7
+# Few blocks are divided further by purchase, until there are this many groups to share out.
+MIN_WRITING_GROUPS = 24
+
 
 def expand(spans: DataFrame, axis: Axis, last: Column) -> DataFrame:
     """One row for each step of each span; open spans run through the `last` step."""
@@ -32,6 +38,40 @@ def expand(spans: DataFrame, axis: Axis, last: Column) -> DataFrame:
     return spans.withColumn(axis.step, F.explode(steps)).drop(axis.until)
 
 
+def gather_blocks(
+    spans: DataFrame, axis: Axis, last: Column, steps: int, by: Sequence[str] = ()
+) -> DataFrame:
+    """Cut the spans of purchases into short blocks of the axis, and bring each block together.
+
+    This prepares spans that cover up to `steps` steps for a table with a partition per step.
+    Expanded as they are, each task would sort hundreds of times its input and leave a file in
+    every partition; expanded before a shuffle, every row of the table would cross the network.
+    Adaptive execution splits a block that is too large for one task.
+    """
+    if steps <= BLOCK_STEPS:
+        return spans
+    first, final = F.col(axis.step), F.least(F.col(axis.until) - 1, last)
+
+    def block_of(step: Column) -> Column:
+        return F.floor((last - step).cast("int") / BLOCK_STEPS).cast("int")
+
+    blocks = F.when(first <= final, F.sequence(block_of(final), block_of(first)))
+    lanes = math.ceil(MIN_WRITING_GROUPS * BLOCK_STEPS / steps)
+    block_end = last - F.col("block") * BLOCK_STEPS
+    return (
+        spans.withColumn("block", F.explode(blocks))
+        .withColumn("lane", F.pmod(F.xxhash64("purchase_id"), F.lit(lanes)))
+        .hint("rebalance", *by, "block", "lane")
+        .withColumns(
+            {
+                axis.step: F.greatest(first, block_end - (BLOCK_STEPS - 1)),
+                axis.until: F.least(axis.until, block_end + 1),
+            }
+        )
+        .drop("block", "lane")
+    )
+
+
 def balances(
     spans: DataFrame,
     axis: Axis,

@@ -34,11 +34,23 @@ def timeline(
 
 
 def daily_timeline(
-    events: Events, view: StateView, start: date | None = None, end: date | None = None
+    events: Events,
+    view: StateView,
+    start: date | None = None,
+    end: date | None = None,
+    as_landed: bool = False,
 ) -> DataFrame:
-    """Spans of each purchase's state over business days; earlier events count from `start`."""
+    """Spans of each purchase's state over business days; earlier events count from `start`.
+
+    With `as_landed`, a late event counts only from its landing day on, so each day appears as it
+    was known that night.
+    """
+    dates = ["transaction_date", "landing_date"] if as_landed else ["transaction_date"]
+    visible_from = F.greatest(*dates, F.lit(start).cast("date"))
+    stacked = view.stack(events).withColumn(DAYS.step, visible_from)
+    if end is not None:
+        stacked = stacked.where(F.col(DAYS.step) <= end)
     if start is not None and start == end:
         one_day = {DAYS.step: F.lit(start), DAYS.until: F.lit(None).cast("date")}
-        return view.latest(events, end).withColumns(one_day)
-    visible_from = F.greatest("transaction_date", F.lit(start).cast("date"))
-    return timeline(view.stack(events, end).withColumn(DAYS.step, visible_from), view)
+        return view.unpack(view.fold(stacked)).withColumns(one_day)
+    return timeline(stacked, view)

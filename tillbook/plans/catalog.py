@@ -1,19 +1,21 @@
-"""The incremental history for SQL users: an external table, and a view for analysis over it."""
+"""The stored tables for SQL users, and a view for analysing the incremental history."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
-from tillbook.plans.history import HistoryTable
+from tillbook.plans.load import LoadJob, Output
 from tillbook.sources.feeds import is_approved
 from tillbook.sources.schemas import ddl
+from tillbook.sources.tables import Table
 
-HISTORY_TABLE = "purchase_history"
-ANALYSIS_VIEW = "purchase_history_analysis"
+HISTORY_TABLE = Output.HISTORY.value
+ANALYSIS_VIEW = f"{HISTORY_TABLE}_analysis"
 
 # One run loads many days with one created_at, so load order goes by processing_date.
 _ANALYSIS_QUERY = """
@@ -27,24 +29,34 @@ FROM {table}
 """
 
 
-def publish(history: HistoryTable, database: str) -> None:
-    """Define the table and the view in `database`, which is created beside the history.
+def publish(job: LoadJob, database: str) -> None:
+    """Define the job's tables as external tables of `database`, and the view over its history.
 
     Publishing again is harmless, and picks up the partitions that later loads have added.
     """
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"{database!r} is not a plain database name")
-    spark, table = history.spark, f"{database}.{HISTORY_TABLE}"
-    location = history.path.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}.db'")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({ddl(history.schema)}) USING parquet "
-        f"PARTITIONED BY ({', '.join(history.partition_by)}) LOCATION '{location}'"
-    )
-    if history.exists():
-        spark.catalog.recoverPartitions(table)
-    view = _ANALYSIS_QUERY.format(table=table)
-    spark.sql(f"CREATE OR REPLACE VIEW {database}.{ANALYSIS_VIEW} AS {view}")
+    spark, home = job.spark, _quoted(f"{job.root}/{database}.db")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
+    for name, table in job.tables().items():
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl(table.schema)}) USING parquet "
+            f"PARTITIONED BY ({', '.join(table.partition_by)}) LOCATION {_quoted(table.path)}"
+        )
+        if table.exists():
+            spark.catalog.recoverPartitions(f"{database}.{name}")
+    if _can_be_analysed(job.tables()):
+        query = _ANALYSIS_QUERY.format(table=f"{database}.{HISTORY_TABLE}")
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{ANALYSIS_VIEW} AS {query}")
+
+
+def expose(job: LoadJob) -> None:
+    """Offer what `publish` would as temporary views, which leave the catalog as it is."""
+    for name, table in job.tables().items():
+        table.read().createOrReplaceTempView(name)
+    if _can_be_analysed(job.tables()):
+        query = _ANALYSIS_QUERY.format(table=HISTORY_TABLE)
+        job.spark.sql(query).createOrReplaceTempView(ANALYSIS_VIEW)
 
 
 def analysis_view(spark: SparkSession, database: str) -> DataFrame:
@@ -53,10 +65,23 @@ def analysis_view(spark: SparkSession, database: str) -> DataFrame:
 
 
 def approved_daily_gmv(versions: DataFrame) -> DataFrame:
-    """GMV of the current, approved versions per day and subsidiary, newest day first."""
+    """GMV of the current, approved versions per day and subsidiary, newest day first.
+
+    Over the view, this needs no `line`, so Spark drops the window and reads current versions only.
+    """
     return (
         versions.where(F.col("is_current") & is_approved())
         .groupBy("transaction_date", "subsidiary")
         .agg(total("item_gmv").alias("daily_gmv"))
         .orderBy(F.desc("transaction_date"))
     )
+
+
+def _can_be_analysed(tables: Mapping[str, Table]) -> bool:
+    """The view shows the status, which the replay job's history does not keep."""
+    return HISTORY_TABLE in tables and "purchase_status" in tables[HISTORY_TABLE].schema
+
+
+def _quoted(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

@@ -54,7 +54,7 @@ class EventHistory:
             versions = scratch.keep(self._versions(spans).where(F.col("valid_from") >= since))
             self.table.merge(versions, since, through)
 
-    def repair(self, events: Events, landed_after: date, through: date) -> DataFrame:
+    def repair(self, events: Events, landed_after: date, through: date | None = None) -> DataFrame:
         """Fold the events that landed after `landed_after` into a history that ends on `through`.
 
         Only their purchases are replayed. Returns the versions that were inserted, deleted, or

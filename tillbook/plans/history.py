@@ -23,6 +23,8 @@ BOOKKEEPING = {
     "created_at": "timestamp",
     "period": "date",
 }
+# What two loads of the same version need not agree on, or what follows from its other columns.
+_NOT_COMPARED = ("valid_to", "is_current", "closed_on", "period", "created_at", "hash_diff")
 
 
 class LaterDaysLoaded(RuntimeError):
@@ -91,28 +93,36 @@ class HistoryTable(Table):
     def merge(self, versions: DataFrame, since: date, through: date | None = None) -> None:
         """Add the linked `versions` of some load days and close the ones that they supersede.
 
-        Closing and inserting are one write. Whatever an earlier merge of these days did is taken
-        back first, so a merge can be repeated. If later days are stored, the merge may only
-        confirm what is there. `versions` is read more than once.
+        Closing and inserting are one write. Repeating a merge writes nothing, and merging other
+        versions for the same days takes the earlier merge back first. That is refused once later
+        days have been built on it. `versions` is read more than once.
         """
         self.recover()
         versions = self.filed(versions, through)
         if not self.partitions():
             self.replace(versions)
-        elif through is not None and self._has_loads_after(through):
-            self._confirm(versions, since, through)
-        else:
-            superseded = self.current().join(versions, "purchase_id", "left_semi")
-            scope = self._changed_since(since) | self.partitions_of(superseded)
-            stored = close_superseded(self._before(since, scope), versions)
-            self.rewrite(self.filed(stored, through).unionByName(versions), scope)
+            return
+        days = DayRange(since, through or date.max)
+        last_load = self._last_load_since(since)
+        if last_load is not None:
+            if self._holds(versions, days):
+                return
+            if last_load > days.end:
+                raise LaterDaysLoaded(
+                    f"the events of {since} to {through} differ from those that later days were "
+                    f"built on; run again through {last_load}, or roll the history back first"
+                )
+        superseded = self.current().join(versions, "purchase_id", "left_semi")
+        scope = self._changed_since(since) | self.partitions_of(superseded)
+        stored = close_superseded(self._before(since, scope), versions)
+        self.rewrite(self.filed(stored, through).unionByName(versions), scope)
 
     def roll_back(self, day: date) -> None:
         """Restore the table to how it was after `day` was loaded, from its own rows alone."""
         self.recover()
-        if self._has_loads_after(day):
+        if self._last_load_since(day + ONE_DAY) is not None:
             scope = self._changed_since(day + ONE_DAY)
-            self.rewrite(self.filed(self._before(day + ONE_DAY, scope)), scope)
+            self.rewrite(self.filed(self._before(day + ONE_DAY, scope), day), scope)
 
     def correct(self, wrong: DataFrame, right: DataFrame) -> None:
         """Swap stored versions for others, rewriting only the partitions that hold either."""
@@ -131,17 +141,13 @@ class HistoryTable(Table):
         closed = self.periods(current=False, since=day)
         return closed | self.periods(current=True, since=date.min if closed else day.replace(day=1))
 
-    def _has_loads_after(self, day: date) -> bool:
+    def _last_load_since(self, day: date) -> date | None:
+        """The last day that opened a version, unless it lies before `day`."""
         recent = self.read(self.periods(current=True, since=day.replace(day=1)))
-        return not recent.where(F.col("processing_date") > day).isEmpty()
-
-    def _confirm(self, versions: DataFrame, since: date, through: date) -> None:
-        identity = ["purchase_id", "processing_date", "valid_from", "hash_diff"]
-        stored = self.read(self._changed_since(since))
-        stored = stored.where(F.col("processing_date").between(since, through))
-        copies = stored.unionByName(versions).groupBy(*identity).count()
-        if not copies.where("count <> 2").isEmpty():
-            raise LaterDaysLoaded(
-                f"the events of {since} to {through} differ from those that later days were built "
-                "on; run again through the last loaded day, or roll the history back first"
-            )
+        return recent.where(F.col("processing_date") >= day).agg(F.max("processing_date")).first()[0]
+
+    def _holds(self, versions: DataFrame, days: DayRange) -> bool:
+        """Whether `versions` are exactly those that the stored loads of `days` opened."""
+        stored = self.read(self._changed_since(days.start)).where(days.covers("processing_date"))
+        opened = stored.unionByName(versions).drop(*_NOT_COMPARED)
+        return opened.groupBy(opened.columns).count().where("count <> 2").isEmpty()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tillbook.plans.layouts import WIDE_PURCHASE
 from tillbook.plans.load import LoadJob, Output
 from tillbook.sources.bronze import DayFolders
 from tillbook.sources.feeds import Events, filter_events
+from tillbook.sources.files import spread_writing
 from tillbook.sources.run_log import Run
 from tillbook.sources.schemas import select_as
 
@@ -38,6 +40,8 @@ class IncrementalJob(LoadJob):
 
     snapshot_schema = {"processing_date": "date", **_DATED_PURCHASE}
     version_schema = _DATED_PURCHASE
+    # The history goes first because it can refuse a run.
+    phases = ((Output.HISTORY,), (Output.SNAPSHOTS, Output.CLOSINGS))
 
     def __init__(
         self,
@@ -53,6 +57,12 @@ class IncrementalJob(LoadJob):
         """Load `days` from their day folders under `input_root`."""
         self.run(DayFolders(self.spark, input_root).read_events(days, text_ids), days)
 
+    def roll_back(self, day: date) -> None:
+        """Restore the tables to how they were after `day`, so that later days can be reloaded."""
+        self.history.roll_back(day)
+        for table in (self.snapshots, self.closings):
+            table.empty(table.partitions_for(later for later in table.days() if later > day))
+
     def _spans(self, events: Events, days: DayRange) -> DataFrame:
         updates = daily_updates(filter_events(events, days.covers("landing_date")))
         spans = overlay(updates, self.history.current_before(days.start))
@@ -68,7 +78,8 @@ class IncrementalJob(LoadJob):
         )
         rows = select_as(updated, _DATED_PURCHASE).union(select_as(resting, _DATED_PURCHASE))
         rows = rows.where(run.days.covers("transaction_date")).withColumn("processing_date", dated)
-        self.snapshots.replace(rows.hint("rebalance", "transaction_date"))
+        with spread_writing(self.spark):
+            self.snapshots.replace(rows.hint("rebalance", "transaction_date"))
 
     def _write_history(self, spans: DataFrame, run: Run) -> None:
         valid_from = DAYS.step if self.dated_by_arrival else "transaction_date"

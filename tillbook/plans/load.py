@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from datetime import date
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.days import DayRange
 from tillbook.plans.history import HistoryTable
 from tillbook.plans.layouts import CLOSING
+from tillbook.session import concurrently
 from tillbook.sources.feeds import Events
 from tillbook.sources.run_log import Run, RunLog
 from tillbook.sources.schemas import Schema
@@ -24,11 +26,11 @@ log = logging.getLogger(__name__)
 
 
 class Output(Enum):
-    """The tables of a load job in writing order. The history is first, as it can refuse a run."""
+    """The tables of a load job, by the names that SQL users know them under."""
 
-    HISTORY = "history"
-    SNAPSHOTS = "snapshots"
-    CLOSINGS = "closings"
+    HISTORY = "purchase_history"
+    SNAPSHOTS = "purchase_snapshots"
+    CLOSINGS = "gmv_closings"
 
 
 class LoadJob(ABC):
@@ -41,10 +43,13 @@ class LoadJob(ABC):
 
     snapshot_schema: Schema
     version_schema: Schema
+    # The order of the writes. The tables of one phase are written side by side.
+    phases: Sequence[Sequence[Output]]
 
     def __init__(self, spark: SparkSession, root: str, outputs: Iterable[Output] = Output) -> None:
         self.spark = spark
-        self.outputs = sorted(set(outputs), key=list(Output).index)
+        self.root = root
+        self.outputs = frozenset(outputs)
         self.runs = RunLog(spark, f"{root}/runs")
         self.snapshots = Table(
             spark, f"{root}/snapshots", self.snapshot_schema, ["transaction_date"]
@@ -54,13 +59,22 @@ class LoadJob(ABC):
             spark, f"{root}/closings", {**CLOSING, "created_at": "timestamp"}, ["as_of_date"]
         )
 
+    def tables(self) -> dict[str, Table]:
+        """The tables that the job writes, by name."""
+        tables = {
+            Output.HISTORY: self.history,
+            Output.SNAPSHOTS: self.snapshots,
+            Output.CLOSINGS: self.closings,
+        }
+        return {output.value: table for output, table in tables.items() if output in self.outputs}
+
     def run(self, events: Events, days: DayRange) -> None:
         """Load `days`, creating whatever tables are missing."""
         for output in self.steps(events, days):
-            log.info("wrote the %s of %s to %s", output.value, days.start, days.end)
+            log.info("wrote %s for %s through %s", output.value, days.start, days.end)
 
     def steps(self, events: Events, days: DayRange) -> Iterator[Output]:
-        """Load `days`, yielding after each table. The run is complete only once exhausted."""
+        """Load `days`, yielding each table once written. The run is complete when exhausted."""
         writers = {
             Output.HISTORY: self._write_history,
             Output.SNAPSHOTS: self._write_snapshots,
@@ -71,9 +85,10 @@ class LoadJob(ABC):
             spans = self._spans(events, days)
             if len(self.outputs) > 1 or self.history.exists():
                 spans = scratch.keep(spans)
-            for output in self.outputs:
-                writers[output](spans, run)
-                yield output
+            for phase in self.phases:
+                due = [output for output in phase if output in self.outputs]
+                concurrently(self.spark, (partial(writers[output], spans, run) for output in due))
+                yield from due
 
     def store_closings(self, closings: DataFrame, days: Collection[date]) -> None:
         """Replace the closings of `days`. Each is small and gets a single file."""

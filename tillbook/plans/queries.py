@@ -86,12 +86,13 @@ def stale_replay_days(
 
 def snapshot_rerun(spark: SparkSession, data_dir: str, day: date = LOAD_DAY - ONE_DAY) -> DataFrame:
     """Replay three days as each was known that night, then the middle one with all late events."""
-    job = ReplayJob(spark, new_folder(spark, "replay"), [Output.SNAPSHOTS, Output.CLOSINGS])
-    events = read_events(spark, data_dir)
-    for night in DayRange(day - ONE_DAY, day + ONE_DAY):
-        job.run(_landed_through(events, night), DayRange.single(night))
-    job.run(events, DayRange.single(day))
-    return job.snapshots.read()
+    events, root = read_events(spark, data_dir), new_folder(spark, "replay")
+    outputs = [Output.SNAPSHOTS, Output.CLOSINGS]
+    nightly = ReplayJob(spark, root, outputs, as_landed=True)
+    nightly.run(events, DayRange(day - ONE_DAY, day + ONE_DAY))
+    rerun = ReplayJob(spark, root, outputs)
+    rerun.run(events, DayRange.single(day))
+    return rerun.snapshots.read()
 
 
 def daily_gmv(spark: SparkSession, data_dir: str, days: DayRange = BACKFILL_DAYS) -> DataFrame:
@@ -119,11 +120,11 @@ def incremental_load(
     spark: SparkSession, data_dir: str, second_run_from: date = LOAD_DAY
 ) -> DataFrame:
     """Land the feeds in day folders, load them in two incremental runs and return the history."""
-    events, root = read_events(spark, data_dir), new_folder(spark, "incremental")
-    DayFolders(spark, f"{root}/bronze").land(events)
-    job = IncrementalJob(spark, root)
-    for days in _split(_landing_days(events), second_run_from):
-        job.run_from_folders(f"{root}/bronze", days)
+    folders = DayFolders(spark, new_folder(spark, "bronze"))
+    folders.land(read_events(spark, data_dir))
+    job = IncrementalJob(spark, new_folder(spark, "incremental"))
+    for days in _split(folders.span(), second_run_from):
+        job.run_from_folders(folders.root, days)
     key, *values = WIDE_PURCHASE
     return job.history.read().select("processing_date", key, "transaction_date", *values, *VALIDITY)
 
@@ -202,7 +203,7 @@ def history_as_of(spark: SparkSession, data_dir: str, day: date = HALF_YEAR_END)
 def scd2_merge(spark: SparkSession, data_dir: str, merged_from: date = LOAD_DAY) -> DataFrame:
     """Store an arrival-dated history, then merge in the days landed from `merged_from` on."""
     events, job = read_events(spark, data_dir), _arrival_dated_job(spark)
-    for days in _split(_landing_days(events), merged_from):
+    for days in _split(landing_span(events), merged_from):
         job.run(events, days)
     return job.history.read().select(*WIDE_PURCHASE, *VALIDITY)
 
@@ -219,7 +220,7 @@ def history_rollback(spark: SparkSession, data_dir: str, day: date = LOAD_DAY) -
     """Load all days into an arrival-dated history, then restore it to how it was after `day`."""
     events, job = read_events(spark, data_dir), _arrival_dated_job(spark)
     job.run(events, _landing_days(events))
-    job.history.roll_back(day)
+    job.roll_back(day)
     return job.history.read().select(*WIDE_PURCHASE, *VALIDITY).drop("item_gmv")
 
 
@@ -228,7 +229,7 @@ def late_event_history_repair(
 ) -> DataFrame:
     """Store the history as known on `through`, fold in what landed later, and list the changes."""
     events, history = read_events(spark, data_dir), EventHistory(spark, new_folder(spark, "history"))
-    history.rebuild(_landed_through(events, through), through)
+    history.rebuild(filter_events(events, F.col("landing_date") <= through), through)
     return history.repair(events, landed_after=through, through=through)
 
 
@@ -265,7 +266,7 @@ def _rebuilt(spark: SparkSession, data_dir: str) -> HistoryTable:
 
 def _published(spark: SparkSession, data_dir: str) -> DataFrame:
     database = f"tillbook_{uuid.uuid4().hex}"
-    catalog.publish(_loaded(spark, data_dir, Output.HISTORY).history, database)
+    catalog.publish(_loaded(spark, data_dir, Output.HISTORY), database)
     return catalog.analysis_view(spark, database)
 
 
@@ -279,11 +280,9 @@ def _landing_days(events: Events) -> DayRange:
     return landing_span(events) or DayRange.single(LOAD_DAY)
 
 
-def _landed_through(events: Events, day: date) -> Events:
-    return filter_events(events, F.col("landing_date") <= day)
-
-
-def _split(days: DayRange, second_start: date) -> list[DayRange]:
+def _split(days: DayRange | None, second_start: date) -> list[DayRange]:
+    if days is None:
+        return []
     if not days.start < second_start <= days.end:
         return [days]
     return [DayRange(days.start, second_start - ONE_DAY), DayRange(second_start, days.end)]

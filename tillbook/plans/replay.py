@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 
 from tillbook.days import DayRange
 from tillbook.functions.changes import BOOKING_ATTRIBUTES
-from tillbook.functions.dates import month_start
+from tillbook.functions.dates import is_one_of, month_start
 from tillbook.functions.money import AMOUNT, gmv, gmv_or_zero
-from tillbook.operators.spans import DAYS, Axis, balances, expand
+from tillbook.operators.spans import DAYS, Axis, balances, expand, gather_blocks
 from tillbook.operators.state import StateView
 from tillbook.operators.timeline import daily_timeline
 from tillbook.operators.versions import close_only_versions, eventful_runs, undo
+from tillbook.plans.facts import FactTable
 from tillbook.plans.history import stamped
 from tillbook.plans.layouts import BOOKED_PURCHASE
 from tillbook.plans.load import LoadJob, Output
 from tillbook.sources.feeds import Events
+from tillbook.sources.files import spread_writing
 from tillbook.sources.run_log import Run
 from tillbook.sources.tables import Table
 
@@ -43,10 +45,15 @@ def as_snapshot(states: DataFrame) -> DataFrame:
     return states.withColumnRenamed(DAYS.step, "transaction_date").withColumn("item_gmv", gmv())
 
 
+def snapshots_of(spans: DataFrame, days: DayRange) -> DataFrame:
+    """A daily timeline as the snapshots of `days`, arranged for writing a partition per day."""
+    last = F.lit(days.end)
+    return as_snapshot(expand(gather_blocks(spans, DAYS, last, len(days)), DAYS, last))
+
+
 def daily_snapshots(events: Events, days: DayRange) -> DataFrame:
     """The snapshot of all purchases for each of `days`, without storing it."""
-    spans = daily_timeline(events, BOOKED_VIEW, days.start, days.end)
-    return as_snapshot(expand(spans, DAYS, F.lit(days.end)))
+    return snapshots_of(daily_timeline(events, BOOKED_VIEW, days.start, days.end), days)
 
 
 def snapshot_totals(
@@ -94,10 +101,14 @@ class ReplayJob(LoadJob):
 
     The closing of a day sums the stored snapshots through that day. With `count_later_days` it
     also counts snapshots of days after the run, that is, everything stored at the time.
+
+    With `as_landed`, each day sees only the events that had landed by then. One run thus
+    reproduces what a series of nightly runs stored.
     """
 
     snapshot_schema = {"transaction_date": "date", **BOOKED_PURCHASE}
     version_schema = {**snapshot_schema, "opened_by": "int", "closed_by": "int"}
+    phases = (tuple(Output),)
 
     def __init__(
         self,
@@ -105,26 +116,41 @@ class ReplayJob(LoadJob):
         root: str,
         outputs: Iterable[Output] = Output,
         count_later_days: bool = False,
+        as_landed: bool = False,
     ) -> None:
         super().__init__(spark, root, outputs)
         self.count_later_days = count_later_days
+        self.as_landed = as_landed
         # A few rows per snapshot, so that a closing does not scan every snapshot ever stored.
         self.totals = Table(spark, f"{root}/snapshot_totals", SNAPSHOT_TOTALS, ["reference_month"])
+        self.facts = FactTable(spark, root)
+
+    def tables(self) -> dict[str, Table]:
+        facts = {"fact_purchase": self.facts} if self.facts.exists() else {}
+        return {**super().tables(), **facts}
+
+    def load_facts(self, days: DayRange) -> None:
+        """Copy the stored snapshots of `days` into the fact table."""
+        self.facts.load(self.snapshots.read(self.snapshots.partitions_for(days)), days)
+
+    def store_snapshots(self, rows: DataFrame, days: Iterable[date]) -> None:
+        """Replace the snapshots of `days`; a day without rows is emptied."""
+        with spread_writing(self.spark):
+            self.snapshots.replace(rows, self.snapshots.partitions_for(days))
 
     def store_totals(self, totals: DataFrame, days: Collection[date]) -> None:
         """Replace the stored totals of the snapshots of `days`."""
         self.totals.recover()
         months = self.totals.partitions_for(day.replace(day=1) for day in days)
-        other_days = self.totals.read(months).where(~F.col("day").isin(*days))
+        other_days = self.totals.read(months).where(~is_one_of("day", days))
         rows = totals.withColumn("reference_month", month_start("day")).select(*SNAPSHOT_TOTALS)
         self.totals.rewrite(rows.unionByName(other_days), months)
 
     def _spans(self, events: Events, days: DayRange) -> DataFrame:
-        return daily_timeline(events, BOOKED_VIEW, days.start, days.end)
+        return daily_timeline(events, BOOKED_VIEW, days.start, days.end, self.as_landed)
 
     def _write_snapshots(self, spans: DataFrame, run: Run) -> None:
-        rows = as_snapshot(expand(spans, DAYS, F.lit(run.days.end)))
-        self.snapshots.replace(rows, self.snapshots.partitions_for(run.days))
+        self.store_snapshots(snapshots_of(spans, run.days), run.days)
 
     def _write_history(self, spans: DataFrame, run: Run) -> None:
         days, number = run.days, F.lit(run.number)

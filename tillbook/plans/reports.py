@@ -16,9 +16,12 @@ from tillbook.sources.tables import Table
 log = logging.getLogger(__name__)
 
 
-def closing_days(closings: Table) -> list[date]:
-    """The days that have a stored closing, ascending."""
-    return sorted(date.fromisoformat(name.partition("=")[2]) for name in closings.partitions())
+def latest_closing_day(closings: Table) -> date | None:
+    """The last day that has a closing, passing over days that a rollback has emptied."""
+    for day in reversed(closings.days()):
+        if not closings.read(closings.partitions_for([day])).isEmpty():
+            return day
+    return None
 
 
 def history_counts(history: Table) -> DataFrame:
@@ -28,7 +31,7 @@ def history_counts(history: Table) -> DataFrame:
 
 def gmv_by_subsidiary(closings: Table) -> DataFrame:
     """GMV per subsidiary summed over all closings, and in the latest closing alone."""
-    is_latest = F.col("as_of_date") == max(closing_days(closings), default=None)
+    is_latest = F.col("as_of_date") == latest_closing_day(closings)
     return (
         _read_or_say(closings)
         .groupBy("subsidiary")
@@ -44,7 +47,7 @@ def restatements(closings: Table, latest: date) -> DataFrame:
 
     Only these closings are opened.
     """
-    month_ends = [day for day in closing_days(closings) if (day + ONE_DAY).day == 1]
+    month_ends = [day for day in closings.days() if (day + ONE_DAY).day == 1]
     at_month_end = F.col("as_of_date") == F.last_day("reference_month")
     is_latest = F.col("as_of_date") == latest
 

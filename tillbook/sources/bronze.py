@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.days import DayRange
 from tillbook.session import concurrently
+from tillbook.sources import files
 from tillbook.sources.feeds import FEEDS, Events, Feed, union_feeds
 from tillbook.sources.schemas import Schema, conform, empty_frame
 from tillbook.sources.tables import Table
@@ -32,7 +33,13 @@ class DayFolders:
 
         A day that is landed again is replaced, so its rows are not doubled.
         """
-        concurrently(self.spark, (partial(self._land, *item) for item in events.items()))
+        with files.spread_writing(self.spark):
+            concurrently(self.spark, (partial(self._land, *item) for item in events.items()))
+
+    def span(self) -> DayRange | None:
+        """The days from the first through the last folder of any feed; None without folders."""
+        folders = set().union(*(self._table(feed, feed.schema).partitions() for feed in FEEDS))
+        return DayRange(_day(min(folders)), _day(max(folders))) if folders else None
 
     def read(self, feed: Feed, days: DayRange, schema: Schema | None = None) -> DataFrame:
         """The rows of `days`, conformed to `schema`, by default the feed's declared one.
@@ -51,7 +58,8 @@ class DayFolders:
             partial(self.read, feed, days, feed.text_id_schema if text_ids else feed.schema)
             for feed in FEEDS
         )
-        return dict(zip(FEEDS, concurrently(self.spark, reads)))
+        with files.batched_listing(self.spark):
+            return dict(zip(FEEDS, concurrently(self.spark, reads)))
 
     def expose_day(self, feed: Feed, day: date, view: str | None = None) -> DataFrame:
         """Offer one day in the exchange layout as a temporary view, by default `<table>_of_day`."""
@@ -111,3 +119,7 @@ class DayFolders:
 
 def _folder(day: date) -> str:
     return f"year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
+
+
+def _day(folder: str) -> date:
+    return datetime.strptime(folder, "year=%Y/month=%m/day=%d").date()

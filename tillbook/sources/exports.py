@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.money import PRICE
+from tillbook.sources import files
 from tillbook.sources.feeds import FEEDS, Events, Feed
 from tillbook.sources.schemas import Schema, ddl
 
@@ -71,3 +72,16 @@ def read_sales(spark: SparkSession, data_dir: str) -> Sales:
 def read_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduler's log of job starts."""
     return read_table(spark, data_dir, "run_requests", RUN_REQUEST_SCHEMA)
+
+
+def expose_tables(spark: SparkSession, data_dir: str) -> None:
+    """Offer the folder's known tables to SQL, as temporary views under their own names."""
+    schemas = {
+        **{feed.table: feed.schema for feed in FEEDS},
+        "purchase": PURCHASE_SCHEMA,
+        "product_item": PRODUCT_ITEM_SCHEMA,
+        "run_requests": RUN_REQUEST_SCHEMA,
+    }
+    for table, schema in schemas.items():
+        if files.exists(spark, f"{data_dir}/{table}.parquet"):
+            read_table(spark, data_dir, table, schema).createOrReplaceTempView(table)

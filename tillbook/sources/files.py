@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from tillbook.session import preferring
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path as Hadoop names it."""
@@ -30,3 +34,17 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it, unless it is already there."""
     file_system, location = locate(spark, path)
     file_system.createNewFile(location)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Spark lists many folders with one task per core, not one per folder."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
+def spread_writing(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block for writing rows that were rebalanced by their folder.
+
+    Merging small tasks saves no file then, and only makes one task create all of them in turn.
+    """
+    return preferring(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})

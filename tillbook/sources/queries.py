@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.days import DayRange
 from tillbook.sources.bronze import DayFolders
 from tillbook.sources.exports import read_events, read_table
-from tillbook.sources.feeds import ITEM, PURCHASE, landing_span
+from tillbook.sources.feeds import ITEM, PURCHASE
 from tillbook.sources.schemas import conform
 from tillbook.sources.workspace import new_folder
 
@@ -19,11 +19,11 @@ READ_DAY = date(2023, 7, 15)
 
 def bronze_day_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the three feeds in day folders and report what reading each day gives back."""
-    events, folders = read_events(spark, data_dir), DayFolders(spark, new_folder(spark, "bronze"))
-    days = landing_span(events)
+    folders = DayFolders(spark, new_folder(spark, "bronze"))
+    folders.land(read_events(spark, data_dir))
+    days = folders.span()
     if days is None:
         return folders.census(DayRange.single(READ_DAY)).where(F.lit(False))
-    folders.land(events)
     return folders.census(days)
 
 

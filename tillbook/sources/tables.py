@@ -36,6 +36,10 @@ class Table:
         pattern = "/".join(f"{name}=*" for name in self.partition_by)
         return set(files.matching(self.spark, self.path, pattern))
 
+    def days(self) -> list[date]:
+        """The days that have a partition, ascending, in a table that is partitioned by one date."""
+        return sorted(date.fromisoformat(name.partition("=")[2]) for name in self.partitions())
+
     def partitions_for(self, days: Iterable[date]) -> set[str]:
         """The partitions of the given days, in a table that is partitioned by one date."""
         (name,) = self.partition_by
@@ -57,7 +61,8 @@ class Table:
         if not paths:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema)
+        with files.batched_listing(self.spark):
+            return reader.parquet(*paths).select(*self.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to the table."""
@@ -75,10 +80,15 @@ class Table:
         stored = self.partitions().intersection(partitions) if partitions else ()
         files_before = {partition: self._files(partition) for partition in stored}
         _overwrite(self._writer(rows), self.path, "dynamic")
-        for partition, before in files_before.items():
-            if self._files(partition) == before:
-                nothing = empty_frame(self.spark, self.schema).drop(*self.partition_by)
-                _overwrite(nothing.write, f"{self.path}/{partition}", "static")
+        unwritten = [name for name, before in files_before.items() if self._files(name) == before]
+        if unwritten:
+            self.empty(unwritten)
+
+    def empty(self, partitions: Partitions) -> None:
+        """Overwrite stored partitions with no rows."""
+        nothing = empty_frame(self.spark, self.schema).drop(*self.partition_by)
+        for partition in self.partitions().intersection(partitions):
+            _overwrite(nothing.write, f"{self.path}/{partition}", "static")
 
     def rewrite(self, rows: DataFrame, partitions: Partitions) -> None:
         """Replace `partitions` by `rows` that were computed from those very partitions.

@@ -10,18 +10,28 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import interval, time_slot
 from tillbook.sources.feeds import PURCHASE, Events, timed
 from tillbook.streaming.job import Batch, StreamJob
+from tillbook.streaming.repeats import first_arrivals
 from tillbook.streaming.upserts import UpsertTable
 
-_INSTANT = {"purchase_id": "bigint", "transaction_datetime": "timestamp_ntz"}
-_STATUS = {"purchase_status": "string"}
-_STATUS_WINDOW = {"window_start": "timestamp_ntz", "window_end": "timestamp_ntz", **_STATUS}
+_STATUS_WINDOW = {
+    "window_start": "timestamp_ntz",
+    "window_end": "timestamp_ntz",
+    "purchase_status": "string",
+}
+_BURST = {
+    "purchase_id": "bigint",
+    "first_event": "timestamp_ntz",
+    "last_event": "timestamp_ntz",
+    "changes": "bigint",
+}
 
 
 class StatusWindows(StreamJob):
     """Distinct events and distinct purchases per status in sliding windows.
 
-    Both counts are exact. An event or a purchase adds 1 to a window in the batch that first shows
-    it there, so no window ever holds a set of its purchases.
+    Both counts are exact. The state store remembers each event, and each purchase's presence in a
+    window, as a row of its own, and a row adds 1 in the batch that first shows it. So no window
+    ever holds a set of its purchases.
     """
 
     feeds = (PURCHASE,)
@@ -32,37 +42,37 @@ class StatusWindows(StreamJob):
         super().__init__(spark, root)
         self.length = length
         self.slide = slide
-        self.events = UpsertTable(spark, f"{root}/events", {**_INSTANT, **_STATUS})
-        member = {"purchase_id": "bigint", **_STATUS_WINDOW}
-        self.members = UpsertTable(spark, f"{root}/members", member)
         counts = {**_STATUS_WINDOW, "events": "bigint", "purchases": "bigint"}
         self.counts = UpsertTable(spark, f"{root}/counts", counts, list(_STATUS_WINDOW))
 
     def prepare(self, streams: Events) -> DataFrame:
-        return timed(streams[PURCHASE]).select(*self.events.schema)
-
-    def apply(self, batch: Batch) -> None:
-        events = (
-            self.events.insert_new(batch, batch.rows)
-            .withColumn("window", F.window("transaction_datetime", self.length, self.slide))
-            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        events = timed(streams[PURCHASE]).selectExpr(
+            "purchase_id", "purchase_status", "transaction_datetime AS instant", "true AS is_event"
         )
-        members = self.members.insert_new(batch, events)
-        increments = events.selectExpr(*_STATUS_WINDOW, "1 AS events", "0 AS purchases").union(
-            members.selectExpr(*_STATUS_WINDOW, "0 AS events", "1 AS purchases")
+        presences = self._in_windows(events).withColumns(
+            {"instant": F.col("window_start"), "is_event": F.lit(False)}
         )
-        self.counts.add(batch, increments)
+        return first_arrivals(events.unionByName(presences.select(events.columns)))
+
+    def apply(self, batch: Batch) -> None:
+        # An event counts in all windows that hold it, a presence in the one that starts with it.
+        counted = self._in_windows(batch.rows).where("is_event OR instant = window_start")
+        is_event = F.col("is_event").cast("int")
+        self.counts.add(batch, counted.withColumns({"events": is_event, "purchases": 1 - is_event}))
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
+    def _in_windows(self, rows: DataFrame) -> DataFrame:
+        windowed = rows.withColumn("window", F.window("instant", self.length, self.slide))
+        return windowed.selectExpr("*", "window.start AS window_start", "window.end AS window_end")
+
 
 class ChangeBursts(StreamJob):
     """Runs of at least `min_changes` instants of a purchase, each within `gap` of the one before.
 
-    Shorter runs are stored too, since a late event can extend or join them. New instants are first
-    reduced per slot as wide as the gap, all of which belong to one run. A retry storm of any size
-    thus reaches the per-purchase window as one row per slot.
+    Shorter runs are stored too, since a late event can extend or join them. Spark's session
+    windows would need a watermark to emit anything short of their whole state.
     """
 
     feeds = (PURCHASE,)
@@ -77,45 +87,41 @@ class ChangeBursts(StreamJob):
         super().__init__(spark, root)
         self.gap = gap
         self.min_changes = min_changes
-        self.instants = UpsertTable(spark, f"{root}/instants", _INSTANT)
-        burst = {
-            "purchase_id": "bigint",
-            "first_event": "timestamp_ntz",
-            "last_event": "timestamp_ntz",
-            "changes": "bigint",
-        }
-        self.bursts = UpsertTable(spark, f"{root}/bursts", burst, ["purchase_id"])
+        self.bursts = UpsertTable(spark, f"{root}/bursts", _BURST)
 
     def prepare(self, streams: Events) -> DataFrame:
-        return timed(streams[PURCHASE]).select(*_INSTANT)
+        instants = timed(streams[PURCHASE]).select("purchase_id", "transaction_datetime")
+        return first_arrivals(instants).selectExpr(
+            "purchase_id",
+            "transaction_datetime AS first_event",
+            "transaction_datetime AS last_event",
+            "1 AS changes",
+        )
 
     def apply(self, batch: Batch) -> None:
-        fresh, instant = self.instants.insert_new(batch, batch.rows), F.col("transaction_datetime")
-        pieces = (
-            fresh.groupBy("purchase_id", time_slot(instant, self.gap))
-            .agg(
-                F.min(instant).alias("first_event"),
-                F.max(instant).alias("last_event"),
-                F.count("*").alias("changes"),
-            )
-            .select(*self.bursts.schema)
-        )
-        self.bursts.upsert(batch, self._joined(pieces.union(self.bursts.lookup(batch, fresh))))
+        self.bursts.merge(batch, batch.rows, self._joined)
 
     def result(self) -> DataFrame:
         return self.bursts.read().where(F.col("changes") >= self.min_changes)
 
-    def _joined(self, pieces: DataFrame) -> DataFrame:
-        """Merge the pieces of a purchase that overlap or lie less than the gap apart."""
+    def _joined(self, runs: DataFrame) -> DataFrame:
+        """Merge the runs of a purchase that overlap or lie less than the gap apart.
+
+        Runs that start in the same slot, as wide as the gap, are merged first by an aggregation. A
+        retry storm of any size thus reaches the per-purchase window as one row per slot.
+        """
+        merged = [
+            F.min("first_event").alias("first_event"),
+            F.max("last_event").alias("last_event"),
+            F.sum("changes").alias("changes"),
+        ]
         in_time = Window.partitionBy("purchase_id").orderBy("first_event")
         reached = F.max("last_event").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         return (
-            pieces.withColumn("breaks", F.col("first_event") >= reached + interval(self.gap))
+            runs.groupBy("purchase_id", time_slot(F.col("first_event"), self.gap).alias("slot"))
+            .agg(*merged)
+            .withColumn("breaks", F.col("first_event") >= reached + interval(self.gap))
             .withColumn("burst", F.count_if("breaks").over(in_time))
             .groupBy("purchase_id", "burst")
-            .agg(
-                F.min("first_event").alias("first_event"),
-                F.max("last_event").alias("last_event"),
-                F.sum("changes").alias("changes"),
-            )
+            .agg(*merged)
         )

@@ -5,45 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import month_start
-from tillbook.operators.joins import join_summary
 from tillbook.sources.feeds import PURCHASE, Events, rejected, usable
 from tillbook.sources.tables import Table
 from tillbook.streaming.job import Batch, StreamJob
+from tillbook.streaming.repeats import first_arrivals
 
+# Rows that agree in all of these columns are the same event.
 CLEAN_EVENT = {
     name: kind for name, kind in PURCHASE.usable_schema.items() if name != "landing_date"
 }
+_SET_ASIDE = {"sent_date": "string", "landing_date": "date", "reason": "string"}
+_FOLDERS = {"outcome": "string", "batch_id": "bigint"}
 
 
 class CleanIngest(StreamJob):
-    """Appends the events that the clean table lacks, and quarantines the unusable ones.
+    """Appends the events not seen before to the clean table, and quarantines the unusable ones.
 
-    A redelivery can come at any time, so deduplicating in the state store would keep a second
-    copy of the whole feed there. The table itself is the memory instead: a copy has the same
-    business day as its original, so only the months in the batch are searched. A repeated batch
-    finds whatever it has already appended.
+    A redelivery can come at any time, so the state store remembers every event. The two tables are
+    the folders `events/outcome=clean` and `events/outcome=quarantine`, which one pass over a batch
+    fills. Each batch has its own partition in both, and a repeated batch replaces it.
     """
 
     feeds = (PURCHASE,)
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.clean = Table(spark, f"{root}/clean", {**CLEAN_EVENT, "month": "date"}, ["month"])
-        set_aside = {**PURCHASE.schema, "reason": "string", "batch_id": "bigint"}
-        self.quarantine = Table(spark, f"{root}/quarantine", set_aside, ["batch_id"])
+        schema = {**CLEAN_EVENT, **_SET_ASIDE, **_FOLDERS}
+        self.events = Table(spark, f"{root}/events", schema, list(_FOLDERS))
 
     def prepare(self, streams: Events) -> DataFrame:
-        return streams[PURCHASE]
+        clean = first_arrivals(usable(streams[PURCHASE]).select(*CLEAN_EVENT))
+        set_aside = rejected(streams[PURCHASE]).withColumnRenamed("transaction_date", "sent_date")
+        outcome = F.when(F.isnull("reason"), "clean").otherwise("quarantine")
+        return clean.unionByName(set_aside, allowMissingColumns=True).withColumn("outcome", outcome)
 
     def apply(self, batch: Batch) -> None:
-        self.quarantine.replace(rejected(batch.rows).withColumn("batch_id", F.lit(batch.id)))
-        events = usable(batch.rows).withColumn("month", month_start("transaction_date"))
-        unseen = events.select(*self.clean.schema).distinct()
-        if self.clean.exists():
-            seen = self.clean.read(self.clean.partitions_of(events)).where(batch.purchase_range)
-            unseen = join_summary(unseen, seen, list(CLEAN_EVENT), "left_anti")
-        self.clean.append(unseen)
+        self.events.replace(batch.rows.withColumn("batch_id", F.lit(batch.id)))
 
     def result(self) -> DataFrame:
-        return self.clean.read().select(*CLEAN_EVENT)
+        return self.events.read().where("outcome = 'clean'").select(*CLEAN_EVENT)
+
+    def quarantined(self) -> DataFrame:
+        """The rows that were set aside, as they were sent, each with its `reason`."""
+        rows = self.events.read().where("outcome = 'quarantine'")
+        as_sent = rows.withColumn("transaction_date", F.col("sent_date"))
+        return as_sent.select(*PURCHASE.schema, "reason")

@@ -1,20 +1,15 @@
-"""The frame of a streaming job: where it reads, how it is started, and what a batch offers."""
+"""The frame of a streaming job: how it is started and resumed, and what a batch offers."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from functools import cached_property, partial
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.session import concurrently
+from tillbook.session import preferring
 from tillbook.sources.feeds import Events, Feed
-from tillbook.sources.schemas import ddl
-from tillbook.sources.tables import Table
 from tillbook.sources.workspace import Scratch
 
 # State is kept for every purchase, so it belongs on disk rather than on the executors' heap.
@@ -23,79 +18,51 @@ STATE_STORE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the store costs a second lookup for each write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-class Inbox:
-    """A folder per feed in which Parquet files keep arriving, directly or in day folders."""
-
-    def __init__(self, spark: SparkSession, root: str, files_per_batch: int | None = None) -> None:
-        self.spark = spark
-        self.root = root
-        self.files_per_batch = files_per_batch
-
-    def deliver(self, events: Events) -> None:
-        """Add archived events as new files, to bring a stream up to date with them."""
-        concurrently(
-            self.spark, (partial(self._folder(feed).append, rows) for feed, rows in events.items())
-        )
-
-    def stream(self, feed: Feed) -> DataFrame:
-        """The feed as a stream with its declared schema."""
-        reader = self.spark.readStream.schema(ddl(feed.schema)).option("recursiveFileLookup", True)
-        if self.files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self._folder(feed).path)
-
-    def _folder(self, feed: Feed) -> Table:
-        return Table(self.spark, f"{self.root}/{feed.name}", feed.schema)
-
-
+@dataclass(frozen=True)
 class Batch:
-    """One micro-batch. After a failure, Spark repeats it with the same `id` and the same rows."""
-
-    def __init__(self, batch_id: int, incoming: DataFrame, scratch: Scratch) -> None:
-        self.id = batch_id
-        self.incoming = incoming
-        self.keep = scratch.keep
+    """One micro-batch. After a failure, Spark repeats it with the same `id` and the same `rows`.
 
-    @cached_property
-    def rows(self) -> DataFrame:
-        """The `incoming` rows, stored so that they can be read more than once."""
-        return self.keep(self.incoming)
+    Reading `rows` is what updates the state store, so a job reads them exactly once, in full.
+    What it needs twice it keeps in `scratch`, which lasts as long as the batch.
+    """
 
-    @cached_property
-    def purchase_range(self) -> Column:
-        """A predicate that lets Parquet skip stored rows outside the batch's purchase ids."""
-        least, greatest = self.rows.agg(F.min("purchase_id"), F.max("purchase_id")).first()
-        return F.col("purchase_id").between(least, greatest)
+    id: int
+    rows: DataFrame
+    scratch: Scratch
 
 
 class StreamJob(ABC):
     """A streaming query with its checkpoint and its output tables under one `root`."""
 
     feeds: tuple[Feed, ...]
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
 
-    def start(self, inbox: Inbox, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job, with a batch `every` interval, or else until it has caught up."""
+    def start(self, streams: Events, every: str | None = None) -> StreamingQuery:
+        """Start or resume the job, with a batch `every` interval or until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
-            self.prepare({feed: inbox.stream(feed) for feed in self.feeds})
-            .writeStream.outputMode("update")
+            self.prepare(streams)
+            .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._handle)
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
         )
-        with _default_settings(self.spark, STATE_STORE_DEFAULTS):
+        # A query copies the session's settings when it starts.
+        with preferring(self.spark, STATE_STORE_DEFAULTS):
             return writer.start()
 
-    def catch_up(self, inbox: Inbox) -> None:
+    def catch_up(self, streams: Events) -> None:
         """Process the files that have arrived since the job last stopped, then stop again."""
-        self.start(inbox).awaitTermination()
+        self.start(streams).awaitTermination()
 
     @abstractmethod
     def prepare(self, streams: Events) -> DataFrame:
@@ -109,19 +76,6 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of its last batch."""
 
-    def _handle(self, incoming: DataFrame, batch_id: int) -> None:
+    def _handle(self, rows: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:
-            self.apply(Batch(batch_id, incoming, scratch))
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the defaults that the session has no value for, just while a query copies them."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+            self.apply(Batch(batch_id, rows, scratch))

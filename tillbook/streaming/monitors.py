@@ -10,66 +10,69 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import interval, time_slot
 from tillbook.functions.money import PRICE
 from tillbook.sources.feeds import EXTRA, ITEM, PURCHASE, Events, is_approved, timed
+from tillbook.sources.tables import Table
 from tillbook.streaming.job import Batch, StreamJob
+from tillbook.streaming.repeats import distinct_for_join
 from tillbook.streaming.upserts import UpsertTable
 
-_ITEM_VALUES = {"item_quantity": "int", "unit_price": PRICE}
+_APPROVAL = {"purchase_id": "bigint", "approved_at": "timestamp_ntz"}
+_MATCH = {**_APPROVAL, "item_at": "timestamp_ntz", "item_quantity": "int", "unit_price": PRICE}
 
 
 class ApprovalItemMatch(StreamJob):
     """Pairs each approval with its purchase's item reports within `reach`, or with nulls.
 
-    An approval without a report is published at once, and replaced if a report turns up. Time is
-    cut into slots as wide as the reach, and only neighbouring slots of a purchase are compared, so
-    the work follows the number of matches even for a purchase with very many events.
+    An outer join of two streams needs a watermark, so this is an inner join, and an approval stands
+    in the `unmatched` table until its first report turns up. The join is on purchase and time
+    slot: the events of a very busy purchase spread over many tasks and meet only their neighbours.
     """
 
     feeds = (PURCHASE, ITEM)
+    output_mode = "append"
 
     def __init__(
         self, spark: SparkSession, root: str, reach: timedelta = timedelta(hours=24)
     ) -> None:
         super().__init__(spark, root)
         self.reach = reach
-        event = {"purchase_id": "bigint", "instant": "timestamp_ntz", "is_approval": "boolean"}
-        self.seen = UpsertTable(spark, f"{root}/seen", {**event, **_ITEM_VALUES})
-        approval = {"purchase_id": "bigint", "approved_at": "timestamp_ntz"}
-        match = {**approval, "item_at": "timestamp_ntz", **_ITEM_VALUES}
-        self.matches = UpsertTable(spark, f"{root}/matches", match, list(approval))
+        # Every match, and every approval once without an item.
+        self.log = Table(spark, f"{root}/matches", {**_MATCH, "batch_id": "bigint"}, ["batch_id"])
+        self.unmatched = UpsertTable(spark, f"{root}/unmatched", _APPROVAL, list(_APPROVAL))
 
     def prepare(self, streams: Events) -> DataFrame:
-        event = ["purchase_id", "transaction_datetime AS instant"]
-        approvals = timed(streams[PURCHASE]).where(is_approved())
-        reports = timed(streams[ITEM]).selectExpr(
-            *event, "false AS is_approval", "item_quantity", "purchase_value AS unit_price"
+        approvals = distinct_for_join(
+            timed(streams[PURCHASE])
+            .where(is_approved())
+            .selectExpr("purchase_id", "transaction_datetime AS approved_at")
         )
-        return reports.unionByName(
-            approvals.selectExpr(*event, "true AS is_approval"), allowMissingColumns=True
+        reports = distinct_for_join(
+            timed(streams[ITEM]).selectExpr(
+                "purchase_id",
+                "transaction_datetime AS item_at",
+                "item_quantity",
+                "purchase_value AS unit_price",
+            )
+        )
+        approved_at, reach, width = F.col("approved_at"), interval(self.reach), 2 * self.reach
+        earliest, latest = approved_at - reach, approved_at + reach
+        slots = F.sequence(time_slot(earliest, width), time_slot(latest, width))
+        slotted = reports.withColumn("slot", time_slot(F.col("item_at"), width))
+        matches = (
+            approvals.withColumn("slot", F.explode(slots))
+            .join(slotted, ["purchase_id", "slot"])
+            .where(F.col("item_at").between(earliest, latest))
         )
+        return matches.unionByName(approvals, allowMissingColumns=True)
 
     def apply(self, batch: Batch) -> None:
-        fresh = self.seen.insert_new(batch, batch.rows)
-        known = self.seen.lookup(batch, fresh, on=["purchase_id"]).unionByName(fresh)
-        slot = time_slot(F.col("instant"), self.reach)
-        nearby = F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
-        cell = ["purchase_id", "slot"]
-        approvals = (
-            known.where("is_approval")
-            .select("purchase_id", slot.alias("slot"), F.col("instant").alias("approved_at"))
-            .join(fresh.select("purchase_id", nearby).distinct(), cell, "left_semi")
-        )
-        reports = known.where("NOT is_approval").select(
-            F.col("purchase_id").alias("reported_id"),
-            nearby.alias("reported_slot"),
-            F.col("instant").alias("item_at"),
-            *_ITEM_VALUES,
-        )
-        in_reach = F.abs(F.col("item_at") - F.col("approved_at")) <= interval(self.reach)
-        same_cell = F.expr("purchase_id = reported_id AND slot = reported_slot")
-        self.matches.upsert(batch, approvals.join(reports, same_cell & in_reach, "left"))
+        self.log.replace(batch.rows.withColumn("batch_id", F.lit(batch.id)))
+        logged = self.log.read([f"batch_id={batch.id}"])
+        approvals = logged.groupBy(*_APPROVAL).agg(F.count("item_at").alias("reports"))
+        self.unmatched.upsert(batch, approvals, removed=F.col("reports") > 0)
 
     def result(self) -> DataFrame:
-        return self.matches.read()
+        matches = self.log.read().where("item_at IS NOT NULL").select(*_MATCH)
+        return matches.unionByName(self.unmatched.read(), allowMissingColumns=True)
 
 
 class MissingSubsidiaryAlerts(StreamJob):
@@ -87,10 +90,8 @@ class MissingSubsidiaryAlerts(StreamJob):
     ) -> None:
         super().__init__(spark, root)
         self.grace = grace
-        times = dict.fromkeys(("started_at", "due_at", "resolved_at"), "timestamp_ntz")
-        self.alerts = UpsertTable(
-            spark, f"{root}/alerts", {"purchase_id": "bigint", **times}, ["purchase_id"]
-        )
+        times = dict.fromkeys(("started_at", "due_at", "resolved_at", "newest"), "timestamp_ntz")
+        self.alerts = UpsertTable(spark, f"{root}/alerts", {"purchase_id": "bigint", **times})
         clock = {"feed": "string", "newest": "timestamp_ntz"}
         self.clock = UpsertTable(spark, f"{root}/clock", clock, ["feed"])
 
@@ -111,11 +112,14 @@ class MissingSubsidiaryAlerts(StreamJob):
 
     def apply(self, batch: Batch) -> None:
         started = batch.rows.where("started_at IS NOT NULL")
-        self.alerts.upsert(batch, started, removed=F.col("resolved_at") <= F.col("due_at"))
-        times = started.select(F.lit(PURCHASE.name).alias("feed"), "newest")
-        times = times.unionByName(self.clock.lookup(batch, times))
-        self.clock.upsert(batch, times.groupBy("feed").agg(F.max("newest").alias("newest")))
+        in_time = F.col("resolved_at") <= F.col("due_at")
+        changed = self.alerts.upsert(batch, started, removed=in_time)
+
+        def latest(times: DataFrame) -> DataFrame:
+            return times.groupBy("feed").agg(F.max("newest").alias("newest"))
+
+        self.clock.merge(batch, latest(changed.withColumn("feed", F.lit(PURCHASE.name))), latest)
 
     def result(self) -> DataFrame:
         now = self.clock.read().select(F.max("newest")).scalar()
-        return self.alerts.read().where(F.col("due_at") < now)
+        return self.alerts.read().drop("newest").where(F.col("due_at") < now)

@@ -44,14 +44,14 @@ class CurrentState(StreamJob):
             "release_date": "timestamp_ntz",
             "updated_at": "timestamp_ntz",
         }
-        self.purchases = UpsertTable(spark, f"{root}/purchases", schema, ["purchase_id"])
+        self.purchases = UpsertTable(spark, f"{root}/purchases", schema)
 
     def prepare(self, streams: Events) -> DataFrame:
         derived = {"item_gmv": gmv(), "updated_at": F.greatest(*_EVENT_TIMES)}
         return self.view.latest(streams).withColumns(derived)
 
     def apply(self, batch: Batch) -> None:
-        self.purchases.upsert(batch, batch.incoming)
+        self.purchases.upsert(batch, batch.rows)
 
     def result(self) -> DataFrame:
         return self.purchases.read()
@@ -71,17 +71,16 @@ class LiveHistory(StreamJob):
         super().__init__(spark, root)
         key = {"purchase_id": "bigint"}
         images = {**key, DAYS.step: "date", **self.view.images}
-        self.images = UpsertTable(spark, f"{root}/daily_images", images, list(key))
+        self.images = UpsertTable(spark, f"{root}/daily_images", images)
         versions = {**key, **self.view.schema, **VALIDITY}
-        self.history = UpsertTable(spark, f"{root}/history", versions, list(key))
+        self.history = UpsertTable(spark, f"{root}/history", versions)
 
     def prepare(self, streams: Events) -> DataFrame:
         dated = self.view.stack(streams).withColumnRenamed("transaction_date", DAYS.step)
         return dated.select(*self.images.schema)
 
     def apply(self, batch: Batch) -> None:
-        known = self.images.lookup(batch, batch.rows).unionByName(batch.rows)
-        images = self.images.upsert(batch, self.view.fold(known, DAYS.step))
+        images = self.images.merge(batch, batch.rows, lambda rows: self.view.fold(rows, DAYS.step))
         versions = gap_free_versions(timeline(images, self.view), self.view.attributes)
         self.history.upsert(batch, versions)
 

@@ -1,28 +1,22 @@
-"""The streaming jobs, run over the archived feeds of a data folder.
+"""The streaming jobs, run on a data folder until they have caught up with its feeds.
 
-The archive reaches a job's inbox in two deliveries, split by landing day. The job stops after the
-first and resumes from its checkpoint for the second.
+Each function starts its job with a new checkpoint. To resume one later, create the job on a root
+of your own, or use the `stream` command.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillbook.sources.exports import read_events
-from tillbook.sources.feeds import filter_events
+from tillbook.sources.streams import stream_events
 from tillbook.sources.workspace import new_folder
 from tillbook.streaming.activity import ChangeBursts, StatusWindows
 from tillbook.streaming.ingest import CleanIngest
-from tillbook.streaming.job import Inbox, StreamJob
+from tillbook.streaming.job import StreamJob
 from tillbook.streaming.monitors import ApprovalItemMatch, MissingSubsidiaryAlerts
 from tillbook.streaming.purchases import CurrentState, LiveHistory
 from tillbook.streaming.totals import ApprovedDailyGmv, TopProducers
 
-SECOND_DELIVERY_FROM = date(2023, 7, 1)
-
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A clean table with each purchase event exactly once."""
@@ -70,11 +64,6 @@ def stream_change_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _streamed(spark: SparkSession, data_dir: str, job_type: type[StreamJob]) -> DataFrame:
-    root = new_folder(spark, "stream")
-    job, inbox = job_type(spark, root), Inbox(spark, f"{root}/inbox")
-    events = read_events(spark, data_dir, *job.feeds)
-    is_early = F.col("landing_date") < SECOND_DELIVERY_FROM
-    for delivery in (is_early, ~is_early):
-        inbox.deliver(filter_events(events, delivery))
-        job.catch_up(inbox)
+    job = job_type(spark, new_folder(spark, "stream"))
+    job.catch_up(stream_events(spark, data_dir, *job.feeds))
     return job.result()

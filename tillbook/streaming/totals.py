@@ -1,4 +1,4 @@
-"""Streaming totals over the current state of purchases, which take amounts back when it changes."""
+"""Streaming totals over the current state of purchases, which take amounts back as it changes."""
 
 from __future__ import annotations
 
@@ -24,17 +24,19 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, root: str, group: Schema) -> None:
         entry = {"purchase_id": "bigint", **group, "gmv": AMOUNT}
-        self.entries = UpsertTable(spark, f"{root}/entries", entry, ["purchase_id"])
+        self.entries = UpsertTable(spark, f"{root}/entries", entry)
         totals = {**group, "purchases": "bigint", "gmv": AMOUNT}
         self.totals = UpsertTable(spark, f"{root}/totals", totals, list(group))
 
     def post(self, batch: Batch, counts: Column) -> None:
         """Book the batch's purchases for which `counts` holds, in place of their old entries."""
-        old = self.entries.lookup(batch, batch.rows)
         entries = batch.rows.withColumn("gmv", gmv_or_zero())
-        new = self.entries.upsert(batch, entries, removed=~counts.eqNullSafe(True))
-        taken_back = old.withColumns({"purchases": F.lit(-1), "gmv": -F.col("gmv")})
-        movements = new.withColumn("purchases", F.lit(1)).unionByName(taken_back)
+        changed = self.entries.upsert(batch, entries, removed=~counts.eqNullSafe(True))
+        booked = changed.where("NOT removed").drop("removed").withColumn("purchases", F.lit(1))
+        taken_back = self.entries.lookup(batch, changed).withColumns(
+            {"purchases": F.lit(-1), "gmv": -F.col("gmv")}
+        )
+        movements = booked.unionByName(taken_back)
         self.totals.add(batch, movements, removed=F.col("purchases") == 0)
 
 

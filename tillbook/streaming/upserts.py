@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,60 +28,65 @@ class UpsertTable:
         spark: SparkSession,
         path: str,
         schema: Schema,
-        keys: Sequence[str] | None = None,
+        keys: Sequence[str] = ("purchase_id",),
         fold_every: int = 32,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.keys = list(keys or schema)
+        self.keys = list(keys)
         self.fold_every = fold_every
         self._stored_schema = {**schema, "batch_id": "bigint", "removed": "boolean"}
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self._newest(self._scan(self._live_folders()))
+        return self._resolve(self._live_folders())
 
-    def lookup(self, batch: Batch, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """The rows from before `batch` whose key, or part of it (`on`), occurs in `wanted`."""
-        on, folders = on or self.keys, self._live_folders(before=batch.id)
-        stored = self._scan(folders)
-        if folders and "purchase_id" in on:
-            stored = stored.where(batch.purchase_range)
-        return self._newest(join_summary(stored, wanted.select(*on).distinct(), on, "left_semi"))
+    def lookup(self, batch: Batch, wanted: DataFrame) -> DataFrame:
+        """The rows from before `batch` whose key occurs in `wanted`, which is read twice."""
+        folders = self._live_folders(before=batch.id)
+        stored = self._resolve(folders)
+        if folders and "purchase_id" in self.keys:
+            # The files are sorted by key, so Parquet skips the purchases outside this range.
+            least, greatest = wanted.agg(F.min("purchase_id"), F.max("purchase_id")).first()
+            stored = stored.where(F.col("purchase_id").between(least, greatest))
+        return join_summary(stored, wanted.select(self.keys).distinct(), self.keys, "left_semi")
 
     def upsert(self, batch: Batch, rows: DataFrame, removed: Column | None = None) -> DataFrame:
-        """Write `rows`, deleting the keys for which `removed` holds; returns the others, stored."""
+        """Write `rows`, deleting the keys for which `removed` holds.
+
+        Returns the rows as stored, with that condition in a `removed` column.
+        """
         flag = F.lit(False) if removed is None else removed.eqNullSafe(True)
         changes = self._write(batch.id, "changes", rows.withColumn("removed", flag))
         earlier = self._live_folders(before=batch.id)
         if len(earlier) >= self.fold_every:
-            folded = self._newest(self._scan([*earlier, changes]))
-            folded = folded.repartitionByRange(*self.keys).withColumn("removed", F.lit(False))
-            self._write(batch.id, "folded", folded)
-        return self._scan([changes]).where("NOT removed").select(*self.schema)
+            folded = self._resolve([*earlier, changes]).repartitionByRange(*self.keys)
+            self._write(batch.id, "folded", folded.withColumn("removed", F.lit(False)))
+        return self._scan([changes]).drop("batch_id")
 
-    def insert_new(self, batch: Batch, rows: DataFrame) -> DataFrame:
-        """In a table keyed by all its columns, add and return the rows not seen before `batch`."""
-        folders = self._live_folders(before=batch.id)
-        unseen = select_as(rows, self.schema).distinct()
-        if folders:
-            seen = self._scan(folders).where(batch.purchase_range)
-            unseen = join_summary(unseen, seen, self.keys, "left_anti")
-        return self.upsert(batch, unseen)
+    def merge(
+        self,
+        batch: Batch,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        removed: Column | None = None,
+    ) -> DataFrame:
+        """Upsert what `combine` makes of `rows` together with the stored rows of their keys."""
+        rows = select_as(rows, self.schema)
+        if self._live_folders(before=batch.id):
+            rows = batch.scratch.keep(rows)
+            rows = rows.unionByName(self.lookup(batch, rows))
+        return self.upsert(batch, combine(rows), removed)
 
     def add(self, batch: Batch, amounts: DataFrame, removed: Column | None = None) -> None:
         """Add `amounts`, which may be negative, to the totals in the columns outside the key."""
 
         def summed(rows: DataFrame) -> DataFrame:
             sums = (F.sum(name).alias(name) for name in self.schema if name not in self.keys)
-            return rows.groupBy(*self.keys).agg(*sums)
+            return rows.groupBy(self.keys).agg(*sums)
 
-        totals = summed(amounts)
-        if self._live_folders(before=batch.id):
-            netted = batch.keep(totals)
-            totals = summed(netted.unionByName(self.lookup(batch, netted)))
-        self.upsert(batch, totals, removed)
+        self.merge(batch, summed(amounts), summed, removed)
 
     def _live_folders(self, before: int | None = None) -> list[str]:
         """The newest completely written base, if there is one, and the changes that follow it."""
@@ -93,17 +98,22 @@ class UpsertTable:
                 live = [folder] if kind == "folded" else [*live, folder]
         return live
 
+    def _resolve(self, folders: Sequence[str]) -> DataFrame:
+        """The rows that the folders leave. The first and largest is only filtered, not sorted."""
+        rows = self._scan(folders[:1])
+        if len(folders) > 1:
+            changes = self._scan(folders[1:])
+            recency = F.rank().over(Window.partitionBy(self.keys).orderBy(F.desc("batch_id")))
+            newest = changes.withColumn("recency", recency).where("recency = 1").drop("recency")
+            rows = join_summary(rows, changes, self.keys, "left_anti").unionByName(newest)
+        return rows.where("NOT removed").select(*self.schema)
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, self._stored_schema)
         reader = self.spark.read.schema(ddl(self._stored_schema))
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _newest(self, stored: DataFrame) -> DataFrame:
-        recency = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch_id")))
-        newest = stored.withColumn("recency", recency).where("recency = 1 AND NOT removed")
-        return newest.select(*self.schema)
-
     def _write(self, batch_id: int, kind: str, rows: DataFrame) -> str:
         folder = f"{batch_id:012d}-{kind}"
         ordered = rows.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions(self.keys[0])
