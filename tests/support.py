@@ -19,7 +19,7 @@ from tillbook.days import DayRange
 from tillbook.plans.load import LoadJob
 from tillbook.sources.exports import PRODUCT_ITEM_SCHEMA, PURCHASE_SCHEMA, RUN_REQUEST_SCHEMA
 from tillbook.sources.feeds import FEEDS, Events
-from tillbook.sources.schemas import Schema
+from tillbook.sources.schemas import Schema, ddl
 
 Row = Mapping[str, Any]
 
@@ -84,7 +84,7 @@ def arrow_table(schema: Schema, rows: Iterable[Row | Sequence[Any]]) -> pa.Table
 
 
 def frame(spark: SparkSession, schema: Schema, rows: Iterable[Row | Sequence[Any]]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), ddl(schema))
 
 
 def feeds(
@@ -111,7 +111,7 @@ def sql(data_dir: str, query: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return connection.execute(query).to_arrow_table()
+        return connection.sql(query).to_arrow_table()
 
 
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:

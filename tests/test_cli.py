@@ -34,4 +34,4 @@ def test_from_landing_to_report(spark, tmp_path, capsys):
     assert tuples(spark.sql("SELECT max(line) FROM shop.purchase_history_analysis")) == [(2,)]
 
     main(["stream", bronze, str(tmp_path / "stream"), "ingest"], spark)
-    assert len(data_files(tmp_path / "stream/clean/month=2023-01-01")) == 1
+    assert len(data_files(tmp_path / "stream/events/outcome=clean")) == 1

@@ -7,11 +7,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import days, settings
+from tests.support import day, days, settings
 from tillbook.analytics import queries as analytics
 from tillbook.operators.joins import join_summary
 from tillbook.operators.state import StateView
-from tillbook.plans.replay import daily_snapshots
+from tillbook.operators.timeline import daily_timeline
+from tillbook.plans.replay import BOOKED_VIEW, daily_snapshots
 from tillbook.registry import QUERIES
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -47,9 +48,16 @@ def test_feeds_are_combined_without_joins_or_python(spark, messy_dir, plan, name
 
 
 @pytest.mark.parametrize(("end", "shuffles"), [("01-01", 1), ("01-02", 2), ("12-31", 2)])
-def test_a_longer_backfill_needs_no_more_scans_or_shuffles(messy_events, plan, end, shuffles):
+def test_a_longer_replay_needs_no_more_scans_or_shuffles(messy_events, plan, end, shuffles):
+    explained = plan(daily_timeline(messy_events, BOOKED_VIEW, day("01-01"), day(end)))
+    assert (explained.count("FileScan"), explained.count("Exchange")) == (3, shuffles)
+
+
+@pytest.mark.parametrize(("end", "shuffles"), [("01-02", 2), ("01-31", 3), ("12-31", 3)])
+def test_snapshot_rows_are_made_after_the_last_shuffle(messy_events, plan, end, shuffles):
     explained = plan(daily_snapshots(messy_events, days("01-01", end)))
     assert (explained.count("FileScan"), explained.count("Exchange")) == (3, shuffles)
+    assert explained.index("sequence(day") < explained.index("Exchange")
 
 
 def test_a_view_reads_only_the_columns_that_can_decide_it(messy_events, plan):

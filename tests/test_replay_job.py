@@ -69,9 +69,16 @@ def test_a_rerun_without_rows_empties_only_its_day(spark, job, tmp_path):
         feeds(spark), days("02-25")
     )
     after = contents(job)
+
+    def on(text, rows):
+        return {row[1:] for row in rows if row[0] == day(text)}
+
     for table in ("snapshots", "closings"):
         assert {row[0] for row in before[table]} == set(FIRST)
-        assert set(after[table]) == {row for row in before[table] if row[0] != day("02-25")}
+        assert all(on(other, after[table]) == on(other, before[table]) for other in ("02-24", "02-26"))
+    assert not on("02-25", after["snapshots"])
+    # A closing sums the snapshots through its day, and only that of the day before is left.
+    assert on("02-25", after["closings"]) == on("02-24", before["closings"])
 
 
 def test_reports_say_so_when_nothing_has_been_loaded(spark, tmp_path, caplog):

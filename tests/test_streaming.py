@@ -7,12 +7,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, sql, tuples
-from tillbook.sources.feeds import filter_events
+from tillbook.sources.streams import stream_events
 from tillbook.sources.workspace import Scratch
 from tillbook.streaming import expected_sql
 from tillbook.streaming.activity import ChangeBursts, StatusWindows
 from tillbook.streaming.ingest import CleanIngest
-from tillbook.streaming.job import Batch, Inbox
+from tillbook.streaming.job import Batch
 from tillbook.streaming.monitors import ApprovalItemMatch, MissingSubsidiaryAlerts
 from tillbook.streaming.purchases import CurrentState, LiveHistory
 from tillbook.streaming.totals import ApprovedDailyGmv, TopProducers
@@ -41,17 +41,21 @@ def test_arrival_order_and_a_repeated_batch_do_not_matter(
             super().apply(batch)
             raise ConnectionError("made-up failure")
 
-    root, inbox = str(tmp_path / "job"), Inbox(spark, str(tmp_path / "inbox"))
-    events = {feed: messy_events[feed] for feed in job_type.feeds}
+    def deliver(condition):
+        for feed in job_type.feeds:
+            arriving = messy_events[feed].where(condition)
+            arriving.write.parquet(f"{inbox}/{feed.table}.parquet", mode="append")
+        return stream_events(spark, inbox, *job_type.feeds)
+
+    root, inbox = str(tmp_path / "job"), str(tmp_path / "inbox")
     heads = F.xxhash64("purchase_id", "transaction_datetime", "landing_date") > 0
 
-    inbox.deliver(filter_events(events, heads))
-    job_type(spark, root).catch_up(inbox)
-    inbox.deliver(filter_events(events, ~heads))
+    job_type(spark, root).catch_up(deliver(heads))
+    streams = deliver(~heads)
     with pytest.raises(StreamingQueryException, match="made-up failure"):
-        DiesBeforeCommit(spark, root).catch_up(inbox)
+        DiesBeforeCommit(spark, root).catch_up(streams)
     resumed = job_type(spark, root)
-    resumed.catch_up(inbox)
+    resumed.catch_up(streams)
 
     assert_same_rows(resumed.result(), sql(messy_dir, EXPECTED[job_type]))
 
@@ -62,7 +66,7 @@ def test_totals_survive_folding_and_repeated_batches(spark, tmp_path):
     with Scratch(spark) as scratch:
         for batch_id in (0, 1, 2, 2, 3):
             batch = Batch(batch_id, frame(spark, AMOUNTS, batches[batch_id]), scratch)
-            table.add(batch, batch.incoming, removed=F.col("amount") == 0)
+            table.add(batch, batch.rows, removed=F.col("amount") == 0)
     assert sorted(tuples(table.read())) == [(1, 9), (2, 10)]
     opened = {path.split("/")[-2] for path in table.read().inputFiles()}
     assert opened == {"000000000002-folded", "000000000003-changes"}

@@ -89,7 +89,7 @@ def history_of_runs(events: Events, run_days: Sequence[date]) -> DataFrame:
         .withColumn(DAYS.step, run_day)
         .drop("run_day", DAYS.until)
     )
-    return close_only_versions(runs, BOOKING_ATTRIBUTES)
+    return close_only_versions(runs, BOOKING_ATTRIBUTES).withColumn("item_gmv", gmv())
 
 
 class ReplayJob(LoadJob):
