@@ -110,6 +110,9 @@ def test_publishing_twice_is_harmless(spark, resume, whole):
     view = catalog.analysis_view(spark, "published_twice")
     assert view.where("created_at IS NOT NULL").count() == whole[1]["history"].total()
 
+    with pytest.raises(ValueError, match="is not the table at"):
+        catalog.publish(IncrementalJob(spark, str(whole[0])), "published_twice")
+
 
 def test_what_opens_no_version_is_forgotten_the_next_day(spark):
     events = feeds(

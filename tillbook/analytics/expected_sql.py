@@ -216,3 +216,24 @@ sizes AS (
     FROM members JOIN owned USING (buyer_id) GROUP BY group_id)
 SELECT buyer_id, group_id, group_buyers, group_purchases FROM members JOIN sizes USING (group_id)
 """
+
+REFUND_VINTAGES = f"""
+WITH {FINAL_SNAPSHOT},
+firsts AS (
+    SELECT purchase_id, min(transaction_datetime) FILTER (purchase_status = 'APROVADA') AS paid,
+           min(transaction_datetime) FILTER (purchase_status IN ('REEMBOLSADA', 'CONTESTADA'))
+               AS undone
+    FROM p GROUP BY purchase_id HAVING paid IS NOT NULL),
+approved AS (
+    SELECT *, purchase_status IN ('REEMBOLSADA', 'CONTESTADA') AS lost
+    FROM snapshots JOIN firsts USING (purchase_id))
+SELECT date_trunc('month', paid)::DATE AS approval_month, subsidiary, count(*) AS approvals,
+       count(*) FILTER (lost) AS reversals, coalesce(sum(item_gmv), 0) AS approved_gmv,
+       coalesce(sum(item_gmv) FILTER (lost AND undone <= paid + INTERVAL 7 DAYS), 0)
+           AS reversed_gmv_7d,
+       coalesce(sum(item_gmv) FILTER (lost AND undone <= paid + INTERVAL 30 DAYS), 0)
+           AS reversed_gmv_30d,
+       coalesce(sum(item_gmv) FILTER (lost), 0) AS reversed_gmv,
+       coalesce(sum(item_gmv) FILTER (lost IS NOT TRUE), 0) AS net_gmv
+FROM approved GROUP BY 1, 2
+"""

@@ -18,6 +18,7 @@ BRIDGE_DAYS = DayRange(date(2023, 2, 28), date(2023, 7, 31))
 YEAR_ENDS = tuple(date(year, 12, 31) for year in (2020, 2021, 2022))
 MONTH_ENDS = tuple(date(2023, month + 1, 1) - ONE_DAY for month in range(1, 7))
 WAIT_DAYS = (0, 1, 7, 30)
+REVERSAL_DAYS = (7, 30)
 
 
 def top_producers(
@@ -103,6 +104,13 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return statuses.transitions(read_feed(spark, data_dir, PURCHASE))
 
 
+def refund_vintages(
+    spark: SparkSession, data_dir: str, horizons: Sequence[int] = REVERSAL_DAYS
+) -> DataFrame:
+    """How much of each month's approved GMV was refunded or disputed, and how soon."""
+    return statuses.reversal_vintages(read_events(spark, data_dir), horizons)
+
+
 def linked_buyer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of buyer accounts that are linked by purchases transferred between them."""
     return buyers.linked_groups(read_feed(spark, data_dir, PURCHASE))

@@ -11,7 +11,7 @@ from tillbook.functions.dates import month_start
 from tillbook.operators.joins import join_summary
 from tillbook.sources.feeds import is_approved
 from tillbook.sources.tables import Table
-from tillbook.sources.workspace import materialize
+from tillbook.sources.workspace import Scratch, materialize
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%; small sets are kept almost exactly.
 HLL_LOG_REGISTERS = 14
@@ -38,13 +38,18 @@ class BuyerSketches(Table):
             .groupBy("producer_id", month_start("transaction_datetime").alias("reference_month"))
             .agg(F.hll_sketch_agg("buyer_id", HLL_LOG_REGISTERS).alias("sketch"))
         )
-        months = self.partitions_of(sketches) if self.exists() else set()
-        merged = (
-            sketches.unionByName(self.read(months))
-            .groupBy("producer_id", "reference_month")
-            .agg(F.hll_union_agg("sketch").alias("sketch"))
-        )
-        self.rewrite(merged, months)
+        if not self.exists():
+            self.replace(sketches)
+            return
+        with Scratch(self.spark) as scratch:
+            added = scratch.keep(sketches)
+            months = self.partitions_of(added)
+            merged = (
+                added.unionByName(self.read(months))
+                .groupBy("producer_id", "reference_month")
+                .agg(F.hll_union_agg("sketch").alias("sketch"))
+            )
+            self.rewrite(merged, months)
 
     def distinct_buyers(self) -> DataFrame:
         """Estimated buyers per producer and month, and under a null month for all months."""

@@ -5,20 +5,22 @@ A *stay* is a run of a purchase's consecutive events with the same status.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.days import ONE_DAY, DayRange
-from tillbook.functions.dates import seconds_between
-from tillbook.functions.money import gmv_or_zero
+from tillbook.functions.dates import interval, month_start, seconds_between
+from tillbook.functions.money import gmv, gmv_or_zero, total
 from tillbook.operators.running import exact_quantiles
 from tillbook.operators.sequences import with_previous
 from tillbook.operators.spans import DAYS, balances
 from tillbook.operators.state import StateView
 from tillbook.operators.timeline import daily_timeline
-from tillbook.sources.feeds import Events, timed
+from tillbook.sources.feeds import REVERSED_STATUSES, Events, is_approved, timed
 from tillbook.sources.workspace import materialize
 
 DURATION_SHARES = {
@@ -92,3 +94,43 @@ def daily_balance(events: Events, days: DayRange) -> DataFrame:
         entered.alias("entered"),
         exited.alias("exited"),
     ).where(days.covers("balance_date") & F.expr("purchases > 0 OR exited > 0"))
+
+
+def reversal_vintages(events: Events, horizons: Sequence[int]) -> DataFrame:
+    """Per month of first approval and subsidiary: the GMV approved, and how soon it was lost again.
+
+    A purchase is reversed if it now stands refunded or disputed, and the time until then runs to
+    its first event with such a status. There is a `reversed_gmv_<n>d` for each of the `horizons`.
+    """
+    view = StateView("purchase_status", "subsidiary", "item_quantity", "unit_price")
+    is_reversed = F.col("purchase_status").isin(*REVERSED_STATUSES)
+
+    def first_instant(condition: Column) -> Column:
+        return F.min(F.when(condition, F.col("transaction_datetime")))
+
+    def reversed_within(days: int) -> Column:
+        in_time = F.col("reversed_at") <= F.col("approved_at") + interval(timedelta(days))
+        return total(F.when(is_reversed & in_time, gmv())).alias(f"reversed_gmv_{days}d")
+
+    folded = (
+        view.stack(events)
+        .select("*", *view.values())
+        .groupBy("purchase_id")
+        .agg(
+            *view.newest(),
+            first_instant(is_approved()).alias("approved_at"),
+            first_instant(is_reversed).alias("reversed_at"),
+        )
+    )
+    return (
+        view.unpack(folded.where("approved_at IS NOT NULL"), "approved_at", "reversed_at")
+        .groupBy(month_start("approved_at").alias("approval_month"), "subsidiary")
+        .agg(
+            F.count("*").alias("approvals"),
+            F.count_if(is_reversed).alias("reversals"),
+            total(gmv()).alias("approved_gmv"),
+            *map(reversed_within, horizons),
+            total(F.when(is_reversed, gmv())).alias("reversed_gmv"),
+        )
+        .withColumn("net_gmv", F.col("approved_gmv") - F.col("reversed_gmv"))
+    )

@@ -26,8 +26,8 @@ ALL_ATTRIBUTES = (
 
 def change_hash(attributes: Sequence[str]) -> Column:
     """Lower-case hex SHA-256 of the attributes as text, joined by the separator, nulls empty."""
-    texts = F.array(*(F.col(name).cast("string") for name in attributes))
-    return F.sha2(F.array_join(texts, HASH_SEPARATOR, null_replacement=""), 256)
+    texts = ", ".join(f"coalesce(CAST({name} AS string), '')" for name in attributes)
+    return F.expr(f"sha2(concat_ws('{HASH_SEPARATOR}', {texts}), 256)")
 
 
 def comparable(rows: DataFrame, attributes: Sequence[str]) -> Column:

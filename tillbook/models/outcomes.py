@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics.statuses import stays, with_status
+from tillbook.functions.money import gmv, total
 from tillbook.operators.joins import join_summary
-from tillbook.sources.feeds import APPROVED
+from tillbook.operators.state import StateView
+from tillbook.sources.feeds import APPROVED, OPEN_STATUSES, PURCHASE, Events
 
 
 def approval_odds(purchase_events: DataFrame) -> DataFrame:
@@ -38,6 +40,23 @@ def approval_odds(purchase_events: DataFrame) -> DataFrame:
     return chains.select("producer_id", F.inline(_chain_solver(APPROVED)("moves")))
 
 
+def value_open_gmv(events: Events) -> DataFrame:
+    """Per producer and open status: the GMV that waits in it, and how much should get approved.
+
+    `expected_gmv` is null where the producer has no stay of its own in that status.
+    """
+    view = StateView("producer_id", "purchase_status", "item_quantity", "unit_price")
+    group = ["producer_id", "purchase_status"]
+    return (
+        view.latest(events)
+        .where(F.col("purchase_status").isin(*OPEN_STATUSES))
+        .groupBy(group)
+        .agg(F.count("*").alias("purchases"), total(gmv()).alias("open_gmv"))
+        .join(approval_odds(events[PURCHASE]).drop("stays"), group, "left")
+        .withColumn("expected_gmv", F.col("open_gmv") * F.col("approval_odds"))
+    )
+
+
 def _chain_solver(goal: str) -> Callable[[str], Column]:
     """A vectorized UDF that holds all of its code, so executors need not import this package."""
 

@@ -34,6 +34,11 @@ def status_outcome_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.approval_odds(read_feed(spark, data_dir, PURCHASE))
 
 
+def open_gmv_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each producer's GMV that is started or in review, weighted by its odds of approval."""
+    return outcomes.value_open_gmv(read_events(spark, data_dir, PURCHASE, ITEM))
+
+
 def subsidiary_imputation(
     spark: SparkSession, data_dir: str, train_before: date = TRAINING_END
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joining rows to a summary of their key."""
+"""Joins that hold up when one key has a large share of the rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -21,3 +23,8 @@ def join_summary(
     renamed = {key: f"summary_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(summary.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
+    """Broadcast a join side of `at_most` so many narrow rows, or have it shuffled if it is large."""
+    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows.hint("merge")

@@ -22,6 +22,7 @@ from tillbook.sources.schemas import Schema, ddl
 ATTRIBUTE_SOURCES = {
     "buyer_id": (PURCHASE, "buyer_id"),
     "producer_id": (PURCHASE, "producer_id"),
+    "checkout_product_id": (PURCHASE, "product_id"),
     "prod_item_id": (PURCHASE, "prod_item_id"),
     "release_date": (PURCHASE, "release_date"),
     "order_date": (PURCHASE, "order_date"),

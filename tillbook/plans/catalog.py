@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Mapping
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
 from tillbook.plans.load import LoadJob, Output
+from tillbook.sources import files
 from tillbook.sources.feeds import is_approved
 from tillbook.sources.schemas import ddl
 from tillbook.sources.tables import Table
@@ -32,19 +34,15 @@ FROM {table}
 def publish(job: LoadJob, database: str) -> None:
     """Define the job's tables as external tables of `database`, and the view over its history.
 
-    Publishing again is harmless, and picks up the partitions that later loads have added.
+    Publishing again is harmless, and picks up the partitions that later loads have added. A name
+    that is already taken by a table in another place is refused.
     """
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"{database!r} is not a plain database name")
     spark, home = job.spark, _quoted(f"{job.root}/{database}.db")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
     for name, table in job.tables().items():
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl(table.schema)}) USING parquet "
-            f"PARTITIONED BY ({', '.join(table.partition_by)}) LOCATION {_quoted(table.path)}"
-        )
-        if table.exists():
-            spark.catalog.recoverPartitions(f"{database}.{name}")
+        _define(f"{database}.{name}", table)
     if _can_be_analysed(job.tables()):
         query = _ANALYSIS_QUERY.format(table=f"{database}.{HISTORY_TABLE}")
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{ANALYSIS_VIEW} AS {query}")
@@ -77,6 +75,22 @@ def approved_daily_gmv(versions: DataFrame) -> DataFrame:
     )
 
 
+def _define(name: str, table: Table) -> None:
+    spark = table.spark
+    if spark.catalog.tableExists(name):
+        (description,) = spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()
+        location = json.loads(description).get("location")
+        if location is None or not files.same_place(spark, location, table.path):
+            raise ValueError(f"{name} already exists and is not the table at {table.path}")
+    else:
+        spark.sql(
+            f"CREATE TABLE {name} ({ddl(table.schema)}) USING parquet "
+            f"PARTITIONED BY ({', '.join(table.partition_by)}) LOCATION {_quoted(table.path)}"
+        )
+    if table.exists():
+        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+
+
 def _can_be_analysed(tables: Mapping[str, Table]) -> bool:
     """The view shows the status, which the replay job's history does not keep."""
     return HISTORY_TABLE in tables and "purchase_status" in tables[HISTORY_TABLE].schema

@@ -220,8 +220,8 @@ _LATEST = "QUALIFY recency = max(recency) OVER (PARTITION BY purchase_id)"
 
 LATEST_FEED_STATES = f"""
 WITH {USABLE_EVENTS}
-SELECT purchase_id, buyer_id, producer_id, p.prod_item_id, release_date, order_date,
-       purchase_status, p.transaction_datetime AS purchase_event_at,
+SELECT purchase_id, buyer_id, producer_id, p.product_id AS checkout_product_id, p.prod_item_id,
+       release_date, order_date, purchase_status, p.transaction_datetime AS purchase_event_at,
        p.transaction_date AS purchase_event_date, i.product_id,
        i.prod_item_id AS item_prod_item_id, item_quantity, purchase_value AS unit_price,
        i.transaction_datetime AS item_event_at, i.transaction_date AS item_event_date, subsidiary,

@@ -49,11 +49,16 @@ def replay_backfill(
 
 
 def replay_history_close_only(
-    spark: SparkSession, data_dir: str, days: DayRange = YEAR_TO_DATE
+    spark: SparkSession, data_dir: str, days: DayRange = YEAR_TO_DATE, merged_from: date = LOAD_DAY
 ) -> DataFrame:
-    """The history of daily replays, where a change closes a version and the next run inserts."""
-    history = _replayed(spark, data_dir, days, Output.HISTORY).history
-    return history.read().select(*ReplayJob.snapshot_schema, *VALIDITY)
+    """The history of daily replays, where a change closes a version and the next run inserts.
+
+    A backfill creates the table, and a second one merges in the days from `merged_from` on.
+    """
+    job = ReplayJob(spark, new_folder(spark, "replay"), [Output.HISTORY])
+    for part in _split(days, merged_from):
+        job.run(read_events(spark, data_dir), part)
+    return job.history.read().select(*ReplayJob.snapshot_schema, *VALIDITY)
 
 
 def replay_monthly_gmv(

@@ -7,11 +7,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import gmv, gmv_or_zero, or_zero
+from tillbook.days import DayRange
+from tillbook.functions.money import gmv, gmv_or_zero, or_zero, total
 from tillbook.operators.joins import join_summary
 from tillbook.operators.pairing import HAS_ITEM_KEY, ITEM_KEY
 from tillbook.operators.sequences import with_previous
+from tillbook.operators.spans import Axis, balances
 from tillbook.operators.state import StateView
+from tillbook.plans.incremental import IncrementalJob
 from tillbook.sources.exports import Sales
 from tillbook.sources.feeds import EXTRA, ITEM, PURCHASE, Events, Feed, usable
 
@@ -75,6 +78,32 @@ def interval_faults(versions: DataFrame) -> DataFrame:
     )
 
 
+def tie_out(job: IncrementalJob, days: DayRange) -> DataFrame:
+    """Each stored closing of `days` against the versions that were current after that day's load.
+
+    The two tables are written apart, so a `difference` points to a stopped run or to lost files.
+    A version does not tell empty text from null, and both count as a null subsidiary here.
+    """
+    subsidiary = F.nullif("subsidiary", F.lit(""))
+    loads = Axis("as_of_date", "closed_on")
+    versions = job.history.read().withColumns(
+        {"as_of_date": F.col("processing_date"), "subsidiary": subsidiary}
+    )
+    held = balances(versions, loads, F.lit(days.end), ["subsidiary"], {"held": F.col("item_gmv")})
+    closed = job.closings.read(job.closings.partitions_for(days))
+    return (
+        held.unionByName(closed.withColumn("subsidiary", subsidiary), allowMissingColumns=True)
+        .where(days.covers("as_of_date") & F.expr("NOT members <=> 0"))
+        .groupBy("as_of_date", "subsidiary")
+        .agg(
+            or_zero(F.sum("members")).alias("purchases"),
+            total("held").alias("history_gmv"),
+            total("monthly_gmv").alias("closing_gmv"),
+        )
+        .withColumn("difference", F.col("closing_gmv") - F.col("history_gmv"))
+    )
+
+
 def load_mode_differences(events: Events) -> DataFrame:
     """Purchases whose subsidiary, quantity or price differ between replay and incremental loads.
 

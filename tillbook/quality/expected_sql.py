@@ -1,7 +1,9 @@
 """What the quality checks return, in DuckDB's SQL."""
 
 from tillbook.plans.expected_sql import close_only_history
+from tillbook.sources.expected_sql import CONVERTED_ITEMS
 from tillbook.sources.sql_parts import (
+    DAY_BY_DAY,
     FINAL_SNAPSHOT,
     FOREVER,
     RAW_EVENTS,
@@ -160,3 +162,59 @@ SELECT purchase_id, product_id, unit_price, median_price,
        item_gmv - {amount("item_quantity", "median_price")} AS excess_gmv
 FROM states JOIN usual USING (product_id) WHERE reason IS NOT NULL
 """
+
+CLOSING_TIE_OUT = f"""
+WITH RECURSIVE {DAY_BY_DAY}
+SELECT day AS as_of_date, nullif(subsidiary, '') AS subsidiary, count(*) AS purchases,
+       sum(item_gmv) AS history_gmv, sum(item_gmv) AS closing_gmv, 0::DECIMAL(38,2) AS difference
+FROM daily_states GROUP BY 1, 2
+"""
+
+CONFORMANCE_LOSSES = f"""
+WITH {CONVERTED_ITEMS},
+attempts(landing_date, column_name, text, is_null) AS (
+    SELECT landing_date, 'prod_item_id', NULL, true FROM converted
+    UNION ALL SELECT landing_date, 'item_quantity', quantity, item_quantity IS NULL FROM converted
+    UNION ALL
+    SELECT landing_date, 'purchase_value', price, try_cast(purchase_value AS DECIMAL(18,2)) IS NULL
+    FROM converted
+    UNION ALL
+    SELECT landing_date, 'transaction_datetime', instant, transaction_datetime IS NULL
+    FROM converted
+    UNION ALL
+    SELECT landing_date, 'transaction_date', transaction_date::VARCHAR, false FROM converted)
+SELECT date_trunc('month', landing_date)::DATE AS landing_month, column_name, count(*) AS events,
+       count(*) FILTER (coalesce(text, '') = '') AS blank,
+       count(*) FILTER (is_null AND text <> '') AS lost,
+       min(text) FILTER (is_null AND text <> '') AS example
+FROM attempts GROUP BY 1, 2
+"""
+
+LABEL_SPELLINGS = f"""
+WITH {FINAL_SNAPSHOT},
+spellings AS (
+    SELECT attribute, spelling, count(*) AS purchases, coalesce(sum(item_gmv), 0) AS gmv
+    FROM (SELECT unnest(['purchase_status', 'subsidiary']) AS attribute,
+                 unnest([purchase_status, subsidiary]) AS spelling, item_gmv FROM snapshots)
+    WHERE trim(spelling, ' ') <> '' GROUP BY attribute, spelling)
+SELECT attribute, spelling,
+       first(spelling) OVER (
+           PARTITION BY attribute, lower(strip_accents(trim(spelling, ' ')))
+           ORDER BY purchases DESC, spelling) AS usual_spelling,
+       purchases, gmv
+FROM spellings QUALIFY spelling <> usual_spelling
+"""
+
+FEED_DISAGREEMENTS = f"""
+WITH {USABLE_EVENTS},
+claims AS (
+    SELECT purchase_id, unnest(['product_id', 'prod_item_id']) AS attribute,
+           unnest([p.product_id, p.prod_item_id]) AS in_purchase_feed,
+           unnest([i.product_id, i.prod_item_id]) AS in_item_feed,
+           i.transaction_datetime < p.transaction_datetime AS item_is_older,
+           {amount("item_quantity", "purchase_value")} AS item_gmv
+    FROM (FROM p QUALIFY recency = max(recency) OVER (PARTITION BY purchase_id)) p
+    JOIN (FROM i QUALIFY recency = max(recency) OVER (PARTITION BY purchase_id)) i
+    USING (purchase_id))
+SELECT * FROM claims WHERE in_purchase_feed <> in_item_feed
+"""

@@ -7,14 +7,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.days import DayRange
 from tillbook.operators.state import StateView
+from tillbook.plans.incremental import IncrementalJob
+from tillbook.plans.load import Output
 from tillbook.plans.replay import history_of_runs
-from tillbook.quality import audits, deliveries, intake, prices
-from tillbook.sources.exports import read_events, read_sales
-from tillbook.sources.feeds import ITEM, union_feeds, usable
+from tillbook.quality import audits, deliveries, intake, prices, values
+from tillbook.sources.exports import read_events, read_sales, read_table
+from tillbook.sources.feeds import ITEM, PURCHASE, union_feeds, usable
 from tillbook.sources.workspace import materialize, new_folder
 
 CHECK_DAY = date(2023, 7, 31)
+CHECKED_DAYS = DayRange(date(2023, 1, 1), CHECK_DAY)
 OUT_OF_ORDER_RUNS = (
     date(2023, 7, 15),
     date(2023, 1, 20),
@@ -66,6 +70,13 @@ def history_interval_audit(
     return audits.interval_faults(history_of_runs(read_events(spark, data_dir), run_days))
 
 
+def closing_tie_out(spark: SparkSession, data_dir: str, days: DayRange = CHECKED_DAYS) -> DataFrame:
+    """Load incrementally, then check every day's stored closing against the stored history."""
+    job = IncrementalJob(spark, new_folder(spark, "incremental"), [Output.HISTORY, Output.CLOSINGS])
+    job.run(read_events(spark, data_dir), days)
+    return audits.tie_out(job, days)
+
+
 def replay_incremental_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases that a full replay and day-by-day loading book differently."""
     return audits.load_mode_differences(read_events(spark, data_dir))
@@ -80,3 +91,19 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current unit prices that are far from their product's median and distort GMV."""
     view = StateView("product_id", "item_quantity", "unit_price", any_feed=True)
     return prices.mispriced(materialize(view.latest(read_events(spark, data_dir, ITEM))))
+
+
+def conformance_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of the drifted item events cannot be converted, by month and column."""
+    drifted = read_table(spark, data_dir, "drifted_item_events")
+    return values.conversion_losses(drifted, ITEM.schema)
+
+
+def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Oddly spelled statuses and subsidiaries, with the GMV that reports misplace for them."""
+    return values.odd_spellings(read_events(spark, data_dir))
+
+
+def feed_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases for which the purchase feed and the item feed name different products or items."""
+    return values.disagreements(read_events(spark, data_dir, PURCHASE, ITEM))

@@ -106,8 +106,10 @@ EXTRA = Feed(
 )
 FEEDS = (PURCHASE, ITEM, EXTRA)
 
-# The status of a paid purchase. Other case or padding does not qualify.
+# Payment statuses as the purchase feed spells them. Other case or padding does not qualify.
 APPROVED = "APROVADA"
+OPEN_STATUSES = ("INICIADA", "EM_ANALISE")
+REVERSED_STATUSES = ("REEMBOLSADA", "CONTESTADA")
 
 Events = Mapping[Feed, DataFrame]
 

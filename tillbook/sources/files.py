@@ -1,18 +1,21 @@
-"""Folder listings and marker files, through the file system that Spark itself uses."""
+"""Folder listings, marker files and Parquet writing, on the file system that Spark itself uses."""
 
 from __future__ import annotations
 
 from contextlib import AbstractContextManager
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillbook.session import preferring
 
+# Values that hardly repeat within a file. Parquet would build a dictionary only to discard it.
+_NEARLY_UNIQUE_COLUMNS = ("purchase_id", "prod_item_id", "transaction_datetime", "order_date")
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path as Hadoop names it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -22,12 +25,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def same_place(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths are the same once scheme and working folder are spelled out."""
+    first, second = (
+        file_system.makeQualified(location)
+        for file_system, location in (locate(spark, path), locate(spark, other))
+    )
+    return first.equals(second)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under `folder` that match a glob `pattern`, relative to the folder."""
     file_system, location = locate(spark, f"{folder}/{pattern}")
+    statuses = file_system.globStatus(location)
+    if not statuses:
+        return []
+    # Joined in the JVM, so that years of day folders take one call and not one each.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    lines = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
     depth = pattern.count("/") + 1
-    paths = (status.getPath().toString() for status in file_system.globStatus(location) or ())
-    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+    return sorted("/".join(path.split("/")[-depth:]) for path in lines.split("\n"))
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -36,6 +53,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for `rows` that is tuned to the library's columns."""
+    plain = {f"parquet.enable.dictionary#{name}": False for name in _NEARLY_UNIQUE_COLUMNS}
+    return rows.write.options(**plain)
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """A block in which Spark lists many folders with one task per core, not one per folder."""
     tasks = str(spark.sparkContext.defaultParallelism)
@@ -48,3 +71,7 @@ def spread_writing(spark: SparkSession) -> AbstractContextManager[None]:
     Merging small tasks saves no file then, and only makes one task create all of them in turn.
     """
     return preferring(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+
+
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)

@@ -34,14 +34,18 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     Known columns are converted, missing ones are null and extra ones are dropped. A value that
     cannot be converted becomes null.
     """
-    found = {name.lower(): (name, kind) for name, kind in rows.dtypes}
+    return rows.withColumns(conversions(rows, schema)).select(*schema)
+
+
+def conversions(rows: DataFrame, schema: Schema) -> dict[str, Column]:
+    """The conformed value of each column of `schema` that `rows` lack or hold in another type."""
+    found = {name.lower(): kind for name, kind in rows.dtypes}
 
     def converted(name: str, target: str) -> Column:
         if name not in found:
             return F.lit(None).cast(target)
-        source, kind = found[name]
-        if kind == "string":
-            return parse_text(rows[source], target)
-        return rows[source].try_cast(target)
+        if found[name] == "string":
+            return parse_text(F.col(name), target)
+        return F.col(name).try_cast(target)
 
-    return rows.select(*(converted(name, kind).alias(name) for name, kind in schema.items()))
+    return {name: converted(name, kind) for name, kind in schema.items() if found.get(name) != kind}

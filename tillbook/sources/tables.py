@@ -133,7 +133,7 @@ class Table:
         return files.matching(self.spark, f"{self.path}/{partition}", "*")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return select_as(rows, self.schema).write.partitionBy(*self.partition_by)
+        return files.parquet_writer(select_as(rows, self.schema)).partitionBy(*self.partition_by)
 
 
 def _overwrite(writer: DataFrameWriter, path: str, scope: str) -> None:

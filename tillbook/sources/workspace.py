@@ -68,5 +68,5 @@ class Scratch:
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    files.parquet_writer(rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

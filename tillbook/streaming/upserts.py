@@ -45,12 +45,13 @@ class UpsertTable:
     def lookup(self, batch: Batch, wanted: DataFrame) -> DataFrame:
         """The rows from before `batch` whose key occurs in `wanted`, which is read twice."""
         folders = self._live_folders(before=batch.id)
-        stored = self._resolve(folders)
+        stored = self._scan(folders)
         if folders and "purchase_id" in self.keys:
             # The files are sorted by key, so Parquet skips the purchases outside this range.
             least, greatest = wanted.agg(F.min("purchase_id"), F.max("purchase_id")).first()
             stored = stored.where(F.col("purchase_id").between(least, greatest))
-        return join_summary(stored, wanted.select(self.keys).distinct(), self.keys, "left_semi")
+        found = join_summary(stored, wanted.select(self.keys).distinct(), self.keys, "left_semi")
+        return self._present(self._newest(found) if len(folders) > 1 else found)
 
     def upsert(self, batch: Batch, rows: DataFrame, removed: Column | None = None) -> DataFrame:
         """Write `rows`, deleting the keys for which `removed` holds.
@@ -103,9 +104,15 @@ class UpsertTable:
         rows = self._scan(folders[:1])
         if len(folders) > 1:
             changes = self._scan(folders[1:])
-            recency = F.rank().over(Window.partitionBy(self.keys).orderBy(F.desc("batch_id")))
-            newest = changes.withColumn("recency", recency).where("recency = 1").drop("recency")
-            rows = join_summary(rows, changes, self.keys, "left_anti").unionByName(newest)
+            unchanged = join_summary(rows, changes, self.keys, "left_anti")
+            rows = unchanged.unionByName(self._newest(changes))
+        return self._present(rows)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        recency = F.rank().over(Window.partitionBy(self.keys).orderBy(F.desc("batch_id")))
+        return rows.withColumn("recency", recency).where("recency = 1").drop("recency")
+
+    def _present(self, rows: DataFrame) -> DataFrame:
         return rows.where("NOT removed").select(*self.schema)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
