@@ -4,9 +4,36 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import data_files, event, tuples, write_data_folder
+from tests.support import data_files, day, event, tuples, write_data_folder
 from tillbook.cli import main
 
+BOTH_DAYS = ("--start", "2023-01-01", "--end", "2023-01-02")
+
+
+@pytest.fixture(scope="module")
+def data_dir(tmp_path_factory):
+    return write_data_folder(
+        tmp_path_factory.mktemp("shop"),
+        purchase_events=[
+            event(1, "2023-01-01", purchase_status="APROVADA"),
+            event(1, "2023-01-05", purchase_status="REEMBOLSADA"),
+            event(None, "2023-01-05"),
+        ],
+        product_item_events=[event(1, "2023-01-02", item_quantity=3, price="4.25")] * 2,
+        extra_info_events=[event(1, "2023-01-02", landed="01-09", subsidiary="andina")],
+    )
+
+
+@pytest.fixture
+def run(spark, capsys):
+    """Runs a command and gives back what it printed."""
+
+    def printed(*argv):
+        main([str(argument) for argument in argv], spark)
+        return capsys.readouterr().out
+
+    return printed
+
 
 @pytest.mark.parametrize("bounds", [["2023-02-30"], ["2023-02-02", "2023-02-01"]])
 def test_bad_days_are_refused_before_anything_is_written(tmp_path, bounds):
@@ -15,23 +42,51 @@ def test_bad_days_are_refused_before_anything_is_written(tmp_path, bounds):
     assert not any(tmp_path.iterdir())
 
 
-def test_from_landing_to_report(spark, tmp_path, capsys):
-    data_dir = write_data_folder(
-        tmp_path,
-        purchase_events=[event(1, "2023-01-01", purchase_status="APROVADA")],
-        product_item_events=[event(1, "2023-01-02", item_quantity=3, price="4.25")],
-    )
-    bronze, output = str(tmp_path / "bronze"), str(tmp_path / "output")
-    main(["report", output], spark)
-    assert capsys.readouterr().out.count("does not exist yet") == 2
-
-    main(["land", data_dir, bronze], spark)
-    bounds = ["--start", "2023-01-01", "--end", "2023-01-02"]
-    main(["incremental", bronze, output, *bounds, "--publish", "shop"], spark)
-    main(["report", output, "--job", "incremental"], spark)
+def test_from_landing_to_report(spark, run, data_dir, tmp_path):
+    bronze, output = tmp_path / "bronze", tmp_path / "output"
+    assert run("report", output).count("does not exist yet") == 2
 
-    assert "12.75" in capsys.readouterr().out
+    run("land", data_dir, bronze)
+    run("incremental", bronze, output, *BOTH_DAYS, "--publish", "shop")
+    assert "12.75" in run("report", output, "--job", "incremental")
     assert tuples(spark.sql("SELECT max(line) FROM shop.purchase_history_analysis")) == [(2,)]
 
-    main(["stream", bronze, str(tmp_path / "stream"), "ingest"], spark)
-    assert len(data_files(tmp_path / "stream/events/outcome=clean")) == 1
+    assert "agree" in run("check", output, *BOTH_DAYS)
+    with pytest.raises(SystemExit, match="differ"):
+        run("check", output, "--start", "2023-01-03", "--end", "2023-01-03")
+
+    run("rollback", output, "2023-01-01")
+    assert "12.75" not in run("report", output, "--job", "incremental")
+
+    run("stream", bronze, tmp_path / "stream", "ingest")
+    assert data_files(tmp_path / "stream/events/outcome=quarantine")
+    assert spark.read.parquet(str(tmp_path / "stream/events/outcome=clean")).count() == 2
+
+
+def test_compacted_feeds_replay_into_the_fact_table(run, data_dir, tmp_path):
+    compacted, output = tmp_path / "compacted", tmp_path / "output"
+    assert "no_purchase_id" in run("screen", data_dir, tmp_path / "screened")
+    run("compact", data_dir, compacted)
+    run("replay", compacted, output, "2023-01-02", "2023-01-03", "--facts")
+    statement = """
+    SELECT concat_ws('/', sum(item_gmv), (SELECT count(*) FROM product_item_events)) AS figures
+    FROM fact_purchase"""
+    assert "25.50/1" in run("sql", statement, "--output", output, "--data-dir", compacted)
+
+
+def test_a_gap_free_history_is_widened_and_needs_no_repair(spark, run, data_dir, tmp_path):
+    run("rebuild", data_dir, tmp_path, "--through", "2023-01-03")
+    assert "andina" not in run("repair", data_dir, tmp_path, "2023-01-03", "--through", "2023-01-03")
+    run("extend", data_dir, tmp_path, "2023-01-04", "--also-track", "purchase_status")
+    starts = tuples(spark.read.parquet(str(tmp_path / "event_history")), "valid_from")
+    assert sorted(starts) == [(day("01-01"),), (day("01-02"),), (day("01-05"),)]
+
+
+def test_a_query_takes_its_parameters_as_options(spark, run, data_dir, tmp_path):
+    saved = tmp_path / "saved"
+    run("query", "gmv_as_known", data_dir, "--days", "2023-01-03", "--waits", 0, 6, "--save", saved)
+    found = tuples(spark.read.parquet(str(saved)), "wait_days", "subsidiary")
+    assert set(found) == {(0, None), (6, "andina")}
+
+    shown = run("query", "daily_status_balance", data_dir, "--days", "2023-01-06..2023-01-07")
+    assert shown.count("REEMBOLSADA") == 2 and "APROVADA" not in shown

@@ -31,6 +31,9 @@ class DayRange:
         """The range that holds only `day`."""
         return cls(day, day)
 
+    def __str__(self) -> str:
+        return f"{self.start}..{self.end}"
+
     def __len__(self) -> int:
         return (self.end - self.start).days + 1
 
@@ -58,6 +61,12 @@ def parse_day(text: str) -> date:
         raise ValueError(problem) from None
 
 
+def parse_range(text: str) -> DayRange:
+    """Read days written as yyyy-MM-dd..yyyy-MM-dd, or raise ValueError."""
+    start, _, end = text.partition("..")
+    return DayRange(parse_day(start), parse_day(end))
+
+
 def replay_days(
     start: str | None = None, end: str | None = None, today: date | None = None
 ) -> DayRange:

@@ -21,6 +21,10 @@ class Axis:
     step: str
     until: str
 
+    def holds(self, step: Column) -> Column:
+        """A predicate: the span covers `step`."""
+        return (F.col(self.step) <= step) & (F.isnull(self.until) | (F.col(self.until) > step))
+
 
 DAYS = Axis("day", "next_day")
 

@@ -81,13 +81,12 @@ class StateView:
         return {name: feed.usable_schema[column] for name, feed, column in sources}
 
     def stack(self, events: Events, through: date | None = None) -> DataFrame:
-        """The usable events dated through a day: the envelope, and an image in its feed's column."""
+        """The usable events dated through a day, each with an image in its feed's column."""
         parts = (
-            usable(events[feed]).select(*ENVELOPE, F.struct(*names).alias(feed.name))
+            usable(events[feed], through).select(*ENVELOPE, F.struct(*names).alias(feed.name))
             for feed, names in self._image_fields.items()
         )
-        stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        return stacked if through is None else stacked.where(F.col("transaction_date") <= through)
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
     def newest(self) -> list[Column]:
         """Aggregates that keep the latest image of each feed."""

@@ -47,8 +47,8 @@ def daily_timeline(
     """
     dates = ["transaction_date", "landing_date"] if as_landed else ["transaction_date"]
     visible_from = F.greatest(*dates, F.lit(start).cast("date"))
-    stacked = view.stack(events).withColumn(DAYS.step, visible_from)
-    if end is not None:
+    stacked = view.stack(events, end).withColumn(DAYS.step, visible_from)
+    if as_landed and end is not None:
         stacked = stacked.where(F.col(DAYS.step) <= end)
     if start is not None and start == end:
         one_day = {DAYS.step: F.lit(start), DAYS.until: F.lit(None).cast("date")}

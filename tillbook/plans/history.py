@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.days import ONE_DAY, DayRange
 from tillbook.functions.changes import change_hash
 from tillbook.functions.dates import month_start
+from tillbook.operators.spans import Axis
 from tillbook.operators.versions import VERSION_KEY, close_superseded, undo
 from tillbook.plans.layouts import VALIDITY
 from tillbook.sources.schemas import Schema, select_as
@@ -67,8 +68,7 @@ class HistoryTable(Table):
 
     def valid_on(self, day: date) -> DataFrame:
         """The versions whose validity interval holds `day`."""
-        ended = (F.col("valid_to") <= day).eqNullSafe(True)
-        return self.read().where((F.col("valid_from") <= day) & ~ended)
+        return self.read().where(Axis("valid_from", "valid_to").holds(F.lit(day)))
 
     def change_feed(self, days: DayRange) -> DataFrame:
         """What the loads of `days` did, for keeping a copy of the history in another system.

@@ -85,7 +85,7 @@ def history_of_runs(events: Events, run_days: Sequence[date]) -> DataFrame:
     run_day = F.col("run_day")
     runs = (
         spans.select("*", F.posexplode(F.lit(list(run_days))).alias("run_order", "run_day"))
-        .where((F.col(DAYS.step) <= run_day) & ~(F.col(DAYS.until) <= run_day).eqNullSafe(True))
+        .where(DAYS.holds(run_day))
         .withColumn(DAYS.step, run_day)
         .drop("run_day", DAYS.until)
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,3 +41,9 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def query_options(name: str) -> dict[str, Any]:
+    """The optional parameters of a query, with their defaults."""
+    parameters = inspect.signature(QUERIES[name]).parameters.values()
+    return {each.name: each.default for each in parameters if each.default is not each.empty}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -129,8 +130,14 @@ def business_day() -> Column:
     return strict_day(F.col("transaction_date").cast("string"))
 
 
-def usable(rows: DataFrame) -> DataFrame:
-    """The events that can be keyed, ordered and dated, with transaction_date as a date."""
+def usable(rows: DataFrame, through: date | None = None) -> DataFrame:
+    """The events that can be keyed, ordered and dated, with transaction_date as a date.
+
+    Valid days sort like their text, so `through` bounds the column as it was sent. Unlike a bound
+    on the parsed date, that one reaches the Parquet reader.
+    """
+    if through is not None:
+        rows = rows.where(f"transaction_date <= '{through.isoformat()}'")
     dated = timed(rows).withColumn("transaction_date", business_day())
     return dated.where("transaction_date IS NOT NULL")
 
