@@ -75,8 +75,9 @@ def test_compacted_feeds_replay_into_the_fact_table(run, data_dir, tmp_path):
 
 
 def test_a_gap_free_history_is_widened_and_needs_no_repair(spark, run, data_dir, tmp_path):
-    run("rebuild", data_dir, tmp_path, "--through", "2023-01-03")
-    assert "andina" not in run("repair", data_dir, tmp_path, "2023-01-03", "--through", "2023-01-03")
+    through = ("--through", "2023-01-03")
+    run("rebuild", data_dir, tmp_path, *through)
+    assert "andina" not in run("repair", data_dir, tmp_path, "2023-01-03", *through)
     run("extend", data_dir, tmp_path, "2023-01-04", "--also-track", "purchase_status")
     starts = tuples(spark.read.parquet(str(tmp_path / "event_history")), "valid_from")
     assert sorted(starts) == [(day("01-01"),), (day("01-02"),), (day("01-05"),)]

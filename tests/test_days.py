@@ -27,7 +27,9 @@ def test_missing_bounds_follow_the_rule_of_the_job(rule, start, end, expected):
     assert rule(start, end, TODAY) == expected
 
 
-@pytest.mark.parametrize("text", ["2023-02-30", "20230120", "2023-1-5", " 2023-01-20", "0000-01-01"])
+@pytest.mark.parametrize(
+    "text", ["2023-02-30", "20230120", "2023-1-5", " 2023-01-20", "0000-01-01"]
+)
 def test_malformed_days_are_refused(text):
     with pytest.raises(ValueError, match="yyyy-MM-dd"):
         replay_days(text)

@@ -15,6 +15,7 @@ from tillbook.analytics.gmv import approved_orders
 from tillbook.models import queries
 from tillbook.models.anomalies import anomalous_days
 from tillbook.models.forecasts import forecast_daily_gmv, project
+from tillbook.models.outcomes import value_open_gmv
 from tillbook.models.segments import FEATURES, segment_producers
 from tillbook.sources.sql_parts import FINAL_SNAPSHOT, SALES_PAIRS, STAYS, TIMED_PURCHASE_EVENTS
 
@@ -51,7 +52,6 @@ def test_approval_is_predicted_at_least_as_well_as_by_the_producers_record(spark
     QUALIFY day BETWEEN DATE '2023-06-08' AND DATE '2023-07-24'"""
     rows = beside(queries.approval_model(spark, data_dir), data_dir, baseline)
     model, simple = (((rows[n] - rows.approved) ** 2).mean() for n in ("probability", "baseline"))
-    print("approval", model / simple)
     assert rows.probability.between(0, 1).all()
     assert model <= 1.03 * simple
 
@@ -73,7 +73,6 @@ def test_subsidiaries_are_imputed_at_least_as_well_as_by_majority(spark, data_di
     assert rows.confidence.between(0, 1).all() and rows.predicted_subsidiary.notna().all()
     known = rows.dropna(subset="known_subsidiary")
     accuracy = (known.predicted_subsidiary == known.known_subsidiary).mean()
-    print("imputation", accuracy, (known.baseline == known.known_subsidiary).mean())
     assert accuracy >= (known.baseline == known.known_subsidiary).mean() - 0.02
     assert known.confidence.mean() == pytest.approx(accuracy, abs=0.06)
 
@@ -92,7 +91,6 @@ def test_the_gmv_forecast_keeps_up_with_weekday_means(spark, data_dir):
     GROUP BY subsidiary, ahead HAVING min(n) < 0"""
     rows = beside(queries.daily_gmv_forecast(spark, data_dir), data_dir, baseline)
     actual = rows.actual_gmv.astype(float)
-    print("daily", (rows.forecast_gmv - actual).abs().sum() / (rows.baseline - actual).abs().sum())
     assert np.isfinite(rows.forecast_gmv).all() and (rows.forecast_gmv >= 0).all()
     assert (rows.forecast_gmv - actual).abs().sum() <= 1.1 * (rows.baseline - actual).abs().sum()
 
@@ -122,8 +120,8 @@ def test_the_producer_forecast_keeps_up_with_half_year_means(spark, data_dir):
     rows = beside(queries.producer_revenue_forecast(spark, data_dir), data_dir, baseline)
     for measure in ("sales", "revenue"):
         actual = rows[f"actual_{measure}"].astype(float)
-        miss, simple_miss = (rows[f"{kind}_{measure}"] - actual for kind in ("forecast", "baseline"))
-        print(measure, np.linalg.norm(miss) / np.linalg.norm(simple_miss), miss.sum() / actual.sum())
+        miss = rows[f"forecast_{measure}"] - actual
+        simple_miss = rows[f"baseline_{measure}"] - actual
         assert (rows[f"forecast_{measure}"] >= 0).all()
         assert np.linalg.norm(miss) <= 1.1 * np.linalg.norm(simple_miss)
         assert abs(miss.sum()) <= abs(simple_miss.sum()) + 0.2 * actual.sum()
@@ -184,7 +182,28 @@ def test_approval_odds_are_the_limit_of_the_walk(spark, mixed_dir):
             chances = [status == "APROVADA" if to is None else odds[producer, to] for to in nexts]
             odds[producer, status] = sum(chances) / len(chances)
     found = {row[:2]: row[2:] for row in tuples(queries.status_outcome_odds(spark, mixed_dir))}
-    assert found == {key: (len(following[key]), pytest.approx(odds[key], abs=0, rel=1e-9)) for key in odds}
+    assert found == {
+        key: (len(following[key]), pytest.approx(odds[key], abs=0, rel=1e-9)) for key in odds
+    }
+
+
+def test_open_gmv_is_weighted_by_the_producers_odds(spark):
+    statuses = {1: ["INICIADA", "APROVADA"], 2: ["INICIADA", "CANCELADA"], 3: ["INICIADA"] * 2}
+    purchases = [
+        event(key, f"2023-01-0{number}", producer_id=7, purchase_status=status)
+        for key, walk in statuses.items()
+        for number, status in enumerate(walk, 1)
+    ]
+    purchases += [
+        event(4, "2023-01-01", producer_id=7, purchase_status="INICIADA"),
+        event(5, "2023-01-01", producer_id=None, purchase_status="EM_ANALISE"),
+        event(None, "2023-01-01", producer_id=7, purchase_status="INICIADA"),
+    ]
+    items = [event(key, "2023-01-01", item_quantity=2, price="10.00") for key in (1, 2, 3, 3, 5)]
+    assert set(tuples(value_open_gmv(feeds(spark, purchases, items)))) == {
+        (7, "INICIADA", 2, 20, 0.25, 5),
+        (None, "EM_ANALISE", 1, 20, None, None),
+    }
 
 
 def test_anomalies_are_the_planted_faults_and_not_the_promotion(spark):

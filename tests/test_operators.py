@@ -6,7 +6,7 @@ import math
 import random
 from datetime import datetime, timedelta
 from fractions import Fraction
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate, pairwise
 
 import pytest
 from hypothesis import given
@@ -102,5 +102,5 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
 def test_chains_hold_every_cut_once_and_never_go_back(cuts):
     chains = monotone_chains(cuts)
     assert sorted(cut for chain in chains for cut in chain) == sorted(set(cuts))
-    for chain in chains:
-        assert all(a.day <= b.day and a.known_through <= b.known_through for a, b in pairwise(chain))
+    for earlier, later in (pair for chain in chains for pair in pairwise(chain)):
+        assert earlier.day <= later.day and earlier.known_through <= later.known_through

@@ -75,7 +75,8 @@ def test_a_rerun_without_rows_empties_only_its_day(spark, job, tmp_path):
 
     for table in ("snapshots", "closings"):
         assert {row[0] for row in before[table]} == set(FIRST)
-        assert all(on(other, after[table]) == on(other, before[table]) for other in ("02-24", "02-26"))
+        for other in ("02-24", "02-26"):
+            assert on(other, after[table]) == on(other, before[table])
     assert not on("02-25", after["snapshots"])
     # A closing sums the snapshots through its day, and only that of the day before is left.
     assert on("02-25", after["closings"]) == on("02-24", before["closings"])

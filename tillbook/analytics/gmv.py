@@ -63,7 +63,7 @@ def bridge(events: Events, opening_day: date, closing_day: date) -> DataFrame:
 
 def as_known(events: Events, days: Sequence[date], waits: Sequence[int]) -> DataFrame:
     """The snapshot totals of each of `days`, by the events that had landed each wait later."""
-    cuts = CutChains(
+    cuts = CutChains.of(
         events[PURCHASE].sparkSession,
         (Cut(day, day + timedelta(days=wait)) for day in days for wait in waits),
     )
@@ -106,7 +106,7 @@ def at_approval(events: Events) -> DataFrame:
 
 
 def calendar_totals(orders: DataFrame, days: DayRange) -> DataFrame:
-    """Daily, month-to-date and trailing seven-day GMV of `approved_orders` on every one of `days`."""
+    """Daily, month-to-date and trailing seven-day GMV of `approved_orders` on all `days`."""
     daily = (
         orders.where(days.covers("order_day"))
         .groupBy("subsidiary", "order_day")

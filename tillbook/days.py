@@ -47,7 +47,7 @@ class DayRange:
 
     def covers(self, column: str) -> Column:
         """A predicate: the date or time in `column` falls on a day of the range."""
-        return F.col(column).cast("date").between(self.start, self.end)
+        return F.expr(f"CAST({column} AS date) BETWEEN DATE '{self.start}' AND DATE '{self.end}'")
 
 
 def parse_day(text: str) -> date:

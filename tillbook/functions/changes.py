@@ -37,9 +37,5 @@ def comparable(rows: DataFrame, attributes: Sequence[str]) -> Column:
     cannot make two different states look alike.
     """
     types = dict(rows.dtypes)
-    return F.struct(
-        *(
-            F.coalesce(name, F.lit("")).alias(name) if types[name] == "string" else name
-            for name in attributes
-        )
-    )
+    fields = (f"coalesce({name}, '')" if types[name] == "string" else name for name in attributes)
+    return F.expr(f"struct({', '.join(fields)})")

@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 DAY_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
-def strict_day(text: Column) -> Column:
-    """The date in `text` if it is a real day written exactly as yyyy-MM-dd, else null.
+def strict_day(column: str) -> Column:
+    """The date in `column` if it is a real day written exactly as yyyy-MM-dd, else null.
 
     A plain cast would also accept padding, a lone year or trailing text.
     """
-    return F.when(text.rlike(rf"\A{DAY_PATTERN}\z"), text.try_cast("date"))
+    well_formed = rf"CAST({column} AS string) RLIKE r'\A{DAY_PATTERN}\z'"
+    return F.expr(f"CASE WHEN {well_formed} THEN try_cast({column} AS date) END")
 
 
 def month_start(column: str) -> Column:
     """The first day of the month of a date or time."""
-    return F.trunc(F.col(column).cast("date"), "month")
+    return F.expr(f"trunc(CAST({column} AS date), 'month')")
 
 
 def interval(length: timedelta) -> Column:
@@ -41,6 +42,6 @@ def time_slot(instant: Column, width: timedelta) -> Column:
 
 
 def is_one_of(column: str, days: Collection[date]) -> Column:
-    """A predicate like `isin` for one or more days, built in a single call however many they are."""
+    """A predicate like `isin` for one or more days, built in a single call to the JVM."""
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
     return F.expr(f"`{column}` IN ({listed})")

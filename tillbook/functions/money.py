@@ -16,7 +16,7 @@ def or_zero(value: Column | str) -> Column:
 
 def gmv(quantity: str = "item_quantity", price: str = "unit_price") -> Column:
     """Quantity times price, null if either is unknown."""
-    return (F.col(quantity) * F.col(price)).cast(AMOUNT)
+    return F.expr(f"CAST({quantity} * {price} AS {AMOUNT})")
 
 
 def gmv_or_zero(quantity: str = "item_quantity", price: str = "unit_price") -> Column:

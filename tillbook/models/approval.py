@@ -72,8 +72,8 @@ def predict_approval(starts: DataFrame, train_before: date, scored_days: DayRang
     )
     (share,) = rows.agg(F.avg("label")).first()
     if share in (None, 0, 1):
-        guess = F.lit(0.5 if share is None else share)
-        return rows.where(~is_training).select("purchase_id", "approved", guess.alias("probability"))
+        guess = F.lit(0.5 if share is None else share).alias("probability")
+        return rows.where(~is_training).select("purchase_id", "approved", guess)
 
     records = {key: _track_records(rows, key, share) for key in TRACK_RECORDS}
     for key, record in records.items():
@@ -85,7 +85,8 @@ def predict_approval(starts: DataFrame, train_before: date, scored_days: DayRang
         "time_of_day": F.floor(F.hour("started_at") / 3).cast("string"),
     }
     inputs = [*features, "purchase_status", *(f"{key}_record" for key in TRACK_RECORDS)]
-    rows = materialize(rows.withColumns(features).select("purchase_id", "approved", "label", *inputs))
+    rows = rows.withColumns(features)
+    rows = materialize(rows.select("purchase_id", "approved", "label", *inputs))
     stages = [
         FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=1024),
         LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4, probabilityCol="odds"),

@@ -47,18 +47,21 @@ def segment_producers(profiles: DataFrame, count: int = 5) -> DataFrame:
     scales = {name: spread for name, spread in zip(FEATURES, spreads) if (spread or 0) > 1e-12}
     if not scales:
         return producers.withColumn("segment", F.lit(0)).drop("tier")
-    point = [F.col(name) / spread for name, spread in scales.items()]
+    points = producers.withColumns(
+        {f"scaled_{name}": F.col(name) / spread for name, spread in scales.items()}
+    )
+    axes = [f"scaled_{name}" for name in scales]
 
     segment = F.col("tier")
-    centres, _ = _summarize(producers, point, segment, segment)
+    centres, _ = _summarize(points, axes, segment, segment)
     for _ in range(MAX_PASSES):
         complete = len(centres) == count
-        nearest = _nearest(point, _refill(producers, point, centres, count))["segment"]
-        next_centres, moved = _summarize(producers, point, nearest, segment)
+        nearest = _nearest(axes, _refill(points, axes, centres, count))["segment"]
+        next_centres, moved = _summarize(points, axes, nearest, segment)
         if moved <= (SETTLED_SHARE * size if complete else 0):
             break
         segment, centres = nearest, next_centres
-    return producers.withColumn("segment", segment).drop("tier")
+    return points.select(*profiles.columns, segment.alias("segment"))
 
 
 def _volume_tiers(profiles: DataFrame, count: int) -> DataFrame:
@@ -72,35 +75,34 @@ def _volume_tiers(profiles: DataFrame, count: int) -> DataFrame:
 
 
 def _summarize(
-    producers: DataFrame, point: list[Column], segment: Column, before: Column
+    points: DataFrame, axes: list[str], segment: Column, before: Column
 ) -> tuple[Centres, int]:
     """The mean of each segment in use, and how many producers were in another one `before`."""
     rows = (
-        producers.select(segment.alias("segment"), before.alias("before"), "*")
+        points.withColumns({"segment": segment, "moved": segment != before})
         .groupBy("segment")
-        .agg(F.count_if(F.col("segment") != F.col("before")), *map(F.avg, point))
+        .agg(F.count_if("moved"), *map(F.avg, axes))
         .collect()
     )
     return {row[0]: row[2:] for row in rows}, sum(row[1] for row in rows)
 
 
-def _nearest(point: list[Column], centres: Centres) -> Column:
+def _nearest(axes: list[str], centres: Centres) -> Column:
     """A struct of the squared `distance` to the nearest centre and that centre's `segment`."""
 
-    def candidate(segment: int) -> Column:
-        gaps = (axis - value for axis, value in zip(point, centres[segment]))
-        distance = sum(gap * gap for gap in gaps)
-        return F.struct(distance.alias("distance"), F.lit(segment).alias("segment"))
+    def candidate(segment: int) -> str:
+        squares = (f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(axes, centres[segment]))
+        return f"struct({' + '.join(squares)} AS distance, {segment} AS segment)"
 
-    return F.array_min(F.array(*map(candidate, sorted(centres))))
+    return F.expr(f"array_min(array({', '.join(map(candidate, sorted(centres)))}))")
 
 
-def _refill(producers: DataFrame, point: list[Column], centres: Centres, count: int) -> Centres:
+def _refill(points: DataFrame, axes: list[str], centres: Centres, count: int) -> Centres:
     """Restart each unused segment at the producer that is farthest from all centres."""
     centres = dict(centres)
     for segment in sorted(set(range(count)) - set(centres)):
-        farthest = F.max(F.struct(_nearest(point, centres)["distance"], *point))
-        distance, *place = producers.agg(farthest).first()[0]
+        farthest = F.max(F.struct(_nearest(axes, centres)["distance"], *axes))
+        distance, *place = points.agg(farthest).first()[0]
         if distance > 1e-18:
             centres[segment] = tuple(place)
     return centres

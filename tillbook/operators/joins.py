@@ -21,7 +21,7 @@ def join_summary(
     summary that shuffle.
     """
     renamed = {key: f"summary_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(summary.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 

@@ -8,7 +8,6 @@ which leaves one row per task of even the busiest purchase.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 from functools import reduce
 
@@ -51,7 +50,8 @@ class StateView:
     def __init__(self, *attributes: str, any_feed: bool = False) -> None:
         self.attributes = attributes
         self.any_feed = any_feed
-        needed = [ATTRIBUTE_SOURCES[name] for name in attributes]
+        self._sources = {name: ATTRIBUTE_SOURCES[name] for name in attributes}
+        needed = list(self._sources.values())
         if not any_feed:
             needed.append(ATTRIBUTE_SOURCES["purchase_event_at"])
         # Columns after the last needed one only separate events that agree on all needed ones.
@@ -77,20 +77,21 @@ class StateView:
     @property
     def schema(self) -> Schema:
         """The attribute columns."""
-        sources = ((name, *ATTRIBUTE_SOURCES[name]) for name in self.attributes)
-        return {name: feed.usable_schema[column] for name, feed, column in sources}
+        return {name: feed.usable_schema[column] for name, (feed, column) in self._sources.items()}
 
     def stack(self, events: Events, through: date | None = None) -> DataFrame:
         """The usable events dated through a day, each with an image in its feed's column."""
         parts = (
-            usable(events[feed], through).select(*ENVELOPE, F.struct(*names).alias(feed.name))
+            usable(events[feed], through).selectExpr(
+                *ENVELOPE, f"struct({', '.join(names)}) AS {feed.name}"
+            )
             for feed, names in self._image_fields.items()
         )
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
     def newest(self) -> list[Column]:
         """Aggregates that keep the latest image of each feed."""
-        return [F.max(name).alias(name) for name in self.images]
+        return [F.expr(f"max({name}) AS {name}") for name in self.images]
 
     def fold(self, stacked: DataFrame, *keys: Column | str) -> DataFrame:
         """The latest images per purchase and `keys`. Folded rows can be folded again."""
@@ -124,14 +125,12 @@ class StateView:
         It is null if the purchase does not exist by those events. Several of these compare
         states at different times in a single aggregation.
         """
-
-        def image(name: str) -> Column:
-            return F.max(F.when(visible, F.col(name)))
-
-        exists = F.bool_or(visible) if self.any_feed else image(PURCHASE.name).isNotNull()
-        return F.when(exists, F.struct(*self.values(image)))
-
-    def values(self, image: Callable[[str], Column] = F.col) -> list[Column]:
-        """The attributes, taken from the image columns or from an expression over each."""
-        sources = ((name, *ATTRIBUTE_SOURCES[name]) for name in self.attributes)
-        return [image(feed.name)[column].alias(name) for name, feed, column in sources]
+        newest = {feed: F.max(F.when(visible, F.col(feed.name))) for feed in self.feeds}
+        values = (newest[feed][field].alias(name) for name, (feed, field) in self._sources.items())
+        exists = F.bool_or(visible) if self.any_feed else newest[PURCHASE].isNotNull()
+        return F.when(exists, F.struct(*values))
+
+    def values(self) -> list[Column]:
+        """The attributes, taken from the image columns."""
+        sources = self._sources.items()
+        return [F.expr(f"{feed.name}.{field} AS {name}") for name, (feed, field) in sources]

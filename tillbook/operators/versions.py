@@ -110,9 +110,8 @@ def differences(old: DataFrame, new: DataFrame, compared: Sequence[str]) -> Data
 
 def sides_differ(compared: Sequence[str]) -> Column:
     """A predicate on `differences`: one side is absent, or a compared column is not the same."""
-    names = ["valid_from", *compared]
-    old, new = (F.struct(*(F.col(side)[name] for name in names)) for side in ("old", "new"))
-    return old != new
+    same = " AND ".join(f"old.{name} <=> new.{name}" for name in ("valid_from", *compared))
+    return F.expr(f"NOT ({same})")
 
 
 def _ended(versions: DataFrame, valid_to: Column, closed_on: Column) -> DataFrame:

@@ -63,8 +63,9 @@ class HistoryTable(Table):
 
     def current_before(self, day: date) -> DataFrame:
         """The versions that were current before `day` was loaded, even if it has been since."""
-        partitions = self.periods(current=True) | self.periods(current=False, since=day)
-        return self._before(day, partitions).where("is_current")
+        still_current = self.periods(current=True, through=day - ONE_DAY)
+        closed_since = self.periods(current=False, since=day)
+        return self._before(day, still_current | closed_since).where("is_current")
 
     def valid_on(self, day: date) -> DataFrame:
         """The versions whose validity interval holds `day`."""
@@ -87,8 +88,9 @@ class HistoryTable(Table):
     def filed(self, versions: DataFrame, through: date | None = None) -> DataFrame:
         """`versions` in the table's layout, with the period they belong in after a load."""
         closed_period = F.least(F.last_day("closed_on"), F.lit(through).cast("date"))
-        period = F.when(F.col("is_current"), month_start("processing_date"))
-        return select_as(versions.withColumn("period", period.otherwise(closed_period)), self.schema)
+        opened_period = month_start("processing_date")
+        period = F.when(F.col("is_current"), opened_period).otherwise(closed_period)
+        return select_as(versions.withColumn("period", period), self.schema)
 
     def merge(self, versions: DataFrame, since: date, through: date | None = None) -> None:
         """Add the linked `versions` of some load days and close the ones that they supersede.
@@ -144,7 +146,8 @@ class HistoryTable(Table):
     def _last_load_since(self, day: date) -> date | None:
         """The last day that opened a version, unless it lies before `day`."""
         recent = self.read(self.periods(current=True, since=day.replace(day=1)))
-        return recent.where(F.col("processing_date") >= day).agg(F.max("processing_date")).first()[0]
+        since = recent.where(F.col("processing_date") >= day)
+        return since.agg(F.max("processing_date")).first()[0]
 
     def _holds(self, versions: DataFrame, days: DayRange) -> bool:
         """Whether `versions` are exactly those that the stored loads of `days` opened."""

@@ -58,7 +58,10 @@ def restatements(closings: Table, latest: date) -> DataFrame:
         closings.read(closings.partitions_for([*month_ends, latest]))
         .where(at_month_end | is_latest)
         .groupBy("reference_month", "subsidiary")
-        .agg(gmv_where(at_month_end).alias("month_end_gmv"), gmv_where(is_latest).alias("latest_gmv"))
+        .agg(
+            gmv_where(at_month_end).alias("month_end_gmv"),
+            gmv_where(is_latest).alias("latest_gmv"),
+        )
         .withColumn("restated_by", F.col("latest_gmv") - F.col("month_end_gmv"))
     )
 

@@ -38,18 +38,14 @@ def change_log(feed: Feed, rows: DataFrame) -> DataFrame:
         .groupBy("purchase_id", F.col("transaction_datetime").alias("changed_at"))
         .agg(F.struct(*(winner[name].alias(name) for name in watched)).alias("value"))
     )
-    comparisons = (
-        F.struct(
-            F.lit(name).alias("attribute"),
-            F.col("previous_value")[name].cast("string").alias("old_value"),
-            F.col("value")[name].cast("string").alias("new_value"),
-        )
-        for name in watched
+    comparisons = ", ".join(
+        f"'{name}', string(previous_value.{name}), string(value.{name})" for name in watched
     )
+    one_per_column = f"stack({len(watched)}, {comparisons}) AS (attribute, old_value, new_value)"
     return (
         with_previous(counted, ["purchase_id"], "changed_at", "value")
         .where("previous_value <> value")
-        .select("purchase_id", "changed_at", "previous_at", F.inline(F.array(*comparisons)))
+        .selectExpr("purchase_id", "changed_at", "previous_at", one_per_column)
         .where("NOT old_value <=> new_value")
         .select("purchase_id", "attribute", "changed_at", "previous_at", "old_value", "new_value")
     )

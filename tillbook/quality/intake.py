@@ -1,4 +1,4 @@
-"""Jobs that prepare raw feeds for loading. Both write to a new place and leave their input alone."""
+"""Jobs that prepare raw feeds for loading. They write elsewhere and leave their input alone."""
 
 from __future__ import annotations
 

@@ -17,6 +17,7 @@ REPORTED_TWICE = {
     "product_id": ("checkout_product_id", "product_id"),
     "prod_item_id": ("prod_item_id", "item_prod_item_id"),
 }
+_ATTEMPT = "struct<column_name: string, text: string, is_null: boolean>"
 
 
 def conversion_losses(rows: DataFrame, schema: Schema) -> DataFrame:
@@ -35,7 +36,7 @@ def conversion_losses(rows: DataFrame, schema: Schema) -> DataFrame:
         )
 
     attempts = [attempt(*conversion) for conversion in conversions(rows, schema).items()]
-    typed = F.array(attempts).cast("array<struct<column_name string, text string, is_null boolean>>")
+    typed = F.array(attempts).cast(f"array<{_ATTEMPT}>")
     lost = F.when(F.col("is_null"), F.col("text"))
     return (
         rows.select(month_start("landing_date").alias("landing_month"), F.inline(typed))

@@ -127,7 +127,7 @@ def timed(rows: DataFrame) -> DataFrame:
 
 def business_day() -> Column:
     """An event's transaction_date as a date, null unless it is a valid one."""
-    return strict_day(F.col("transaction_date").cast("string"))
+    return strict_day("transaction_date")
 
 
 def usable(rows: DataFrame, through: date | None = None) -> DataFrame:

@@ -62,7 +62,7 @@ class Table:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
         with files.batched_listing(self.spark):
-            return reader.parquet(*paths).select(*self.schema)
+            return reader.parquet(*paths).selectExpr(*self.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to the table."""
