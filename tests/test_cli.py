@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from tests.support import data_files, day, event, tuples, write_data_folder
 from tillbook.cli import main
+from tillbook.cli.arguments import parse
 
 BOTH_DAYS = ("--start", "2023-01-01", "--end", "2023-01-02")
+THIRD_DAY = ("--start", "2023-01-03", "--end", "2023-01-03")
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +36,8 @@ def run(spark, capsys):
     """Runs a command and gives back what it printed."""
 
     def printed(*argv):
-        main([str(argument) for argument in argv], spark)
+        args = parse([str(argument) for argument in argv])
+        args.action(spark, args)
         return capsys.readouterr().out
 
     return printed
@@ -42,6 +50,21 @@ def test_bad_days_are_refused_before_anything_is_written(tmp_path, bounds):
     assert not any(tmp_path.iterdir())
 
 
+def test_a_command_leaves_nothing_of_its_own_in_the_checkpoint_folder(data_dir, tmp_path):
+    foreign = tmp_path / "of-another-application"
+    foreign.touch()
+    submit = f"--master local[2] --conf spark.checkpoint.dir={tmp_path} pyspark-shell"
+    printed = subprocess.check_output(
+        [sys.executable, "-m", "tillbook", "query", "scd2_history", data_dir],
+        cwd=Path(__file__).parents[1],
+        env={**os.environ, "PYSPARK_SUBMIT_ARGS": submit},
+        text=True,
+        timeout=300,
+    )
+    assert "andina" in printed
+    assert [path for path in tmp_path.rglob("*") if path.is_file()] == [foreign]
+
+
 def test_from_landing_to_report(spark, run, data_dir, tmp_path):
     bronze, output = tmp_path / "bronze", tmp_path / "output"
     assert run("report", output).count("does not exist yet") == 2
@@ -53,10 +76,12 @@ def test_from_landing_to_report(spark, run, data_dir, tmp_path):
 
     assert "agree" in run("check", output, *BOTH_DAYS)
     with pytest.raises(SystemExit, match="differ"):
-        run("check", output, "--start", "2023-01-03", "--end", "2023-01-03")
+        run("check", output, *THIRD_DAY)
 
     run("rollback", output, "2023-01-01")
     assert "12.75" not in run("report", output, "--job", "incremental")
+    run("incremental", bronze, output, *THIRD_DAY, "--catch-up")
+    assert "12.75" in run("report", output, "--job", "incremental")
 
     run("stream", bronze, tmp_path / "stream", "ingest")
     assert data_files(tmp_path / "stream/events/outcome=quarantine")

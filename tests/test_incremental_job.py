@@ -13,6 +13,7 @@ from tillbook.plans import catalog
 from tillbook.plans.history import LaterDaysLoaded
 from tillbook.plans.incremental import IncrementalJob
 from tillbook.plans.load import Output
+from tillbook.quality.audits import tie_out
 from tillbook.sources.bronze import DayFolders
 from tillbook.sources.feeds import EXTRA, filter_events
 from tillbook.sources.schemas import empty_frame
@@ -98,6 +99,8 @@ def test_a_merge_that_dies_between_partitions_is_finished_by_the_restart(
         job.run(messy_events, SECOND)
     assert job.history.current().isEmpty()
     assert not job.runs.is_complete(job.runs.latest())
+    assert job.with_missed_days(days("03-03")) == SECOND
+    assert not tie_out(job, FIRST).where("difference <> 0").isEmpty()
 
     job.run(messy_events, SECOND)
     assert contents(job) == whole[1]

@@ -219,8 +219,13 @@ def test_anomalies_are_the_planted_faults_and_not_the_promotion(spark):
             price = "5000.00" if (order_day, number) == (day("01-19"), 0) else "50.00"
             if order_day != day("03-01"):
                 items.append(event(key, str(ordered), product_id=1, item_quantity=1, price=price))
-    flagged = anomalous_days(feeds(spark, purchases, items))
-    faults = {"01-19": "wrong_price", "02-07": "missing_purchases", "03-01": "missing_items"}
+    flagged = anomalous_days(feeds(spark, purchases, items), through=day("03-13"))
+    faults = {
+        "01-19": "wrong_price",
+        "02-07": "missing_purchases",
+        "03-01": "missing_items",
+        "03-13": "missing_purchases",
+    }
     assert set(tuples(flagged, "level", "subject", "order_day", "cause")) == {
         (*subject, day(text), cause)
         for subject in (("producer", "1"), ("subsidiary", None))

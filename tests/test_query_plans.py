@@ -72,6 +72,12 @@ def test_a_view_reads_only_the_columns_that_can_decide_it(messy_events, plan):
     assert "partial_max" in explained
 
 
+def test_the_day_of_a_replay_reaches_the_reader_of_every_feed(messy_events, plan):
+    explained = plan(daily_snapshots(messy_events, days("02-26")), "formatted")
+    pushed = r"PushedFilters: .*LessThanOrEqual\(transaction_date,2023-02-26\)"
+    assert len(re.findall(pushed, explained)) == 3
+
+
 def test_rankings_push_filters_down_and_limit_early(spark, messy_dir, plan):
     producers = plan(analytics.top_producers(spark, messy_dir), "formatted")
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(order_date,2021-01-01\)", producers)

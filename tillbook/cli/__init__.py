@@ -5,15 +5,21 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from tillbook.cli.arguments import parse
 from tillbook.session import build_session
+from tillbook.sources.workspace import clean_up, shared_root
+
+log = logging.getLogger("tillbook")
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(argv: Sequence[str] | None = None) -> None:
     """Run one subcommand. Bad arguments are refused before Spark starts or anything is written."""
     args = parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("tillbook").setLevel(logging.INFO)
-    args.action(spark or build_session(f"tillbook {args.command}"), args)
+    log.setLevel(logging.INFO)
+    with build_session(f"tillbook {args.command}") as spark:
+        log.info("intermediate tables go under %s", shared_root(spark))
+        try:
+            args.action(spark, args)
+        finally:
+            clean_up(spark)

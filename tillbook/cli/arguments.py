@@ -93,6 +93,9 @@ def _add_incremental_commands(choices: _Choices) -> None:
         command.set_defaults(days_rule=incremental_days)
         for bound in ("--start", "--end"):
             command.add_argument(bound, help="yyyy-MM-dd; yesterday by default")
+    incremental.add_argument(
+        "--catch-up", action="store_true", help="also load the days missed since the last closing"
+    )
     incremental.add_argument("--text-ids", action="store_true", help="ids are not numbers")
     incremental.add_argument(
         "--dated-by-arrival", action="store_true", help="date versions by their landing day"

@@ -56,7 +56,8 @@ def requests(spark: SparkSession, args: Namespace) -> None:
 def incremental(spark: SparkSession, args: Namespace) -> None:
     """Merge the day folders of a range into the stored history."""
     job = IncrementalJob(spark, args.output, dated_by_arrival=args.dated_by_arrival)
-    job.run_from_folders(args.bronze, args.days, args.text_ids)
+    days = job.with_missed_days(args.days) if args.catch_up else args.days
+    job.run_from_folders(args.bronze, days, args.text_ids)
     if args.publish:
         catalog.publish(job, args.publish)
 

@@ -6,6 +6,8 @@ therefore flagged only if its GMV is far from normal *and* the purchases behind
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ MIN_LOG_SPREAD = 0.1
 _COUNTS = ("purchases", "priced", "gmv", "excess_gmv")
 
 
-def anomalous_days(events: Events, threshold: float = 2.5) -> DataFrame:
+def anomalous_days(events: Events, through: date, threshold: float = 2.5) -> DataFrame:
     """The flagged order days of each subsidiary and producer (`level`, `subject`).
 
     `score` is the distance of the day's GMV from `normal_gmv` in robust standard deviations on a
@@ -41,6 +43,8 @@ def anomalous_days(events: Events, threshold: float = 2.5) -> DataFrame:
     - wrong_price: prices far from their product's median explain half the distance or more;
     - missing_purchases: less than half the usual purchases were reported;
     - missing_items: purchases were reported, but less than half the usual share has a price.
+
+    Orders are expected `through` that day, so a subject that has fallen silent is flagged too.
     """
     score, deviation = F.col("score"), F.col("gmv") - F.col("normal_gmv")
     priced_as_usual = F.col("purchases") * F.col("priced_share")
@@ -51,7 +55,7 @@ def anomalous_days(events: Events, threshold: float = 2.5) -> DataFrame:
         .when(_falls_short("priced", priced_as_usual), "missing_items")
     )
     return (
-        _scored(_daily_series(events))
+        _scored(_daily_series(events, through))
         .where(F.abs(score) >= threshold)
         .select(
             *SUBJECT,
@@ -66,7 +70,7 @@ def anomalous_days(events: Events, threshold: float = 2.5) -> DataFrame:
     )
 
 
-def _daily_series(events: Events) -> DataFrame:
+def _daily_series(events: Events, through: date) -> DataFrame:
     """Figures per subject and order day. Busy subjects also get the days they were silent on."""
     view = StateView(
         "producer_id", "order_date", "product_id", "subsidiary", "item_quantity", "unit_price"
@@ -88,14 +92,15 @@ def _daily_series(events: Events) -> DataFrame:
         )
     )
     subject, day = Window.partitionBy(*SUBJECT), F.col("active_day")
-    next_active = F.when(F.col("busy"), F.lead(day).over(subject.orderBy(day)))
     spans = (
         active.withColumn("active_days", F.count("*").over(subject))
         .withColumn("busy", F.median("purchases").over(subject) >= BUSY_PURCHASES)
         .where(F.col("active_days") >= MIN_ACTIVE_DAYS)
-        .withColumns({DAYS.step: day, DAYS.until: next_active})
+        .withColumns({DAYS.step: day, DAYS.until: F.lead(day).over(subject.orderBy(day))})
     )
-    filled = expand(spans, DAYS, F.coalesce(DAYS.until, day))
+    # Once silence fills most of the neighbouring weeks, it is what is normal.
+    watched_until = F.when(F.col("busy"), F.least(day + 7 * NEIGHBOUR_WEEKS, F.lit(through)))
+    filled = expand(spans, DAYS, F.greatest(day, watched_until))
     return filled.withColumns(
         {name: or_zero(F.when(F.col(DAYS.step) == day, F.col(name))) for name in _COUNTS}
     )

@@ -10,7 +10,7 @@ from tillbook.analytics.gmv import approved_orders
 from tillbook.days import DayRange
 from tillbook.models import anomalies, approval, forecasts, imputation, outcomes, segments
 from tillbook.sources.exports import read_events, read_feed, read_sales
-from tillbook.sources.feeds import EXTRA, ITEM, PURCHASE
+from tillbook.sources.feeds import EXTRA, ITEM, PURCHASE, landing_span
 
 TRAINING_END = date(2023, 6, 1)
 APPROVAL_SCORING_DAYS = DayRange(date(2023, 6, 8), date(2023, 7, 24))
@@ -69,4 +69,6 @@ def producer_segments(spark: SparkSession, data_dir: str, count: int = 5) -> Dat
 
 def gmv_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a subsidiary's or producer's GMV points to a feed fault or a wrong price."""
-    return anomalies.anomalous_days(read_events(spark, data_dir))
+    events = read_events(spark, data_dir)
+    landed = landing_span(events)
+    return anomalies.anomalous_days(events, landed.end if landed else date.today())

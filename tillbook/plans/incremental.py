@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.days import DayRange
+from tillbook.days import ONE_DAY, DayRange
 from tillbook.functions.changes import ALL_ATTRIBUTES
 from tillbook.functions.dates import month_start
 from tillbook.functions.money import gmv_or_zero
@@ -57,6 +57,16 @@ class IncrementalJob(LoadJob):
         """Load `days` from their day folders under `input_root`."""
         self.run(DayFolders(self.spark, input_root).read_events(days, text_ids), days)
 
+    def with_missed_days(self, days: DayRange) -> DayRange:
+        """`days`, reaching back over any nights that were skipped and a run that was stopped."""
+        starts = [days.start]
+        last_closed, last_run = self.closings.last_filled_day(), self.runs.latest()
+        if last_closed is not None:
+            starts.append(last_closed + ONE_DAY)
+        if last_run is not None and not self.runs.is_complete(last_run):
+            starts.append(last_run.days.start)
+        return DayRange(min(starts), days.end)
+
     def roll_back(self, day: date) -> None:
         """Restore the tables to how they were after `day`, so that later days can be reloaded."""
         self.history.roll_back(day)

@@ -131,7 +131,7 @@ class ReplayJob(LoadJob):
 
     def load_facts(self, days: DayRange) -> None:
         """Copy the stored snapshots of `days` into the fact table."""
-        self.facts.load(self.snapshots.read(self.snapshots.partitions_for(days)), days)
+        self.facts.load(self.snapshots.read_days(days), days)
 
     def store_snapshots(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Replace the snapshots of `days`; a day without rows is emptied."""

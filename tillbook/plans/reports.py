@@ -16,14 +16,6 @@ from tillbook.sources.tables import Table
 log = logging.getLogger(__name__)
 
 
-def latest_closing_day(closings: Table) -> date | None:
-    """The last day that has a closing, passing over days that a rollback has emptied."""
-    for day in reversed(closings.days()):
-        if not closings.read(closings.partitions_for([day])).isEmpty():
-            return day
-    return None
-
-
 def history_counts(history: Table) -> DataFrame:
     """How many versions are current and how many are closed."""
     return _read_or_say(history).groupBy("is_current").agg(F.count("*").alias("versions"))
@@ -31,7 +23,7 @@ def history_counts(history: Table) -> DataFrame:
 
 def gmv_by_subsidiary(closings: Table) -> DataFrame:
     """GMV per subsidiary summed over all closings, and in the latest closing alone."""
-    is_latest = F.col("as_of_date") == latest_closing_day(closings)
+    is_latest = F.col("as_of_date") == closings.last_filled_day()
     return (
         _read_or_say(closings)
         .groupBy("subsidiary")
@@ -55,7 +47,7 @@ def restatements(closings: Table, latest: date) -> DataFrame:
         return total(F.when(condition, F.col("monthly_gmv")))
 
     return (
-        closings.read(closings.partitions_for([*month_ends, latest]))
+        closings.read_days([*month_ends, latest])
         .where(at_month_end | is_latest)
         .groupBy("reference_month", "subsidiary")
         .agg(

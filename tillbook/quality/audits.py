@@ -86,7 +86,7 @@ def tie_out(job: IncrementalJob, days: DayRange) -> DataFrame:
         {"as_of_date": F.col("processing_date"), "subsidiary": subsidiary}
     )
     held = balances(versions, loads, F.lit(days.end), ["subsidiary"], {"held": F.col("item_gmv")})
-    closed = job.closings.read(job.closings.partitions_for(days))
+    closed = job.closings.read_days(days)
     return (
         held.unionByName(closed.withColumn("subsidiary", subsidiary), allowMissingColumns=True)
         .where(days.covers("as_of_date") & F.expr("NOT members <=> 0"))

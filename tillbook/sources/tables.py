@@ -40,6 +40,11 @@ class Table:
         """The days that have a partition, ascending, in a table that is partitioned by one date."""
         return sorted(date.fromisoformat(name.partition("=")[2]) for name in self.partitions())
 
+    def last_filled_day(self) -> date | None:
+        """The last of the `days` that has rows, passing over those that were emptied."""
+        filled = (d for d in reversed(self.days()) if not self.read_days([d]).isEmpty())
+        return next(filled, None)
+
     def partitions_for(self, days: Iterable[date]) -> set[str]:
         """The partitions of the given days, in a table that is partitioned by one date."""
         (name,) = self.partition_by
@@ -64,6 +69,10 @@ class Table:
         with files.batched_listing(self.spark):
             return reader.parquet(*paths).selectExpr(*self.schema)
 
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The rows of the given days, in a table that is partitioned by one date."""
+        return self.read(self.partitions_for(days))
+
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to the table."""
         self._writer(rows).mode("append").parquet(self.path)

@@ -15,6 +15,9 @@ from tillbook.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Other applications share the checkpoint folder. This process writes under one name of its own.
+_OWN_FOLDER = f"tillbook-{uuid.uuid4().hex}"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session falls back to a temporary one."""
@@ -30,7 +33,12 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_root(spark)}/tillbook/{label}-{uuid.uuid4().hex}"
+    return f"{shared_root(spark)}/{_OWN_FOLDER}/{label}-{uuid.uuid4().hex}"
+
+
+def clean_up(spark: SparkSession) -> None:
+    """Remove every `new_folder` of this process. Results that read from them become invalid."""
+    _remove(spark, f"{shared_root(spark)}/{_OWN_FOLDER}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -63,8 +71,12 @@ class Scratch:
 
     def discard(self) -> None:
         """Remove the folder, which only this object has written to."""
-        file_system, location = files.locate(self._spark, self._path)
-        file_system.delete(location, True)
+        _remove(self._spark, self._path)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = files.locate(spark, own_folder)
+    file_system.delete(location, True)
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
