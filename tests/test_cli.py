@@ -8,6 +8,7 @@ import sys
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support import data_files, day, event, tuples, write_data_folder
 from tillbook.cli import main
@@ -99,6 +100,13 @@ def test_compacted_feeds_replay_into_the_fact_table(run, data_dir, tmp_path):
     assert "25.50/1" in run("sql", statement, "--output", output, "--data-dir", compacted)
 
 
+def test_compacting_onto_the_raw_feeds_is_refused(run, data_dir):
+    before = data_files(data_dir)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        run("compact", data_dir, data_dir)
+    assert data_files(data_dir) == before
+
+
 def test_a_gap_free_history_is_widened_and_needs_no_repair(spark, run, data_dir, tmp_path):
     through = ("--through", "2023-01-03")
     run("rebuild", data_dir, tmp_path, *through)

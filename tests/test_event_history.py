@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import bag, data_files, day
@@ -42,3 +44,19 @@ def test_widening_leaves_closed_versions_in_their_old_files(spark, messy_events,
 
     assert closed and all("purchase_status" not in pq.read_schema(f).names for f in closed)
     assert interval_faults(wider.table.read()).isEmpty()
+
+
+def test_a_rebuild_replaces_the_history_only_if_it_succeeds(spark, messy_events, tmp_path):
+    history = EventHistory(spark, str(tmp_path))
+    history.rebuild(messy_events, day("01-31"))
+    january = versions(history)
+
+    with pytest.raises(SparkRuntimeException, match="made-up failure"):
+        failing = F.expr("assert_true(purchase_id < 0, 'made-up failure') IS NULL")
+        history.rebuild(filter_events(messy_events, failing))
+    assert versions(history) == january
+
+    history.rebuild(messy_events)
+    assert versions(history) != january
+    history.rebuild(messy_events, day("01-31"))
+    assert versions(history) == january

@@ -11,6 +11,7 @@ from tests.support import day, days, feeds, settings, tuples
 from tillbook.analytics.buyers import linked_groups
 from tillbook.analytics.revenue import product_revenue
 from tillbook.analytics.statuses import transitions
+from tillbook.models.outcomes import approval_odds
 from tillbook.operators.timeline import daily_timeline
 from tillbook.plans.replay import BOOKED_VIEW
 from tillbook.sources.bronze import DayFolders
@@ -64,6 +65,15 @@ def test_the_buyers_of_one_purchase_are_linked_without_pairing_them(retry_storm)
     assert tuples(groups.count()) == [(0, ROWS, 1, ROWS)]
 
 
+def test_odds_are_exact_when_a_producer_has_very_many_statuses(retry_storm):
+    # Error messages in place of a status, made up for the test.
+    status = f"""CASE WHEN buyer_id = {ROWS - 1} THEN 'APROVADA'
+        WHEN buyer_id % 4 = 1 THEN 'error ' || buyer_id ELSE 'INICIADA' END"""
+    events = retry_storm.withColumns({"purchase_status": F.expr(status), "producer_id": F.lit(1)})
+    odds = approval_odds(events).agg(F.count("*"), F.min("approval_odds"))
+    assert tuples(odds) == [(ROWS // 4 + 2, pytest.approx(1))]
+
+
 def test_a_heavy_landing_day_is_written_by_several_tasks(spark, retry_storm, tmp_path):
     folders = DayFolders(spark, str(tmp_path))
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import time
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, sql, tuples
+from tests.support import arrow_table, assert_same_rows, event, frame, sql, tuples
+from tillbook.sources.feeds import PURCHASE
 from tillbook.sources.streams import stream_events
 from tillbook.sources.workspace import Scratch
 from tillbook.streaming import expected_sql
@@ -60,6 +65,20 @@ def test_arrival_order_and_a_repeated_batch_do_not_matter(
     assert_same_rows(resumed.result(), sql(messy_dir, EXPECTED[job_type]))
 
 
+def test_a_file_with_an_old_time_stamp_is_not_passed_over(spark, tmp_path):
+    inbox = tmp_path / "purchase_events.parquet"
+    inbox.mkdir()
+    job = CleanIngest(spark, str(tmp_path / "job"))
+    for key, written_at in ((1, time.time()), (2, time.time() - 400 * 86_400)):
+        rows = [event(key, "2023-01-01"), event(key, "2023-01-01", transaction_date="")]
+        pq.write_table(arrow_table(PURCHASE.schema, rows), inbox / f"{key}.parquet")
+        os.utime(inbox / f"{key}.parquet", (written_at, written_at))
+        job.catch_up(stream_events(spark, str(tmp_path), PURCHASE))
+    assert sorted(tuples(job.result(), "purchase_id")) == [(1,), (2,)]
+    set_aside = tuples(job.quarantined(), "purchase_id", "transaction_date", "reason")
+    assert sorted(set_aside) == [(1, "", "no_date"), (2, "", "no_date")]
+
+
 def test_totals_survive_folding_and_repeated_batches(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), AMOUNTS, ["purchase_id"], fold_every=2)
     batches = [[(1, 5), (2, 7), (2, 1)], [(1, -5), (3, 4)], [(2, 2)], [(1, 9), (3, -4)]]

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,23 +61,37 @@ def _chain_solver(goal: str) -> Callable[[str], Column]:
     """A vectorized UDF that holds all of its code, so executors need not import this package."""
 
     def solve(moves: Sequence[Mapping[str, Any]]) -> list[tuple[str, int, float]]:
-        statuses = sorted({move["status"] for move in moves})
-        index = {status: number for number, status in enumerate(statuses)}
-        visits, onward = np.zeros(len(index)), np.zeros((len(index), len(index)))
+        """Take out one status after another, rarest first, and hand its moves to its sources.
+
+        This is state reduction (Grassmann, Taksar and Heyman, 1985). It never subtracts, so a
+        hopeless status is exactly 0, and a status that occurs once costs a constant.
+        """
+        visits, onward, sources = Counter(), defaultdict(Counter), defaultdict(set)
         for move in moves:
-            visits[index[move["status"]]] += move["count"]
+            visits[move["status"]] += move["count"]
             if move["from_status"] is not None:
-                onward[index[move["from_status"]], index[move["status"]]] = move["count"]
-        wins = (visits - onward.sum(axis=1)) * [status == goal for status in statuses]
-
-        # Statuses that cannot reach a winning stop stay out of the system, and are exactly 0.
-        hopeful = wins > 0
-        while (added := onward[:, hopeful].any(axis=1) & ~hopeful).any():
-            hopeful |= added
-        odds = np.zeros(len(index))
-        system = (np.diag(visits) - onward)[np.ix_(hopeful, hopeful)]
-        odds[hopeful] = np.linalg.solve(system, wins[hopeful]).clip(0, 1)
-        return list(zip(statuses, map(int, visits), map(float, odds)))
+                onward[move["from_status"]][move["status"]] = move["count"]
+                sources[move["status"]].add(move["from_status"])
+        # The stays that nothing follows end the walk: in True at the goal, else in False.
+        for status, count in visits.items():
+            onward[status][status == goal] = count - onward[status].total()
+
+        shares = {}
+        for status in sorted(visits, key=lambda name: (visits[name], name)):
+            exits = onward.pop(status)
+            del exits[status]
+            leaving = exits.total()
+            shares[status] = {target: weight / leaving for target, weight in exits.items()}
+            for source in [name for name in sources[status] if name in onward]:
+                arriving = onward[source].pop(status)
+                for target, share in shares[status].items():
+                    onward[source][target] += arriving * share
+                    sources[target].add(source)
+
+        odds = {True: 1.0, False: 0.0}
+        for status in reversed(shares):
+            odds[status] = sum(share * odds[target] for target, share in shares[status].items())
+        return [(status, int(count), min(odds[status], 1.0)) for status, count in visits.items()]
 
     def solve_all(chains: pd.Series) -> pd.Series:
         return chains.map(solve)

@@ -38,10 +38,13 @@ class EventHistory:
         self.table = HistoryTable(spark, path, {**BOOKED_PURCHASE, **self.view.schema})
 
     def rebuild(self, events: Events, through: date | None = None) -> None:
-        """Replace the table by the history of all events dated through a day."""
+        """Replace the table by the history of all events dated through a day.
+
+        The earlier history stays readable until the new one has been computed.
+        """
         versions = self._versions(daily_timeline(events, self.view, end=through))
         self.table.recover()
-        self.table.overwrite(self.table.filed(versions, through))
+        self.table.replace(self.table.filed(versions, through), self.table.partitions())
 
     def extend(self, events: Events, since: date, through: date | None = None) -> None:
         """Merge in the days from `since` on.

@@ -1,4 +1,4 @@
-"""Jobs that prepare raw feeds for loading. They write elsewhere and leave their input alone."""
+"""Jobs that prepare raw feeds for loading. They refuse to write over existing data."""
 
 from __future__ import annotations
 
@@ -32,8 +32,8 @@ class Quarantine:
         """Write both tables of each feed, and count their rows per landing day and outcome."""
         writes = []
         for feed, rows in events.items():
-            writes.append(partial(self.accepted(feed).overwrite, usable(rows)))
-            writes.append(partial(self.set_aside(feed).overwrite, rejected(rows)))
+            writes.append(partial(self.accepted(feed).create, usable(rows)))
+            writes.append(partial(self.set_aside(feed).create, rejected(rows)))
         concurrently(self.spark, writes)
         outcomes = union_feeds(events, lambda feed, _: self._outcomes(feed))
         return outcomes.groupBy("feed", "landing_date", "outcome").agg(F.count("*").alias("events"))
@@ -72,6 +72,6 @@ def compact_feeds(spark: SparkSession, events: Events, output_dir: str) -> Event
     }
     concurrently(
         spark,
-        (partial(tables[feed].overwrite, decisive_events(feed, events[feed])) for feed in events),
+        (partial(tables[feed].create, decisive_events(feed, events[feed])) for feed in events),
     )
     return {feed: table.read() for feed, table in tables.items()}

@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     # Joins on a hot key count on adaptive execution to split the oversized partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions, tasks report only average block sizes unless this is set.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Every micro-batch plans the same queries again, and should find their code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",

@@ -9,6 +9,8 @@ from tillbook.sources.schemas import ddl
 
 # A job that is far behind catches up in batches of this size, so a failure repeats only one.
 BATCH_BYTES = 256 * 2**30
+# By default Spark passes over a file that turns up with a time stamp more than a week old.
+_MAX_FILE_AGE = "36500d"
 
 
 def stream_events(
@@ -32,6 +34,6 @@ def stream_day_folders(
 
 def _stream(spark: SparkSession, path: str, feed: Feed, batch_bytes: int) -> DataFrame:
     reader = spark.readStream.schema(ddl(feed.schema)).options(
-        recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes
+        recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, maxFileAge=_MAX_FILE_AGE
     )
     return reader.parquet(path)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.session import concurrently
 from tillbook.sources import files
 from tillbook.sources.schemas import Schema, ddl, empty_frame, select_as
 from tillbook.sources.workspace import Scratch
@@ -73,13 +75,9 @@ class Table:
         """The rows of the given days, in a table that is partitioned by one date."""
         return self.read(self.partitions_for(days))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows` to the table."""
-        self._writer(rows).mode("append").parquet(self.path)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        _overwrite(self._writer(rows), self.path, "static")
+    def create(self, rows: DataFrame) -> None:
+        """Write `rows` as a new table. Whatever is at its path already is left, and is an error."""
+        self._writer(rows).parquet(self.path, mode="errorifexists")
 
     def replace(self, rows: DataFrame, partitions: Partitions = ()) -> None:
         """Replace the partitions that `rows` fall in, and leave the others' files untouched.
@@ -96,8 +94,8 @@ class Table:
     def empty(self, partitions: Partitions) -> None:
         """Overwrite stored partitions with no rows."""
         nothing = empty_frame(self.spark, self.schema).drop(*self.partition_by)
-        for partition in self.partitions().intersection(partitions):
-            _overwrite(nothing.write, f"{self.path}/{partition}", "static")
+        folders = (f"{self.path}/{name}" for name in self.partitions().intersection(partitions))
+        concurrently(self.spark, (partial(_overwrite, nothing.write, f, "static") for f in folders))
 
     def rewrite(self, rows: DataFrame, partitions: Partitions) -> None:
         """Replace `partitions` by `rows` that were computed from those very partitions.
@@ -111,7 +109,7 @@ class Table:
             self.replace(rows)
             return
         staging = Scratch(self.spark, self._staging_root)
-        self._staged(staging.path).append(rows)
+        self._staged(staging.path).create(rows)
         for partition in stored:
             files.touch(self.spark, f"{staging.path}/{partition}/_replace")
         files.touch(self.spark, f"{staging.path}.ready")

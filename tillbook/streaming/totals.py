@@ -14,6 +14,14 @@ from tillbook.sources.tables import Table
 from tillbook.streaming.job import Batch, StreamJob
 from tillbook.streaming.upserts import UpsertTable
 
+_RANKING = {
+    "order_year": "int",
+    "position": "int",
+    "producer_id": "bigint",
+    "purchases": "bigint",
+    "revenue": AMOUNT,
+}
+
 
 class Ledger:
     """Purchases and GMV per group, with a record of what each purchase contributes.
@@ -74,8 +82,7 @@ class TopProducers(StreamJob):
         self.year = year
         self.limit = limit
         self.ledger = Ledger(spark, root, {"order_year": "int", "producer_id": "bigint"})
-        place = {"position": "int", "producer_id": "bigint", "purchases": "bigint"}
-        self.ranking = Table(spark, f"{root}/ranking", {**place, "revenue": AMOUNT})
+        self.ranking = Table(spark, f"{root}/ranking", _RANKING, ["order_year"])
 
     def prepare(self, streams: Events) -> DataFrame:
         return self.view.latest(streams).withColumn("order_year", F.year("order_date"))
@@ -83,16 +90,15 @@ class TopProducers(StreamJob):
     def apply(self, batch: Batch) -> None:
         self.ledger.post(batch, F.isnotnull("release_date"))
         order = by_revenue("producer_id")
-        self.ranking.overwrite(
+        position = F.row_number().over(Window.partitionBy("order_year").orderBy(*order))
+        leaders = (
             self.ledger.totals.read()
             .where(F.col("order_year") == self.year)
             .withColumnRenamed("gmv", "revenue")
             .orderBy(*order)
             .limit(self.limit)
-            .withColumn(
-                "position", F.row_number().over(Window.partitionBy("order_year").orderBy(*order))
-            )
         )
+        self.ranking.replace(leaders.withColumn("position", position), [f"order_year={self.year}"])
 
     def result(self) -> DataFrame:
-        return self.ranking.read()
+        return self.ranking.read().where(F.col("order_year") == self.year).drop("order_year")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import join_summary
 from tillbook.sources import files
 from tillbook.sources.schemas import Schema, ddl, empty_frame, select_as
-from tillbook.sources.tables import Table
 from tillbook.streaming.job import Batch
 
 
@@ -124,6 +123,7 @@ class UpsertTable:
     def _write(self, batch_id: int, kind: str, rows: DataFrame) -> str:
         folder = f"{batch_id:012d}-{kind}"
         ordered = rows.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions(self.keys[0])
-        Table(self.spark, f"{self.path}/{folder}", self._stored_schema).overwrite(ordered)
+        writer = files.parquet_writer(select_as(ordered, self._stored_schema))
+        writer.parquet(f"{self.path}/{folder}", mode="overwrite")
         files.touch(self.spark, f"{self.path}/{folder}/_complete")
         return folder
