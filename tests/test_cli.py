@@ -100,6 +100,13 @@ def test_compacted_feeds_replay_into_the_fact_table(run, data_dir, tmp_path):
     assert "25.50/1" in run("sql", statement, "--output", output, "--data-dir", compacted)
 
 
+def test_a_past_day_is_replayed_from_day_folders_without_a_history(run, data_dir, tmp_path):
+    run("land", data_dir, tmp_path / "bronze")
+    run("replay", tmp_path / "bronze", tmp_path / "output", "2023-01-02", "--skip-history")
+    shown = run("report", tmp_path / "output")
+    assert "history does not exist yet" in shown and "andina" in shown
+
+
 def test_compacting_onto_the_raw_feeds_is_refused(run, data_dir):
     before = data_files(data_dir)
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):

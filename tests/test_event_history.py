@@ -60,3 +60,14 @@ def test_a_rebuild_replaces_the_history_only_if_it_succeeds(spark, messy_events,
     assert versions(history) != january
     history.rebuild(messy_events, day("01-31"))
     assert versions(history) == january
+
+
+def test_a_rollback_keeps_the_repairs_of_earlier_days(spark, messy_events, tmp_path):
+    history, through = EventHistory(spark, str(tmp_path)), day("07-15")
+    history.rebuild(filter_events(messy_events, F.col("landing_date") <= through), through)
+    history.repair(messy_events, through, through)
+    repaired = versions(history)
+
+    history.extend(messy_events, day("07-16"))
+    history.table.roll_back(through)
+    assert versions(history) == repaired

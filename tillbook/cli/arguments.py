@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -18,6 +17,7 @@ from tillbook.sources.streams import BATCH_BYTES
 _PATHS = {
     "data_dir": "folder with one <table>.parquet per input table",
     "bronze": "root of the <feed>/year=/month=/day= folders",
+    "feeds": "a data folder, or the root of the day folders",
     "output": "folder of the job's tables",
 }
 _READERS = {int: int, date: parse_day, DayRange: parse_range}
@@ -67,16 +67,19 @@ class _Choices:
 
 def _add_intake_commands(choices: _Choices) -> None:
     choices.add(commands.land, "data_dir", "bronze")
-    choices.add(commands.screen, "data_dir", "output", has_result=True)
-    choices.add(commands.compact, "data_dir", "output")
+    choices.add(commands.screen, "feeds", "output", has_result=True)
+    choices.add(commands.compact, "feeds", "output")
 
 
 def _add_replay_commands(choices: _Choices) -> None:
-    replay = choices.add(commands.replay, "data_dir", "output")
+    replay = choices.add(commands.replay, "feeds", "output")
     replay.set_defaults(days_rule=replay_days)
     replay.add_argument("start", nargs="?", help="yyyy-MM-dd; yesterday by default")
     replay.add_argument("end", nargs="?", help="yyyy-MM-dd; the start by default")
     replay.add_argument("--facts", action="store_true", help="load the fact table as well")
+    replay.add_argument(
+        "--skip-history", action="store_true", help="leave the history alone, as past days should"
+    )
     replay.add_argument(
         "--count-later-days", action="store_true", help="let closings count later snapshots too"
     )
@@ -110,10 +113,10 @@ def _add_publishing(load: ArgumentParser) -> None:
 
 
 def _add_history_commands(choices: _Choices) -> None:
-    rebuild = choices.add(commands.rebuild, "data_dir", "output")
-    extend = choices.add(commands.extend, "data_dir", "output")
+    rebuild = choices.add(commands.rebuild, "feeds", "output")
+    extend = choices.add(commands.extend, "feeds", "output")
     extend.add_argument("since", type=parse_day, help="the first day to add")
-    repair = choices.add(commands.repair, "data_dir", "output", has_result=True)
+    repair = choices.add(commands.repair, "feeds", "output", has_result=True)
     repair.add_argument("landed_after", type=parse_day, help="the last landing day already seen")
     for command in (rebuild, extend, repair):
         command.add_argument("--through", type=parse_day, help="the history's last day, if any")

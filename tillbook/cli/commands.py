@@ -10,6 +10,7 @@ from tillbook.functions.changes import BOOKING_ATTRIBUTES
 from tillbook.plans import catalog, reports
 from tillbook.plans.event_history import EventHistory
 from tillbook.plans.incremental import IncrementalJob
+from tillbook.plans.load import Output
 from tillbook.plans.replay import ReplayJob
 from tillbook.plans.requests import run_requests
 from tillbook.quality.audits import tie_out
@@ -17,6 +18,7 @@ from tillbook.quality.intake import Quarantine, compact_feeds
 from tillbook.registry import LOAD_JOBS, QUERIES, STREAM_JOBS, query_options
 from tillbook.sources.bronze import DayFolders
 from tillbook.sources.exports import expose_tables, read_events, read_run_requests
+from tillbook.sources.feeds import Events
 from tillbook.sources.streams import stream_day_folders
 
 
@@ -27,20 +29,19 @@ def land(spark: SparkSession, args: Namespace) -> None:
 
 def screen(spark: SparkSession, args: Namespace) -> None:
     """Split the feeds into accepted events and a quarantine."""
-    _deliver(Quarantine(spark, args.output).screen(read_events(spark, args.data_dir)), args)
+    _deliver(Quarantine(spark, args.output).screen(_events(spark, args)), args)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Write a smaller data folder that replays to the same snapshots."""
-    compact_feeds(spark, read_events(spark, args.data_dir), args.output)
+    compact_feeds(spark, _events(spark, args), args.output)
 
 
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Replay all events for yesterday, one day or an inclusive range."""
-    job = ReplayJob(
-        spark, args.output, count_later_days=args.count_later_days, as_landed=args.as_landed
-    )
-    job.run(read_events(spark, args.data_dir), args.days)
+    outputs = [Output.SNAPSHOTS, Output.CLOSINGS] if args.skip_history else Output
+    job = ReplayJob(spark, args.output, outputs, args.count_later_days, args.as_landed)
+    job.run(_events(spark, args), args.days)
     if args.facts:
         job.load_facts(args.days)
     if args.publish:
@@ -78,17 +79,17 @@ def rollback(spark: SparkSession, args: Namespace) -> None:
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the gap-free history from all events."""
-    _event_history(spark, args).rebuild(read_events(spark, args.data_dir), args.through)
+    _event_history(spark, args).rebuild(_events(spark, args), args.through)
 
 
 def extend(spark: SparkSession, args: Namespace) -> None:
     """Add later days to the gap-free history, tracking the same attributes or more."""
-    _event_history(spark, args).extend(read_events(spark, args.data_dir), args.since, args.through)
+    _event_history(spark, args).extend(_events(spark, args), args.since, args.through)
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Fold late events into the gap-free history and list the versions that change."""
-    events = read_events(spark, args.data_dir)
+    events = _events(spark, args)
     _deliver(_event_history(spark, args).repair(events, args.landed_after, args.through), args)
 
 
@@ -130,6 +131,12 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
+def _events(spark: SparkSession, args: Namespace) -> Events:
+    folders = DayFolders(spark, args.feeds)
+    landed = folders.span()
+    return read_events(spark, args.feeds) if landed is None else folders.read_events(landed)
+
+
 def _event_history(spark: SparkSession, args: Namespace) -> EventHistory:
     tracked = list(dict.fromkeys([*BOOKING_ATTRIBUTES, *args.also_track]))
     return EventHistory(spark, f"{args.output}/event_history", tracked)

@@ -26,5 +26,5 @@ def join_summary(
 
 
 def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
-    """Broadcast a join side of `at_most` so many narrow rows, or have it shuffled if it is large."""
+    """Broadcast a join side of `at_most` so many narrow rows, or shuffle it if that is too many."""
     return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows.hint("merge")

@@ -123,7 +123,8 @@ class HistoryTable(Table):
         """Restore the table to how it was after `day` was loaded, from its own rows alone."""
         self.recover()
         if self._last_load_since(day + ONE_DAY) is not None:
-            scope = self._changed_since(day + ONE_DAY)
+            # Versions that stay closed are filed under `day`, beside any that are there already.
+            scope = self._changed_since(day)
             self.rewrite(self.filed(self._before(day + ONE_DAY, scope), day), scope)
 
     def correct(self, wrong: DataFrame, right: DataFrame) -> None:
