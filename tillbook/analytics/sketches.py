@@ -39,7 +39,7 @@ class BuyerSketches(Table):
             .agg(F.hll_sketch_agg("buyer_id", HLL_LOG_REGISTERS).alias("sketch"))
         )
         if not self.exists():
-            self.replace(sketches)
+            self.replace(self.gathered(sketches))
             return
         with Scratch(self.spark) as scratch:
             added = scratch.keep(sketches)

@@ -50,6 +50,8 @@ def overlay(updates: DataFrame, current: DataFrame) -> DataFrame:
 
     `current` holds the versions in force before the first update. Only those of updated purchases
     are used: each is its purchase's first span, has a null `day` and opens no version.
+
+    `closed_on` is the day of the purchase's next version, and `next_date` that version's date.
     """
     types = dict(updates.dtypes)
     seeds = select_as(current, {name: types[name] for name in ("purchase_id", *STATE_COLUMNS)})
@@ -93,7 +95,10 @@ def _lay_over(updates: DataFrame) -> DataFrame:
     today = F.struct(
         *(F.coalesce(f"brought.{name}", f"kept.{name}").alias(name) for name in fleeting)
     )
-    return states.withColumn("kept", kept).withColumn("today", today)
+    successor = F.expr(
+        "lead(if(is_version, struct(day, brought.transaction_date), NULL)) IGNORE NULLS"
+    ).over(ordered)
+    return states.withColumns({"kept": kept, "successor": successor}).withColumn("today", today)
 
 
 def _as_spans(states: DataFrame) -> DataFrame:
@@ -107,9 +112,12 @@ def _as_spans(states: DataFrame) -> DataFrame:
     spans = F.when(
         falls_back, F.array(span(day, day + 1, "today"), span(day + 1, next_day, "kept"))
     ).otherwise(F.array(span(day, next_day, "today")))
+    next_date = F.coalesce("successor.transaction_date", "kept.transaction_date")
     return states.select(
         "purchase_id",
         (F.col("is_version") & day.isNotNull()).alias("is_version"),
         *(name for name in ALL_ATTRIBUTES if name not in _fleeting(states)),
         F.inline(spans),
+        F.col("successor.day").alias("closed_on"),
+        F.when(F.isnotnull("successor"), next_date).alias("next_date"),
     )

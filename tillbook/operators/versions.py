@@ -25,19 +25,11 @@ def is_change(states: DataFrame, tracked: Sequence[str], order: str) -> Column:
     return ~values.eqNullSafe(F.lag(values).over(Window.partitionBy("purchase_id").orderBy(order)))
 
 
-def link(versions: DataFrame) -> DataFrame:
-    """End each version where its purchase's next one starts, and leave the last one current."""
-    loaded = Window.partitionBy("purchase_id").orderBy("processing_date")
-    return _ended(
-        versions, F.lead("valid_from").over(loaded), F.lead("processing_date").over(loaded)
-    )
-
-
 def gap_free_versions(spans: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    """A version for each day of a timeline on which a tracked attribute changed."""
+    """A version for each day of a timeline on which a tracked attribute changed, until the next."""
     changes = spans.withColumn("changed", is_change(spans, tracked, DAYS.step)).where("changed")
-    dated = changes.withColumnRenamed(DAYS.step, "processing_date").drop("changed", DAYS.until)
-    return link(dated.withColumn("valid_from", F.col("processing_date")))
+    next_change = F.lead(DAYS.step).over(Window.partitionBy("purchase_id").orderBy(DAYS.step))
+    return _dated(changes.withColumn(DAYS.until, next_change)).drop("changed")
 
 
 def eventful_runs(spans: DataFrame, last_day: date) -> DataFrame:
@@ -68,13 +60,8 @@ def close_only_versions(runs: DataFrame, tracked: Sequence[str]) -> DataFrame:
         .withColumn("inserts", F.lag("closes", default=True).over(ordered))
         .where("closes OR inserts")
     )
-    closing_day = F.lead(DAYS.step).over(ordered)
-    return (
-        _ended(acting, closing_day, closing_day)
-        .where("inserts")
-        .withColumns({"valid_from": F.col(DAYS.step), "processing_date": F.col(DAYS.step)})
-        .drop("turn", "changed", "closes", "inserts", "run_order", DAYS.step)
-    )
+    inserted = acting.withColumn(DAYS.until, F.lead(DAYS.step).over(ordered)).where("inserts")
+    return _dated(inserted).drop("turn", "changed", "closes", "inserts", "run_order")
 
 
 def close_superseded(stored: DataFrame, successors: DataFrame) -> DataFrame:
@@ -114,6 +101,12 @@ def sides_differ(compared: Sequence[str]) -> Column:
     return F.expr(f"NOT ({same})")
 
 
+def _dated(spans: DataFrame) -> DataFrame:
+    """Spans of days as versions that were loaded on the day they became valid."""
+    opened = spans.withColumns(dict.fromkeys(("valid_from", "processing_date"), F.col(DAYS.step)))
+    return _ended(opened, F.col(DAYS.until), F.col(DAYS.until)).drop(DAYS.step, DAYS.until)
+
+
 def _ended(versions: DataFrame, valid_to: Column, closed_on: Column) -> DataFrame:
     ended = versions.withColumns({"valid_to": valid_to, "closed_on": closed_on})
     return ended.withColumn("is_current", F.isnull("closed_on"))

@@ -43,8 +43,7 @@ class EventHistory:
         The earlier history stays readable until the new one has been computed.
         """
         versions = self._versions(daily_timeline(events, self.view, end=through))
-        self.table.recover()
-        self.table.replace(self.table.filed(versions, through), self.table.partitions())
+        self.table.reset(versions, through)
 
     def extend(self, events: Events, since: date, through: date | None = None) -> None:
         """Merge in the days from `since` on.

@@ -26,6 +26,8 @@ BOOKKEEPING = {
 }
 # What two loads of the same version need not agree on, or what follows from its other columns.
 _NOT_COMPARED = ("valid_to", "is_current", "closed_on", "period", "created_at", "hash_diff")
+# Every task may leave a file in each of this many partitions. For more, a shuffle is cheaper.
+FEW_PARTITIONS = 12
 
 
 class LaterDaysLoaded(RuntimeError):
@@ -92,6 +94,11 @@ class HistoryTable(Table):
         period = F.when(F.col("is_current"), opened_period).otherwise(closed_period)
         return select_as(versions.withColumn("period", period), self.schema)
 
+    def reset(self, versions: DataFrame, through: date | None = None) -> None:
+        """Make `versions`, loaded through a day, the whole history."""
+        self.recover()
+        self.replace(self.gathered(self.filed(versions, through)), self.partitions())
+
     def merge(self, versions: DataFrame, since: date, through: date | None = None) -> None:
         """Add the linked `versions` of some load days and close the ones that they supersede.
 
@@ -100,10 +107,10 @@ class HistoryTable(Table):
         days have been built on it. `versions` is read more than once.
         """
         self.recover()
-        versions = self.filed(versions, through)
         if not self.partitions():
-            self.replace(versions)
+            self.reset(versions, through)
             return
+        versions = self.filed(versions, through)
         days = DayRange(since, through or date.max)
         last_load = self._last_load_since(since)
         if last_load is not None:
@@ -117,7 +124,7 @@ class HistoryTable(Table):
         superseded = self.current().join(versions, "purchase_id", "left_semi")
         scope = self._changed_since(since) | self.partitions_of(superseded)
         stored = close_superseded(self._before(since, scope), versions)
-        self.rewrite(self.filed(stored, through).unionByName(versions), scope)
+        self.revise(self.filed(stored, through).unionByName(versions), scope)
 
     def roll_back(self, day: date) -> None:
         """Restore the table to how it was after `day` was loaded, from its own rows alone."""
@@ -133,7 +140,11 @@ class HistoryTable(Table):
         scope = self.partitions_of(wrong.unionByName(right))
         if scope:
             kept = self.read(scope).join(wrong, VERSION_KEY, "left_anti")
-            self.rewrite(kept.unionByName(right), scope)
+            self.revise(kept.unionByName(right), scope)
+
+    def revise(self, filed: DataFrame, scope: set[str]) -> None:
+        """Rewrite the partitions in `scope` from versions that were shuffled by purchase."""
+        self.rewrite(filed if 0 < len(scope) <= FEW_PARTITIONS else self.gathered(filed), scope)
 
     def _before(self, day: date, partitions: Partitions) -> DataFrame:
         stored = self.read(partitions)

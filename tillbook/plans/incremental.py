@@ -13,8 +13,7 @@ from tillbook.functions.changes import ALL_ATTRIBUTES
 from tillbook.functions.dates import month_start
 from tillbook.functions.money import gmv_or_zero
 from tillbook.operators.overlay import daily_updates, overlay
-from tillbook.operators.spans import DAYS, balances
-from tillbook.operators.versions import link
+from tillbook.operators.spans import DAYS, Axis, balances
 from tillbook.plans.history import stamped
 from tillbook.plans.layouts import WIDE_PURCHASE
 from tillbook.plans.load import LoadJob, Output
@@ -25,6 +24,8 @@ from tillbook.sources.run_log import Run
 from tillbook.sources.schemas import select_as
 
 _DATED_PURCHASE = {"transaction_date": "date", **WIDE_PURCHASE}
+_BY_ARRIVAL = Axis(DAYS.step, "closed_on")
+_BY_BUSINESS_DAY = Axis("transaction_date", "next_date")
 
 
 class IncrementalJob(LoadJob):
@@ -89,14 +90,18 @@ class IncrementalJob(LoadJob):
         rows = select_as(updated, _DATED_PURCHASE).union(select_as(resting, _DATED_PURCHASE))
         rows = rows.where(run.days.covers("transaction_date")).withColumn("processing_date", dated)
         with spread_writing(self.spark):
-            self.snapshots.replace(rows.hint("rebalance", "transaction_date"))
+            self.snapshots.replace(self.snapshots.gathered(rows))
 
     def _write_history(self, spans: DataFrame, run: Run) -> None:
-        valid_from = DAYS.step if self.dated_by_arrival else "transaction_date"
-        versions = spans.where("is_version").withColumns(
-            {"processing_date": F.col(DAYS.step), "valid_from": F.col(valid_from)}
+        validity = _BY_ARRIVAL if self.dated_by_arrival else _BY_BUSINESS_DAY
+        versions = spans.where("is_version").selectExpr(
+            "*",
+            f"{DAYS.step} AS processing_date",
+            f"{validity.step} AS valid_from",
+            f"{validity.until} AS valid_to",
+            "closed_on IS NULL AS is_current",
         )
-        self.history.merge(stamped(link(versions), ALL_ATTRIBUTES), run.days.start, run.days.end)
+        self.history.merge(stamped(versions, ALL_ATTRIBUTES), run.days.start, run.days.end)
 
     def _write_closings(self, spans: DataFrame, run: Run) -> None:
         # All stored purchases open the balance; the first span of an updated one takes it back.

@@ -178,7 +178,7 @@ class ReplayJob(LoadJob):
             }
         )
         rows = self.history.filed(versions, days.end).unionByName(stored.where("NOT is_current"))
-        self.history.rewrite(rows, scope)
+        self.history.revise(rows, scope)
 
     def _write_closings(self, spans: DataFrame, run: Run) -> None:
         days = list(run.days)

@@ -75,6 +75,10 @@ class Table:
         """The rows of the given days, in a table that is partitioned by one date."""
         return self.read(self.partitions_for(days))
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """`rows` shuffled so that a small partition gets one file, and a large one many tasks."""
+        return rows.hint("rebalance", *self.partition_by)
+
     def create(self, rows: DataFrame) -> None:
         """Write `rows` as a new table. Whatever is at its path already is left, and is an error."""
         self._writer(rows).parquet(self.path, mode="errorifexists")
