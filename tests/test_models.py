@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, day, days, event, feeds, frame, sql, tuples
 from tillbook.analytics.gmv import approved_orders
+from tillbook.functions.money import AMOUNT
 from tillbook.models import queries
 from tillbook.models.anomalies import anomalous_days
 from tillbook.models.forecasts import forecast_daily_gmv, project
@@ -104,6 +106,15 @@ def test_the_gmv_forecast_does_not_see_its_own_days(messy_events):
     assert with_future and with_future == without
 
 
+def test_the_gmv_forecast_counts_daily_large_orders_but_not_a_freak_one(spark):
+    daily = [1] * 400 + [600]
+    rows = [("andina", each, Decimal(gmv)) for each in days("02-14", "07-03") for gmv in daily]
+    rows.append(("andina", day("07-01"), Decimal(1_000_000)))
+    orders = frame(spark, {"subsidiary": "string", "order_day": "date", "gmv": AMOUNT}, rows)
+    forecast = forecast_daily_gmv(orders, days("07-04", "07-10"))
+    assert tuples(forecast, "forecast_gmv") == [(pytest.approx(1000),)] * 7
+
+
 def test_the_producer_forecast_keeps_up_with_half_year_means(spark, data_dir):
     baseline = f"""
     WITH {SALES_PAIRS},

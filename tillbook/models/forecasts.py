@@ -21,8 +21,6 @@ from tillbook.sources.exports import Sales
 from tillbook.sources.workspace import materialize
 
 GMV_HISTORY_WEEKS = 20
-# Orders count up to this quantile, so that one price that is off by 100 does not lift a forecast.
-GMV_CAP_QUANTILE = 0.995
 
 SALES_HISTORY_WEEKS = 156
 SALES_TREND_WEEKS = 52
@@ -43,12 +41,17 @@ def project(weekly: np.ndarray, weeks_ahead: np.ndarray) -> np.ndarray:
 
 
 def forecast_daily_gmv(orders: DataFrame, days: DayRange) -> DataFrame:
-    """Forecast each subsidiary's GMV on `days` from earlier orders, beside the actual amount."""
+    """Forecast each subsidiary's GMV on `days` from earlier orders, beside the actual amount.
+
+    An order counts up to the size of a typical day's largest. A price that is off by 100 thus lifts
+    no forecast, while large orders count in full once there are some every day.
+    """
     offset = F.col("offset")
     orders = materialize(orders.withColumn("offset", F.datediff("order_day", F.lit(days.start))))
     is_recent = offset.between(-7 * GMV_HISTORY_WEEKS, -1)
     amount = F.greatest(F.col("gmv").cast("double"), F.lit(0.0))
-    (cap,) = orders.where(is_recent).agg(_quantile_ceiling(amount, GMV_CAP_QUANTILE)).first()
+    largest = orders.where(is_recent).groupBy("offset").agg(F.max(amount).alias("amount"))
+    (cap,) = largest.agg(F.median("amount")).first()
     daily = materialize(
         orders.groupBy("subsidiary", "offset").agg(
             total("gmv").alias("actual"), F.sum(F.least(amount, F.lit(cap))).alias("capped")
@@ -111,11 +114,6 @@ def forecast_producer_revenue(sales: Sales, first_week: date, weeks: int) -> Dat
     )
 
 
-def _quantile_ceiling(amount: Column, share: float) -> Column:
-    """An aggregate: a quantile rounded up to a logarithmic grid, which keeps its buffer small."""
-    return F.expm1(F.percentile(F.ceil(F.log1p(amount) * 10), share) / 10)
-
-
 def _market_series(rows: DataFrame, column: str, periods: int) -> np.ndarray:
     """Totals of `column` for the `periods` offsets before 0, oldest first."""
     series = np.zeros(periods)

@@ -218,3 +218,13 @@ claims AS (
     USING (purchase_id))
 SELECT * FROM claims WHERE in_purchase_feed <> in_item_feed
 """
+
+MULTI_ITEM_PURCHASES = f"""
+WITH {USABLE_EVENTS},
+latest AS (
+    SELECT *, {amount("item_quantity", "purchase_value")} AS gmv FROM i
+    QUALIFY recency = max(recency) OVER (PARTITION BY purchase_id, prod_item_id))
+SELECT purchase_id, count(prod_item_id) AS items, last(gmv ORDER BY recency) AS booked_gmv,
+       coalesce(sum(gmv) FILTER (prod_item_id IS NOT NULL), 0) AS all_items_gmv
+FROM latest GROUP BY purchase_id HAVING items > 1
+"""

@@ -107,3 +107,8 @@ def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases for which the purchase feed and the item feed name different products or items."""
     return values.disagreements(read_events(spark, data_dir, PURCHASE, ITEM))
+
+
+def multi_item_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases with several items, and the GMV that booking only the latest leaves out."""
+    return values.several_items(read_events(spark, data_dir, ITEM))

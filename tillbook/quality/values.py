@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_start
 from tillbook.functions.money import gmv, total
 from tillbook.operators.state import StateView
-from tillbook.sources.feeds import Events
+from tillbook.sources.feeds import ITEM, Events
 from tillbook.sources.schemas import Schema, conversions
 
 LABELS = ["purchase_status", "subsidiary"]
@@ -95,3 +95,23 @@ def disagreements(events: Events) -> DataFrame:
         )
         .where("in_purchase_feed <> in_item_feed")
     )
+
+
+def several_items(events: Events) -> DataFrame:
+    """Purchases whose item events name more than one item, with their GMV under both readings.
+
+    The loads take a new item for a swap and book the latest alone (`booked_gmv`). If the items were
+    bought together, the purchase is worth the latest value of each (`all_items_gmv`).
+    """
+    view = StateView("item_prod_item_id", "item_quantity", "unit_price", any_feed=True)
+    per_item = view.fold(view.stack(events), F.col(f"{ITEM.name}.prod_item_id"))
+    return (
+        view.unpack(per_item, ITEM.name)
+        .groupBy("purchase_id")
+        .agg(
+            F.count("item_prod_item_id").alias("items"),
+            F.max_by(gmv(), ITEM.name).alias("booked_gmv"),
+            total(F.when(F.isnotnull("item_prod_item_id"), gmv())).alias("all_items_gmv"),
+        )
+        .where("items > 1")
+    )

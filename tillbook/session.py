@@ -35,6 +35,11 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs locally rather than on a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within a `with` block, use these settings wherever the session has not chosen its own.

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.session import preferring
+from tillbook.session import on_one_machine, preferring
 from tillbook.sources.feeds import Events, Feed
 from tillbook.sources.workspace import Scratch
 
@@ -57,7 +57,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
         )
         # A query copies the session's settings when it starts.
-        with preferring(self.spark, STATE_STORE_DEFAULTS):
+        with preferring(self.spark, self._settings()):
             return writer.start()
 
     def catch_up(self, streams: Events) -> None:
@@ -76,6 +76,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of its last batch."""
 
+    def _settings(self) -> dict[str, str]:
+        """Each partition opens a state store, and Spark's 200 are too many for one machine."""
+        if not on_one_machine(self.spark):
+            return STATE_STORE_DEFAULTS
+        cores = self.spark.sparkContext.defaultParallelism
+        return {**STATE_STORE_DEFAULTS, "spark.sql.shuffle.partitions": str(cores)}
+
     def _handle(self, rows: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:
             self.apply(Batch(batch_id, rows, scratch))
