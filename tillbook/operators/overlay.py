@@ -2,15 +2,18 @@
 
 On each landing day, the latest event of each feed lays its non-null values over the purchase's
 last version. The result is that day's state, and it becomes a version if an attribute changed.
+
+A state can differ from the last version without becoming one: the date is no attribute, and empty
+text over null is no change. Such a *fleeting* difference lasts for its day only, since the next
+day starts from the version again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.changes import ALL_ATTRIBUTES
-from tillbook.operators.spans import DAYS
 from tillbook.operators.state import StateView
 from tillbook.operators.versions import is_change
 from tillbook.sources.feeds import Events
@@ -26,22 +29,24 @@ _VIEW = StateView(
     "extra_event_date",
     any_feed=True,
 )
+# Only purchase events overwrite these columns. What the other feeds say only ever fills a gap.
+_SPARES = {
+    "prod_item_id": "item_prod_item_id",
+    "transaction_date": "coalesce(item_event_date, extra_event_date)",
+}
+_DAY_BY_DAY = "PARTITION BY purchase_id ORDER BY day"
+_SO_FAR = f"{_DAY_BY_DAY} ROWS UNBOUNDED PRECEDING"
 
 
 def daily_updates(events: Events) -> DataFrame:
-    """Per purchase and landing `day`, the values that the day's latest events bring.
-
-    Only purchase events overwrite prod_item_id and transaction_date. What the other feeds say
-    about them comes in `spare_` columns, which only ever fill a gap.
-    """
+    """Per purchase and landing `day`, the values that the day's latest events bring."""
     latest = _VIEW.unpack(_VIEW.fold(_VIEW.stack(events), "landing_date"), "landing_date")
-    return latest.select(
+    return latest.selectExpr(
         "purchase_id",
-        F.col("landing_date").alias(DAYS.step),
+        "landing_date AS day",
         *ALL_ATTRIBUTES,
-        F.col("purchase_event_date").alias("transaction_date"),
-        F.col("item_prod_item_id").alias("spare_prod_item_id"),
-        F.coalesce("item_event_date", "extra_event_date").alias("spare_transaction_date"),
+        "purchase_event_date AS transaction_date",
+        *(f"{value} AS spare_{name}" for name, value in _SPARES.items()),
     )
 
 
@@ -54,70 +59,60 @@ def overlay(updates: DataFrame, current: DataFrame) -> DataFrame:
     `closed_on` is the day of the purchase's next version, and `next_date` that version's date.
     """
     types = dict(updates.dtypes)
+    fleeting = ["transaction_date", *(name for name in ALL_ATTRIBUTES if types[name] == "string")]
     seeds = select_as(current, {name: types[name] for name in ("purchase_id", *STATE_COLUMNS)})
     seeds = seeds.join(updates, "purchase_id", "left_semi")
-    return _as_spans(_lay_over(updates.unionByName(seeds, allowMissingColumns=True)))
-
-
-def _fleeting(states: DataFrame) -> list[str]:
-    """The columns in which a state can differ from the last version without becoming one.
-
-    The date is no attribute, and empty text over null is no change. Such a difference lasts for
-    its day only, since the next day starts from the version again.
-    """
-    texts = (name for name, kind in states.dtypes if name in ALL_ATTRIBUTES and kind == "string")
-    return ["transaction_date", *texts]
+    states = _lay_over(updates.unionByName(seeds, allowMissingColumns=True), fleeting)
+    return _as_spans(states, fleeting)
 
 
-def _lay_over(updates: DataFrame) -> DataFrame:
+def _lay_over(updates: DataFrame, fleeting: list[str]) -> DataFrame:
     """Each day's state, with its fleeting columns both for `today` and as they are `kept`."""
-    ordered = Window.partitionBy("purchase_id").orderBy(DAYS.step)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    columns, fleeting = updates.columns, _fleeting(updates)
-
-    def carried(name: str, value: Column) -> Column:
-        newest = F.last(value, ignorenulls=True).over(so_far)
-        if f"spare_{name}" not in columns:
-            return newest
-        return F.coalesce(newest, F.first(f"spare_{name}", ignorenulls=True).over(so_far))
-
     # Carrying every update is enough to find the versions, as a forgotten update changed nothing.
-    states = updates.withColumns(
-        {
-            "brought": F.struct(*fleeting),
-            DAYS.until: F.lead(DAYS.step).over(ordered),
-            **{name: carried(name, F.col(name)) for name in ALL_ATTRIBUTES},
-        }
+    states = updates.selectExpr(
+        "purchase_id",
+        "day",
+        f"lead(day) OVER ({_DAY_BY_DAY}) AS next_day",
+        f"struct({', '.join(fleeting)}) AS brought",
+        *(_carried(name, name) for name in ALL_ATTRIBUTES),
+        *(f"spare_{name}" for name in _SPARES),
     )
-    states = states.withColumn("is_version", is_change(states, ALL_ATTRIBUTES, DAYS.step))
-    versioned = F.when(F.col("is_version"), F.col("brought"))
-    kept = F.struct(*(carried(name, versioned[name]).alias(name) for name in fleeting))
-    today = F.struct(
-        *(F.coalesce(f"brought.{name}", f"kept.{name}").alias(name) for name in fleeting)
+    kept = (_carried(name, f"if(is_version, brought.{name}, NULL)") for name in fleeting)
+    today = (f"coalesce(brought.{name}, kept.{name}) AS {name}" for name in fleeting)
+    opening = "if(is_version, struct(day, brought.transaction_date), NULL)"
+    return (
+        states.withColumn("is_version", is_change(states, ALL_ATTRIBUTES, "day"))
+        .selectExpr(
+            "*",
+            f"struct({', '.join(kept)}) AS kept",
+            f"lead({opening}) IGNORE NULLS OVER ({_DAY_BY_DAY}) AS successor",
+        )
+        .withColumn("today", F.expr(f"struct({', '.join(today)})"))
     )
-    successor = F.expr(
-        "lead(if(is_version, struct(day, brought.transaction_date), NULL)) IGNORE NULLS"
-    ).over(ordered)
-    return states.withColumns({"kept": kept, "successor": successor}).withColumn("today", today)
 
 
-def _as_spans(states: DataFrame) -> DataFrame:
-    """One span per state, and a second one where the next day falls back to the last version."""
-    day, next_day = F.col(DAYS.step), F.col(DAYS.until)
-    falls_back = (F.col("today") != F.col("kept")) & ~next_day.eqNullSafe(day + 1)
+def _carried(name: str, value: str) -> str:
+    """The newest `value` so far that is not null, or else the column's first spare."""
+    offers = [f"last({value}) IGNORE NULLS OVER ({_SO_FAR})"]
+    if name in _SPARES:
+        offers.append(f"first(spare_{name}) IGNORE NULLS OVER ({_SO_FAR})")
+    return f"coalesce({', '.join(offers)}) AS {name}"
 
-    def span(start: Column, until: Column, values: str) -> Column:
-        return F.struct(start.alias(DAYS.step), until.alias(DAYS.until), f"{values}.*")
 
-    spans = F.when(
-        falls_back, F.array(span(day, day + 1, "today"), span(day + 1, next_day, "kept"))
-    ).otherwise(F.array(span(day, next_day, "today")))
-    next_date = F.coalesce("successor.transaction_date", "kept.transaction_date")
-    return states.select(
+def _as_spans(states: DataFrame, fleeting: list[str]) -> DataFrame:
+    """One span per state, and a second one where the next day falls back to the last version."""
+    return states.selectExpr(
         "purchase_id",
-        (F.col("is_version") & day.isNotNull()).alias("is_version"),
-        *(name for name in ALL_ATTRIBUTES if name not in _fleeting(states)),
-        F.inline(spans),
-        F.col("successor.day").alias("closed_on"),
-        F.when(F.isnotnull("successor"), next_date).alias("next_date"),
+        "is_version AND day IS NOT NULL AS is_version",
+        *(name for name in ALL_ATTRIBUTES if name not in fleeting),
+        """inline(
+            CASE WHEN today <> kept AND NOT next_day <=> day + 1
+                 THEN array(struct(day, day + 1 AS next_day, today.*),
+                            struct(day + 1 AS day, next_day, kept.*))
+                 ELSE array(struct(day, next_day, today.*))
+            END)""",
+        "successor.day AS closed_on",
+        """CASE WHEN successor IS NOT NULL
+                THEN coalesce(successor.transaction_date, kept.transaction_date)
+           END AS next_date""",
     )
