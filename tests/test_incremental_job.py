@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import shutil
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import contents, data_files, day, days, event, feeds, frame, tuples
+from tillbook.functions.changes import ALL_ATTRIBUTES
 from tillbook.operators.overlay import daily_updates, overlay
 from tillbook.plans import catalog
 from tillbook.plans.history import LaterDaysLoaded
@@ -106,6 +108,14 @@ def test_a_merge_that_dies_between_partitions_is_finished_by_the_restart(
     assert contents(job) == whole[1]
 
 
+def test_every_version_is_stored_with_its_hash(resume, first, messy_events):
+    job = resume(first)
+    job.run(messy_events, SECOND)
+    texts = (F.col(name).cast("string") for name in ALL_ATTRIBUTES)
+    for stored, *values in tuples(job.history.read().select("hash_diff", *texts)):
+        assert stored == sha256("||".join(value or "" for value in values).encode()).hexdigest()
+
+
 def test_publishing_twice_is_harmless(spark, resume, whole):
     job = resume(whole)
     for _ in range(2):

@@ -16,7 +16,7 @@ from tillbook.operators.spans import DAYS
 from tillbook.operators.state import StateView
 from tillbook.operators.timeline import daily_timeline, timeline
 from tillbook.operators.versions import VERSION_KEY, differences, gap_free_versions, sides_differ
-from tillbook.plans.history import HistoryTable, stamped
+from tillbook.plans.history import HistoryTable
 from tillbook.plans.layouts import BOOKED_PURCHASE
 from tillbook.plans.replay import BOOKED_VIEW
 from tillbook.sources.feeds import Events
@@ -35,7 +35,7 @@ class EventHistory:
     ) -> None:
         self.tracked = tracked
         self.view = StateView(*dict.fromkeys([*BOOKED_VIEW.attributes, *tracked]))
-        self.table = HistoryTable(spark, path, {**BOOKED_PURCHASE, **self.view.schema})
+        self.table = HistoryTable(spark, path, {**BOOKED_PURCHASE, **self.view.schema}, tracked)
 
     def rebuild(self, events: Events, through: date | None = None) -> None:
         """Replace the table by the history of all events dated through a day.
@@ -83,5 +83,4 @@ class EventHistory:
         )
 
     def _versions(self, spans: DataFrame) -> DataFrame:
-        versions = gap_free_versions(spans, self.tracked).withColumn("item_gmv", gmv())
-        return stamped(versions, self.tracked)
+        return gap_free_versions(spans, self.tracked).withColumn("item_gmv", gmv())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.days import ONE_DAY, DayRange
@@ -24,8 +24,9 @@ BOOKKEEPING = {
     "created_at": "timestamp",
     "period": "date",
 }
+_STAMPS = ("hash_diff", "created_at")
 # What two loads of the same version need not agree on, or what follows from its other columns.
-_NOT_COMPARED = ("valid_to", "is_current", "closed_on", "period", "created_at", "hash_diff")
+_NOT_COMPARED = ("valid_to", "is_current", "closed_on", "period", *_STAMPS)
 # Every task may leave a file in each of this many partitions. For more, a shuffle is cheaper.
 FEW_PARTITIONS = 12
 
@@ -34,24 +35,22 @@ class LaterDaysLoaded(RuntimeError):
     """Loading these days would change versions that later days were built on."""
 
 
-def stamped(versions: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    """New versions with their change hash and load time."""
-    return versions.withColumns(
-        {"hash_diff": change_hash(tracked), "created_at": F.current_timestamp()}
-    )
-
-
 class HistoryTable(Table):
     """The versions of all purchases, partitioned so that a merge touches little of the table.
 
     Current versions are filed under the month that opened them, and a merge rewrites only the
     months in which it supersedes one. The versions that it closes go to new partitions, named by
     its last day in each month, which later merges neither read nor write.
+
+    A new version is stored with the hash of its `tracked` attributes and the time of writing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, purchase: Schema) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, purchase: Schema, tracked: Sequence[str]
+    ) -> None:
         schema = {**purchase, **VALIDITY, **BOOKKEEPING}
         super().__init__(spark, path, schema, partition_by=("is_current", "period"))
+        self.tracked = tracked
 
     def periods(self, current: bool, since: date = date.min, through: date = date.max) -> set[str]:
         """The stored partitions of current or of closed versions whose period lies in a range."""
@@ -92,12 +91,13 @@ class HistoryTable(Table):
         closed_period = F.least(F.last_day("closed_on"), F.lit(through).cast("date"))
         opened_period = month_start("processing_date")
         period = F.when(F.col("is_current"), opened_period).otherwise(closed_period)
-        return select_as(versions.withColumn("period", period), self.schema)
+        unstamped = {name: F.lit(None) for name in _STAMPS if name not in versions.columns}
+        return select_as(versions.withColumns({"period": period, **unstamped}), self.schema)
 
     def reset(self, versions: DataFrame, through: date | None = None) -> None:
         """Make `versions`, loaded through a day, the whole history."""
         self.recover()
-        self.replace(self.gathered(self.filed(versions, through)), self.partitions())
+        self.replace(self._stamped(self.gathered(self.filed(versions, through))), self.partitions())
 
     def merge(self, versions: DataFrame, since: date, through: date | None = None) -> None:
         """Add the linked `versions` of some load days and close the ones that they supersede.
@@ -144,7 +144,17 @@ class HistoryTable(Table):
 
     def revise(self, filed: DataFrame, scope: set[str]) -> None:
         """Rewrite the partitions in `scope` from versions that were shuffled by purchase."""
-        self.rewrite(filed if 0 < len(scope) <= FEW_PARTITIONS else self.gathered(filed), scope)
+        arranged = filed if 0 < len(scope) <= FEW_PARTITIONS else self.gathered(filed)
+        self.rewrite(self._stamped(arranged), scope)
+
+    def _stamped(self, filed: DataFrame) -> DataFrame:
+        """Stamp the new versions. This comes last, as a hash would double the bytes to shuffle."""
+        return filed.withColumns(
+            {
+                "hash_diff": F.coalesce("hash_diff", change_hash(self.tracked)),
+                "created_at": F.coalesce("created_at", F.current_timestamp()),
+            }
+        )
 
     def _before(self, day: date, partitions: Partitions) -> DataFrame:
         stored = self.read(partitions)
@@ -162,7 +172,13 @@ class HistoryTable(Table):
         return since.agg(F.max("processing_date")).first()[0]
 
     def _holds(self, versions: DataFrame, days: DayRange) -> bool:
-        """Whether `versions` are exactly those that the stored loads of `days` opened."""
+        """Whether `versions` are those that the stored loads of `days` opened."""
         stored = self.read(self._changed_since(days.start)).where(days.covers("processing_date"))
-        opened = stored.unionByName(versions).drop(*_NOT_COMPARED)
-        return opened.groupBy(opened.columns).count().where("count <> 2").isEmpty()
+        return _fingerprint(stored) == _fingerprint(versions)
+
+
+def _fingerprint(versions: DataFrame) -> Row:
+    """A count and a 64-bit checksum that ignore the order of the rows, and so need no shuffle."""
+    # The hash passes over nulls, so it is told where they are.
+    values = ", ".join(f"{n}, {n} IS NULL" for n in versions.columns if n not in _NOT_COMPARED)
+    return versions.selectExpr("count(*)", f"bit_xor(xxhash64({values}))").first()

@@ -14,7 +14,6 @@ from tillbook.functions.dates import month_start
 from tillbook.functions.money import gmv_or_zero
 from tillbook.operators.overlay import daily_updates, overlay
 from tillbook.operators.spans import DAYS, Axis, balances
-from tillbook.plans.history import stamped
 from tillbook.plans.layouts import WIDE_PURCHASE
 from tillbook.plans.load import LoadJob, Output
 from tillbook.sources.bronze import DayFolders
@@ -41,6 +40,7 @@ class IncrementalJob(LoadJob):
 
     snapshot_schema = {"processing_date": "date", **_DATED_PURCHASE}
     version_schema = _DATED_PURCHASE
+    tracked = ALL_ATTRIBUTES
     # The history goes first because it can refuse a run.
     phases = ((Output.HISTORY,), (Output.SNAPSHOTS, Output.CLOSINGS))
 
@@ -101,7 +101,7 @@ class IncrementalJob(LoadJob):
             f"{validity.until} AS valid_to",
             "closed_on IS NULL AS is_current",
         )
-        self.history.merge(stamped(versions, ALL_ATTRIBUTES), run.days.start, run.days.end)
+        self.history.merge(versions, run.days.start, run.days.end)
 
     def _write_closings(self, spans: DataFrame, run: Run) -> None:
         # All stored purchases open the balance; the first span of an updated one takes it back.

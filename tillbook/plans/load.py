@@ -43,6 +43,8 @@ class LoadJob(ABC):
 
     snapshot_schema: Schema
     version_schema: Schema
+    # The attributes whose change ends a version.
+    tracked: Sequence[str]
     # The order of the writes. The tables of one phase are written side by side.
     phases: Sequence[Sequence[Output]]
 
@@ -54,7 +56,7 @@ class LoadJob(ABC):
         self.snapshots = Table(
             spark, f"{root}/snapshots", self.snapshot_schema, ["transaction_date"]
         )
-        self.history = HistoryTable(spark, f"{root}/history", self.version_schema)
+        self.history = HistoryTable(spark, f"{root}/history", self.version_schema, self.tracked)
         self.closings = Table(
             spark, f"{root}/closings", {**CLOSING, "created_at": "timestamp"}, ["as_of_date"]
         )

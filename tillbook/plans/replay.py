@@ -20,7 +20,6 @@ from tillbook.operators.state import StateView
 from tillbook.operators.timeline import daily_timeline
 from tillbook.operators.versions import close_only_versions, eventful_runs, undo
 from tillbook.plans.facts import FactTable
-from tillbook.plans.history import stamped
 from tillbook.plans.layouts import BOOKED_PURCHASE
 from tillbook.plans.load import LoadJob, Output
 from tillbook.sources.feeds import Events
@@ -108,6 +107,7 @@ class ReplayJob(LoadJob):
 
     snapshot_schema = {"transaction_date": "date", **BOOKED_PURCHASE}
     version_schema = {**snapshot_schema, "opened_by": "int", "closed_by": "int"}
+    tracked = BOOKING_ATTRIBUTES
     phases = (tuple(Output),)
 
     def __init__(
@@ -164,17 +164,15 @@ class ReplayJob(LoadJob):
             *BOOKED_VIEW.attributes,
             F.col("valid_from").alias(DAYS.step),
             "opened_by",
-            F.col("created_at").alias("stored_at"),
+            "created_at",
         )
         runs = eventful_runs(spans, days.end).unionByName(current, allowMissingColumns=True)
-        versions = stamped(close_only_versions(runs, BOOKING_ATTRIBUTES), BOOKING_ATTRIBUTES)
-        versions = versions.withColumns(
+        versions = close_only_versions(runs, self.tracked).withColumns(
             {
                 "transaction_date": F.col("valid_from"),
                 "item_gmv": gmv(),
                 "opened_by": F.coalesce("opened_by", number),
                 "closed_by": F.when(~F.col("is_current"), number),
-                "created_at": F.coalesce("stored_at", "created_at"),
             }
         )
         rows = self.history.filed(versions, days.end).unionByName(stored.where("NOT is_current"))

@@ -10,69 +10,60 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import interval, time_slot
 from tillbook.functions.money import PRICE
 from tillbook.sources.feeds import EXTRA, ITEM, PURCHASE, Events, is_approved, timed
-from tillbook.sources.tables import Table
 from tillbook.streaming.job import Batch, StreamJob
-from tillbook.streaming.repeats import distinct_for_join
 from tillbook.streaming.upserts import UpsertTable
 
-_APPROVAL = {"purchase_id": "bigint", "approved_at": "timestamp_ntz"}
-_MATCH = {**_APPROVAL, "item_at": "timestamp_ntz", "item_quantity": "int", "unit_price": PRICE}
+_SLOT = {"purchase_id": "bigint", "slot": "bigint"}
+_REPORT = {"item_at": "timestamp_ntz", "item_quantity": "int", "unit_price": PRICE}
+_MATCH = {**_SLOT, "approved_at": "timestamp_ntz", **_REPORT}
 
 
 class ApprovalItemMatch(StreamJob):
     """Pairs each approval with its purchase's item reports within `reach`, or with nulls.
 
-    An outer join of two streams needs a watermark, so this is an inner join, and an approval stands
-    in the `unmatched` table until its first report turns up. The join is on purchase and time
-    slot: the events of a very busy purchase spread over many tasks and meet only their neighbours.
+    An outer join of two streams needs a watermark, and could not take back an unmatched approval
+    when its report turns up late. Instead, approvals are kept by purchase and time slot, together
+    with the reports that can reach that slot, and a batch matches anew the slots that it touches.
+    The events of a very busy purchase thus spread over many tasks and meet only their neighbours.
     """
 
     feeds = (PURCHASE, ITEM)
-    output_mode = "append"
 
     def __init__(
         self, spark: SparkSession, root: str, reach: timedelta = timedelta(hours=24)
     ) -> None:
         super().__init__(spark, root)
         self.reach = reach
-        # Every match, and every approval once without an item.
-        self.log = Table(spark, f"{root}/matches", {**_MATCH, "batch_id": "bigint"}, ["batch_id"])
-        self.unmatched = UpsertTable(spark, f"{root}/unmatched", _APPROVAL, list(_APPROVAL))
+        self.events = UpsertTable(spark, f"{root}/events", _MATCH, list(_SLOT))
+        self.matches = UpsertTable(spark, f"{root}/matches", _MATCH, list(_SLOT))
 
     def prepare(self, streams: Events) -> DataFrame:
-        approvals = distinct_for_join(
-            timed(streams[PURCHASE])
-            .where(is_approved())
-            .selectExpr("purchase_id", "transaction_datetime AS approved_at")
+        instant, reach, width = F.col("transaction_datetime"), interval(self.reach), 2 * self.reach
+        approvals = timed(streams[PURCHASE].where(is_approved())).select(
+            "purchase_id", time_slot(instant, width).alias("slot"), instant.alias("approved_at")
         )
-        reports = distinct_for_join(
-            timed(streams[ITEM]).selectExpr(
-                "purchase_id",
-                "transaction_datetime AS item_at",
-                "item_quantity",
-                "purchase_value AS unit_price",
-            )
-        )
-        approved_at, reach, width = F.col("approved_at"), interval(self.reach), 2 * self.reach
-        earliest, latest = approved_at - reach, approved_at + reach
-        slots = F.sequence(time_slot(earliest, width), time_slot(latest, width))
-        slotted = reports.withColumn("slot", time_slot(F.col("item_at"), width))
-        matches = (
-            approvals.withColumn("slot", F.explode(slots))
-            .join(slotted, ["purchase_id", "slot"])
-            .where(F.col("item_at").between(earliest, latest))
+        reached = F.sequence(time_slot(instant - reach, width), time_slot(instant + reach, width))
+        reports = timed(streams[ITEM]).select(
+            "purchase_id",
+            F.explode(reached).alias("slot"),
+            instant.alias("item_at"),
+            "item_quantity",
+            F.col("purchase_value").alias("unit_price"),
         )
-        return matches.unionByName(approvals, allowMissingColumns=True)
+        return approvals.unionByName(reports, allowMissingColumns=True)
 
     def apply(self, batch: Batch) -> None:
-        self.log.replace(batch.rows.withColumn("batch_id", F.lit(batch.id)))
-        logged = self.log.read([f"batch_id={batch.id}"])
-        approvals = logged.groupBy(*_APPROVAL).agg(F.count("item_at").alias("reports"))
-        self.unmatched.upsert(batch, approvals, removed=F.col("reports") > 0)
+        events = self.events.merge(batch, batch.rows, lambda rows: rows.distinct())
+        approvals = events.where("approved_at IS NOT NULL").select(*_SLOT, "approved_at")
+        reports = events.where("item_at IS NOT NULL").selectExpr(
+            "purchase_id AS item_of", "slot AS item_slot", *_REPORT
+        )
+        near = F.abs(F.col("item_at") - F.col("approved_at")) <= interval(self.reach)
+        same_slot = F.expr("purchase_id = item_of AND slot = item_slot")
+        self.matches.upsert(batch, approvals.join(reports, same_slot & near, "left"))
 
     def result(self) -> DataFrame:
-        matches = self.log.read().where("item_at IS NOT NULL").select(*_MATCH)
-        return matches.unionByName(self.unmatched.read(), allowMissingColumns=True)
+        return self.matches.read().drop("slot")
 
 
 class MissingSubsidiaryAlerts(StreamJob):

@@ -1,15 +1,7 @@
-"""Dropping repeated rows from a stream, however far apart and however numerous they are.
-
-On a stream, `dropDuplicates` shuffles every copy of a row to the task that holds its state, so a
-writer that resends one event in a loop would stall the job. Both functions here reduce the copies
-before the shuffle.
-"""
+"""Dropping repeated rows from a stream, however far apart and however numerous they are."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +9,10 @@ from pyspark.sql import functions as F
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the first batch that brings it. For queries in update mode.
 
-    The time of a batch is recorded in the checkpoint, so a repeated batch gives the same rows.
+    On a stream, `dropDuplicates` shuffles every copy of a row to the task that holds its state, so
+    a writer that resends one event in a loop would stall the job. An aggregation reduces the copies
+    before the shuffle. The time of a batch is recorded in the checkpoint, so a repeated batch gives
+    the same rows.
     """
     return (
         stream.withColumn("batch_time", F.current_timestamp())
@@ -26,15 +21,3 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
         .where("is_new")
         .drop("is_new")
     )
-
-
-def distinct_for_join(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, for a query in append mode, where no aggregation may come first."""
-
-    # Defined here so that it is sent whole, and executors need not import this package.
-    def without_nearby_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            groups = pa.table(chunk).group_by(chunk.column_names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return stream.mapInArrow(without_nearby_copies, stream.schema).dropDuplicates()
