@@ -42,7 +42,7 @@ class ApprovalItemMatch(StreamJob):
         approvals = timed(streams[PURCHASE].where(is_approved())).select(
             "purchase_id", time_slot(instant, width).alias("slot"), instant.alias("approved_at")
         )
-        reached = F.sequence(time_slot(instant - reach, width), time_slot(instant + reach, width))
+        reached = F.array(time_slot(instant - reach, width), time_slot(instant + reach, width))
         reports = timed(streams[ITEM]).select(
             "purchase_id",
             F.explode(reached).alias("slot"),

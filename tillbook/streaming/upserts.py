@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_summary
@@ -49,8 +49,14 @@ class UpsertTable:
             # The files are sorted by key, so Parquet skips the purchases outside this range.
             least, greatest = wanted.agg(F.min("purchase_id"), F.max("purchase_id")).first()
             stored = stored.where(F.col("purchase_id").between(least, greatest))
-        found = join_summary(stored, wanted.select(self.keys).distinct(), self.keys, "left_semi")
-        return self._present(self._newest(found) if len(folders) > 1 else found)
+        asked = wanted.selectExpr(*self.keys, "true AS is_wanted")
+        last_batches = (
+            asked.unionByName(self._scan(folders[1:]), allowMissingColumns=True)
+            .groupBy(self.keys)
+            .agg(F.max("batch_id").alias("last_batch"), F.bool_or("is_wanted").alias("is_wanted"))
+            .where("is_wanted")
+        )
+        return self._standing(join_summary(stored, last_batches, self.keys))
 
     def upsert(self, batch: Batch, rows: DataFrame, removed: Column | None = None) -> DataFrame:
         """Write `rows`, deleting the keys for which `removed` holds.
@@ -99,20 +105,15 @@ class UpsertTable:
         return live
 
     def _resolve(self, folders: Sequence[str]) -> DataFrame:
-        """The rows that the folders leave. The first and largest is only filtered, not sorted."""
-        rows = self._scan(folders[:1])
-        if len(folders) > 1:
-            changes = self._scan(folders[1:])
-            unchanged = join_summary(rows, changes, self.keys, "left_anti")
-            rows = unchanged.unionByName(self._newest(changes))
-        return self._present(rows)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        recency = F.rank().over(Window.partitionBy(self.keys).orderBy(F.desc("batch_id")))
-        return rows.withColumn("recency", recency).where("recency = 1").drop("recency")
-
-    def _present(self, rows: DataFrame) -> DataFrame:
-        return rows.where("NOT removed").select(*self.schema)
+        """The rows that the folders leave."""
+        changes = self._scan(folders[1:])
+        last_batches = changes.groupBy(self.keys).agg(F.max("batch_id").alias("last_batch"))
+        return self._standing(join_summary(self._scan(folders), last_batches, self.keys, "left"))
+
+    def _standing(self, rows: DataFrame) -> DataFrame:
+        """The rows from their key's `last_batch`, which is null if only the first folder has it."""
+        newest = rows.where("last_batch IS NULL OR batch_id = last_batch")
+        return newest.where("NOT removed").select(*self.schema)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
