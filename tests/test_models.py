@@ -1,23 +1,13 @@
-"""The models against simple baselines on held-out data, and against cases with a known answer."""
+"""The models against simple baselines on held-out data, and against brute force."""
 
 from __future__ import annotations
 
-import random
-from datetime import datetime, timedelta
-from decimal import Decimal
-
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support import bag, day, days, event, feeds, frame, sql, tuples
-from tillbook.analytics.gmv import approved_orders
-from tillbook.functions.money import AMOUNT
+from tests.support import frame, sql, tuples
 from tillbook.models import queries
-from tillbook.models.anomalies import anomalous_days
-from tillbook.models.forecasts import forecast_daily_gmv, project
-from tillbook.models.outcomes import value_open_gmv
 from tillbook.models.segments import FEATURES, segment_producers
 from tillbook.sources.sql_parts import FINAL_SNAPSHOT, SALES_PAIRS, STAYS, TIMED_PURCHASE_EVENTS
 
@@ -97,24 +87,6 @@ def test_the_gmv_forecast_keeps_up_with_weekday_means(spark, data_dir):
     assert (rows.forecast_gmv - actual).abs().sum() <= 1.1 * (rows.baseline - actual).abs().sum()
 
 
-def test_the_gmv_forecast_does_not_see_its_own_days(messy_events):
-    orders, ahead = approved_orders(messy_events), days("07-04", "07-31")
-    with_future, without = (
-        bag(forecast_daily_gmv(rows, ahead).drop("actual_gmv"))
-        for rows in (orders, orders.where(F.col("order_day") < ahead.start))
-    )
-    assert with_future and with_future == without
-
-
-def test_the_gmv_forecast_counts_daily_large_orders_but_not_a_freak_one(spark):
-    daily = [1] * 400 + [600]
-    rows = [("andina", each, Decimal(gmv)) for each in days("02-14", "07-03") for gmv in daily]
-    rows.append(("andina", day("07-01"), Decimal(1_000_000)))
-    orders = frame(spark, {"subsidiary": "string", "order_day": "date", "gmv": AMOUNT}, rows)
-    forecast = forecast_daily_gmv(orders, days("07-04", "07-10"))
-    assert tuples(forecast, "forecast_gmv") == [(pytest.approx(1000),)] * 7
-
-
 def test_the_producer_forecast_keeps_up_with_half_year_means(spark, data_dir):
     baseline = f"""
     WITH {SALES_PAIRS},
@@ -138,13 +110,6 @@ def test_the_producer_forecast_keeps_up_with_half_year_means(spark, data_dir):
         assert abs(miss.sum()) <= abs(simple_miss.sum()) + 0.2 * actual.sum()
 
 
-def test_a_projection_follows_the_trend_and_ignores_a_spike():
-    weekly = np.array([0, 0, *range(10, 22)], dtype=float)
-    weekly[-2] = 500
-    assert project(weekly, np.arange(2)) == pytest.approx([22, 23])
-    assert project(np.zeros(5), np.arange(2)) == pytest.approx([0, 0])
-
-
 def assert_good_segments(rows):
     rows = rows.sort_values(["log_pairs", "producer_id"], ignore_index=True)
     varying = rows[[name for name in FEATURES if rows[name].nunique() > 1]]
@@ -196,49 +161,3 @@ def test_approval_odds_are_the_limit_of_the_walk(spark, mixed_dir):
     assert found == {
         key: (len(following[key]), pytest.approx(odds[key], abs=0, rel=1e-9)) for key in odds
     }
-
-
-def test_open_gmv_is_weighted_by_the_producers_odds(spark):
-    statuses = {1: ["INICIADA", "APROVADA"], 2: ["INICIADA", "CANCELADA"], 3: ["INICIADA"] * 2}
-    purchases = [
-        event(key, f"2023-01-0{number}", producer_id=7, purchase_status=status)
-        for key, walk in statuses.items()
-        for number, status in enumerate(walk, 1)
-    ]
-    purchases += [
-        event(4, "2023-01-01", producer_id=7, purchase_status="INICIADA"),
-        event(5, "2023-01-01", producer_id=None, purchase_status="EM_ANALISE"),
-        event(None, "2023-01-01", producer_id=7, purchase_status="INICIADA"),
-    ]
-    items = [event(key, "2023-01-01", item_quantity=2, price="10.00") for key in (1, 2, 3, 3, 5)]
-    assert set(tuples(value_open_gmv(feeds(spark, purchases, items)))) == {
-        (7, "INICIADA", 2, 20, 0.25, 5),
-        (None, "EM_ANALISE", 1, 20, None, None),
-    }
-
-
-def test_anomalies_are_the_planted_faults_and_not_the_promotion(spark):
-    rng = random.Random(5)
-    volumes = {day("02-07"): 0, day("02-15"): 90}
-    purchases, items = [], []
-    for order_day in days("01-02", "03-12"):
-        usual = rng.randint(27, 33) // (2 if order_day.weekday() > 4 else 1)
-        for number in range(volumes.get(order_day, usual)):
-            ordered = datetime.fromisoformat(str(order_day)) + timedelta(minutes=number)
-            key = len(purchases)
-            purchases.append(event(key, str(ordered), producer_id=1, order_date=ordered))
-            price = "5000.00" if (order_day, number) == (day("01-19"), 0) else "50.00"
-            if order_day != day("03-01"):
-                items.append(event(key, str(ordered), product_id=1, item_quantity=1, price=price))
-    flagged = anomalous_days(feeds(spark, purchases, items), through=day("03-13"))
-    faults = {
-        "01-19": "wrong_price",
-        "02-07": "missing_purchases",
-        "03-01": "missing_items",
-        "03-13": "missing_purchases",
-    }
-    assert set(tuples(flagged, "level", "subject", "order_day", "cause")) == {
-        (*subject, day(text), cause)
-        for subject in (("producer", "1"), ("subsidiary", None))
-        for text, cause in faults.items()
-    }

@@ -73,7 +73,7 @@ class LoadJob(ABC):
     def run(self, events: Events, days: DayRange) -> None:
         """Load `days`, creating whatever tables are missing."""
         for output in self.steps(events, days):
-            log.info("wrote %s for %s through %s", output.value, days.start, days.end)
+            log.info("wrote %s for %s", output.value, days)
 
     def steps(self, events: Events, days: DayRange) -> Iterator[Output]:
         """Load `days`, yielding each table once written. The run is complete when exhausted."""

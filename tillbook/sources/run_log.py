@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ from pyspark.sql import SparkSession
 from tillbook.days import DayRange
 from tillbook.sources import files
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -54,6 +57,8 @@ class RunLog:
             run = Run(latest.number, latest.attempt + 1, days)
         else:
             run = Run(latest.number + 1 if latest else 1, 1, days)
+            if latest is not None and not self.is_complete(latest):
+                log.warning("the run for %s was never completed", latest.days)
         files.touch(self.spark, f"{self.folder}/{run.marker}.started")
         yield run
         files.touch(self.spark, f"{self.folder}/{run.marker}.complete")
