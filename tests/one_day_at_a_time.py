@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 from decimal import Context, Decimal
 from fractions import Fraction
+from itertools import chain
 
 from tests.support import Row
 from tillbook.functions.changes import ALL_ATTRIBUTES, BOOKING_ATTRIBUTES
@@ -96,7 +97,7 @@ class _Books:
 
 
 class Replay(_Books):
-    def load(self, tables: Tables, day: date) -> None:
+    def load(self, tables: Tables, day: date, count_later_days: bool = False) -> None:
         purchases, items, extras = _latest(tables, lambda row: row["transaction_date"] <= day)
         self.snapshots[day] = []
         for key, purchase in purchases.items():
@@ -107,8 +108,8 @@ class Replay(_Books):
                 self._open(state)
             elif _changed(self.current[key], state, BOOKING_ATTRIBUTES):
                 self.current.pop(key)["valid_to"] = day
-        stored = (row for earlier, rows in self.snapshots.items() if earlier <= day for row in rows)
-        self.closings[day] = _monthly(stored, empty=None)
+        counted = (rows for each, rows in self.snapshots.items() if each <= day or count_later_days)
+        self.closings[day] = _monthly(chain.from_iterable(counted), empty=None)
 
 
 class Incremental(_Books):

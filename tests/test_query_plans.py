@@ -101,3 +101,23 @@ def test_a_hot_key_is_split_when_joined_to_its_summary(spark, plan):
         result = joined.groupBy("key").agg(F.max("payload"), F.max("count")).where("key >= 0")
         assert len(result.collect()) == 40_001
         assert "skew=true" in plan(result)
+
+
+def folders_read(rows):
+    return {path.split("/")[-2] for path in rows.inputFiles()}
+
+
+def test_one_day_is_read_from_one_folder(spark, messy_dir):
+    assert folders_read(QUERIES["bronze_day_read"](spark, messy_dir)) == {"day=15"}
+
+
+def test_restatements_open_only_the_closings_that_they_compare(spark, messy_dir):
+    month_ends = ("01-31", "02-28", "03-31", "04-30", "05-31", "06-30", "07-31")
+    opened = folders_read(QUERIES["gold_time_navigation"](spark, messy_dir))
+    assert opened == {f"as_of_date={day(text)}" for text in month_ends}
+
+
+def test_approved_gmv_reads_current_versions_and_skips_the_views_window(spark, messy_dir, plan):
+    explained = plan(QUERIES["daily_gmv_approved"](spark, messy_dir), "formatted")
+    assert re.search(r"PartitionFilters: .*is_current", explained)
+    assert "Window" not in explained

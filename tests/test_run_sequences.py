@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import random
 from contextlib import suppress
-from datetime import timedelta
+from datetime import datetime, time, timedelta
 from itertools import count
 
 import pytest
 
 from tests import one_day_at_a_time as literal
 from tests.messy_data import messy_tables
-from tests.support import bag, day, write_data_folder
+from tests.support import bag, day, frame, write_data_folder
 from tillbook.days import ONE_DAY, DayRange
 from tillbook.plans.incremental import IncrementalJob
 from tillbook.plans.layouts import CLOSING
 from tillbook.plans.replay import ReplayJob
-from tillbook.sources.exports import read_events
+from tillbook.plans.requests import run_requests
+from tillbook.sources.exports import RUN_REQUEST_SCHEMA, read_events
 from tillbook.sources.tables import Table
 
 # A busy week of the messy data, which crosses the end of a month, starts after this day.
@@ -60,12 +61,36 @@ def with_restart(rng, monkeypatch):
     return call
 
 
-def assert_same_tables(job, model):
+def assert_same_tables(job, model, names=("history", "snapshots", "closings")):
     state = [name for name in job.snapshot_schema if name not in ("item_gmv", "processing_date")]
-    history = [*state, "valid_from", "valid_to"]
-    for name, columns in {"history": history, "snapshots": state, "closings": CLOSING}.items():
-        as_text = (f"string({n}) AS {n}" if n.endswith("_id") else n for n in columns)
-        assert bag(getattr(job, name).read().selectExpr(*as_text)) == model.rows(name, *columns)
+    columns = {"history": [*state, "valid_from", "valid_to"], "snapshots": state}
+    for name in names:
+        compared = columns.get(name, CLOSING)
+        as_text = (f"string({n}) AS {n}" if n.endswith("_id") else n for n in compared)
+        assert bag(getattr(job, name).read().selectExpr(*as_text)) == model.rows(name, *compared)
+
+
+def test_requests_leave_what_their_runs_would_in_turn(spark, rng, tables, events, tmp_path):
+    job, model = ReplayJob(spark, str(tmp_path / "job")), literal.Replay()
+    job.run(events, DayRange.single(START))
+    model.load(tables, START)
+
+    log = [(0, "replay", datetime(2023, 7, 9), "2023-06-03", "2023-06-02")]
+    for number in range(1, 9):
+        submitted = datetime.combine(START + timedelta(number + 1), time(3))
+        start = START + timedelta(rng.randint(1, 8))
+        run = DayRange(start, start + timedelta(rng.randrange(3)))
+        log.append((number, "replay", submitted, str(run.start), str(run.end)))
+        landed = {
+            feed.table: [r for r in tables[feed.table] if r["landing_date"] < submitted.date()]
+            for feed in events
+        }
+        for each in run:
+            model.load(landed, each, count_later_days=True)
+
+    run_requests(job, events, frame(spark, RUN_REQUEST_SCHEMA, log))
+    assert job.snapshots.days() == job.closings.days() == sorted(model.snapshots)
+    assert_same_tables(job, model, ["snapshots", "closings"])
 
 
 def test_replays_in_any_order(spark, rng, tables, events, with_restart, tmp_path):

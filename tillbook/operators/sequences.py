@@ -12,12 +12,7 @@ from tillbook.functions.dates import time_slot
 
 
 def with_previous(
-    events: DataFrame,
-    keys: Sequence[str],
-    instant: str,
-    value: str,
-    changes_only: bool = False,
-    slot_width: timedelta = timedelta(hours=1),
+    events: DataFrame, keys: Sequence[str], instant: str, value: str, changes_only: bool = False
 ) -> DataFrame:
     """Add `previous_at` and `previous_value` from the key's preceding event, null for its first.
 
@@ -37,7 +32,7 @@ def with_previous(
         repeats = among & F.struct(value).eqNullSafe(F.lag(F.struct(value)).over(window))
         return rows.withColumn("repeats", repeats).where("NOT repeats")
 
-    slotted = events.withColumn("slot", time_slot(F.col(instant), slot_width))
+    slotted = events.withColumn("slot", time_slot(F.col(instant), _slot_width(events)))
     ordered = without_repeats(slotted, within_slot, F.lit(True)).withColumns(
         {
             "place": F.row_number().over(within_slot),
@@ -56,3 +51,9 @@ def with_previous(
         .withColumn("previous", previous)
         .select(*events.columns, "previous.*")
     )
+
+
+def _slot_width(events: DataFrame) -> timedelta:
+    """Between an hour and a minute, so that a month of one key fills all shuffle partitions."""
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(timedelta(days=30) / partitions, timedelta(minutes=1)), timedelta(hours=1))
