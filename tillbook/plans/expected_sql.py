@@ -139,19 +139,6 @@ FROM written JOIN closings USING (turn)
 QUALIFY turn = max(turn) OVER (PARTITION BY day)
 """
 
-STALE_REPLAY_DAYS = f"""
-WITH {USABLE_EVENTS},
-last_runs AS (
-    SELECT processing_date AS day, request_id, submitted_at::DATE AS submitted_on
-    FROM ({RUN_DATES}) JOIN run_requests USING (request_id, job_name) WHERE job_name = 'replay'
-    QUALIFY row_number() OVER (PARTITION BY day ORDER BY submitted_at DESC, request_id DESC) = 1)
-SELECT day AS transaction_date, request_id, count(purchase_id) AS missed_events,
-       count(DISTINCT purchase_id) AS missed_purchases, max(landing_date) AS last_landing
-FROM ({YEAR_TO_DATE}) LEFT JOIN last_runs USING (day)
-LEFT JOIN all_events a ON a.transaction_date = day AND (landing_date >= submitted_on) IS NOT FALSE
-GROUP BY day, request_id HAVING request_id IS NULL OR missed_events > 0
-"""
-
 _RERUN_CUTS = f"""
 SELECT day, if(day = DATE '2023-07-14', {FOREVER}, day) AS known_through
 FROM ({listed_days("2023-07-13", "2023-07-14", "2023-07-15")})"""

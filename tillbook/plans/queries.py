@@ -81,14 +81,6 @@ def run_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select("request_id", "job_name", "processing_date", "outcome")
 
 
-def stale_replay_days(
-    spark: SparkSession, data_dir: str, days: DayRange = YEAR_TO_DATE
-) -> DataFrame:
-    """The days to replay next: those never requested, and those whose events landed too late."""
-    log = read_run_requests(spark, data_dir)
-    return requests.days_to_rerun(read_events(spark, data_dir), log, days)
-
-
 def snapshot_rerun(spark: SparkSession, data_dir: str, day: date = LOAD_DAY - ONE_DAY) -> DataFrame:
     """Replay three days as each was known that night, then the middle one with all late events."""
     events, root = read_events(spark, data_dir), new_folder(spark, "replay")

@@ -1,6 +1,6 @@
 """What the quality checks return, in DuckDB's SQL."""
 
-from tillbook.plans.expected_sql import close_only_history
+from tillbook.plans.expected_sql import RUN_DATES, close_only_history
 from tillbook.sources.expected_sql import CONVERTED_ITEMS
 from tillbook.sources.sql_parts import (
     DAY_BY_DAY,
@@ -8,6 +8,7 @@ from tillbook.sources.sql_parts import (
     FOREVER,
     RAW_EVENTS,
     USABLE_EVENTS,
+    YEAR_TO_DATE,
     amount,
     listed_days,
     snapshots_on,
@@ -228,3 +229,31 @@ SELECT purchase_id, count(prod_item_id) AS items, last(gmv ORDER BY recency) AS
        coalesce(sum(gmv) FILTER (prod_item_id IS NOT NULL), 0) AS all_items_gmv
 FROM latest GROUP BY purchase_id HAVING items > 1
 """
+
+STALE_REPLAY_DAYS = f"""
+WITH {USABLE_EVENTS},
+last_runs AS (
+    SELECT processing_date AS day, request_id, submitted_at::DATE AS submitted_on
+    FROM ({RUN_DATES}) JOIN run_requests USING (request_id, job_name) WHERE job_name = 'replay'
+    QUALIFY row_number() OVER (PARTITION BY day ORDER BY submitted_at DESC, request_id DESC) = 1)
+SELECT day AS transaction_date, request_id, count(purchase_id) AS missed_events,
+       count(DISTINCT purchase_id) AS missed_purchases, max(landing_date) AS last_landing
+FROM ({YEAR_TO_DATE}) LEFT JOIN last_runs USING (day)
+LEFT JOIN all_events a ON a.transaction_date = day AND (landing_date >= submitted_on) IS NOT FALSE
+GROUP BY day, request_id HAVING request_id IS NULL OR missed_events > 0
+"""
+
+IRREGULAR_LANDING_DAYS = f"""
+WITH {RAW_EVENTS},
+runs AS MATERIALIZED (
+    SELECT processing_date AS day, (submitted_at, request_id) AS turn
+    FROM ({RUN_DATES}) JOIN run_requests USING (request_id, job_name)
+    WHERE job_name = 'incremental' AND processing_date < submitted_at::DATE),
+judged AS (
+    SELECT day, EXISTS (FROM runs b WHERE b.turn < a.turn AND b.day > a.day) AS is_behind
+    FROM runs a)
+SELECT landing_date, events, count(day) AS loads, count(*) FILTER (is_behind) AS out_of_order
+FROM (SELECT landing_date, count(*) AS events FROM raw_events GROUP BY landing_date)
+LEFT JOIN judged ON day = landing_date
+GROUP BY landing_date, events HAVING loads <> 1 OR out_of_order > 0
+"""

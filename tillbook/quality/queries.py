@@ -12,8 +12,8 @@ from tillbook.operators.state import StateView
 from tillbook.plans.incremental import IncrementalJob
 from tillbook.plans.load import Output
 from tillbook.plans.replay import history_of_runs
-from tillbook.quality import audits, deliveries, intake, prices, values
-from tillbook.sources.exports import read_events, read_sales, read_table
+from tillbook.quality import audits, deliveries, intake, prices, schedules, values
+from tillbook.sources.exports import read_events, read_run_requests, read_sales, read_table
 from tillbook.sources.feeds import ITEM, PURCHASE, union_feeds, usable
 from tillbook.sources.workspace import materialize, new_folder
 
@@ -70,6 +70,20 @@ def history_interval_audit(
     return audits.interval_faults(history_of_runs(read_events(spark, data_dir), run_days))
 
 
+def stale_replay_days(
+    spark: SparkSession, data_dir: str, days: DayRange = CHECKED_DAYS
+) -> DataFrame:
+    """The days to replay next: those never requested, and those whose events landed too late."""
+    log = read_run_requests(spark, data_dir)
+    return schedules.days_to_rerun(read_events(spark, data_dir), log, days)
+
+
+def irregular_landing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day folders that incremental runs skipped, loaded twice or loaded out of order."""
+    log = read_run_requests(spark, data_dir)
+    return schedules.irregular_loads(read_events(spark, data_dir), log)
+
+
 def closing_tie_out(spark: SparkSession, data_dir: str, days: DayRange = CHECKED_DAYS) -> DataFrame:
     """Load incrementally, then check every day's stored closing against the stored history."""
     job = IncrementalJob(spark, new_folder(spark, "incremental"), [Output.HISTORY, Output.CLOSINGS])

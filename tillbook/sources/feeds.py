@@ -138,8 +138,8 @@ def usable(rows: DataFrame, through: date | None = None) -> DataFrame:
     """
     if through is not None:
         rows = rows.where(f"transaction_date <= '{through.isoformat()}'")
-    dated = timed(rows).withColumn("transaction_date", business_day())
-    return dated.where("transaction_date IS NOT NULL")
+    dated = timed(rows).where(F.isnotnull(business_day()))
+    return dated.withColumn("transaction_date", F.expr("try_cast(transaction_date AS date)"))
 
 
 def rejected(rows: DataFrame) -> DataFrame:
