@@ -134,26 +134,31 @@ def test_open_gmv_is_weighted_by_the_producers_odds(spark):
 def test_anomalies_are_the_planted_faults_and_not_the_promotion(spark):
     rng = random.Random(5)
     volumes = {day("02-07"): 0, day("02-15"): 90}
-    purchases, items = [], []
+    purchases, items, extras = [], [], []
     for order_day in days("01-02", "03-12"):
         usual = rng.randint(27, 33) // (2 if order_day.weekday() > 4 else 1)
         for number in range(volumes.get(order_day, usual)):
             ordered = datetime.fromisoformat(str(order_day)) + timedelta(minutes=number)
             key = len(purchases)
-            purchases.append(event(key, str(ordered), producer_id=1, order_date=ordered))
+            landed = "01-26" if order_day == day("01-25") else None
+            purchases.append(event(key, str(ordered), landed, producer_id=1, order_date=ordered))
+            extras.append(event(key, str(ordered), subsidiary="andina"))
             price = "5000.00" if (order_day, number) == (day("01-19"), 0) else "50.00"
             if order_day != day("03-01"):
                 items.append(event(key, str(ordered), product_id=1, item_quantity=1, price=price))
     purchases += [purchases[0], event(None, "2023-02-07"), event(-1, "2023-02-07", producer_id=1)]
-    flagged = anomalous_days(feeds(spark, purchases, items), through=day("03-13"))
-    faults = {
-        "01-19": "wrong_price",
-        "02-07": "missing_purchases",
-        "03-01": "missing_items",
-        "03-13": "missing_purchases",
-    }
-    assert set(tuples(flagged, "level", "subject", "order_day", "cause")) == {
-        (*subject, day(text), cause)
-        for subject in (("producer", "1"), ("subsidiary", None))
-        for text, cause in faults.items()
+    flagged = anomalous_days(feeds(spark, purchases, items, extras), through=day("03-13"))
+    both = ("settled", "that_night")
+    faults = [
+        ("01-19", "wrong_price", ["settled"]),
+        ("01-25", "missing_purchases", ["that_night"]),
+        ("02-07", "missing_purchases", both),
+        ("03-01", "missing_items", both),
+        ("03-13", "missing_purchases", both),
+    ]
+    assert set(tuples(flagged, "basis", "level", "subject", "order_day", "cause")) == {
+        (basis, *subject, day(text), cause)
+        for subject in (("producer", "1"), ("subsidiary", "andina"))
+        for text, cause, bases in faults
+        for basis in bases
     }

@@ -2,6 +2,9 @@
 
 Daily GMV is heavy-tailed, and most surprising days are just a promotion or a large order. A day is
 therefore flagged only if its GMV is far from normal *and* the purchases behind it show a cause.
+
+Each day is judged on two bases: as it has `settled`, and as it was known `that_night`. A feed that
+was down and delivered afterwards shows only on the second.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from tillbook.quality.prices import mispriced
 from tillbook.sources.feeds import Events
 from tillbook.sources.workspace import materialize
 
-SUBJECT = ["level", "subject"]
+SUBJECT = ["basis", "level", "subject"]
 # A subject needs this many days with orders before anything about it is called normal.
 MIN_ACTIVE_DAYS = 7
 # A busy subject's day is compared with the same weekday this many weeks before and after.
@@ -32,10 +35,20 @@ MAD_TO_DEVIATION = 1.4826
 MIN_LOG_SPREAD = 0.1
 
 _COUNTS = ("purchases", "priced", "gmv", "excess_gmv")
+# The four series that a purchase can count in. `<feed>_on_time` is true if the feed reported it by
+# the night of its order.
+_SERIES = """stack(4,
+    'settled', 'producer', string(producer_id), true, gmv, excess_gmv,
+    'settled', 'subsidiary', subsidiary, true, gmv, excess_gmv,
+    'that_night', 'producer', string(producer_id), purchase_on_time,
+        if(product_item_on_time, gmv, NULL), NULL,
+    'that_night', 'subsidiary', subsidiary, purchase_on_time AND extra_info_on_time,
+        if(product_item_on_time, gmv, NULL), NULL
+) AS (basis, level, subject, counts, gmv, excess_gmv)"""
 
 
 def anomalous_days(events: Events, through: date, threshold: float = 2.5) -> DataFrame:
-    """The flagged order days of each subsidiary and producer (`level`, `subject`).
+    """The flagged order days of each subsidiary and producer (`level`, `subject`), by `basis`.
 
     `score` is the distance of the day's GMV from `normal_gmv` in robust standard deviations on a
     logarithmic scale, and is at least `threshold` in size. `cause` is one of:
@@ -70,24 +83,34 @@ def anomalous_days(events: Events, through: date, threshold: float = 2.5) -> Dat
     )
 
 
-def _daily_series(events: Events, through: date) -> DataFrame:
-    """Figures per subject and order day. Busy subjects also get the days they were silent on."""
+def _orders(events: Events) -> DataFrame:
+    """Each purchase with its order day, its GMV, and which feeds reported it on time."""
     view = StateView(
         "producer_id", "order_date", "product_id", "subsidiary", "item_quantity", "unit_price"
     )
-    states = materialize(view.latest(events).where("order_date IS NOT NULL"))
+    firsts = (F.expr(f"min(if({n} IS NULL, NULL, landing_date)) AS {n}") for n in view.images)
+    landed = F.struct(*firsts).alias("landed")
+    folded = view.stack(events).groupBy("purchase_id").agg(*view.newest(), landed)
+    states = materialize(view.unpack(folded, "landed").where("order_date IS NOT NULL"))
+    order_day = F.col("order_date").cast("date")
+    on_time = {f"{name}_on_time": F.col("landed")[name] <= order_day for name in view.images}
     excess = mispriced(states).select("purchase_id", "excess_gmv")
-    subjects = F.create_map(
-        F.lit("subsidiary"), "subsidiary", F.lit("producer"), F.col("producer_id").cast("string")
+    return states.join(excess, "purchase_id", "left").withColumns(
+        {"order_day": order_day, "gmv": gmv(), **on_time}
     )
+
+
+def _daily_series(events: Events, through: date) -> DataFrame:
+    """Figures per subject and order day. Busy subjects also get the days they were silent on."""
     active = (
-        states.join(excess, "purchase_id", "left")
-        .select("*", F.explode(subjects).alias(*SUBJECT))
-        .groupBy(*SUBJECT, F.col("order_date").cast("date").alias("active_day"))
+        _orders(events)
+        .selectExpr("order_day AS active_day", _SERIES)
+        .where("counts")
+        .groupBy(*SUBJECT, "active_day")
         .agg(
             F.count("*").alias("purchases"),
-            F.count(gmv()).alias("priced"),
-            total(gmv()).alias("gmv"),
+            F.count("gmv").alias("priced"),
+            total("gmv").alias("gmv"),
             total("excess_gmv").alias("excess_gmv"),
         )
     )
