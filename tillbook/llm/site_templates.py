@@ -13,7 +13,7 @@ broadcast.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -146,7 +146,7 @@ def _hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [
-            _main_text(page, set(layout.as_py() or ()), set(prose.as_py() or ()))
+            main_text(page, set(layout.as_py() or ()), set(prose.as_py() or ()))
             for page, layout, prose in zip(_pages(batch), batch["layout"], batch["prose"])
         ]
         yield (
@@ -156,7 +156,9 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _main_text(page: Page, layout: set[int], prose: set[int]) -> tuple[str, int]:
+def main_text(
+    page: Page, layout: Container[int] = (), prose: Container[int] = ()
+) -> tuple[str, int]:
     """The text of a page's article, and the size of the template around and within it."""
     elements = [element for element in page.elements if element.digest is not None]
     if not elements:
