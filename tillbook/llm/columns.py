@@ -47,6 +47,11 @@ def indexes(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
+def between(values: Column, start: Column, end: Column) -> Column:
+    """The elements from `start` to before `end`. In a lambda, `slice` copies the whole array."""
+    return F.transform(indexes(end - start), lambda step: values[start + step])
+
+
 def host_of(address: Column) -> Column:
     """The host of a URL or bare site name, in lower case and without `www.`, or null."""
     pattern = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:]*)"

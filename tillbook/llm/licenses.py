@@ -15,6 +15,8 @@ import math
 import re
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,9 +110,11 @@ def _parse(documents: DataFrame, vocabulary: list[str], phrases: Notices) -> Dat
 
 def _places(words: Column, label: str, phrase: list[str]) -> Column:
     possible = F.when(F.array_contains(words, phrase[0]), F.size(words)).otherwise(0)
-    starts = F.filter(
-        indexes(possible), lambda at: F.slice(words, at + 1, len(phrase)) == F.lit(phrase)
-    )
+
+    def stands_at(start: Column) -> Column:
+        return reduce(and_, (F.get(words, start + at) == word for at, word in enumerate(phrase)))
+
+    starts = F.filter(indexes(possible), stands_at)
     return F.transform(starts, lambda at: F.struct(at.alias("start"), F.lit(label).alias("label")))
 
 

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.columns import SPACE, SPACED_WORD, bind, matches, row_key, whole_text
+from tillbook.llm.columns import SPACE, SPACED_WORD, between, bind, matches, row_key, whole_text
 from tillbook.operators.joins import join_summary
 from tillbook.operators.running import running_totals
 from tillbook.sources.workspace import materialize
@@ -57,7 +57,7 @@ class Mix(NamedTuple):
 
         def cut(words: Column) -> Column:
             def filled(piece: Column) -> Column:
-                part = F.slice(words, (piece.first_word + 1).cast("int"), piece.n_words.cast("int"))
+                part = between(words, piece.first_word, piece.first_word + piece.n_words)
                 return piece.withField("text", F.concat_ws("", part))
 
             return F.transform("places", filled)

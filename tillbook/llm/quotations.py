@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.columns import bind, indexes, trim_spaces, whole_text
+from tillbook.llm.columns import between, bind, indexes, trim_spaces, whole_text
 from tillbook.operators.joins import join_summary
 from tillbook.operators.running import running_totals
 from tillbook.sources.workspace import Scratch, materialize
@@ -113,7 +113,7 @@ def _passages(lines: Column) -> Column:
     def paragraphs(starts: Column) -> Column:
         def sentences(start: Column, nth: Column) -> Column:
             end = F.coalesce(F.get(starts, nth + 1), F.size(lines))
-            text = F.lower(F.array_join(F.slice(lines, start + 1, end - start).body, " "))
+            text = F.lower(F.array_join(between(lines, start, end).body, " "))
             plain = F.transform(
                 F.split(text, SENTENCE_END), lambda s: F.regexp_replace(s, r"[\s\p{Z}\p{P}]+", "")
             )
