@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import bind, host_of, indexes, row_key, trim_spaces
+from tillbook.operators.joins import join_summary
 from tillbook.sources.workspace import Scratch, materialize
 
 MIN_SITES = 10
@@ -23,13 +24,14 @@ _DOUBT = 6
 
 
 def remove_boilerplate(
-    documents: DataFrame, min_sites: int = MIN_SITES, site: str = "source"
+    documents: DataFrame, min_sites: int = MIN_SITES, site: str = "source", keep_first: bool = False
 ) -> DataFrame:
     """Delete every occurrence of the lines that `min_sites` or more different sites have.
 
     Lines end at a line feed and are compared without the white space around them. Blank lines
     stay. The `site` column holds a name or URL; a row without one adds to no line's spread, but
-    loses boilerplate like any other.
+    loses boilerplate like any other. With `keep_first`, each line stays where it first occurs in
+    the least `doc_id`, so that an article which many sites carry survives once.
 
     Returns per row: `doc_id`, the cleaned `text`, `n_removed_lines`, and the `original` row as a
     struct, whatever its columns are. A null text stays null, and a text of boilerplate alone
@@ -38,11 +40,12 @@ def remove_boilerplate(
     with Scratch(documents.sparkSession) as scratch:
         lines = scratch.keep(hashed_lines(documents, site))
         boilerplate = scratch.keep(widespread_lines(lines, site_sketches(lines), min_sites))
-        removals = materialize(
-            lines.join(boilerplate, "line_hash", "left_semi")
-            .groupBy("row_key")
-            .agg(F.collect_set("position").alias("gone"))
-        )
+        gone = join_summary(lines, boilerplate, ["line_hash"], "left_semi")
+        if keep_first:
+            place = F.struct("row_key", "position")
+            firsts = scratch.keep(gone.groupBy("line_hash").agg(F.min(place).alias("first")))
+            gone = lines.join(firsts, "line_hash").where(place != F.col("first"))
+        removals = materialize(gone.groupBy("row_key").agg(F.collect_set("position").alias("gone")))
 
     def rest(lines: Column) -> Column:
         kept = F.array_except(indexes(F.size(lines)), F.col("gone"))
@@ -61,7 +64,7 @@ def remove_boilerplate(
 def drop_boilerplate(
     documents: DataFrame, min_sites: int = MIN_SITES, site: str = "source"
 ) -> DataFrame:
-    """The documents after `remove_boilerplate`, without those that it left blank.
+    """The documents after `remove_boilerplate` with `keep_first`, less those that it left blank.
 
     They keep their columns. Where a text changes, so does its `n_chars`, if there is such a column.
     """
@@ -70,7 +73,7 @@ def drop_boilerplate(
     if "n_chars" in documents.columns:
         length = F.when(untouched, F.col("original.n_chars")).otherwise(F.length("text"))
         row = row.withField("n_chars", length)
-    cleaned = remove_boilerplate(documents, min_sites, site)
+    cleaned = remove_boilerplate(documents, min_sites, site, keep_first=True)
     kept = cleaned.where(untouched | (trim_spaces(F.col("text")) != ""))
     return kept.select(row.alias("row")).select("row.*")
 
@@ -106,7 +109,7 @@ def widespread_lines(
         .withColumn("exact", F.col("n_sites") <= min_sites + margin)
     )
     recounted = (
-        lines.join(estimates.where("exact"), "line_hash", "left_semi")
+        join_summary(lines, estimates.where("exact"), ["line_hash"], "left_semi")
         .groupBy("line_hash")
         .agg(F.count_distinct("site").alias("n_sites"), F.lit(True).alias("exact"))
         .where(F.col("n_sites") >= min_sites)
