@@ -24,7 +24,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the lines that ten or more sources have, and the documents that had no others."""
+    """Keep lines that ten or more sources have only once, and drop documents that this empties."""
     return drop_boilerplate(docs)
 
 
