@@ -150,6 +150,7 @@ def _repeated_words(words: Column, width: int) -> Column:
         repeated = bind(bind(F.sort_array(placed), recurring_starts), words_covered)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeated).otherwise(0)
 
-    starts = indexes(F.size(words) - width + 1)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at + 1, width)))
-    return bind(windows, count)
+    def window(start: Column) -> Column:
+        return F.concat_ws(" ", *(words[start + step] for step in range(width)))
+
+    return bind(F.transform(indexes(F.size(words) - width + 1), window), count)
