@@ -40,7 +40,7 @@ def reshared(sizes):
         left = 1.5 * sum(sizes.values()) - sum(full.values())
         sharing = {source: weight for source, weight in weights.items() if source not in full}
         targets = {source: left * w / sum(sharing.values()) for source, w in sharing.items()}
-        above = {source: 2 * sizes[source] for source, t in targets.items() if t > 2 * sizes[source]}
+        above = {name: 2 * sizes[name] for name in targets if targets[name] > 2 * sizes[name]}
         if not above:
             return targets | full
         full |= above

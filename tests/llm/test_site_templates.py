@@ -52,7 +52,7 @@ def test_what_recurs_on_a_host_is_its_template(spark, monkeypatch, broadcast_row
     [
         ("", ""),
         ("bare\n words < 3", "bare words < 3"),
-        ("<p>un<b>break</b>able<br>x &amp;amp; &#x1F600;&copy<p>next", "unbreakable x &amp; 😀© next"),
+        ("<p>un<b>break</b>able<br>x &amp;amp; &#x1F600;&copy<p>on", "unbreakable x &amp; 😀© on"),
         ('<title>t</title><script>"</p>"</SCRIPT><style>p{}</style><!-- <p>x --><p>a', "a"),
         ('<p title="1 > 0">a</p><p hidden>b</p><p style="display: none">c</p><p>d<a href="', "a d"),
         ("<nav>menu</nav><header>site</header><p>a</p><form>f</form><footer>end</footer>", "a"),
