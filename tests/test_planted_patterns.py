@@ -162,3 +162,31 @@ def test_anomalies_are_the_planted_faults_and_not_the_promotion(spark):
         for text, cause, bases in faults
         for basis in bases
     }
+
+
+def test_thin_producers_are_judged_and_a_long_outage_is_flagged_to_its_end(spark):
+    outage = days("03-01", "04-09")
+    orders = [(1, each, "50.00") for each in days("01-02", "04-30") if each not in outage] * 4
+    orders += [(2, day("01-05"), "40.00"), (2, day("02-11"), "4000.00"), (2, day("03-20"), "40.00")]
+    orders += [(3, day("01-10"), "50.00")] * 60
+    purchases, items = [], []
+    for key, (producer, order_day, price) in enumerate(orders):
+        ordered = datetime.fromisoformat(str(order_day))
+        purchases.append(event(key, str(ordered), producer_id=producer, order_date=ordered))
+        items.append(event(key, str(ordered), product_id=producer, item_quantity=1, price=price))
+    flagged = anomalous_days(feeds(spark, purchases, items), through=day("04-30"))
+    by_producer = flagged.where("basis = 'settled' AND level = 'producer'")
+    assert set(tuples(by_producer, "subject", "order_day", "cause")) == {
+        *(("1", each, "missing_purchases") for each in outage),
+        ("2", day("02-11"), "wrong_price"),
+    }
+
+
+def test_old_and_large_orders_count_in_the_gmv_forecast(spark):
+    rows = [("andina", each, Decimal(100)) for each in days("01-03", "07-03")]
+    rows += [("andina", each, Decimal(700)) for _, each, _ in rows if each.weekday() == 0]
+    rows.append(("exterior", day("01-03"), Decimal(100)))
+    orders = frame(spark, {"subsidiary": "string", "order_day": "date", "gmv": AMOUNT}, rows)
+    forecast = forecast_daily_gmv(orders, days("07-04", "07-10"))
+    totals = dict(tuples(forecast.groupBy("subsidiary").sum("forecast_gmv")))
+    assert sum(totals.values()) == pytest.approx(1400) and totals["exterior"] > 0

@@ -3,6 +3,10 @@
 Daily GMV is heavy-tailed, and most surprising days are just a promotion or a large order. A day is
 therefore flagged only if its GMV is far from normal *and* the purchases behind it show a cause.
 
+One model judges every subject. What it learns from a subject's own days is blended with what is
+usual among all subjects, so a producer with three orders is held to the common norm and a busy one
+to its own.
+
 Each day is judged on two bases: as it has `settled`, and as it was known `that_night`. A feed that
 was down and delivered afterwards shows only on the second.
 """
@@ -15,19 +19,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import AMOUNT, gmv, or_zero, total
+from tillbook.operators.joins import join_summary
 from tillbook.operators.spans import DAYS, expand
 from tillbook.operators.state import StateView
 from tillbook.quality.prices import mispriced
 from tillbook.sources.feeds import Events
 from tillbook.sources.workspace import materialize
 
-SUBJECT = ["basis", "level", "subject"]
-# A subject needs this many days with orders before anything about it is called normal.
-MIN_ACTIVE_DAYS = 7
-# A busy subject's day is compared with the same weekday this many weeks before and after.
-NEIGHBOUR_WEEKS = 4
-# From this many expected purchases a day, their absence is no longer chance.
-BUSY_PURCHASES = 10
+POOL = ["basis", "level"]
+SUBJECT = [*POOL, "subject"]
+# A day is compared with so many of the subject's days with orders before it, and as many after.
+NEIGHBOUR_DAYS = 14
+# The common norm weighs as much as so many of a subject's own days, or for weekdays, purchases.
+POOLED_DAYS = 1
+POOLED_PURCHASES = 100
 # Standard deviations by which a count must fall short before it is a sign of a fault.
 COUNT_DEVIATIONS = 3.0
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
@@ -57,18 +62,22 @@ def anomalous_days(events: Events, through: date, threshold: float = 2.5) -> Dat
     - missing_purchases: less than half the usual purchases were reported;
     - missing_items: purchases were reported, but less than half the usual share has a price.
 
-    Orders are expected `through` that day, so a subject that has fallen silent is flagged too.
+    A silence is judged as a whole and flagged on each of its days, however long it lasts. Orders
+    are expected `through` that day, so a subject that has fallen silent for good is flagged too.
     """
     score, deviation = F.col("score"), F.col("gmv") - F.col("normal_gmv")
     priced_as_usual = F.col("purchases") * F.col("priced_share")
     cause = (
         F.when(F.try_divide("excess_gmv", deviation) >= 0.5, "wrong_price")
         .when(score > 0, None)
-        .when(_falls_short("purchases", F.col("normal_purchases")), "missing_purchases")
-        .when(_falls_short("priced", priced_as_usual), "missing_items")
+        .when(F.col("too_few"), "missing_purchases")
+        .when(_falls_short(F.col("priced"), priced_as_usual, F.col("active_days")), "missing_items")
     )
+    distance = F.asinh("gmv") - F.asinh("normal_gmv")
     return (
-        _scored(_daily_series(events, through))
+        _with_silences(_with_norms(materialize(_active_days(events))), through)
+        .withColumn("normal_gmv", F.sinh("usual_size") * _weekday_factor(F.col(DAYS.step)))
+        .withColumn("score", distance / F.col("spread"))
         .where(F.abs(score) >= threshold)
         .select(
             *SUBJECT,
@@ -94,19 +103,19 @@ def _orders(events: Events) -> DataFrame:
     states = materialize(view.unpack(folded, "landed").where("order_date IS NOT NULL"))
     order_day = F.col("order_date").cast("date")
     on_time = {f"{name}_on_time": F.col("landed")[name] <= order_day for name in view.images}
-    excess = mispriced(states).select("purchase_id", "excess_gmv")
+    excess = mispriced(states, min_prices=1).select("purchase_id", "excess_gmv")
     return states.join(excess, "purchase_id", "left").withColumns(
         {"order_day": order_day, "gmv": gmv(), **on_time}
     )
 
 
-def _daily_series(events: Events, through: date) -> DataFrame:
-    """Figures per subject and order day. Busy subjects also get the days they were silent on."""
-    active = (
+def _active_days(events: Events) -> DataFrame:
+    """Figures per subject and day with orders."""
+    return (
         _orders(events)
-        .selectExpr("order_day AS active_day", _SERIES)
+        .selectExpr(f"order_day AS {DAYS.step}", _SERIES)
         .where("counts")
-        .groupBy(*SUBJECT, "active_day")
+        .groupBy(*SUBJECT, DAYS.step)
         .agg(
             F.count("*").alias("purchases"),
             F.count("gmv").alias("priced"),
@@ -114,45 +123,76 @@ def _daily_series(events: Events, through: date) -> DataFrame:
             total("excess_gmv").alias("excess_gmv"),
         )
     )
-    subject, day = Window.partitionBy(*SUBJECT), F.col("active_day")
-    spans = (
-        active.withColumn("active_days", F.count("*").over(subject))
-        .withColumn("busy", F.median("purchases").over(subject) >= BUSY_PURCHASES)
-        .where(F.col("active_days") >= MIN_ACTIVE_DAYS)
-        .withColumns({DAYS.step: day, DAYS.until: F.lead(day).over(subject.orderBy(day))})
-    )
-    # Once silence fills most of the neighbouring weeks, it is what is normal.
-    watched_until = F.when(F.col("busy"), F.least(day + 7 * NEIGHBOUR_WEEKS, F.lit(through)))
-    filled = expand(spans, DAYS, F.greatest(day, watched_until))
-    return filled.withColumns(
-        {name: or_zero(F.when(F.col(DAYS.step) == day, F.col(name))) for name in _COUNTS}
+
+
+def _with_norms(active: DataFrame) -> DataFrame:
+    """Add what is usual for a subject on an average weekday. A window holds one row per day."""
+    subject, day = Window.partitionBy(*SUBJECT), F.col(DAYS.step)
+    nearby = subject.orderBy(day).rowsBetween(-NEIGHBOUR_DAYS, NEIGHBOUR_DAYS)
+    by_weekday = [F.sum(F.col("purchases") * (F.weekday(day) == n).cast("int")) for n in range(7)]
+    pooled = active.groupBy(POOL).agg(
+        F.avg(F.asinh("gmv")).alias("pooled_size"),
+        F.stddev_pop(F.asinh("gmv")).alias("pooled_spread"),
+        F.array(*((each + 1) / (F.sum("purchases") + 7) for each in by_weekday)).alias("rhythm"),
     )
 
+    def blended(own: Column, common: str) -> Column:
+        other_days = F.col("active_days") - 1
+        return (own * other_days + F.col(common) * POOLED_DAYS) / (other_days + POOLED_DAYS)
 
-def _scored(series: DataFrame) -> DataFrame:
-    """Add what is normal for each day, and its score. A window holds one row per day."""
-    subject = Window.partitionBy(*SUBJECT)
-    neighbours = (
-        Window.partitionBy(*SUBJECT, F.dayofweek(DAYS.step))
-        .orderBy(DAYS.step)
-        .rowsBetween(-NEIGHBOUR_WEEKS, NEIGHBOUR_WEEKS)
+    purchases = F.sum("purchases").over(subject)
+    common = F.col("rhythm")
+    rhythm = (
+        (each.over(subject) + POOLED_PURCHASES * common[n]) / (purchases + POOLED_PURCHASES)
+        for n, each in enumerate(by_weekday)
+    )
+    size, count = F.asinh(F.col("gmv") / _weekday_factor(day)), F.col("purchases")
+    spread = F.median(F.abs(size - F.col("usual_size"))).over(subject) * MAD_TO_DEVIATION
+    return (
+        join_summary(active, pooled, POOL)
+        .withColumns(
+            {
+                "active_days": F.count("*").over(subject),
+                "priced_share": F.sum("priced").over(subject) / purchases,
+                "rhythm": F.array(*rhythm),
+            }
+        )
+        .withColumns(
+            {
+                "usual_size": blended(F.percentile(size, 0.5).over(nearby), "pooled_size"),
+                "usual_count": F.percentile(count / _weekday_factor(day), 0.5).over(nearby),
+            }
+        )
+        .withColumn("spread", F.greatest(blended(spread, "pooled_spread"), F.lit(MIN_LOG_SPREAD)))
     )
 
-    def normal(name: str) -> Column:
-        median = F.percentile(name, 0.5)
-        return F.when(F.col("busy"), median.over(neighbours)).otherwise(median.over(subject))
 
-    distance = F.asinh("gmv") - F.asinh("normal_gmv")
-    spread = F.median(F.abs(distance)).over(subject) * MAD_TO_DEVIATION
-    return series.withColumns(
+def _with_silences(normed: DataFrame, through: date) -> DataFrame:
+    """Mark the days with `too_few` purchases, and add those of every silence that is no chance."""
+    day, in_order = F.col(DAYS.step), Window.partitionBy(*SUBJECT).orderBy(DAYS.step)
+    recent = in_order.rowsBetween(-2 * NEIGHBOUR_DAYS, 0)
+    pace = F.count("*").over(recent) / (F.datediff(day, F.min(day).over(recent)) + 1)
+    silent = F.datediff(F.least(F.col(DAYS.until) - 1, F.lit(through)), day)
+    weekdays = sum(F.floor((silent + 7 - n) / 7) * _weekday_factor(day + n) for n in range(1, 8))
+    missed = F.col("usual_count") * pace * weekdays
+    judged = normed.withColumn(DAYS.until, F.lead(day).over(in_order)).withColumns(
         {
-            "normal_gmv": normal("gmv"),
-            "normal_purchases": normal("purchases"),
-            "priced_share": F.sum("priced").over(subject) / F.sum("purchases").over(subject),
+            "active_day": day,
+            "is_outage": (silent > 0) & _falls_short(F.lit(0), missed, F.count("*").over(in_order)),
         }
-    ).withColumn("score", distance / F.greatest(spread, F.lit(MIN_LOG_SPREAD)))
+    )
+    filled = expand(judged, DAYS, F.when(F.col("is_outage"), F.lit(through)).otherwise(day))
+    is_active, expected = day == F.col("active_day"), F.col("usual_count") * _weekday_factor(day)
+    too_few = ~is_active | _falls_short(F.col("purchases"), expected, F.col("active_days"))
+    counts = {name: or_zero(F.when(is_active, F.col(name))) for name in _COUNTS}
+    return filled.withColumns({**counts, "too_few": too_few})
+
+
+def _weekday_factor(day: Column) -> Column:
+    return 7 * F.col("rhythm")[F.weekday(day)]
 
 
-def _falls_short(count: str, expected: Column) -> Column:
-    missing = expected - F.col(count)
-    return (missing * 2 > expected) & (missing > COUNT_DEVIATIONS * F.sqrt(expected))
+def _falls_short(count: Column, expected: Column, days_known: Column) -> Column:
+    """Counts vary as Poisson's do, around a rate that is the less sure the fewer days show it."""
+    missing, variance = expected - count, expected + expected * expected / days_known
+    return (missing * 2 > expected) & (missing > COUNT_DEVIATIONS * F.sqrt(variance))

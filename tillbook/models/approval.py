@@ -20,6 +20,8 @@ from tillbook.sources.workspace import materialize
 
 APPROVAL_WINDOW = timedelta(days=7)
 FOLDS = 5
+# A fit that has not converged by then is an error.
+MAX_ITERATIONS = 1000
 # A track record is blended with this many purchases at the overall approval share.
 PRIOR_PURCHASES = 15
 TRACK_RECORDS = ("producer_id", "product_id")
@@ -89,9 +91,11 @@ def predict_approval(starts: DataFrame, train_before: date, scored_days: DayRang
     rows = materialize(rows.select("purchase_id", "approved", "label", *inputs))
     stages = [
         FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=1024),
-        LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4, probabilityCol="odds"),
+        LogisticRegression(regParam=1e-3, maxIter=MAX_ITERATIONS, tol=1e-4, probabilityCol="odds"),
     ]
     model = Pipeline(stages=stages).fit(rows.where("label IS NOT NULL"))
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the approval model did not converge in {MAX_ITERATIONS} iterations")
     return model.transform(rows.where("label IS NULL")).select(
         "purchase_id", "approved", vector_to_array("odds")[1].alias("probability")
     )

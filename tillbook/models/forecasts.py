@@ -1,7 +1,8 @@
 """Top-down forecasts: project the whole marketplace, then share it out.
 
 A single subsidiary or producer sells too little to show a trend or a weekly rhythm, but their sum
-does. Only that one series, a fixed number of days or weeks, is fitted outside Spark.
+does. Only that one series, a number per calendar day or week, is fitted outside Spark. Every
+training order counts at its full amount, with a weight that halves as it ages.
 """
 
 from __future__ import annotations
@@ -20,52 +21,65 @@ from tillbook.operators.pairing import pair_sales
 from tillbook.sources.exports import Sales
 from tillbook.sources.workspace import materialize
 
-GMV_HISTORY_WEEKS = 20
-
-SALES_HISTORY_WEEKS = 156
-SALES_TREND_WEEKS = 52
-# A producer's share of sales drifts faster than the amount of one sale does.
+# Half-lives in weeks. A share of sales drifts faster than the amount of one sale does.
+GMV_HALF_LIFE_WEEKS = 12
 SHARE_HALF_LIFE_WEEKS = 17
 TICKET_HALF_LIFE_WEEKS = 78
+# A slope costs as much as missing by its rise over so many weeks. A few weeks thus show no trend.
+SLOPE_PENALTY_WEEKS = 8
+
 
+def project(
+    weekly: np.ndarray, weeks_ahead: np.ndarray, half_life: float = GMV_HALF_LIFE_WEEKS
+) -> np.ndarray:
+    """Extend weekly totals, oldest first, along the line of least absolute, faded error.
+
+    That line passes over spikes. A week in which the whole marketplace sold nothing is a gap in the
+    records rather than a measurement.
+    """
+    weeks, totals = np.flatnonzero(weekly) - len(weekly), weekly[weekly != 0]
+    if not len(weeks):
+        return np.zeros(len(weeks_ahead))
+    weights = _fading(weeks, half_life)
 
-def project(weekly: np.ndarray, weeks_ahead: np.ndarray) -> np.ndarray:
-    """Extend weekly totals, oldest first, along their Theil-Sen line, which ignores spikes."""
-    weekly = np.trim_zeros(weekly, "f")
-    if len(weekly) < 8:
-        return np.full(len(weeks_ahead), weekly.mean() if len(weekly) else 0.0)
-    weeks = np.arange(-len(weekly), 0)
-    earlier, later = np.triu_indices(len(weekly), 1)
-    slope = np.median((weekly[later] - weekly[earlier]) / (later - earlier))
-    return (np.median(weekly - slope * weeks) + slope * weeks_ahead).clip(min=0)
+    def level(slope: float) -> float:
+        return _weighted_median(totals - slope * weeks, weights)
+
+    def cost(slope: float) -> float:
+        misses = np.abs(totals - level(slope) - slope * weeks)
+        return weights @ misses + SLOPE_PENALTY_WEEKS * abs(slope)
+
+    low, high = -np.ptp(totals), np.ptp(totals)
+    while high - low > 1e-13 * np.ptp(totals):
+        lower, higher = (2 * low + high) / 3, (low + 2 * high) / 3
+        low, high = (low, higher) if cost(lower) < cost(higher) else (lower, high)
+    return (level(low) + low * weeks_ahead).clip(min=0)
 
 
 def forecast_daily_gmv(orders: DataFrame, days: DayRange) -> DataFrame:
-    """Forecast each subsidiary's GMV on `days` from earlier orders, beside the actual amount.
+    """Forecast each subsidiary's GMV on `days` from all earlier orders, beside the actual amount.
 
-    An order counts up to the size of a typical day's largest. A price that is off by 100 thus lifts
-    no forecast, while large orders count in full once there are some every day.
+    A subsidiary gets its average share of a day's total. A price that is off by 100 can thus sway
+    one day's vote, and no more.
     """
     offset = F.col("offset")
-    orders = materialize(orders.withColumn("offset", F.datediff("order_day", F.lit(days.start))))
-    is_recent = offset.between(-7 * GMV_HISTORY_WEEKS, -1)
-    amount = F.greatest(F.col("gmv").cast("double"), F.lit(0.0))
-    largest = orders.where(is_recent).groupBy("offset").agg(F.max(amount).alias("amount"))
-    (cap,) = largest.agg(F.median("amount")).first()
     daily = materialize(
-        orders.groupBy("subsidiary", "offset").agg(
-            total("gmv").alias("actual"), F.sum(F.least(amount, F.lit(cap))).alias("capped")
-        )
+        orders.groupBy("subsidiary", F.datediff("order_day", F.lit(days.start)).alias("offset"))
+        .agg(total("gmv").alias("actual"))
+        .withColumn("sold", F.greatest(F.col("actual").cast("double"), F.lit(0.0)))
     )
-
-    history = _market_series(daily, "capped", 7 * GMV_HISTORY_WEEKS).reshape(-1, 7)
-    weekly = history.sum(axis=1)
+    series = _market_series(daily, "sold")
+    history = np.pad(series, (-len(series) % 7, 0)).reshape(-1, 7)
     ahead = np.arange(len(days))
-    market = project(weekly, ahead // 7) * _weekday_shares(history)[ahead % 7]
-
-    recent = or_zero(F.sum(F.when(is_recent, F.col("capped"))))
-    shares = daily.where(offset < 0).groupBy("subsidiary").agg(recent.alias("recent"))
-    planned = _spread(shares, market / (weekly.sum() or 1))
+    market = project(history.sum(axis=1), ahead // 7) * _weekday_shares(history)[ahead % 7]
+
+    training = daily.where(offset < 0)
+    whole = training.groupBy("offset").agg(F.sum("sold").alias("whole"))
+    voting = np.flatnonzero(series) - len(series)
+    age = (offset - int(voting.max(initial=-len(series)))) / (7 * GMV_HALF_LIFE_WEEKS)
+    votes = or_zero(F.sum(F.try_divide("sold", "whole") * F.pow(2.0, age))).alias("recent")
+    shares = join_summary(training, whole, ["offset"]).groupBy("subsidiary").agg(votes)
+    planned = _spread(shares, market / (_fading(voting, 7 * GMV_HALF_LIFE_WEEKS).sum() or 1))
     return join_summary(planned, daily, ["subsidiary", "offset"], "left").select(
         "subsidiary",
         F.date_add(F.lit(days.start), offset).alias("order_day"),
@@ -83,8 +97,8 @@ def forecast_producer_revenue(sales: Sales, first_week: date, weeks: int) -> Dat
         .groupBy("producer_id", "offset")
         .agg(F.sum("pairs").alias("sales"), total("revenue").alias("revenue"))
     )
-    history = _market_series(weekly, "sales", SALES_HISTORY_WEEKS)
-    market = project(history[-SALES_TREND_WEEKS:], np.arange(weeks))
+    history = _market_series(weekly, "sales")
+    market = project(history, np.arange(weeks), SHARE_HALF_LIFE_WEEKS)
     faded_market = history @ 2.0 ** (np.arange(-len(history), 0) / SHARE_HALF_LIFE_WEEKS)
 
     def faded(column: str, half_life: int) -> Column:
@@ -114,23 +128,34 @@ def forecast_producer_revenue(sales: Sales, first_week: date, weeks: int) -> Dat
     )
 
 
-def _market_series(rows: DataFrame, column: str, periods: int) -> np.ndarray:
-    """Totals of `column` for the `periods` offsets before 0, oldest first."""
-    series = np.zeros(periods)
-    recent = rows.where(F.col("offset").between(-periods, -1))
-    for offset, value in recent.groupBy("offset").agg(F.sum(column)).collect():
-        series[offset] = value
+def _market_series(rows: DataFrame, column: str) -> np.ndarray:
+    """Totals of `column` for every offset before 0, from the first that occurs."""
+    totals = dict(rows.where("offset < 0").groupBy("offset").agg(F.sum(column)).collect())
+    series = np.zeros(-min(totals, default=0))
+    series[list(totals)] = list(totals.values())
     return series
 
 
 def _weekday_shares(history: np.ndarray) -> np.ndarray:
     """The typical share of a week's total on each weekday; the median passes over promotions."""
-    weeks = history[history.sum(axis=1) > 0]
+    weeks = np.flatnonzero(history.sum(axis=1))
     if len(weeks) == 0:
         return np.full(7, 1 / 7)
-    shares = weeks / weeks.sum(axis=1, keepdims=True)
-    typical = np.median(shares, axis=0)
-    return typical / typical.sum() if typical.all() else shares.mean(axis=0)
+    shares = history[weeks] / history[weeks].sum(axis=1, keepdims=True)
+    weights = _fading(weeks, GMV_HALF_LIFE_WEEKS)
+    typical = np.array([_weighted_median(weekday, weights) for weekday in shares.T])
+    # Medians need not add up to 1. What they leave is dealt out by the means.
+    typical += max(0, 1 - typical.sum()) * np.average(shares, axis=0, weights=weights)
+    return typical / typical.sum()
+
+
+def _fading(periods: np.ndarray, half_life: float) -> np.ndarray:
+    """Weights for ascending periods, of which the last has 1."""
+    return 2.0 ** ((periods - periods[-1:]) / half_life)
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    return np.quantile(values, 0.5, weights=weights, method="inverted_cdf")
 
 
 def _spread(rows: DataFrame, factors: np.ndarray) -> DataFrame:

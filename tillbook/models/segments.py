@@ -12,7 +12,6 @@ from tillbook.sources.exports import Sales
 from tillbook.sources.workspace import materialize
 
 FEATURES = ("log_pairs", "release_share", "log_ticket")
-MAX_PASSES = 100
 # The segments are final once no more than this share of producers would still move.
 SETTLED_SHARE = 0.01
 
@@ -54,7 +53,8 @@ def segment_producers(profiles: DataFrame, count: int = 5) -> DataFrame:
 
     segment = F.col("tier")
     centres, _ = _summarize(points, axes, segment, segment)
-    for _ in range(MAX_PASSES):
+    # Every pass that moves a producer tightens the segments, so the search ends by itself.
+    while True:
         complete = len(centres) == count
         nearest = _nearest(axes, _refill(points, axes, centres, count))["segment"]
         next_centres, moved = _summarize(points, axes, nearest, segment)
