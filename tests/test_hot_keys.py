@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from decimal import Decimal
+from itertools import groupby, pairwise
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +77,28 @@ def test_odds_are_exact_when_a_producer_has_very_many_statuses(retry_storm):
     assert tuples(odds) == [(ROWS // 4 + 2, pytest.approx(1))]
 
 
+def test_odds_are_exact_for_thousands_of_interlinked_statuses(spark):
+    # Statuses made up for the test. Every third purchase has its own, which never lead to approval.
+    status = "if(id DIV 30 % 3 = 0, 'lost ', 'step ') || pmod(xxhash64(id), 2000)"
+    events = generated(
+        spark,
+        PURCHASE.schema,
+        purchase_id="id DIV 30",
+        producer_id="1",
+        purchase_status=f"if(id % 90 = 59, 'APROVADA', {status})",
+        transaction_datetime="TIMESTAMP_NTZ '2023-01-01' + make_dt_interval(0, 0, 0, id)",
+    )
+    odds = dict(tuples(approval_odds(events), "purchase_status", "approval_odds"))
+
+    walks = tuples(events.orderBy("transaction_datetime"), "purchase_id", "purchase_status")
+    onward = defaultdict(list)
+    for (key, here), (next_key, there) in pairwise(stay for stay, _ in groupby([*walks, (-1, "")])):
+        onward[here].append(odds[there] if key == next_key else here == "APROVADA")
+    assert len(odds) == 4001
+    assert odds == pytest.approx({name: fmean(chances) for name, chances in onward.items()}, 1e-9)
+    assert all((chance == 0) == name.startswith("lost") for name, chance in odds.items())
+
+
 def test_a_heavy_landing_day_is_written_by_several_tasks(spark, retry_storm, tmp_path):
     folders = DayFolders(spark, str(tmp_path))
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):

@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from typing import Any
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics.statuses import stays, with_status
 from tillbook.functions.money import gmv, total
+from tillbook.models.walks import stopping_odds
 from tillbook.operators.joins import join_summary
 from tillbook.operators.state import StateView
 from tillbook.sources.feeds import APPROVED, OPEN_STATUSES, PURCHASE, Events
 
+_PRODUCER_GROUPS_PER_TASK = 4
+
 
 def approval_odds(purchase_events: DataFrame) -> DataFrame:
     """Per producer and status: its stays, and the chance that a walk from it stops approved.
 
     The walk moves on or stops in the proportions of the producer's own stays. A purchase belongs
-    to the least producer on its events. Spark counts the moves, so what is gathered per producer
-    is one entry per pair of statuses, however many purchases it has.
+    to the least producer on its events. Spark counts the moves, which leaves one row per pair of
+    statuses however many purchases a producer has. Each task solves the chains of many producers
+    together, in memory that is proportional to those rows.
     """
     producers = (
         with_status(purchase_events)
@@ -30,14 +31,38 @@ def approval_odds(purchase_events: DataFrame) -> DataFrame:
         .groupBy("purchase_id")
         .agg(F.min("producer_id").alias("producer_id"))
     )
-    chains = (
+    tasks = int(purchase_events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def solve(moves: pa.Table) -> pa.Table:
+        counts = moves["count"].to_numpy()
+        owner = np.unique(moves["producer_id"].to_numpy(), return_inverse=True)[1]
+        names = pa.chunked_array([*moves["status"].chunks, *moves["from_status"].chunks])
+        codes = names.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+        entered, left = codes.reshape(2, -1)
+        states, first, state = np.unique(owner << 32 | entered, True, True)
+        follows = left >= 0
+        source = np.searchsorted(states, (owner << 32 | left)[follows])
+        visits, statuses = np.bincount(state, counts), moves["status"].take(first)
+        is_goal = statuses.to_numpy() == APPROVED
+        odds = stopping_odds(owner[first], visits, is_goal, source, state[follows], counts[follows])
+        return pa.table(
+            {
+                "producer_id": moves["producer_id"].take(first),
+                "purchase_status": statuses,
+                "stays": visits.astype(np.int64),
+                "approval_odds": odds,
+            }
+        )
+
+    producer = f"producer_id {dict(purchase_events.dtypes)['producer_id']}"
+    schema = f"{producer}, purchase_status string, stays long, approval_odds double"
+    return (
         join_summary(stays(purchase_events), producers, ["purchase_id"])
         .groupBy("producer_id", "from_status", "status")
         .count()
-        .groupBy("producer_id")
-        .agg(F.collect_list(F.struct("from_status", "status", "count")).alias("moves"))
+        .groupBy(F.pmod(F.xxhash64("producer_id"), F.lit(tasks * _PRODUCER_GROUPS_PER_TASK)))
+        .applyInArrow(solve, schema)
     )
-    return chains.select("producer_id", F.inline(_chain_solver(APPROVED)("moves")))
 
 
 def value_open_gmv(events: Events) -> DataFrame:
@@ -55,46 +80,3 @@ def value_open_gmv(events: Events) -> DataFrame:
         .join(approval_odds(events[PURCHASE]).drop("stays"), group, "left")
         .withColumn("expected_gmv", F.col("open_gmv") * F.col("approval_odds"))
     )
-
-
-def _chain_solver(goal: str) -> Callable[[str], Column]:
-    """A vectorized UDF that holds all of its code, so executors need not import this package."""
-
-    def solve(moves: Sequence[Mapping[str, Any]]) -> list[tuple[str, int, float]]:
-        """Take out one status after another, rarest first, and hand its moves to its sources.
-
-        This is state reduction (Grassmann, Taksar and Heyman, 1985). It never subtracts, so a
-        hopeless status is exactly 0, and a status that occurs once costs a constant.
-        """
-        visits, onward, sources = Counter(), defaultdict(Counter), defaultdict(set)
-        for move in moves:
-            visits[move["status"]] += move["count"]
-            if move["from_status"] is not None:
-                onward[move["from_status"]][move["status"]] = move["count"]
-                sources[move["status"]].add(move["from_status"])
-        # The stays that nothing follows end the walk: in True at the goal, else in False.
-        for status, count in visits.items():
-            onward[status][status == goal] = count - onward[status].total()
-
-        shares = {}
-        for status in sorted(visits, key=lambda name: (visits[name], name)):
-            exits = onward.pop(status)
-            del exits[status]
-            leaving = exits.total()
-            shares[status] = {target: weight / leaving for target, weight in exits.items()}
-            for source in [name for name in sources[status] if name in onward]:
-                arriving = onward[source].pop(status)
-                for target, share in shares[status].items():
-                    onward[source][target] += arriving * share
-                    sources[target].add(source)
-
-        odds = {True: 1.0, False: 0.0}
-        for status in reversed(shares):
-            odds[status] = sum(share * odds[target] for target, share in shares[status].items())
-        return [(status, int(count), min(odds[status], 1.0)) for status, count in visits.items()]
-
-    def solve_all(chains: pd.Series) -> pd.Series:
-        return chains.map(solve)
-
-    row = "struct<purchase_status: string, stays: bigint, approval_odds: double>"
-    return F.pandas_udf(solve_all, f"array<{row}>")
