@@ -86,6 +86,11 @@ def test_rankings_push_filters_down_and_limit_early(spark, messy_dir, plan):
     assert re.search(r"WindowGroupLimit .* Partial", products)
 
 
+def test_the_producer_ranking_shuffles_the_purchases_once(spark, messy_dir, plan):
+    with settings(spark, NO_BROADCASTS):
+        assert plan(analytics.top_producers(spark, messy_dir)).count("Exchange") == 4
+
+
 def test_a_hot_key_is_split_when_joined_to_its_summary(spark, plan):
     rows = spark.range(60_000, numPartitions=8).select(
         F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"),

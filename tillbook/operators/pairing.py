@@ -23,8 +23,9 @@ def pair_sales(
     """Partial sums of `pairs`, `units`, `revenue` and `absolute_revenue`, ready to be added up.
 
     Every purchase row counts once for every item row with its key. The key repeats on both sides,
-    so the pairs themselves are never formed: each side is reduced per key and grouping columns
-    (`by` for purchases, `items_by` for items), and item sums are multiplied by purchase counts.
+    so the pairs themselves are never formed: items are summed per key, and each purchase meets one
+    sum. `by` are the purchases' grouping columns. With `items_by` a key can have many sums, so the
+    purchases are then counted per key and group first, and the sums multiplied by those counts.
     """
     amount = gmv("puritem_quantity", "purchase_value")
     measures = {
@@ -33,7 +34,11 @@ def pair_sales(
         "revenue": F.sum(amount),
         "absolute_revenue": F.sum(F.abs(amount)),
     }
-    bought = purchases.where(HAS_ITEM_KEY).groupBy(*ITEM_KEY, *by).agg(F.count("*").alias("times"))
+    bought = purchases.where(HAS_ITEM_KEY).select(*ITEM_KEY, *by)
+    if items_by:
+        bought = bought.groupBy(bought.columns).agg(F.count("*").alias("times"))
+    else:
+        bought = bought.withColumn("times", F.lit(1))
     offered = (
         items.where(HAS_ITEM_KEY)
         .groupBy(*ITEM_KEY, *items_by)
