@@ -130,6 +130,7 @@ def messy_tables(seed: int, purchases: int = 40) -> dict[str, list[Row]]:
             }
             for request_id in range(60)
         ],
+        "erasure_requests": [{"buyer_id": pick([*IDS, *range(100, 170)])} for _ in range(20)],
     }
 
 

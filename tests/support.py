@@ -9,17 +9,19 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillbook.days import DayRange
 from tillbook.plans.load import LoadJob
 from tillbook.sources.exports import PRODUCT_ITEM_SCHEMA, PURCHASE_SCHEMA, RUN_REQUEST_SCHEMA
 from tillbook.sources.feeds import FEEDS, Events
 from tillbook.sources.schemas import Schema, ddl
+from tillbook.sources.tables import Table
 
 Row = Mapping[str, Any]
 
@@ -39,6 +41,7 @@ TABLES = {
     "purchase": PURCHASE_SCHEMA,
     "product_item": PRODUCT_ITEM_SCHEMA,
     "run_requests": RUN_REQUEST_SCHEMA,
+    "erasure_requests": {"buyer_id": "bigint", "requested_at": "timestamp_ntz"},
 }
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -142,6 +145,19 @@ def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+@contextmanager
+def rows_written() -> Iterator[list[int]]:
+    """The size of every write to an output table in a `with` block, staged or not."""
+    sizes, writer = [], Table._writer
+
+    def counting(table: Table, rows: DataFrame) -> DataFrameWriter:
+        sizes.append(rows.count())
+        return writer(table, rows)
+
+    with patch.object(Table, "_writer", counting):
+        yield sizes
+
+
 def contents(job: LoadJob) -> dict[str, Counter]:
     """The rows of a load job's tables, without the columns that tell when they were written."""
     tables = {"history": job.history, "snapshots": job.snapshots, "closings": job.closings}

@@ -10,9 +10,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import data_files, day, event, tuples, write_data_folder
+from tests.support import data_files, day, event, feeds, frame, tuples, write_data_folder
 from tillbook.cli import main
 from tillbook.cli.arguments import parse
+from tillbook.registry import LOAD_JOBS
+from tillbook.sources.bronze import DayFolders
+from tillbook.sources.feeds import PURCHASE
 
 BOTH_DAYS = ("--start", "2023-01-01", "--end", "2023-01-02")
 THIRD_DAY = ("--start", "2023-01-03", "--end", "2023-01-03")
@@ -131,3 +134,52 @@ def test_a_query_takes_its_parameters_as_options(spark, run, data_dir, tmp_path)
 
     shown = run("query", "daily_status_balance", data_dir, "--days", "2023-01-06..2023-01-07")
     assert shown.count("REEMBOLSADA") == 2 and "APROVADA" not in shown
+
+
+def test_a_stored_history_is_audited(run, data_dir, tmp_path):
+    with pytest.raises(SystemExit, match="does not exist"):
+        run("audit", tmp_path)
+    run("replay", data_dir, tmp_path, "2023-01-02")
+    assert "|1 " not in run("audit", tmp_path)
+    run("replay", data_dir, tmp_path, "2023-01-01")
+    assert "|1 " in run("audit", tmp_path)
+
+
+def land_ids(spark, bronze, date_text, *ids):
+    """A purchase event for each id, and events of the other feeds naming purchase 7 by number."""
+    schema = {**PURCHASE.schema, "purchase_id": "string" if isinstance(ids[0], str) else "bigint"}
+    purchases = [event(key, date_text, purchase_status="APROVADA") for key in ids]
+    others = [event(7, date_text, item_quantity=1, price="5.00", subsidiary="andina")]
+    events = {**feeds(spark, (), others, others), PURCHASE: frame(spark, schema, purchases)}
+    DayFolders(spark, str(bronze)).land(events)
+
+
+@pytest.mark.parametrize(
+    ("command", "options", "table"),
+    [
+        ("rebuild", (), "event_history"),
+        ("screen", (), "accepted/purchase"),
+        ("compact", (), "purchase_events.parquet"),
+        ("stream", ("ingest",), "events"),
+        ("stream", ("history",), "history/*-changes"),
+        ("stream", ("daily-gmv",), "entries/*-changes"),
+    ],
+)
+def test_text_ids_stay_apart_without_a_flag(spark, run, tmp_path, command, options, table):
+    land_ids(spark, tmp_path / "bronze", "2023-01-01", 7)
+    land_ids(spark, tmp_path / "bronze", "2023-01-02", "HP-17", "007", "7")
+    run(command, tmp_path / "bronze", tmp_path / "output", *options)
+    stored = spark.read.parquet(str(tmp_path / "output" / table))
+    assert set(tuples(stored, "purchase_id")) == {("HP-17",), ("007",), ("7",)}
+
+
+@pytest.mark.parametrize("job", ["replay", "incremental"])
+def test_a_stored_history_follows_ids_from_numbers_to_text_and_back(spark, run, tmp_path, job):
+    for number, ids in enumerate([(7,), ("HP-17", "007", "7"), (7, 8)], 1):
+        night = f"2023-01-0{number}"
+        land_ids(spark, tmp_path / "bronze", night, *ids)
+        bounds = [night] if job == "replay" else ["--start", night, "--end", night]
+        run(job, tmp_path / "bronze", tmp_path / "output", *bounds)
+    history = LOAD_JOBS[job](spark, str(tmp_path / "output")).history.read()
+    found = sorted(tuples(history, "purchase_id", "unit_price"))
+    assert found == [("007", None), ("7", 5), ("8", None), ("HP-17", None)]

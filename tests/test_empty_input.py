@@ -12,6 +12,9 @@ from tillbook.registry import QUERIES
     [
         "bronze_day_folders",
         "replay_requested_runs",
+        "incremental_requested_runs",
+        "incremental_catch_up",
+        "published_history_reads",
         "incremental_load",
         "incremental_restart",
         "history_rollback",

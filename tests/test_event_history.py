@@ -13,6 +13,8 @@ from tillbook.plans.event_history import EventHistory
 from tillbook.quality.audits import interval_faults
 from tillbook.sources.feeds import filter_events
 
+WIDER = (*BOOKING_ATTRIBUTES, "purchase_status")
+
 
 def versions(history):
     return bag(history.table.read().drop("created_at", "period"))
@@ -39,7 +41,7 @@ def test_widening_leaves_closed_versions_in_their_old_files(spark, messy_events,
     EventHistory(spark, str(tmp_path)).rebuild(messy_events, day("04-30"))
     closed = data_files(tmp_path / "is_current=false")
 
-    wider = EventHistory(spark, str(tmp_path), (*BOOKING_ATTRIBUTES, "purchase_status"))
+    wider = EventHistory(spark, str(tmp_path), WIDER)
     wider.extend(messy_events, day("05-01"))
 
     assert closed and all("purchase_status" not in pq.read_schema(f).names for f in closed)
@@ -71,3 +73,35 @@ def test_a_rollback_keeps_the_repairs_of_earlier_days(spark, messy_events, tmp_p
     history.extend(messy_events, day("07-16"))
     history.table.roll_back(through)
     assert versions(history) == repaired
+
+
+@pytest.mark.parametrize("tracked", [None, WIDER], ids=["as stored", "given again"])
+def test_a_repair_after_widening_equals_the_migration_over_all_events(
+    spark, messy_events, tmp_path, tracked
+):
+    def migrated(name, events):
+        EventHistory(spark, str(tmp_path / name)).rebuild(events, day("04-30"))
+        EventHistory(spark, str(tmp_path / name), WIDER).extend(events, day("05-01"), day("07-10"))
+        return EventHistory(spark, str(tmp_path / name), tracked)
+
+    known = day("06-28")
+    repaired = migrated("repaired", filter_events(messy_events, F.col("landing_date") <= known))
+    assert not repaired.repair(messy_events, known).isEmpty()
+    assert versions(repaired) == versions(migrated("whole", messy_events))
+    with_status = repaired.table.read().where("purchase_status IS NOT NULL")
+    assert with_status.agg(F.min("valid_from")).first()[0] >= day("05-01")
+
+
+def test_arguments_that_contradict_the_stored_history_are_refused(spark, messy_events, tmp_path):
+    wide = EventHistory(spark, str(tmp_path), WIDER)
+    wide.rebuild(messy_events, day("04-30"))
+    narrow, stored = EventHistory(spark, str(tmp_path), BOOKING_ATTRIBUTES), data_files(tmp_path)
+    for attempt, *arguments, reason in (
+        (narrow.repair, day("04-01"), "cannot change"),
+        (narrow.extend, day("05-01"), "track less"),
+        (wide.repair, day("04-01"), day("03-31"), "ends on 2023-04-30"),
+        (wide.extend, day("05-02"), "gap"),
+    ):
+        with pytest.raises(ValueError, match=reason):
+            attempt(messy_events, *arguments)
+    assert data_files(tmp_path) == stored

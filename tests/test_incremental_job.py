@@ -8,17 +8,16 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import contents, data_files, day, days, event, feeds, frame, tuples
+from tests.support import contents, data_files, day, days, event, feeds, tuples
 from tillbook.functions.changes import ALL_ATTRIBUTES
 from tillbook.operators.overlay import daily_updates, overlay
 from tillbook.plans import catalog
 from tillbook.plans.history import LaterDaysLoaded
 from tillbook.plans.incremental import IncrementalJob
-from tillbook.plans.load import Output
+from tillbook.plans.replay import ReplayJob
 from tillbook.quality.audits import tie_out
-from tillbook.sources.bronze import DayFolders
-from tillbook.sources.feeds import EXTRA, filter_events
-from tillbook.sources.schemas import empty_frame
+from tillbook.sources import files
+from tillbook.sources.feeds import filter_events
 
 FIRST, SECOND, BOTH = days("02-22", "02-26"), days("02-27", "03-03"), days("02-22", "03-03")
 
@@ -90,14 +89,15 @@ def test_a_merge_that_dies_between_partitions_is_finished_by_the_restart(
     resume, first, whole, messy_events, monkeypatch
 ):
     job = resume(first)
-    replace = job.history.replace
+    move = files.move
 
-    def lose_the_current_versions(rows, partitions):
-        replace(rows.where("NOT is_current"), partitions)
-        raise ConnectionError("made-up failure")
+    def lose_the_current_versions(spark, path, target):
+        if "is_current=true" in target:
+            raise ConnectionError("made-up failure")
+        move(spark, path, target)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(job.history, "replace", lose_the_current_versions)
+        patch.setattr(files, "move", lose_the_current_versions)
         job.run(messy_events, SECOND)
     assert job.history.current().isEmpty()
     assert not job.runs.is_complete(job.runs.latest())
@@ -127,14 +127,14 @@ def test_publishing_twice_is_harmless(spark, resume, whole):
         catalog.publish(IncrementalJob(spark, str(whole[0])), "published_twice")
 
 
-def test_what_opens_no_version_is_forgotten_the_next_day(spark):
+def test_what_opens_no_version_is_forgotten_the_next_day(spark, tmp_path):
     events = feeds(
         spark,
         purchases=[event(1, "2023-01-01", buyer_id=5), event(1, "2023-01-03", buyer_id=5)],
         items=[event(1, "2023-01-06", price="9.00")],
         extras=[event(1, "2023-01-03", subsidiary="")],
     )
-    spans = overlay(daily_updates(events), empty_frame(spark, IncrementalJob.version_schema))
+    spans = overlay(daily_updates(events), IncrementalJob(spark, str(tmp_path)).history.current())
     assert sorted(tuples(spans, "day", "is_version", "transaction_date", "subsidiary")) == [
         (day("01-01"), True, day("01-01"), None),
         (day("01-03"), False, day("01-03"), ""),
@@ -143,10 +143,44 @@ def test_what_opens_no_version_is_forgotten_the_next_day(spark):
     ]
 
 
-def test_ids_need_not_be_numbers(spark, tmp_path):
-    rows = [{**event(None, "2023-01-01", subsidiary="andina"), "purchase_id": "HP-17"}]
-    bronze = str(tmp_path / "bronze")
-    DayFolders(spark, bronze).land({EXTRA: frame(spark, EXTRA.text_id_schema, rows)})
-    job = IncrementalJob(spark, str(tmp_path), [Output.HISTORY])
-    job.run_from_folders(bronze, days("01-01"), text_ids=True)
-    assert tuples(job.history.read(), "purchase_id", "subsidiary") == [("HP-17", "andina")]
+def test_a_published_view_follows_a_load_and_a_rollback(spark, resume, first, whole, messy_events):
+    job = resume(first)
+    catalog.publish(job, "published_once")
+
+    def shown():
+        return catalog.analysis_view(spark, "published_once").count()
+
+    assert shown() == first[1]["history"].total()
+    IncrementalJob(spark, job.root).run(messy_events, SECOND)
+    assert shown() == whole[1]["history"].total()
+    IncrementalJob(spark, job.root).roll_back(FIRST.end)
+    assert shown() == first[1]["history"].total()
+
+
+def test_a_skipped_day_reloads_the_later_ones_even_after_a_stop(
+    spark, resume, first, whole, messy_events, tmp_path, monkeypatch
+):
+    job, skipped = resume(first), days("02-27")
+    settled = data_files(tmp_path / "snapshots") | data_files(tmp_path / "closings")
+    job.run(messy_events, days("02-28", "03-03"))
+
+    def stop(*_):
+        raise ConnectionError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(IncrementalJob, "store_closings", stop)
+        job.catch_up(lambda _: messy_events, skipped)
+    job.catch_up(lambda _: messy_events, skipped)
+    assert contents(job) == whole[1]
+    assert settled <= data_files(tmp_path)
+
+    history = data_files(tmp_path / "history")
+    job.catch_up(lambda _: messy_events, skipped)
+    assert contents(job) == whole[1] and data_files(tmp_path / "history") == history
+
+
+def test_a_folder_remembers_how_it_was_loaded(spark, first):
+    with pytest.raises(ValueError, match="dated_by_arrival=False"):
+        IncrementalJob(spark, str(first[0]), dated_by_arrival=True)
+    with pytest.raises(ValueError, match="tables of the incremental job"):
+        ReplayJob(spark, str(first[0]))

@@ -82,6 +82,21 @@ def test_a_rerun_without_rows_empties_only_its_day(spark, job, tmp_path):
     assert on("02-25", after["closings"]) == on("02-24", before["closings"])
 
 
+@pytest.mark.parametrize("unwritten", ["store_totals", "store_snapshots"])
+def test_a_closing_sums_what_a_stopped_run_left_stored(job, messy_events, monkeypatch, unwritten):
+    def stop(*_):
+        raise ConnectionError("made-up failure")
+
+    job = ReplayJob(job.spark, job.root, [Output.SNAPSHOTS, Output.CLOSINGS])
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(job, unwritten, stop)
+        job.run(filter_events(messy_events, F.expr("purchase_id % 2 = 0")), days("02-26", "02-27"))
+    job.run(messy_events, days("02-28"))
+
+    stored = job.snapshots.read().groupBy("subsidiary").agg(F.sum("item_gmv"))
+    assert bag(job.closings.read_days([day("02-28")]), "subsidiary", "monthly_gmv") == bag(stored)
+
+
 def test_reports_say_so_when_nothing_has_been_loaded(spark, tmp_path, caplog):
     job = ReplayJob(spark, str(tmp_path))
     assert reports.history_counts(job.history).isEmpty()

@@ -13,10 +13,12 @@ from tests import one_day_at_a_time as literal
 from tests.messy_data import messy_tables
 from tests.support import bag, day, frame, write_data_folder
 from tillbook.days import ONE_DAY, DayRange
+from tillbook.plans.history import LaterDaysLoaded
 from tillbook.plans.incremental import IncrementalJob
 from tillbook.plans.layouts import CLOSING
 from tillbook.plans.replay import ReplayJob
-from tillbook.plans.requests import run_requests
+from tillbook.plans.requests import run_incremental_requests, run_requests
+from tillbook.sources import files
 from tillbook.sources.exports import RUN_REQUEST_SCHEMA, read_events
 from tillbook.sources.tables import Table
 
@@ -24,7 +26,7 @@ from tillbook.sources.tables import Table
 START = day("06-26")
 
 
-@pytest.fixture(params=[1])
+@pytest.fixture(params=[1, 2, 3])
 def rng(request):
     return random.Random(request.param)
 
@@ -44,7 +46,12 @@ def with_restart(rng, monkeypatch):
     """Calls a function, lets one of its table writes die halfway, and calls it again."""
 
     def call(function, *arguments):
-        writes, doomed, replace = count(), rng.randrange(3), Table.replace
+        writes, doomed, replace, move = count(), rng.randrange(5), Table.replace, files.move
+
+        def flaky_move(spark, path, target):
+            move(spark, path, target)
+            if next(writes) == doomed:
+                raise ConnectionError("made-up failure")
 
         def flaky(table, rows, partitions=()):
             if next(writes) != doomed:
@@ -55,16 +62,17 @@ def with_restart(rng, monkeypatch):
         if rng.random() < 0.5:
             with monkeypatch.context() as patch, suppress(ConnectionError):
                 patch.setattr(Table, "replace", flaky)
+                patch.setattr(files, "move", flaky_move)
                 function(*arguments)
         function(*arguments)
 
     return call
 
 
-def assert_same_tables(job, model, names=("history", "snapshots", "closings")):
+def assert_same_tables(job, model):
     state = [name for name in job.snapshot_schema if name not in ("item_gmv", "processing_date")]
     columns = {"history": [*state, "valid_from", "valid_to"], "snapshots": state}
-    for name in names:
+    for name in ("history", "snapshots", "closings"):
         compared = columns.get(name, CLOSING)
         as_text = (f"string({n}) AS {n}" if n.endswith("_id") else n for n in compared)
         assert bag(getattr(job, name).read().selectExpr(*as_text)) == model.rows(name, *compared)
@@ -88,9 +96,29 @@ def test_requests_leave_what_their_runs_would_in_turn(spark, rng, tables, events
         for each in run:
             model.load(landed, each, count_later_days=True)
 
+    if rng.random() < 0.5:
+        run_requests(job, events, frame(spark, RUN_REQUEST_SCHEMA, log[:5]))
     run_requests(job, events, frame(spark, RUN_REQUEST_SCHEMA, log))
     assert job.snapshots.days() == job.closings.days() == sorted(model.snapshots)
-    assert_same_tables(job, model, ["snapshots", "closings"])
+    assert_same_tables(job, model)
+
+
+def test_incremental_requests_with_reruns_and_gaps(spark, rng, tables, events, tmp_path):
+    job, model = IncrementalJob(spark, str(tmp_path / "job")), literal.Incremental()
+    log = [(0, "incremental", datetime(2023, 7, 9), "2023-06-31", None)]
+    for number in range(1, 9):
+        start = START + timedelta(rng.randrange(14))
+        run = DayRange(start, start + timedelta(rng.randrange(3)))
+        log.append((number, "incremental", datetime(2023, 8, 1), str(run.start), str(run.end)))
+        for each in run:
+            earlier = model.snapshots.get(each, [])
+            model.load(tables, each)
+            model.snapshots[each] = model.snapshots[each] or earlier
+
+    run_incremental_requests(job, events, frame(spark, RUN_REQUEST_SCHEMA, log))
+    assert_same_tables(job, model)
+    with pytest.raises(LaterDaysLoaded, match="order of requests"):
+        job.roll_back(START)
 
 
 def test_replays_in_any_order(spark, rng, tables, events, with_restart, tmp_path):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, assert_same_rows, event, frame, sql, tuples
+from tests.support import arrow_table, assert_same_rows, event, frame, settings, sql, tuples
 from tillbook.sources.feeds import PURCHASE
 from tillbook.sources.streams import stream_events
 from tillbook.sources.workspace import Scratch
@@ -21,7 +21,7 @@ from tillbook.streaming.job import Batch
 from tillbook.streaming.monitors import ApprovalItemMatch, MissingSubsidiaryAlerts
 from tillbook.streaming.purchases import CurrentState, LiveHistory
 from tillbook.streaming.totals import ApprovedDailyGmv, TopProducers
-from tillbook.streaming.upserts import UpsertTable
+from tillbook.streaming.upserts import PAGE_ROWS, UpsertTable
 
 EXPECTED = {
     CleanIngest: expected_sql.STREAM_BRONZE_INGEST,
@@ -89,3 +89,24 @@ def test_totals_survive_folding_and_repeated_batches(spark, tmp_path):
     assert sorted(tuples(table.read())) == [(1, 9), (2, 10)]
     opened = {path.split("/")[-2] for path in table.read().inputFiles()}
     assert opened == {"000000000002-folded", "000000000003-changes"}
+
+
+@pytest.mark.parametrize("key", ["id", "'P-' || (1000000 + id)"], ids=["numbers", "text"])
+def test_a_very_old_id_in_each_batch_does_not_widen_what_is_read(spark, tmp_path, key):
+    table, stored = UpsertTable(spark, str(tmp_path), AMOUNTS, fold_every=4), 400_000
+
+    def rows_scanned(plan):
+        stages = [plan.collectLeaves().apply(n) for n in range(plan.collectLeaves().size())]
+        scans = (stage for stage in stages if tmp_path.name in stage.verboseStringWithOperatorId())
+        return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+    with Scratch(spark) as scratch, settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for number in range(7):
+            fresh = spark.range(stored + 100 * number - 150 if number else 0, stored + 100 * number)
+            ids = fresh.union(spark.range(number * 1000, number * 1000 + bool(number)))
+            batch = Batch(number, ids.selectExpr(f"{key} AS purchase_id", "1L AS amount"), scratch)
+            if number:
+                found = table.lookup(batch, batch.rows)
+                assert len(found.collect()) == 51
+                assert 0 < rows_scanned(found._jdf.queryExecution().executedPlan()) < 4 * PAGE_ROWS
+            table.upsert(batch, batch.rows)

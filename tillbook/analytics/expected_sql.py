@@ -237,3 +237,20 @@ SELECT date_trunc('month', paid)::DATE AS approval_month, subsidiary, count(*) A
        coalesce(sum(item_gmv) FILTER (lost IS NOT TRUE), 0) AS net_gmv
 FROM approved GROUP BY 1, 2
 """
+
+SUBSCRIPTION_RETENTION = """
+WITH subscriptions AS (
+    SELECT date_trunc('month', min(order_date))::DATE AS cohort_month,
+           list(DISTINCT order_date ORDER BY order_date) AS days,
+           list(order_date) FILTER (release_date IS NOT NULL) AS released_days,
+           count(*) OVER (PARTITION BY cohort_month) AS cohort_subscriptions
+    FROM purchase
+    WHERE prod_item_id IS NOT NULL AND prod_item_partition IS NOT NULL AND order_date IS NOT NULL
+    GROUP BY prod_item_id, prod_item_partition HAVING count(DISTINCT order_date) >= 2)
+SELECT cohort_month, payment_number::INTEGER AS payment_number, cohort_subscriptions,
+       count(*) AS reached, count(*) FILTER (list_contains(released_days, day)) AS released,
+       reached / cohort_subscriptions AS retention
+FROM (SELECT *, unnest(days) AS day, generate_subscripts(days, 1) AS payment_number
+      FROM subscriptions)
+GROUP BY cohort_month, payment_number, cohort_subscriptions
+"""

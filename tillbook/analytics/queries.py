@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analytics import buyers, gmv, revenue, sketches, statuses
+from tillbook.analytics import buyers, gmv, revenue, sketches, statuses, subscriptions
 from tillbook.days import ONE_DAY, DayRange
 from tillbook.sources.exports import read_events, read_feed, read_sales
 from tillbook.sources.feeds import ITEM, PURCHASE
@@ -60,6 +60,11 @@ def buyer_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.cohort_revenue(read_sales(spark, data_dir))
 
 
+def subscription_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new subscriptions reach each later payment."""
+    return subscriptions.retention(read_sales(spark, data_dir).purchases)
+
+
 def gmv_bridge(spark: SparkSession, data_dir: str, days: DayRange = BRIDGE_DAYS) -> DataFrame:
     """Each subsidiary's GMV change, split into new purchases, moves, quantities and prices."""
     return gmv.bridge(read_events(spark, data_dir), days.start, days.end)

@@ -31,6 +31,7 @@ def parse(argv: Sequence[str] | None) -> Namespace:
     _add_replay_commands(choices)
     _add_incremental_commands(choices)
     _add_history_commands(choices)
+    _add_upkeep_commands(choices)
     _add_stream_command(choices)
     _add_reading_commands(choices)
     _add_query_command(choices)
@@ -87,7 +88,6 @@ def _add_replay_commands(choices: _Choices) -> None:
         "--as-landed", action="store_true", help="let each day see only what had landed by then"
     )
     _add_publishing(replay)
-    choices.add(commands.requests, "data_dir", "output")
 
 
 def _add_incremental_commands(choices: _Choices) -> None:
@@ -99,9 +99,11 @@ def _add_incremental_commands(choices: _Choices) -> None:
     incremental.add_argument(
         "--catch-up", action="store_true", help="also load the days missed since the last closing"
     )
-    incremental.add_argument("--text-ids", action="store_true", help="ids are not numbers")
     incremental.add_argument(
-        "--dated-by-arrival", action="store_true", help="date versions by their landing day"
+        "--dated-by-arrival",
+        action="store_true",
+        default=None,
+        help="date versions by their landing day; the history remembers this",
     )
     _add_publishing(incremental)
     rollback = choices.add(commands.rollback, "output")
@@ -130,6 +132,18 @@ def _add_history_commands(choices: _Choices) -> None:
         )
 
 
+def _add_upkeep_commands(choices: _Choices) -> None:
+    choices.add(commands.consolidate, "data_dir", "output")
+    for function in (commands.requests, commands.erase):
+        _add_job(choices.add(function, "data_dir", "output"))
+    _add_job(choices.add(commands.audit, "output", has_result=True), "gap-free")
+
+
+def _add_job(command: ArgumentParser, *others: str) -> None:
+    jobs = [*LOAD_JOBS, *others]
+    command.add_argument("--job", choices=jobs, default="replay", help="whose tables")
+
+
 def _add_stream_command(choices: _Choices) -> None:
     stream = choices.add(commands.stream, "bronze", "output", has_result=True)
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -148,7 +162,7 @@ def _add_reading_commands(choices: _Choices) -> None:
     sql.add_argument("--data-dir", help=_PATHS["data_dir"])
     sql.add_argument("--output", help=_PATHS["output"])
     for command in (report, sql):
-        command.add_argument("--job", choices=LOAD_JOBS, default="replay", help="whose tables")
+        _add_job(command)
 
 
 def _add_query_command(choices: _Choices) -> None:

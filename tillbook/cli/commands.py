@@ -8,16 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.changes import BOOKING_ATTRIBUTES
 from tillbook.plans import catalog, reports
+from tillbook.plans.consolidation import Consolidation
+from tillbook.plans.erasure import erase_buyers
 from tillbook.plans.event_history import EventHistory
 from tillbook.plans.incremental import IncrementalJob
 from tillbook.plans.load import Output
 from tillbook.plans.replay import ReplayJob
-from tillbook.plans.requests import run_requests
-from tillbook.quality.audits import tie_out
+from tillbook.plans.requests import run_incremental_requests, run_requests
+from tillbook.quality.audits import interval_faults, tie_out
 from tillbook.quality.intake import Quarantine, compact_feeds
 from tillbook.registry import LOAD_JOBS, QUERIES, STREAM_JOBS, query_options
 from tillbook.sources.bronze import DayFolders
-from tillbook.sources.exports import expose_tables, read_events, read_run_requests
+from tillbook.sources.exports import (
+    expose_tables,
+    read_erasure_requests,
+    read_events,
+    read_run_requests,
+    read_sales,
+)
 from tillbook.sources.feeds import Events
 from tillbook.sources.streams import stream_day_folders
 
@@ -49,16 +57,20 @@ def replay(spark: SparkSession, args: Namespace) -> None:
 
 
 def requests(spark: SparkSession, args: Namespace) -> None:
-    """Carry out all replay requests in the scheduler's log."""
+    """Carry out all of one job's requests in the scheduler's log."""
     events, log = read_events(spark, args.data_dir), read_run_requests(spark, args.data_dir)
-    run_requests(ReplayJob(spark, args.output), events, log)
+    carry_out = run_requests if args.job == ReplayJob.name else run_incremental_requests
+    carry_out(LOAD_JOBS[args.job](spark, args.output), events, log)
 
 
 def incremental(spark: SparkSession, args: Namespace) -> None:
-    """Merge the day folders of a range into the stored history."""
+    """Merge the day folders of a range into the stored history.
+
+    A past day that was skipped or has changed brings all later days up to date as well.
+    """
     job = IncrementalJob(spark, args.output, dated_by_arrival=args.dated_by_arrival)
     days = job.with_missed_days(args.days) if args.catch_up else args.days
-    job.run_from_folders(args.bronze, days, args.text_ids)
+    job.run_from_folders(args.bronze, days)
     if args.publish:
         catalog.publish(job, args.publish)
 
@@ -77,6 +89,31 @@ def rollback(spark: SparkSession, args: Namespace) -> None:
     IncrementalJob(spark, args.output).roll_back(args.day)
 
 
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Remove the buyers in erasure_requests from a load job's history and snapshots."""
+    job = LOAD_JOBS[args.job](spark, args.output)
+    if not (job.history.exists() or job.snapshots.exists()):
+        raise SystemExit(f"{args.output} holds neither a history nor snapshots.")
+    erase_buyers(job, read_erasure_requests(spark, args.data_dir))
+
+
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """List the purchases of a stored history whose intervals are inverted, overlap or all ended."""
+    if args.job == "gap-free":
+        history = EventHistory(spark, f"{args.output}/event_history").table
+    else:
+        history = LOAD_JOBS[args.job](spark, args.output).history
+    if not history.exists():
+        raise SystemExit(f"{history.path} does not exist.")
+    _deliver(interval_faults(history.read()), args)
+
+
+def consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Load the export of earlier years and the feeds into one table of purchases."""
+    sales, events = read_sales(spark, args.data_dir), read_events(spark, args.data_dir)
+    Consolidation(spark, args.output).load(sales, events)
+
+
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the gap-free history from all events."""
     _event_history(spark, args).rebuild(_events(spark, args), args.through)
@@ -139,7 +176,7 @@ def _events(spark: SparkSession, args: Namespace) -> Events:
 
 def _event_history(spark: SparkSession, args: Namespace) -> EventHistory:
     tracked = list(dict.fromkeys([*BOOKING_ATTRIBUTES, *args.also_track]))
-    return EventHistory(spark, f"{args.output}/event_history", tracked)
+    return EventHistory(spark, f"{args.output}/event_history", tracked if args.also_track else None)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:

@@ -42,6 +42,6 @@ def time_slot(instant: Column, width: timedelta) -> Column:
 
 
 def is_one_of(column: str, days: Collection[date]) -> Column:
-    """A predicate like `isin` for one or more days, built in a single call to the JVM."""
+    """A predicate like `isin` for days, built in a single call to the JVM."""
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
-    return F.expr(f"`{column}` IN ({listed})")
+    return F.expr(f"`{column}` IN ({listed})" if days else "false")

@@ -56,12 +56,13 @@ def overlay(updates: DataFrame, current: DataFrame) -> DataFrame:
     `current` holds the versions in force before the first update. Only those of updated purchases
     are used: each is its purchase's first span, has a null `day` and opens no version.
 
-    `closed_on` is the day of the purchase's next version, and `next_date` that version's date.
+    `closed_on` is the day of the purchase's next version, and `next_date` that version's date. A
+    first span also has the `period` that its version is filed under. Days may be plain numbers.
     """
     types = dict(updates.dtypes)
     fleeting = ["transaction_date", *(name for name in ALL_ATTRIBUTES if types[name] == "string")]
-    seeds = select_as(current, {name: types[name] for name in ("purchase_id", *STATE_COLUMNS)})
-    seeds = seeds.join(updates, "purchase_id", "left_semi")
+    seed = {name: types[name] for name in ("purchase_id", *STATE_COLUMNS)}
+    seeds = select_as(current, {**seed, "period": "date"}).join(updates, "purchase_id", "left_semi")
     states = _lay_over(updates.unionByName(seeds, allowMissingColumns=True), fleeting)
     return _as_spans(states, fleeting)
 
@@ -72,6 +73,7 @@ def _lay_over(updates: DataFrame, fleeting: list[str]) -> DataFrame:
     states = updates.selectExpr(
         "purchase_id",
         "day",
+        "period",
         f"lead(day) OVER ({_DAY_BY_DAY}) AS next_day",
         f"struct({', '.join(fleeting)}) AS brought",
         *(_carried(name, name) for name in ALL_ATTRIBUTES),
@@ -103,6 +105,7 @@ def _as_spans(states: DataFrame, fleeting: list[str]) -> DataFrame:
     """One span per state, and a second one where the next day falls back to the last version."""
     return states.selectExpr(
         "purchase_id",
+        "period",
         "is_version AND day IS NOT NULL AS is_version",
         *(name for name in ALL_ATTRIBUTES if name not in fleeting),
         """inline(

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.sources.feeds import ENVELOPE, EXTRA, FEEDS, ITEM, PURCHASE, Events, Feed, usable
+from tillbook.sources.ids import text_ids
 from tillbook.sources.schemas import Schema, ddl
 
 # The feed and column that each attribute of a state is taken from.
@@ -83,7 +84,7 @@ class StateView:
         """The usable events dated through a day, each with an image in its feed's column."""
         parts = (
             usable(events[feed], through).selectExpr(
-                *ENVELOPE, f"struct({', '.join(names)}) AS {feed.name}"
+                *ENVELOPE, f"{_image(names, text_ids(events[feed]))} AS {feed.name}"
             )
             for feed, names in self._image_fields.items()
         )
@@ -134,3 +135,9 @@ class StateView:
         """The attributes, taken from the image columns."""
         sources = self._sources.items()
         return [F.expr(f"{feed.name}.{field} AS {name}") for name, (feed, field) in sources]
+
+
+def _image(fields: list[str], texts: set[str]) -> str:
+    """Ids in `texts` break ties by their numeric value first, as they did as numbers."""
+    ordered = (f"try_cast({n} AS bigint) AS {n}_value, {n}" if n in texts else n for n in fields)
+    return f"struct({', '.join(ordered)})"

@@ -7,7 +7,7 @@ sees at most one row per purchase and day.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,9 +25,17 @@ def is_change(states: DataFrame, tracked: Sequence[str], order: str) -> Column:
     return ~values.eqNullSafe(F.lag(values).over(Window.partitionBy("purchase_id").orderBy(order)))
 
 
-def gap_free_versions(spans: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    """A version for each day of a timeline on which a tracked attribute changed, until the next."""
-    changes = spans.withColumn("changed", is_change(spans, tracked, DAYS.step)).where("changed")
+def gap_free_versions(
+    spans: DataFrame, tracked: Sequence[str], wider: Mapping[date, Sequence[str]] | None = None
+) -> DataFrame:
+    """A version for each day of a timeline on which a tracked attribute changed, until the next.
+
+    `wider` names further attributes that are tracked from some day on.
+    """
+    changed = is_change(spans, tracked, DAYS.step)
+    for since, names in (wider or {}).items():
+        changed |= (F.col(DAYS.step) >= since) & is_change(spans, names, DAYS.step)
+    changes = spans.withColumn("changed", changed).where("changed")
     next_change = F.lead(DAYS.step).over(Window.partitionBy("purchase_id").orderBy(DAYS.step))
     return _dated(changes.withColumn(DAYS.until, next_change)).drop("changed")
 

@@ -18,6 +18,7 @@ from tillbook.sources.tables import Table
 
 HISTORY_TABLE = Output.HISTORY.value
 ANALYSIS_VIEW = f"{HISTORY_TABLE}_analysis"
+_CATALOG_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
 
 # One run loads many days with one created_at, so load order goes by processing_date.
 _ANALYSIS_QUERY = """
@@ -34,7 +35,10 @@ FROM {table}
 def publish(job: LoadJob, database: str) -> None:
     """Define the job's tables as external tables of `database`, and the view over its history.
 
-    Publishing again is harmless, and picks up the partitions that later loads have added. A name
+    The tables take their partitions from the folders, not from the catalog, so they follow every
+    later load and rollback. Another session that has read one needs the usual REFRESH TABLE.
+
+    Publishing again is harmless, and needed only after numeric ids have turned into text. A name
     that is already taken by a table in another place is refused.
     """
     if not re.fullmatch(r"\w+", database, re.ASCII):
@@ -75,6 +79,16 @@ def approved_daily_gmv(versions: DataFrame) -> DataFrame:
     )
 
 
+def monthly_versions(view: DataFrame) -> DataFrame:
+    """Per month of the view: its versions, the current ones, and the approved GMV among those."""
+    approved = F.when(F.col("is_current") & is_approved(), F.col("item_gmv"))
+    return view.groupBy("reference_month").agg(
+        F.count("*").alias("versions"),
+        F.count_if("is_current").alias("current_versions"),
+        total(approved).alias("approved_gmv"),
+    )
+
+
 def _define(name: str, table: Table) -> None:
     spark = table.spark
     if spark.catalog.tableExists(name):
@@ -82,13 +96,20 @@ def _define(name: str, table: Table) -> None:
         location = json.loads(description).get("location")
         if location is None or not files.same_place(spark, location, table.path):
             raise ValueError(f"{name} already exists and is not the table at {table.path}")
-    else:
+        if dict(spark.table(name).dtypes) != table.schema:
+            spark.sql(f"DROP TABLE {name}")
+    names = {name, *table.settings.get("published_as", ())}
+    table.settings.update({"published_as": sorted(names)})
+    # Spark reads this setting when a table is created, and stores it with the table.
+    before = spark.conf.get(_CATALOG_PARTITIONS)
+    spark.conf.set(_CATALOG_PARTITIONS, "false")
+    try:
         spark.sql(
-            f"CREATE TABLE {name} ({ddl(table.schema)}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.schema)}) USING parquet "
             f"PARTITIONED BY ({', '.join(table.partition_by)}) LOCATION {_quoted(table.path)}"
         )
-    if table.exists():
-        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+    finally:
+        spark.conf.set(_CATALOG_PARTITIONS, before)
 
 
 def _can_be_analysed(tables: Mapping[str, Table]) -> bool:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.days import ONE_DAY
-from tillbook.functions.changes import BOOKING_ATTRIBUTES
+from tillbook.functions.changes import BOOKING_ATTRIBUTES, change_hash
 from tillbook.functions.money import gmv
 from tillbook.operators.joins import join_summary
 from tillbook.operators.spans import DAYS
@@ -20,6 +21,8 @@ from tillbook.plans.history import HistoryTable
 from tillbook.plans.layouts import BOOKED_PURCHASE
 from tillbook.plans.replay import BOOKED_VIEW
 from tillbook.sources.feeds import Events
+from tillbook.sources.settings import Settings
+from tillbook.sources.tables import agree_on_ids
 from tillbook.sources.workspace import Scratch, materialize
 
 
@@ -28,22 +31,30 @@ class EventHistory:
 
     To track more from some day on, open the same path with the wider list and `extend` from that
     day. Added columns read as null in older versions, whose files are not rewritten.
+
+    The table remembers which list applies from which day, and the day on which it ends. Without
+    `tracked` those lists are used, and arguments that contradict them are refused.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, tracked: Sequence[str] = BOOKING_ATTRIBUTES
+        self, spark: SparkSession, path: str, tracked: Sequence[str] | None = None
     ) -> None:
-        self.tracked = tracked
-        self.view = StateView(*dict.fromkeys([*BOOKED_VIEW.attributes, *tracked]))
-        self.table = HistoryTable(spark, path, {**BOOKED_PURCHASE, **self.view.schema}, tracked)
+        self._spark, self._path = spark, path
+        self._asked = list(tracked) if tracked else None
+        stored = Settings(spark, path).get("tracked")
+        self._open(stored or {str(date.min): self._asked or list(BOOKING_ATTRIBUTES)})
 
     def rebuild(self, events: Events, through: date | None = None) -> None:
         """Replace the table by the history of all events dated through a day.
 
-        The earlier history stays readable until the new one has been computed.
+        A given `tracked` list applies to all days. The earlier history stays readable until the new
+        one has been computed.
         """
-        versions = self._versions(daily_timeline(events, self.view, end=through))
-        self.table.reset(versions, through)
+        events = agree_on_ids(events, [self.table])
+        if self._asked:
+            self._open({str(date.min): self._asked})
+        self.table.reset(self._versions(daily_timeline(events, self.view, end=through)), through)
+        self.table.settings.update({"tracked": self._lists, "through": str(through or date.max)})
 
     def extend(self, events: Events, since: date, through: date | None = None) -> None:
         """Merge in the days from `since` on.
@@ -51,10 +62,21 @@ class EventHistory:
         The first of them is compared with the day before as the events show it, not with the
         stored hash, so a newly tracked attribute opens a version only when it really changes.
         """
+        end = self._end()
+        if end is not None and since - ONE_DAY > end:
+            raise ValueError(f"the history ends on {end}; starting on {since} would leave a gap")
+        if self._asked and not set(self._asked) >= set(self.tracked):
+            raise ValueError(f"the history tracks {self.tracked}; only a rebuild can track less")
+        events = agree_on_ids(events, [self.table])
+        if self._asked and set(self._asked) != set(self.tracked):
+            earlier = {start: names for start, names in self._lists.items() if start < str(since)}
+            self._open({**earlier, str(since): self._asked})
+        self.table.settings.update({"tracked": self._lists})
         spans = daily_timeline(events, self.view, since - ONE_DAY, through)
         with Scratch(self.table.spark) as scratch:
             versions = scratch.keep(self._versions(spans).where(F.col("valid_from") >= since))
             self.table.merge(versions, since, through)
+        self.table.settings.update({"through": str(max(through or date.max, end or date.min))})
 
     def repair(self, events: Events, landed_after: date, through: date | None = None) -> DataFrame:
         """Fold the events that landed after `landed_after` into a history that ends on `through`.
@@ -62,7 +84,12 @@ class EventHistory:
         Only their purchases are replayed. Returns the versions that were inserted, deleted, or
         updated in a tracked value or their end, with the new values, or the old ones if deleted.
         """
-        self.table.recover()
+        end = self._end() or through
+        if through not in (None, end):
+            raise ValueError(f"the history ends on {end}, not on {through}")
+        if self._asked and set(self._asked) != set(self.tracked):
+            raise ValueError(f"the history tracks {self.tracked}; a repair cannot change that")
+        events, through = agree_on_ids(events, [self.table]), end
         stacked = self.view.stack(events, through).withColumn(DAYS.step, F.col("transaction_date"))
         with Scratch(self.table.spark) as scratch:
             late = stacked.where(F.col("landing_date") > landed_after).select("purchase_id")
@@ -82,5 +109,29 @@ class EventHistory:
             *(F.coalesce("new", "old")[name].alias(name) for name in reported),
         )
 
+    def _open(self, lists: Mapping[str, Sequence[str]]) -> None:
+        """Use these ever wider lists of tracked attributes, each from the day that is its key."""
+        self._lists = lists
+        self.tracked = lists[max(lists)]
+        self.view = StateView(*dict.fromkeys([*BOOKED_VIEW.attributes, *self.tracked]))
+        schema = {**BOOKED_PURCHASE, **self.view.schema}
+        self.table = HistoryTable(self._spark, self._path, schema, self.tracked)
+
+    def _end(self) -> date | None:
+        through = self.table.settings.get("through")
+        return date.fromisoformat(through) if through else None
+
     def _versions(self, spans: DataFrame) -> DataFrame:
-        return gap_free_versions(spans, self.tracked).withColumn("item_gmv", gmv())
+        """Each version has the columns and the hash of the list that applies on its first day."""
+        starts = sorted(self._lists)
+        wider = {date.fromisoformat(start): self._lists[start] for start in starts[1:]}
+        versions = gap_free_versions(spans, self._lists[starts[0]], wider)
+        versions = versions.withColumns({"item_gmv": gmv(), "hash_diff": F.lit(None)})
+        for start, end in reversed(list(pairwise(starts))):
+            names, later = self._lists[start], F.col("valid_from") >= date.fromisoformat(end)
+            unknown = set(self.view.attributes) - {*BOOKED_VIEW.attributes, *names}
+            hashed = F.when(later, F.col("hash_diff")).otherwise(change_hash(names))
+            versions = versions.withColumns(
+                {"hash_diff": hashed, **{name: F.when(later, F.col(name)) for name in unknown}}
+            )
+        return versions

@@ -4,14 +4,18 @@ from tillbook.sources.sql_parts import (
     BOOKING,
     DAY_BY_DAY,
     EVENT_DAYS,
+    EVERY_DAY_ONCE,
     EVERYTHING,
+    FINAL_SNAPSHOT,
     FOREVER,
     USABLE_EVENTS,
     YEAR_TO_DATE,
+    amount,
     days_between,
     differs_from_day_before,
     gap_free_history,
     listed_days,
+    load_by_load,
     sha256_of,
     snapshots_at,
     snapshots_on,
@@ -30,13 +34,13 @@ _WIDE = f"{_TEXT_KEY}, {_WIDE_VALUES}"
 _BACKFILL_DAYS = days_between("DATE '2023-01-20'", "DATE '2023-02-28'")
 
 
-def close_only_history(run_order: str) -> str:
+def close_only_history(run_order: str, runs: str = "snapshots") -> str:
     """`history`: each version lasts until a run sees other values; the run after that inserts."""
     return f"""
 runs AS (
     SELECT *, row_number() OVER in_turn AS turn,
            {texts(BOOKING)} <> lag({texts(BOOKING)}) OVER in_turn AS changed
-    FROM snapshots WINDOW in_turn AS (PARTITION BY purchase_id ORDER BY {run_order})),
+    FROM {runs} WINDOW in_turn AS (PARTITION BY purchase_id ORDER BY {run_order})),
 candidates AS MATERIALIZED (
     SELECT *, min(if(changed, {{turn: turn, day: day}}, NULL)) OVER (
         PARTITION BY purchase_id ORDER BY turn DESC
@@ -118,13 +122,27 @@ SELECT request_id, job_name, NULL, 'malformed' FROM bounded
 WHERE first_day IS NULL OR last_day IS NULL
 """
 
-REPLAY_REQUESTED_RUNS = f"""
-WITH writes AS MATERIALIZED (
+
+def _requested_loads(job_name: str) -> str:
+    return f"""
     SELECT request_id, processing_date AS day, submitted_at::DATE - 1 AS known_through,
            row_number() OVER (ORDER BY submitted_at, request_id, processing_date) AS turn
     FROM ({RUN_DATES}) JOIN run_requests USING (request_id, job_name)
-    WHERE job_name = 'replay' AND outcome = 'ok'),
-{snapshots_at("SELECT DISTINCT day, known_through FROM writes")},
+    WHERE job_name = '{job_name}' AND outcome = 'ok'"""
+
+
+_REQUESTED_SNAPSHOTS = f"""writes AS MATERIALIZED ({_requested_loads("replay")}),
+{snapshots_at("SELECT DISTINCT day, known_through FROM writes")}"""
+
+REPLAY_REQUESTED_HISTORY = f"""
+WITH RECURSIVE {_REQUESTED_SNAPSHOTS},
+seen AS (SELECT * RENAME (turn AS nth) FROM snapshots JOIN writes USING (day, known_through)),
+{close_only_history("nth", "seen")}
+SELECT request_id, {_BOOKED}, valid_from, valid_to, is_current FROM history
+"""
+
+REPLAY_REQUESTED_RUNS = f"""
+WITH {_REQUESTED_SNAPSHOTS},
 written AS MATERIALIZED (
     SELECT turn, day, request_id, count(purchase_id) AS purchases,
            coalesce(sum(item_gmv), 0) AS snapshot_gmv
@@ -176,6 +194,76 @@ SELECT day AS processing_date,
 FROM landing_days LEFT JOIN daily_states USING (day) GROUP BY day
 """
 
+INCREMENTAL_REQUESTED_RUNS = f"""
+WITH RECURSIVE asked AS MATERIALIZED ({_requested_loads("incremental")}),
+{load_by_load("SELECT day AS landing_date, turn FROM asked")}
+SELECT request_id, processing_date, {_WIDE}, transaction_date AS valid_from, next_date AS valid_to,
+       is_current
+FROM history JOIN asked USING (turn)
+"""
+
+
+def _versions_from(arrived: str) -> str:
+    return f"""WITH RECURSIVE {load_by_load(EVERY_DAY_ONCE, arrived)}
+    SELECT *, {texts((*EVERYTHING, "transaction_date"))} AS compared FROM history"""
+
+
+_ON_TIME = """landing_date <> DATE '2023-07-10'
+    AND (landing_date <> DATE '2023-06-20' OR i_recency IS NULL)"""
+
+INCREMENTAL_CATCH_UP = f"""
+SELECT {_TEXT_KEY}, processing_date, if(count(*) OVER same = 2, 'update', alone) AS action,
+       transaction_date, {_WIDE_VALUES}
+FROM (SELECT *, 'delete' AS alone FROM ({_versions_from(_ON_TIME)})
+      UNION ALL SELECT *, 'insert' FROM ({_versions_from("true")}))
+WINDOW same AS (PARTITION BY purchase_id, processing_date)
+QUALIFY alone = max(alone) OVER same
+    AND count(*) OVER (PARTITION BY purchase_id, processing_date, compared) = 1
+"""
+
+BUYER_ERASURE = f"""
+WITH RECURSIVE {DAY_BY_DAY},
+kept AS (
+    SELECT 'history' AS stored_in, * FROM history
+    UNION ALL BY NAME
+    SELECT 'snapshot' AS stored_in, day AS processing_date, * FROM daily_states
+    WHERE transaction_date = day)
+SELECT stored_in, processing_date, {_TEXT_KEY}, transaction_date, {_WIDE_VALUES}
+FROM (SELECT * REPLACE (
+          if(buyer_id IN (SELECT buyer_id FROM erasure_requests), NULL, buyer_id) AS buyer_id)
+      FROM kept)
+"""
+
+PUBLISHED_HISTORY_READS = f"""
+WITH RECURSIVE {DAY_BY_DAY}
+SELECT stage, date_trunc('month', transaction_date)::DATE AS reference_month, count(*) AS versions,
+       count(*) FILTER (stands) AS current_versions,
+       coalesce(sum(item_gmv) FILTER (stands AND purchase_status = 'APROVADA'), 0) AS approved_gmv
+FROM (
+    SELECT *, is_current OR closed_on > through AS stands FROM history
+    JOIN (VALUES ('published', DATE '2023-06-30'), ('loaded', {FOREVER}),
+                 ('rolled_back', DATE '2023-07-15')) stages(stage, through)
+    ON processing_date <= through)
+GROUP BY ALL
+"""
+
+CONSOLIDATED_PURCHASES = f"""
+WITH {FINAL_SNAPSHOT},
+exported AS (
+    SELECT DISTINCT ON (purchase_id) * FROM purchase WHERE purchase_id IS NOT NULL
+    ORDER BY ALL DESC NULLS LAST),
+items AS (
+    SELECT DISTINCT ON (prod_item_id, prod_item_partition) * FROM product_item
+    ORDER BY ALL DESC NULLS LAST)
+SELECT 'feed' AS source, {_PARTIES}, product_id, subsidiary, order_date::DATE AS order_date,
+       release_date::DATE AS release_date, item_quantity, unit_price, item_gmv
+FROM snapshots
+UNION ALL
+SELECT 'export', {_PARTIES}, product_id, NULL, order_date, release_date, puritem_quantity,
+       purchase_value, {amount("puritem_quantity", "purchase_value")}
+FROM exported LEFT JOIN items USING (prod_item_id, prod_item_partition)
+"""
+
 HISTORY_ANALYSIS_VIEW = f"""
 SELECT row_number() OVER (
            PARTITION BY purchase_id, transaction_date ORDER BY processing_date DESC

@@ -22,9 +22,10 @@ BOOKKEEPING = {
     "processing_date": "date",
     "closed_on": "date",
     "created_at": "timestamp",
+    "request_id": "bigint",
     "period": "date",
 }
-_STAMPS = ("hash_diff", "created_at")
+_STAMPS = ("hash_diff", "created_at", "request_id")
 # What two loads of the same version need not agree on, or what follows from its other columns.
 _NOT_COMPARED = ("valid_to", "is_current", "closed_on", "period", *_STAMPS)
 # Every task may leave a file in each of this many partitions. For more, a shuffle is cheaper.
@@ -64,9 +65,11 @@ class HistoryTable(Table):
 
     def current_before(self, day: date) -> DataFrame:
         """The versions that were current before `day` was loaded, even if it has been since."""
+        self._require_order_from(day)
         still_current = self.periods(current=True, through=day - ONE_DAY)
         closed_since = self.periods(current=False, since=day)
-        return self._before(day, still_current | closed_since).where("is_current")
+        versions = self._before(day, still_current | closed_since).where("is_current")
+        return versions.withColumn("period", month_start("processing_date"))
 
     def valid_on(self, day: date) -> DataFrame:
         """The versions whose validity interval holds `day`."""
@@ -86,6 +89,17 @@ class HistoryTable(Table):
         closed = stored.selectExpr("'close' AS action", "closed_on AS load_day", "*")
         return inserted.unionByName(closed).where(days.covers("load_day")).drop("period")
 
+    def last_load_since(self, day: date) -> date | None:
+        """The last day that opened a version, unless it lies before `day`."""
+        recent = self.read(self.periods(current=True, since=day.replace(day=1)))
+        since = recent.where(F.col("processing_date") >= day)
+        return since.agg(F.max("processing_date")).first()[0]
+
+    def holds(self, versions: DataFrame, days: DayRange) -> bool:
+        """Whether `versions` are those that the stored loads of `days` opened."""
+        stored = self.read(self._changed_since(days.start)).where(days.covers("processing_date"))
+        return _fingerprint(stored) == _fingerprint(self.filed(versions))
+
     def filed(self, versions: DataFrame, through: date | None = None) -> DataFrame:
         """`versions` in the table's layout, with the period they belong in after a load."""
         closed_period = F.least(F.last_day("closed_on"), F.lit(through).cast("date"))
@@ -99,12 +113,19 @@ class HistoryTable(Table):
         self.recover()
         self.replace(self._stamped(self.gathered(self.filed(versions, through))), self.partitions())
 
-    def merge(self, versions: DataFrame, since: date, through: date | None = None) -> None:
+    def merge(
+        self,
+        versions: DataFrame,
+        since: date,
+        through: date | None = None,
+        superseded: DataFrame | None = None,
+    ) -> None:
         """Add the linked `versions` of some load days and close the ones that they supersede.
 
         Closing and inserting are one write. Repeating a merge writes nothing, and merging other
         versions for the same days takes the earlier merge back first. That is refused once later
-        days have been built on it. `versions` is read more than once.
+        days have been built on it. `versions` is read more than once. A caller that has fetched the
+        `superseded` versions already can pass their `period`, which saves a scan of the table.
         """
         self.recover()
         if not self.partitions():
@@ -112,27 +133,32 @@ class HistoryTable(Table):
             return
         versions = self.filed(versions, through)
         days = DayRange(since, through or date.max)
-        last_load = self._last_load_since(since)
+        last_load = self.last_load_since(since)
         if last_load is not None:
-            if self._holds(versions, days):
+            if self.holds(versions, days):
                 return
             if last_load > days.end:
                 raise LaterDaysLoaded(
                     f"the events of {since} to {through} differ from those that later days were "
                     f"built on; run again through {last_load}, or roll the history back first"
                 )
-        superseded = self.current().join(versions, "purchase_id", "left_semi")
-        scope = self._changed_since(since) | self.partitions_of(superseded)
+        if superseded is None:
+            superseded = self.current().join(versions, "purchase_id", "left_semi")
+        scope = self.partitions_of(superseded.selectExpr("true AS is_current", "period"))
+        scope |= self._changed_since(since)
         stored = close_superseded(self._before(since, scope), versions)
         self.revise(self.filed(stored, through).unionByName(versions), scope)
 
     def roll_back(self, day: date) -> None:
         """Restore the table to how it was after `day` was loaded, from its own rows alone."""
         self.recover()
-        if self._last_load_since(day + ONE_DAY) is not None:
+        self._require_order_from(day + ONE_DAY)
+        if self.last_load_since(day + ONE_DAY) is not None:
             # Versions that stay closed are filed under `day`, beside any that are there already.
             scope = self._changed_since(day)
             self.rewrite(self.filed(self._before(day + ONE_DAY, scope), day), scope)
+        if self.settings.get("through", "") > str(day):
+            self.settings.update({"through": str(day)})
 
     def correct(self, wrong: DataFrame, right: DataFrame) -> None:
         """Swap stored versions for others, rewriting only the partitions that hold either."""
@@ -165,16 +191,13 @@ class HistoryTable(Table):
         closed = self.periods(current=False, since=day)
         return closed | self.periods(current=True, since=date.min if closed else day.replace(day=1))
 
-    def _last_load_since(self, day: date) -> date | None:
-        """The last day that opened a version, unless it lies before `day`."""
-        recent = self.read(self.periods(current=True, since=day.replace(day=1)))
-        since = recent.where(F.col("processing_date") >= day)
-        return since.agg(F.max("processing_date")).first()[0]
-
-    def _holds(self, versions: DataFrame, days: DayRange) -> bool:
-        """Whether `versions` are those that the stored loads of `days` opened."""
-        stored = self.read(self._changed_since(days.start)).where(days.covers("processing_date"))
-        return _fingerprint(stored) == _fingerprint(versions)
+    def _require_order_from(self, day: date) -> None:
+        unordered_through = self.settings.get("unordered_through", "")
+        if str(day) <= unordered_through:
+            raise LaterDaysLoaded(
+                f"the days through {unordered_through} were loaded in the order of requests, so "
+                "there is no earlier state to return to; load them in order into a new folder"
+            )
 
 
 def _fingerprint(versions: DataFrame) -> Row:

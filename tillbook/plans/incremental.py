@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.days import ONE_DAY, DayRange
@@ -35,9 +35,10 @@ class IncrementalJob(LoadJob):
 
     Versions are valid from their transaction_date, which a late event can move backwards. With
     `dated_by_arrival` they are valid from their landing day instead, so that no interval is ever
-    empty or inverted.
+    empty or inverted. The history remembers that choice, and refuses the other one.
     """
 
+    name = "incremental"
     snapshot_schema = {"processing_date": "date", **_DATED_PURCHASE}
     version_schema = _DATED_PURCHASE
     tracked = ALL_ATTRIBUTES
@@ -49,14 +50,37 @@ class IncrementalJob(LoadJob):
         spark: SparkSession,
         root: str,
         outputs: Iterable[Output] = Output,
-        dated_by_arrival: bool = False,
+        dated_by_arrival: bool | None = None,
     ) -> None:
         super().__init__(spark, root, outputs)
-        self.dated_by_arrival = dated_by_arrival
-
-    def run_from_folders(self, input_root: str, days: DayRange, text_ids: bool = False) -> None:
-        """Load `days` from their day folders under `input_root`."""
-        self.run(DayFolders(self.spark, input_root).read_events(days, text_ids), days)
+        stored = self.history.settings.get("dated_by_arrival")
+        if None not in (stored, dated_by_arrival) and stored != dated_by_arrival:
+            raise ValueError(f"{self.history.path} was loaded with dated_by_arrival={stored}")
+        self.dated_by_arrival = bool(stored or dated_by_arrival)
+
+    def run_from_folders(self, input_root: str, days: DayRange) -> None:
+        """Load `days` from their day folders under `input_root`, as `catch_up` does."""
+        self.catch_up(DayFolders(self.spark, input_root).read_events, days)
+
+    def catch_up(self, read: Callable[[DayRange], Events], days: DayRange) -> None:
+        """Load `days`, and all later days again if they were built on other versions.
+
+        So a skipped or changed past day can simply be asked for, and the tables end as if every day
+        had been loaded in order. `read` supplies the events of any days.
+        """
+        events, last_run = read(days), self.runs.latest()
+        last_day = self._last_loaded_after(days.end)
+        if last_day is None:
+            self.run(events, days)
+            return
+        # A stopped catch-up may have corrected the history, but not yet the other tables.
+        stopped = last_run is not None and not self.runs.is_complete(last_run)
+        versions = self.versions(self._spans(self.admit(events), days))
+        if not stopped and self.history.holds(versions, days):
+            self.run(events, days)
+        else:
+            onward = DayRange(days.start, last_day)
+            _Reload(self.spark, self.root, self.outputs).run(read(onward), onward)
 
     def with_missed_days(self, days: DayRange) -> DayRange:
         """`days`, reaching back over any nights that were skipped and a run that was stopped."""
@@ -74,34 +98,55 @@ class IncrementalJob(LoadJob):
         for table in (self.snapshots, self.closings):
             table.empty(table.partitions_for(later for later in table.days() if later > day))
 
+    def versions(self, spans: DataFrame) -> DataFrame:
+        """The spans that open a version, as rows of the history."""
+        validity = _BY_ARRIVAL if self.dated_by_arrival else _BY_BUSINESS_DAY
+        return spans.where("is_version").selectExpr(
+            "*",
+            f"{DAYS.step} AS processing_date",
+            f"{validity.step} AS valid_from",
+            f"{validity.until} AS valid_to",
+            "closed_on IS NULL AS is_current",
+        )
+
+    def store_snapshots(self, states: DataFrame, days: Iterable[date] = ()) -> None:
+        """Replace the snapshots of the days that `states` are dated, and empty the other `days`."""
+        rows = select_as(states, _DATED_PURCHASE)
+        rows = self.snapshots.gathered(rows.selectExpr("*", "transaction_date AS processing_date"))
+        with spread_writing(self.spark):
+            self.snapshots.replace(rows, self.snapshots.partitions_for(days))
+
+    def _last_loaded_after(self, day: date) -> date | None:
+        self.history.recover()
+        closed = [each for each in self.closings.days() if each > day]
+        if not closed and self.closings.exists():
+            return None
+        last = self.closings.last_filled_day() or self.history.last_load_since(day)
+        return last if last and last > day else None
+
     def _spans(self, events: Events, days: DayRange) -> DataFrame:
         updates = daily_updates(filter_events(events, days.covers("landing_date")))
         spans = overlay(updates, self.history.current_before(days.start))
         return spans.withColumn("item_gmv", gmv_or_zero())
 
-    def _write_snapshots(self, spans: DataFrame, run: Run) -> None:
+    def _snapshot_rows(self, spans: DataFrame, days: DayRange) -> DataFrame:
         dated = F.col("transaction_date")
         outside_span = (dated < F.col(DAYS.step)) | (dated >= F.col(DAYS.until))
         updated = spans.where(~outside_span.eqNullSafe(True))
         # An event that landed ahead of its date shows on that date even if nothing lands then.
-        resting = self.history.current_before(run.days.start).join(
+        resting = self.history.current_before(days.start).join(
             select_as(spans, WIDE_PURCHASE), "purchase_id", "left_anti"
         )
         rows = select_as(updated, _DATED_PURCHASE).union(select_as(resting, _DATED_PURCHASE))
-        rows = rows.where(run.days.covers("transaction_date")).withColumn("processing_date", dated)
-        with spread_writing(self.spark):
-            self.snapshots.replace(self.snapshots.gathered(rows))
+        return rows.where(days.covers("transaction_date"))
+
+    def _write_snapshots(self, spans: DataFrame, run: Run) -> None:
+        self.store_snapshots(self._snapshot_rows(spans, run.days))
 
     def _write_history(self, spans: DataFrame, run: Run) -> None:
-        validity = _BY_ARRIVAL if self.dated_by_arrival else _BY_BUSINESS_DAY
-        versions = spans.where("is_version").selectExpr(
-            "*",
-            f"{DAYS.step} AS processing_date",
-            f"{validity.step} AS valid_from",
-            f"{validity.until} AS valid_to",
-            "closed_on IS NULL AS is_current",
-        )
-        self.history.merge(versions, run.days.start, run.days.end)
+        self.history.settings.update({"dated_by_arrival": self.dated_by_arrival})
+        superseded = spans.where("period IS NOT NULL AND closed_on IS NOT NULL")
+        self.history.merge(self.versions(spans), run.days.start, run.days.end, superseded)
 
     def _write_closings(self, spans: DataFrame, run: Run) -> None:
         # All stored purchases open the balance; the first span of an updated one takes it back.
@@ -109,11 +154,22 @@ class IncrementalJob(LoadJob):
         opening = self.history.current_before(run.days.start).select(
             *booked, F.lit(run.days.start).alias(DAYS.step)
         )
-        counted = (
-            spans.select(*booked, DAYS.step, DAYS.until)
-            .unionByName(opening, allowMissingColumns=True)
-            .withColumn("reference_month", month_start("transaction_date"))
+        counted = spans.select(*booked, DAYS.step, DAYS.until).unionByName(
+            opening, allowMissingColumns=True
         )
-        groups, sums = ["reference_month", "subsidiary"], {"monthly_gmv": F.col("item_gmv")}
-        closings = balances(counted, DAYS, F.lit(run.days.end), groups, sums).where("members > 0")
-        self.store_closings(closings.withColumnRenamed(DAYS.step, "as_of_date"), list(run.days))
+        closings = monthly_balances(counted, F.lit(run.days.end))
+        self.store_closings(closings.withColumnRenamed(DAYS.step, "as_of_date"), run.days)
+
+
+class _Reload(IncrementalJob):
+    """A run over days whose stored rows are known to be wrong, so that none of them may stay."""
+
+    def _write_snapshots(self, spans: DataFrame, run: Run) -> None:
+        self.store_snapshots(self._snapshot_rows(spans, run.days), run.days)
+
+
+def monthly_balances(spans: DataFrame, last: Column) -> DataFrame:
+    """The `monthly_gmv` per subsidiary at each step through the `last`, each purchase once."""
+    counted = spans.withColumn("reference_month", month_start("transaction_date"))
+    groups, sums = ["reference_month", "subsidiary"], {"monthly_gmv": F.col("item_gmv")}
+    return balances(counted, DAYS, last, groups, sums).where("members > 0")

@@ -50,3 +50,18 @@ FACT_PURCHASE = {
     "unit_price": PRICE,
     "item_gmv": PRICE,
 }
+
+# A purchase of any year. Equal ids in different sources are different purchases.
+CONSOLIDATED_PURCHASE = {
+    "source": "string",
+    "purchase_id": "bigint",
+    "buyer_id": "bigint",
+    "producer_id": "bigint",
+    "product_id": "bigint",
+    "subsidiary": "string",
+    "order_date": "date",
+    "release_date": "date",
+    "item_quantity": "int",
+    "unit_price": PRICE,
+    "item_gmv": AMOUNT,
+}

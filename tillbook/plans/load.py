@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 from enum import Enum
 from functools import partial
@@ -19,7 +19,8 @@ from tillbook.session import concurrently
 from tillbook.sources.feeds import Events
 from tillbook.sources.run_log import Run, RunLog
 from tillbook.sources.schemas import Schema
-from tillbook.sources.tables import Table
+from tillbook.sources.settings import Settings
+from tillbook.sources.tables import Table, agree_on_ids
 from tillbook.sources.workspace import Scratch
 
 log = logging.getLogger(__name__)
@@ -41,6 +42,7 @@ class LoadJob(ABC):
     with the same days. `outputs` narrows the job to some of its tables.
     """
 
+    name: str
     snapshot_schema: Schema
     version_schema: Schema
     # The attributes whose change ends a version.
@@ -52,6 +54,9 @@ class LoadJob(ABC):
         self.spark = spark
         self.root = root
         self.outputs = frozenset(outputs)
+        self.settings = Settings(spark, root)
+        if (owner := self.settings.get("job", self.name)) != self.name:
+            raise ValueError(f"{root} holds the tables of the {owner} job, not the {self.name} job")
         self.runs = RunLog(spark, f"{root}/runs")
         self.snapshots = Table(
             spark, f"{root}/snapshots", self.snapshot_schema, ["transaction_date"]
@@ -70,6 +75,11 @@ class LoadJob(ABC):
         }
         return {output.value: table for output, table in tables.items() if output in self.outputs}
 
+    def admit(self, events: Events) -> Events:
+        """Get the tables ready for `events`, and return those with ids of the tables' types."""
+        self.settings.update({"job": self.name})
+        return agree_on_ids(events, self.tables().values())
+
     def run(self, events: Events, days: DayRange) -> None:
         """Load `days`, creating whatever tables are missing."""
         for output in self.steps(events, days):
@@ -83,18 +93,17 @@ class LoadJob(ABC):
             Output.CLOSINGS: self._write_closings,
         }
         with self.runs.running(days) as run, Scratch(self.spark) as scratch:
-            self.history.recover()
-            spans = self._spans(events, days)
-            if len(self.outputs) > 1 or self.history.exists():
+            spans = self._spans(self.admit(events), days)
+            if len(self.outputs) > 1 or self.history.partitions():
                 spans = scratch.keep(spans)
             for phase in self.phases:
                 due = [output for output in phase if output in self.outputs]
                 concurrently(self.spark, (partial(writers[output], spans, run) for output in due))
                 yield from due
 
-    def store_closings(self, closings: DataFrame, days: Collection[date]) -> None:
-        """Replace the closings of `days`. Each is small and gets a single file."""
-        writers = min(len(days), self.spark.sparkContext.defaultParallelism)
+    def store_closings(self, closings: DataFrame, days: Iterable[date]) -> None:
+        """Replace these closings, and empty the others of `days`. Each gets a single file."""
+        writers = self.spark.sparkContext.defaultParallelism
         stamped = closings.withColumn("created_at", F.current_timestamp())
         self.closings.replace(
             stamped.repartition(writers, "as_of_date"), self.closings.partitions_for(days)

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from tillbook.days import ONE_DAY, DayRange
 from tillbook.functions.changes import BOOKING_ATTRIBUTES
-from tillbook.plans import catalog, reports, requests, states
+from tillbook.plans import catalog, reports, requests, schedule, states
+from tillbook.plans.consolidation import Consolidation
+from tillbook.plans.erasure import erase_buyers
 from tillbook.plans.event_history import EventHistory
 from tillbook.plans.facts import FactTable
 from tillbook.plans.history import HistoryTable
@@ -24,15 +26,22 @@ from tillbook.plans.layouts import BOOKED_PURCHASE, CLOSING, VALIDITY, WIDE_PURC
 from tillbook.plans.load import Output
 from tillbook.plans.replay import ReplayJob, daily_snapshots
 from tillbook.sources.bronze import DayFolders
-from tillbook.sources.exports import read_events, read_run_requests
-from tillbook.sources.feeds import Events, filter_events, landing_span
-from tillbook.sources.workspace import new_folder
+from tillbook.sources.exports import (
+    read_erasure_requests,
+    read_events,
+    read_run_requests,
+    read_sales,
+)
+from tillbook.sources.feeds import ITEM, Events, filter_events, landing_span
+from tillbook.sources.workspace import materialize, new_folder
 
 LOAD_DAY = date(2023, 7, 15)
 BACKFILL_DAYS = DayRange(date(2023, 1, 20), date(2023, 2, 28))
 YEAR_TO_DATE = DayRange(date(2023, 1, 1), date(2023, 7, 31))
 HALF_YEAR_END = date(2023, 6, 30)
 WIDER_TRACKING_START = date(2023, 5, 1)
+ITEMLESS_DAY = date(2023, 6, 20)
+SKIPPED_DAY = date(2023, 7, 10)
 
 
 def replay_daily_load(spark: SparkSession, data_dir: str, day: date = LOAD_DAY) -> DataFrame:
@@ -75,9 +84,16 @@ def replay_requested_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.partition_summary(job, log)
 
 
+def replay_requested_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history that the scheduler's replay requests leave, reruns and backfills included."""
+    job = ReplayJob(spark, new_folder(spark, "replay"), [Output.HISTORY])
+    requests.run_requests(job, read_events(spark, data_dir), read_run_requests(spark, data_dir))
+    return job.history.read().select("request_id", *BOOKED_PURCHASE, *VALIDITY).drop("item_gmv")
+
+
 def run_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that each job start asks for, or why its arguments are refused."""
-    days = requests.requested_days(read_run_requests(spark, data_dir))
+    days = schedule.requested_days(read_run_requests(spark, data_dir))
     return days.select("request_id", "job_name", "processing_date", "outcome")
 
 
@@ -87,7 +103,7 @@ def snapshot_rerun(spark: SparkSession, data_dir: str, day: date = LOAD_DAY - ON
     outputs = [Output.SNAPSHOTS, Output.CLOSINGS]
     nightly = ReplayJob(spark, root, outputs, as_landed=True)
     nightly.run(events, DayRange(day - ONE_DAY, day + ONE_DAY))
-    rerun = ReplayJob(spark, root, outputs)
+    rerun = ReplayJob(spark, root, outputs, count_later_days=True)
     rerun.run(events, DayRange.single(day))
     return rerun.snapshots.read()
 
@@ -150,6 +166,76 @@ def incremental_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_tally(job, days)
 
 
+def incremental_requested_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history that the scheduler's incremental requests leave, with their gaps and reruns."""
+    job = IncrementalJob(spark, new_folder(spark, "incremental"))
+    log = read_run_requests(spark, data_dir)
+    requests.run_incremental_requests(job, read_events(spark, data_dir), log)
+    versions = job.history.read().select("request_id", "processing_date", *WIDE_PURCHASE, *VALIDITY)
+    return versions.drop("item_gmv")
+
+
+def incremental_catch_up(
+    spark: SparkSession, data_dir: str, itemless: date = ITEMLESS_DAY, skipped: date = SKIPPED_DAY
+) -> DataFrame:
+    """Load a day whose items came late and a day that was skipped, and list what this corrects."""
+    events, landed = read_events(spark, data_dir), F.col("landing_date")
+    items = events[ITEM].where(landed != itemless)
+    on_time = filter_events({**events, ITEM: items}, landed != skipped)
+    job = IncrementalJob(spark, new_folder(spark, "incremental"))
+    job.run(on_time, _landing_days(events))
+    affected = F.col("processing_date") >= min(itemless, skipped)
+    before = materialize(job.history.read().where(affected))
+    for day in sorted((itemless, skipped)):
+        job.catch_up(lambda _: events, DayRange.single(day))
+    return reports.corrections(before, job.history.read().where(affected))
+
+
+def buyer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the buyers who asked for it, and return the stored history and snapshots."""
+    job = _loaded(spark, data_dir, Output.HISTORY, Output.SNAPSHOTS)
+    erase_buyers(job, read_erasure_requests(spark, data_dir))
+    key, *values = WIDE_PURCHASE
+    columns = ["processing_date", key, "transaction_date", *values]
+    history, snapshots = (
+        table.read().select(F.lit(name).alias("stored_in"), *columns)
+        for name, table in (("history", job.history), ("snapshot", job.snapshots))
+    )
+    return history.unionByName(snapshots).drop("item_gmv")
+
+
+def consolidated_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export of earlier years and the feeds into one table with each purchase once."""
+    consolidation = Consolidation(spark, new_folder(spark, "consolidated"))
+    consolidation.load(read_sales(spark, data_dir), read_events(spark, data_dir))
+    return consolidation.purchases.read()
+
+
+def published_history_reads(
+    spark: SparkSession,
+    data_dir: str,
+    published_on: date = HALF_YEAR_END,
+    rolled_back_to: date = LOAD_DAY,
+) -> DataFrame:
+    """What a view that is published once shows then, after later loads, and after a rollback."""
+    events, database = read_events(spark, data_dir), _new_database()
+    job = IncrementalJob(spark, new_folder(spark, "incremental"), [Output.HISTORY])
+    landed = _landing_days(events)
+
+    def seen(stage: str) -> DataFrame:
+        months = catalog.monthly_versions(catalog.analysis_view(spark, database))
+        return materialize(months.select(F.lit(stage).alias("stage"), "*"))
+
+    job.run(events, DayRange(min(landed.start, published_on), published_on))
+    catalog.publish(job, database)
+    published = seen("published")
+    if landed.end > published_on:
+        job.run(events, DayRange(published_on + ONE_DAY, landed.end))
+    loaded = seen("loaded")
+    job.roll_back(rolled_back_to)
+    return published.unionByName(loaded).unionByName(seen("rolled_back"))
+
+
 def history_analysis_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the incremental history to SQL users and read it through their view."""
     return _published(spark, data_dir).drop("created_at")
@@ -249,9 +335,9 @@ def _replayed(spark: SparkSession, data_dir: str, days: DayRange, *outputs: Outp
     return job
 
 
-def _loaded(spark: SparkSession, data_dir: str, output: Output) -> IncrementalJob:
+def _loaded(spark: SparkSession, data_dir: str, *outputs: Output) -> IncrementalJob:
     events = read_events(spark, data_dir)
-    job = IncrementalJob(spark, new_folder(spark, "incremental"), [output])
+    job = IncrementalJob(spark, new_folder(spark, "incremental"), outputs)
     job.run(events, _landing_days(events))
     return job
 
@@ -262,8 +348,12 @@ def _rebuilt(spark: SparkSession, data_dir: str) -> HistoryTable:
     return history.table
 
 
+def _new_database() -> str:
+    return f"tillbook_{uuid.uuid4().hex}"
+
+
 def _published(spark: SparkSession, data_dir: str) -> DataFrame:
-    database = f"tillbook_{uuid.uuid4().hex}"
+    database = _new_database()
     catalog.publish(_loaded(spark, data_dir, Output.HISTORY), database)
     return catalog.analysis_view(spark, database)
 

@@ -5,6 +5,7 @@ It needs no earlier run and picks up late events by itself, at the price of read
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.days import DayRange
-from tillbook.functions.changes import BOOKING_ATTRIBUTES
+from tillbook.functions.changes import BOOKING_ATTRIBUTES, comparable
 from tillbook.functions.dates import is_one_of, month_start
 from tillbook.functions.money import AMOUNT, gmv, gmv_or_zero
 from tillbook.operators.spans import DAYS, Axis, balances, expand, gather_blocks
@@ -22,10 +23,11 @@ from tillbook.operators.versions import close_only_versions, eventful_runs, undo
 from tillbook.plans.facts import FactTable
 from tillbook.plans.layouts import BOOKED_PURCHASE
 from tillbook.plans.load import LoadJob, Output
+from tillbook.sources import files
 from tillbook.sources.feeds import Events
-from tillbook.sources.files import spread_writing
 from tillbook.sources.run_log import Run
 from tillbook.sources.tables import Table
+from tillbook.sources.workspace import Scratch
 
 BOOKED_VIEW = StateView("buyer_id", "producer_id", *BOOKING_ATTRIBUTES)
 
@@ -35,6 +37,7 @@ SNAPSHOT_TOTALS = {
     "purchases": "bigint",
     "priced": "bigint",
     "gmv": AMOUNT,
+    "stamp": "string",
     "reference_month": "date",
 }
 
@@ -101,10 +104,15 @@ class ReplayJob(LoadJob):
     The closing of a day sums the stored snapshots through that day. With `count_later_days` it
     also counts snapshots of days after the run, that is, everything stored at the time.
 
+    So that a closing need not scan every snapshot ever stored, each has a few rows of `totals`.
+    These count only while they bear the same stamp as the snapshot's folder. Whatever replaces the
+    folder removes its stamp, and the next closing then totals that snapshot again.
+
     With `as_landed`, each day sees only the events that had landed by then. One run thus
     reproduces what a series of nightly runs stored.
     """
 
+    name = "replay"
     snapshot_schema = {"transaction_date": "date", **BOOKED_PURCHASE}
     version_schema = {**snapshot_schema, "opened_by": "int", "closed_by": "int"}
     tracked = BOOKING_ATTRIBUTES
@@ -121,7 +129,6 @@ class ReplayJob(LoadJob):
         super().__init__(spark, root, outputs)
         self.count_later_days = count_later_days
         self.as_landed = as_landed
-        # A few rows per snapshot, so that a closing does not scan every snapshot ever stored.
         self.totals = Table(spark, f"{root}/snapshot_totals", SNAPSHOT_TOTALS, ["reference_month"])
         self.facts = FactTable(spark, root)
 
@@ -135,53 +142,113 @@ class ReplayJob(LoadJob):
 
     def store_snapshots(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Replace the snapshots of `days`; a day without rows is emptied."""
-        with spread_writing(self.spark):
+        with files.spread_writing(self.spark):
             self.snapshots.replace(rows, self.snapshots.partitions_for(days))
 
-    def store_totals(self, totals: DataFrame, days: Collection[date]) -> None:
-        """Replace the stored totals of the snapshots of `days`."""
+    def stamp_snapshots(self, days: Iterable[date], stamp: str) -> None:
+        """Declare that the totals with this stamp describe the stored snapshots of `days`."""
+        for partition in self.snapshots.partitions() & self.snapshots.partitions_for(days):
+            files.touch(self.spark, f"{self.snapshots.path}/{partition}/_{stamp}.stamp")
+
+    def store_totals(self, totals: DataFrame, days: Collection[date], stamp: str | None) -> None:
+        """Replace the totals of `days`. They have no stamp if their snapshots are not stored."""
         self.totals.recover()
         months = self.totals.partitions_for(day.replace(day=1) for day in days)
         other_days = self.totals.read(months).where(~is_one_of("day", days))
-        rows = totals.withColumn("reference_month", month_start("day")).select(*SNAPSHOT_TOTALS)
-        self.totals.rewrite(rows.unionByName(other_days), months)
-
-    def _spans(self, events: Events, days: DayRange) -> DataFrame:
-        return daily_timeline(events, BOOKED_VIEW, days.start, days.end, self.as_landed)
+        rows = totals.withColumns({"stamp": F.lit(stamp), "reference_month": month_start("day")})
+        self.totals.rewrite(rows.select(*SNAPSHOT_TOTALS).unionByName(other_days), months)
 
-    def _write_snapshots(self, spans: DataFrame, run: Run) -> None:
-        self.store_snapshots(snapshots_of(spans, run.days), run.days)
-
-    def _write_history(self, spans: DataFrame, run: Run) -> None:
-        days, number = run.days, F.lit(run.number)
-        scope = self.history.periods(current=True)
-        scope |= self.history.periods(current=False, since=days.start, through=days.end)
-        stored = undo(
-            self.history.read(scope), F.col("opened_by") == number, F.col("closed_by") == number
-        )
-        current = stored.where("is_current").select(
+    def mend_totals(self, but_for: Iterable[date] = ()) -> None:
+        """Take totals anew from the stored snapshots wherever a stopped run has left them apart."""
+        self.totals.recover()
+        skipped, stamps = set(but_for), self.totals.read().select("day", "stamp").distinct()
+        totalled = dict(stamps.collect()) if self.totals.exists() else {}
+        marked = set(files.matching(self.spark, self.snapshots.path, "*/_*.stamp"))
+        stale = {
+            day
+            for day in {*self.snapshots.days(), *filter(totalled.get, totalled)} - skipped
+            if f"transaction_date={day}/_{totalled.get(day)}.stamp" not in marked
+        }
+        if stale:
+            stamp = uuid.uuid4().hex
+            spans = self.snapshots.read_days(stale).selectExpr(
+                "*", f"transaction_date AS {DAYS.step}", f"transaction_date + 1 AS {DAYS.until}"
+            )
+            self.store_totals(snapshot_totals(spans, DAYS, F.lit(max(stale))), stale, stamp)
+            self.stamp_snapshots(stale, stamp)
+
+    def merge_runs(
+        self,
+        runs: DataFrame,
+        number: int,
+        days: DayRange,
+        scope: set[str],
+        purchases: DataFrame | None = None,
+    ) -> None:
+        """Apply the close-only rule to `runs`, in place of any earlier ones with that `number`.
+
+        The partitions in `scope` are rewritten. If `purchases` are named, the runs are theirs
+        alone, and all other versions are copied without being looked at.
+        """
+        own = {name: F.col(name) == number for name in ("opened_by", "closed_by")}
+        stored = undo(self.history.read(scope), *own.values())
+        current, untouched = stored.where("is_current"), stored.where("NOT is_current")
+        if purchases is not None:
+            untouched = untouched.unionByName(current.join(purchases, "purchase_id", "left_anti"))
+            current = current.join(purchases, "purchase_id", "left_semi")
+        current = current.select(
             "purchase_id",
             *BOOKED_VIEW.attributes,
             F.col("valid_from").alias(DAYS.step),
             "opened_by",
             "created_at",
+            "request_id",
         )
-        runs = eventful_runs(spans, days.end).unionByName(current, allowMissingColumns=True)
+        runs = runs.unionByName(current, allowMissingColumns=True)
         versions = close_only_versions(runs, self.tracked).withColumns(
             {
                 "transaction_date": F.col("valid_from"),
                 "item_gmv": gmv(),
-                "opened_by": F.coalesce("opened_by", number),
+                "opened_by": F.coalesce("opened_by", F.lit(number)),
                 "closed_by": F.when(~F.col("is_current"), number),
             }
         )
-        rows = self.history.filed(versions, days.end).unionByName(stored.where("NOT is_current"))
-        self.history.revise(rows, scope)
+        self.history.revise(self.history.filed(versions, days.end).unionByName(untouched), scope)
+
+    def _spans(self, events: Events, days: DayRange) -> DataFrame:
+        return daily_timeline(events, BOOKED_VIEW, days.start, days.end, self.as_landed)
+
+    def _write_snapshots(self, spans: DataFrame, run: Run) -> None:
+        self.store_snapshots(snapshots_of(spans, run.days), run.days)
+        self.stamp_snapshots(run.days, run.marker)
+
+    def _write_history(self, spans: DataFrame, run: Run) -> None:
+        history, days = self.history, run.days
+        scope = history.periods(current=False, since=days.start, through=days.end)
+        if run.attempt > 1 or not history.partitions():
+            # An earlier attempt may have touched any purchase.
+            scope |= history.periods(current=True)
+            self.merge_runs(eventful_runs(spans, days.end), run.number, days, scope)
+            return
+
+        def values(states: DataFrame) -> DataFrame:
+            return states.select("purchase_id", comparable(states, self.tracked).alias("values"))
+
+        with Scratch(self.spark) as scratch:
+            current = history.current()
+            changed = values(spans).join(values(current), ["purchase_id", "values"], "left_anti")
+            changed = scratch.keep(changed.select("purchase_id"))
+            scope |= history.periods(True, since=days.start.replace(day=1), through=days.end)
+            scope |= history.partitions_of(current.join(changed, "purchase_id", "left_semi"))
+            runs = eventful_runs(spans.join(changed, "purchase_id", "left_semi"), days.end)
+            self.merge_runs(runs, run.number, days, scope, changed)
 
     def _write_closings(self, spans: DataFrame, run: Run) -> None:
         days = list(run.days)
         start, end = F.lit(run.days.start), F.lit(run.days.end)
-        self.store_totals(snapshot_totals(spans, DAYS, end), days)
+        self.mend_totals(but_for=days)
+        stamp = run.marker if Output.SNAPSHOTS in self.outputs else None
+        self.store_totals(snapshot_totals(spans, DAYS, end), days, stamp)
 
         counts_from = F.when(F.col("day") <= end, F.greatest("day", start))
         if self.count_later_days:

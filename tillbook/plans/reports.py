@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.days import ONE_DAY, DayRange
+from tillbook.functions.changes import ALL_ATTRIBUTES, comparable
 from tillbook.functions.money import total
+from tillbook.plans.layouts import WIDE_PURCHASE
 from tillbook.plans.load import LoadJob
 from tillbook.sources.tables import Table
 
@@ -82,3 +84,25 @@ def _read_or_say(table: Table) -> DataFrame:
     if not table.exists():
         log.warning("%s does not exist yet; run a load job first", table.path)
     return table.read()
+
+
+def corrections(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The versions of the incremental history that a reload inserted, deleted or updated.
+
+    They have their new values, or the old ones if they were deleted.
+    """
+    key = ["purchase_id", "processing_date"]
+    values = ["transaction_date", *(name for name in WIDE_PURCHASE if name in ALL_ATTRIBUTES)]
+
+    def side(versions: DataFrame, name: str) -> DataFrame:
+        compared = comparable(versions, values).alias("compared")
+        return versions.select(*key, F.struct(compared, *values).alias(name))
+
+    action = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    return (
+        side(before, "old")
+        .join(side(after, "new"), key, "full")
+        .where("NOT old.compared <=> new.compared")
+        .select(*key, action.alias("action"), F.coalesce("new", "old").alias("version"))
+        .select(*key, "action", *(f"version.{name}" for name in values))
+    )

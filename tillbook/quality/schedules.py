@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tillbook.days import DayRange
 from tillbook.operators.joins import broadcast_if_small
-from tillbook.plans.requests import INCREMENTAL_JOB, final_writes, requested_days
+from tillbook.plans.schedule import INCREMENTAL_JOB, REPLAY_JOB, last_loads, requested_loads
 from tillbook.sources.feeds import Events, union_feeds, usable
 
+# The log is scanned in blocks of so many loads, each in a task of its own.
+_BLOCK_LOADS = 100_000
+
 
 def days_to_rerun(events: Events, requests: DataFrame, days: DayRange) -> DataFrame:
     """Those of `days` that were never replayed, or whose last replay missed events of their own.
@@ -17,7 +20,8 @@ def days_to_rerun(events: Events, requests: DataFrame, days: DayRange) -> DataFr
     `missed_events` counts the usable rows dated that day which had not landed when its last run
     was submitted, and `missed_purchases` their purchases.
     """
-    last_runs = final_writes(requests)
+    last_runs = last_loads(requested_loads(requests, REPLAY_JOB))
+    last_runs = last_runs.withColumnRenamed("run_day", "day")
     calendar = days.calendar(requests.sparkSession, "day").join(last_runs, "day", "left")
     landed = union_feeds(
         events,
@@ -47,13 +51,16 @@ def irregular_loads(events: Events, requests: DataFrame) -> DataFrame:
     its history. A load is `out_of_order` if a later day had been loaded before it. Requests for a
     day that was not over yet do not count.
     """
-    day = F.col("processing_date")
-    in_turn = Window.partitionBy("job_name").orderBy("submitted_at", "request_id", day)
+    made = requested_loads(requests, INCREMENTAL_JOB).where("run_day <= known_through")
+    made = made.withColumn("block", F.floor(F.col("turn") / _BLOCK_LOADS))
+    earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.max(F.max("run_day")).over(earlier_blocks)
+    reached = made.groupBy("block").agg(before.alias("before"))
+    within_block = F.max("run_day").over(Window.partitionBy("block").orderBy("turn"))
     loads = (
-        requested_days(requests.where(F.col("job_name") == INCREMENTAL_JOB))
-        .where(day < F.col("submitted_at").cast("date"))
-        .withColumn("is_behind", day < F.max(day).over(in_turn))
-        .groupBy(day.alias("landing_date"))
+        made.join(reached, "block")
+        .withColumn("is_behind", F.col("run_day") < F.greatest("before", within_block))
+        .groupBy(F.col("run_day").alias("landing_date"))
         .agg(F.count("*").alias("loads"), F.count_if("is_behind").alias("out_of_order"))
     )
     return (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from functools import partial
+from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -15,6 +15,7 @@ from tillbook.days import DayRange
 from tillbook.session import concurrently
 from tillbook.sources import files
 from tillbook.sources.feeds import FEEDS, Events, Feed, union_feeds
+from tillbook.sources.ids import ids_as_text, text_ids, with_text_ids
 from tillbook.sources.schemas import Schema, conform, empty_frame
 from tillbook.sources.tables import Table
 
@@ -44,22 +45,29 @@ class DayFolders:
     def read(self, feed: Feed, days: DayRange, schema: Schema | None = None) -> DataFrame:
         """The rows of `days`, conformed to `schema`, by default the feed's declared one.
 
-        No other day's files are opened. A missing folder is an empty day, but an unreadable
-        file is an error: skipping it would silently lose changes.
+        An id that any of these days holds as text stays text. No other day's files are opened. A
+        missing folder is an empty day, but an unreadable file is an error: skipping it would
+        silently lose changes.
         """
         schema = schema or feed.schema
-        table = self._table(feed, schema)
-        folders = table.partitions().intersection(map(_folder, days))
-        return self._read_folders(table, sorted(folders), schema)
-
-    def read_events(self, days: DayRange, text_ids: bool = False) -> Events:
-        """The rows of `days` in all three feeds. Ids that are not numbers need `text_ids`."""
-        reads = (
-            partial(self.read, feed, days, feed.text_id_schema if text_ids else feed.schema)
-            for feed in FEEDS
-        )
+        scans = [rows for _, rows in self._scans(feed, days)]
+        schema = with_text_ids(schema, text_ids(*scans))
+        dated = (rows.withColumn("landing_date", F.make_date(*FOLDER_LEVELS)) for rows in scans)
+        parts = [conform(rows, schema) for rows in dated]
+        return reduce(DataFrame.unionByName, parts or [empty_frame(self.spark, schema)])
+
+    def read_events(self, days: DayRange) -> Events:
+        """The rows of `days` in all three feeds. An id that is text in one is text in all."""
         with files.batched_listing(self.spark):
-            return dict(zip(FEEDS, concurrently(self.spark, reads)))
+            found = concurrently(self.spark, (partial(self.read, feed, days) for feed in FEEDS))
+        names = text_ids(*found)
+        return {feed: ids_as_text(rows, names) for feed, rows in zip(FEEDS, found)}
+
+    def id_layouts(self, feed: Feed) -> dict[str, frozenset[str]]:
+        """The ids that each of a feed's folders holds as text, oldest folder first."""
+        days = self.span()
+        scans = self._scans(feed, days) if days else []
+        return {folder: frozenset(text_ids(rows)) for folders, rows in scans for folder in folders}
 
     def expose_day(self, feed: Feed, day: date, view: str | None = None) -> DataFrame:
         """Offer one day in the exchange layout as a temporary view, by default `<table>_of_day`."""
@@ -95,26 +103,26 @@ class DayFolders:
         foldered = rows.hint("rebalance", "landing_date").withColumns(levels)
         self._table(feed, dict(rows.dtypes)).replace(foldered)
 
-    def _read_folders(self, table: Table, folders: Sequence[str], schema: Schema) -> DataFrame:
+    def _scans(self, feed: Feed, days: DayRange) -> list[tuple[Sequence[str], DataFrame]]:
+        table = self._table(feed, feed.schema)
+        return self._scan(table.path, sorted(table.partitions().intersection(map(_folder, days))))
+
+    def _scan(self, path: str, folders: Sequence[str]) -> list[tuple[Sequence[str], DataFrame]]:
         """One scan for days whose layouts agree; a range is halved where a column changed type."""
         if not folders:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.options(
-            basePath=table.path, mergeSchema=True, ignoreCorruptFiles=False
-        )
+            return []
+        reader = self.spark.read.options(basePath=path, mergeSchema=True, ignoreCorruptFiles=False)
         try:
-            rows = reader.parquet(*(f"{table.path}/{folder}" for folder in folders))
+            return [(folders, reader.parquet(*(f"{path}/{folder}" for folder in folders)))]
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-            return empty_frame(self.spark, schema)
+            return []
         except Py4JJavaError as error:
             if len(folders) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
                 raise
             middle = len(folders) // 2
-            earlier = self._read_folders(table, folders[:middle], schema)
-            return earlier.unionByName(self._read_folders(table, folders[middle:], schema))
-        return conform(rows.withColumn("landing_date", F.make_date(*FOLDER_LEVELS)), schema)
+            return self._scan(path, folders[:middle]) + self._scan(path, folders[middle:])
 
 
 def _folder(day: date) -> str:

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.money import PRICE
 from tillbook.sources import files
 from tillbook.sources.feeds import FEEDS, Events, Feed
+from tillbook.sources.ids import with_text_ids
 from tillbook.sources.schemas import Schema, ddl
+from tillbook.sources.settings import Settings
 
 PURCHASE_SCHEMA = {
     "purchase_id": "bigint",
@@ -52,8 +54,9 @@ def read_table(
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """All events of one feed."""
-    return read_table(spark, data_dir, feed.table, feed.schema)
+    """All events of one feed. One that this library wrote with text ids is read with them."""
+    ids = Settings(spark, f"{data_dir}/{feed.table}.parquet").get("text_ids", ())
+    return read_table(spark, data_dir, feed.table, with_text_ids(feed.schema, ids))
 
 
 def read_events(spark: SparkSession, data_dir: str, *feeds: Feed) -> Events:
@@ -74,14 +77,14 @@ def read_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_requests", RUN_REQUEST_SCHEMA)
 
 
+def read_erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buyers who asked to be erased, with their ids as numbers or text, as they were sent."""
+    return read_table(spark, data_dir, "erasure_requests")
+
+
 def expose_tables(spark: SparkSession, data_dir: str) -> None:
     """Offer the folder's known tables to SQL, as temporary views under their own names."""
-    schemas = {
-        **{feed.table: feed.schema for feed in FEEDS},
-        "purchase": PURCHASE_SCHEMA,
-        "product_item": PRODUCT_ITEM_SCHEMA,
-        "run_requests": RUN_REQUEST_SCHEMA,
-    }
-    for table, schema in schemas.items():
+    others = ("purchase", "product_item", "run_requests", "erasure_requests")
+    for table in (*(feed.table for feed in FEEDS), *others):
         if files.exists(spark, f"{data_dir}/{table}.parquet"):
-            read_table(spark, data_dir, table, schema).createOrReplaceTempView(table)
+            read_table(spark, data_dir, table).createOrReplaceTempView(table)

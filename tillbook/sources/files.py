@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+import uuid
+from contextlib import AbstractContextManager, closing
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -53,6 +54,31 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file a new path, which must not be taken."""
+    file_system, location = locate(spark, path)
+    destination = locate(spark, target)[1]
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"could not move {path} to {target}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears under its name only once it is complete."""
+    draft = f"{path}-{uuid.uuid4().hex}"
+    file_system, location = locate(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer for `rows` that is tuned to the library's columns."""
     plain = {f"parquet.enable.dictionary#{name}": False for name in _NEARLY_UNIQUE_COLUMNS}

@@ -157,24 +157,29 @@ def _filled(state: str) -> str:
         transaction_date := coalesce(({state}).transaction_date, spare_date))"""
 
 
-# Day-by-day loading, one landing day of each purchase per step of the recursion. `loaded` has that
-# day's state and the last version; `history` the versions; `daily_states` a state for every day.
-DAY_BY_DAY = f"""{USABLE_EVENTS}, {RAW_EVENTS},
+def load_by_load(loads: str, arrived: str = "true") -> str:
+    """Loading each `landing_date` of a query in its `turn`, from the events that have `arrived`.
+
+    Each step of the recursion is one load of each purchase. `loaded` has that load's state and the
+    last version, and `history` the versions.
+    """
+    return f"""{USABLE_EVENTS}, {RAW_EVENTS},
 updates AS MATERIALIZED (
     SELECT n.purchase_id, n.landing_date, buyer_id, producer_id, p.prod_item_id, release_date,
            order_date, purchase_status, p.transaction_date, i.product_id, item_quantity,
            purchase_value AS unit_price, subsidiary, i.prod_item_id AS spare_item,
-           coalesce(i.transaction_date, e.transaction_date) AS spare_date,
-           row_number() OVER (PARTITION BY n.purchase_id ORDER BY n.landing_date) AS step
-    FROM (SELECT purchase_id, landing_date, {_NEWEST} FROM all_events GROUP BY 1, 2) n
+           coalesce(i.transaction_date, e.transaction_date) AS spare_date, turn,
+           row_number() OVER (PARTITION BY n.purchase_id ORDER BY turn) AS step
+    FROM (SELECT purchase_id, landing_date, turn, {_NEWEST}
+          FROM all_events JOIN ({loads}) USING (landing_date) WHERE {arrived} GROUP BY 1, 2, 3) n
     {_JOIN_NEWEST}),
 loaded AS (
-    SELECT purchase_id, landing_date, step, state, state AS last_version, true AS is_version
+    SELECT purchase_id, landing_date, turn, step, state, state AS last_version, true AS is_version
     FROM (SELECT *, {_filled(_state("{0}"))} AS state FROM updates WHERE step = 1)
     UNION ALL
-    SELECT purchase_id, landing_date, step, state, if(changed, state, last_version), changed
+    SELECT purchase_id, landing_date, turn, step, state, if(changed, state, last_version), changed
     FROM (
-        SELECT u.purchase_id, u.landing_date, u.step, last_version,
+        SELECT u.purchase_id, u.landing_date, u.turn, u.step, last_version,
                {_filled(_state("coalesce(u.{0}, last_version.{0})"))} AS state,
                {texts(EVERYTHING, "(state).")} <> {texts(EVERYTHING, "last_version.")} AS changed
         FROM (SELECT purchase_id, step, last_version FROM loaded) l
@@ -184,9 +189,15 @@ history AS (
            lead(processing_date) OVER loads AS closed_on,
            lead(transaction_date) OVER loads AS next_date,
            lead(processing_date) OVER loads IS NULL AS is_current
-    FROM (SELECT purchase_id, landing_date AS processing_date, unnest(state)
+    FROM (SELECT purchase_id, turn, landing_date AS processing_date, unnest(state)
           FROM loaded WHERE is_version)
-    WINDOW loads AS (PARTITION BY purchase_id ORDER BY processing_date)),
+    WINDOW loads AS (PARTITION BY purchase_id ORDER BY turn))"""
+
+
+EVERY_DAY_ONCE = "SELECT day AS landing_date, day AS turn FROM landing_days"
+
+# Loading every day once and in order. `daily_states` has each purchase's state for every day.
+DAY_BY_DAY = f"""{load_by_load(EVERY_DAY_ONCE)},
 daily_states AS (
     SELECT *, coalesce({amount("item_quantity", "unit_price")}, 0) AS item_gmv
     FROM (

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillbook.sources.bronze import DayFolders
 from tillbook.sources.feeds import FEEDS, Events, Feed
-from tillbook.sources.schemas import ddl
+from tillbook.sources.ids import ids_as_text, text_ids, with_text_ids
+from tillbook.sources.schemas import Schema, ddl
 
 # A job that is far behind catches up in batches of this size, so a failure repeats only one.
 BATCH_BYTES = 256 * 2**30
@@ -18,7 +23,7 @@ def stream_events(
 ) -> Events:
     """The given feeds of a data folder, by default all three, and the files added to them."""
     return {
-        feed: _stream(spark, f"{data_dir}/{feed.table}.parquet", feed, batch_bytes)
+        feed: _stream(spark, f"{data_dir}/{feed.table}.parquet", feed.schema, batch_bytes)
         for feed in feeds or FEEDS
     }
 
@@ -26,14 +31,38 @@ def stream_events(
 def stream_day_folders(
     spark: SparkSession, root: str, *feeds: Feed, batch_bytes: int = BATCH_BYTES
 ) -> Events:
-    """The given feeds of a landing zone, by default all three, as their days are landed."""
+    """The given feeds of a landing zone, by default all three, as their days are landed.
+
+    Ids are text if any folder holds them as text. Days that land later must be like the newest
+    one: a stream fails on a file whose ids changed type, and has to start anew in another folder.
+    """
+    folders = DayFolders(spark, root)
+    found = {feed: _stream_layouts(folders, feed, batch_bytes) for feed in feeds or FEEDS}
+    names = text_ids(*(rows for parts in found.values() for rows in parts))
     return {
-        feed: _stream(spark, f"{root}/{feed.name}", feed, batch_bytes) for feed in feeds or FEEDS
+        feed: reduce(DataFrame.unionByName, (ids_as_text(rows, names) for rows in parts))
+        for feed, parts in found.items()
     }
 
 
-def _stream(spark: SparkSession, path: str, feed: Feed, batch_bytes: int) -> DataFrame:
-    reader = spark.readStream.schema(ddl(feed.schema)).options(
+def _stream_layouts(folders: DayFolders, feed: Feed, batch_bytes: int) -> list[DataFrame]:
+    """A stream for each layout of ids. A filter on the path keeps it from opening other files."""
+    layouts = folders.id_layouts(feed)
+    newest = next(reversed(layouts.values()), frozenset())
+    folder = F.regexp_extract("_metadata.file_path", r"year=\d+/month=\d+/day=\d+", 0)
+
+    def stream(ids: frozenset[str]) -> DataFrame:
+        path, schema = f"{folders.root}/{feed.name}", with_text_ids(feed.schema, ids)
+        rows = _stream(folders.spark, path, schema, batch_bytes)
+        own = [name for name, layout in layouts.items() if layout == ids]
+        others = sorted(layouts.keys() - own)
+        return rows.where(~folder.isin(others) if ids == newest else folder.isin(own))
+
+    return [stream(ids) for ids in sorted({newest, *layouts.values()}, key=sorted)]
+
+
+def _stream(spark: SparkSession, path: str, schema: Schema, batch_bytes: int) -> DataFrame:
+    reader = spark.readStream.schema(ddl(schema)).options(
         recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, maxFileAge=_MAX_FILE_AGE
     )
     return reader.parquet(path)

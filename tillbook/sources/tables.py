@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
+from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.session import concurrently
 from tillbook.sources import files
+from tillbook.sources.feeds import Events
+from tillbook.sources.ids import ids_as_text, text_ids, with_text_ids
 from tillbook.sources.schemas import Schema, ddl, empty_frame, select_as
+from tillbook.sources.settings import Settings
 from tillbook.sources.workspace import Scratch
 
 # A partition is named by its folder within the table, such as "as_of_date=2023-07-15".
@@ -26,8 +31,25 @@ class Table:
     ) -> None:
         self.spark = spark
         self.path = path
-        self.schema = schema
         self.partition_by = tuple(partition_by)
+        self.settings = Settings(spark, path)
+        self._declared = schema
+
+    @cached_property
+    def schema(self) -> Schema:
+        """The declared columns, with the ids as text that have come as text."""
+        return with_text_ids(self._declared, self.settings.get("text_ids", ()))
+
+    def keep_as_text(self, ids: Collection[str]) -> None:
+        """Hold these id columns as text from now on. Stored numbers are rewritten, once."""
+        self.recover()
+        names = sorted({*ids, *self.settings.get("text_ids", ())})
+        stored, before = self.read(), self.schema
+        self.schema = with_text_ids(self._declared, names)
+        if self.schema != before and self.partitions():
+            self._rewrite(self.gathered(stored), self.partitions(), {"text_ids": names})
+        else:
+            self.settings.update({"text_ids": names})
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -81,44 +103,44 @@ class Table:
 
     def create(self, rows: DataFrame) -> None:
         """Write `rows` as a new table. Whatever is at its path already is left, and is an error."""
+        ids = self._new_text_ids(rows)
+        self.schema = with_text_ids(self.schema, ids)
         self._writer(rows).parquet(self.path, mode="errorifexists")
+        if ids:
+            self.settings.update({"text_ids": ids})
 
     def replace(self, rows: DataFrame, partitions: Partitions = ()) -> None:
         """Replace the partitions that `rows` fall in, and leave the others' files untouched.
 
         Any of `partitions` that receives no row is emptied; Spark alone would keep its rows.
         """
+        if ids := self._new_text_ids(rows):
+            self.keep_as_text(ids)
         stored = self.partitions().intersection(partitions) if partitions else ()
         files_before = {partition: self._files(partition) for partition in stored}
         _overwrite(self._writer(rows), self.path, "dynamic")
         unwritten = [name for name, before in files_before.items() if self._files(name) == before]
-        if unwritten:
-            self.empty(unwritten)
+        concurrently(self.spark, (partial(self._empty, partition) for partition in unwritten))
+        self._announce()
 
     def empty(self, partitions: Partitions) -> None:
         """Overwrite stored partitions with no rows."""
-        nothing = empty_frame(self.spark, self.schema).drop(*self.partition_by)
-        folders = (f"{self.path}/{name}" for name in self.partitions().intersection(partitions))
-        concurrently(self.spark, (partial(_overwrite, nothing.write, f, "static") for f in folders))
+        stored = self.partitions().intersection(partitions)
+        concurrently(self.spark, (partial(self._empty, partition) for partition in stored))
+        self._announce()
 
     def rewrite(self, rows: DataFrame, partitions: Partitions) -> None:
         """Replace `partitions` by `rows` that were computed from those very partitions.
 
         Spark swaps partitions one at a time, so a job that dies halfway would lose the input
-        for its own restart. The rows are therefore staged first, and `recover` can finish the
-        swap from the staged copy.
+        for its own restart. The rows are therefore written to a staging folder, once, and their
+        files are then moved into place. `recover` can finish that.
         """
         stored = self.partitions().intersection(partitions)
-        if not stored:
+        if stored:
+            self._rewrite(rows, stored, {})
+        else:
             self.replace(rows)
-            return
-        staging = Scratch(self.spark, self._staging_root)
-        self._staged(staging.path).create(rows)
-        for partition in stored:
-            files.touch(self.spark, f"{staging.path}/{partition}/_replace")
-        files.touch(self.spark, f"{staging.path}.ready")
-        self._publish(staging.path)
-        staging.discard()
 
     def recover(self) -> None:
         """Finish an interrupted `rewrite`. Writers call this before they read the table."""
@@ -127,6 +149,14 @@ class Table:
             name, _, state = marker.rpartition(".")
             if state == "ready" and f"{name}.published" not in markers:
                 self._publish(f"{self._staging_root}/{name}")
+        vars(self).pop("schema", None)
+
+    def abandoned(self) -> list[str]:
+        """The folders in which stopped writes have left rows that never reached the table."""
+        staged = files.matching(self.spark, self.path, "_staging/*")
+        unfinished = [name for name in staged if "." not in name and f"{name}.ready" not in staged]
+        unfinished += files.matching(self.spark, self.path, ".spark-staging-*")
+        return [f"{self.path}/{name}" for name in unfinished]
 
     @property
     def _staging_root(self) -> str:
@@ -135,10 +165,48 @@ class Table:
     def _staged(self, path: str) -> Table:
         return Table(self.spark, path, self.schema, self.partition_by)
 
+    def _rewrite(self, rows: DataFrame, stored: set[str], settings: Mapping[str, Any]) -> None:
+        """The `settings` take effect together with the rows."""
+        staging = Scratch(self.spark, self._staging_root)
+        try:
+            self._staged(staging.path).create(rows)
+        except BaseException:
+            staging.discard()
+            raise
+        for partition in stored:
+            files.touch(self.spark, f"{staging.path}/{partition}/_replace")
+        files.write_text(self.spark, f"{staging.path}.ready", json.dumps(settings))
+        self._publish(staging.path)
+        staging.discard()
+
     def _publish(self, path: str) -> None:
-        staged = self._staged(path)
-        self.replace(staged.read(), staged.partitions())
+        stored = self.partitions()
+
+        def swap(partition: str) -> None:
+            source, target = f"{path}/{partition}", f"{self.path}/{partition}"
+            if partition in stored and not files.exists(self.spark, f"{source}/_emptied"):
+                self._empty(partition)
+            files.touch(self.spark, f"{source}/_emptied")
+            for name in files.matching(self.spark, source, "*.parquet"):
+                files.move(self.spark, f"{source}/{name}", f"{target}/{name}")
+
+        concurrently(self.spark, (partial(swap, name) for name in self._staged(path).partitions()))
+        self.settings.update(json.loads(files.read_text(self.spark, f"{path}.ready") or "{}"))
         files.touch(self.spark, f"{path}.published")
+        self._announce()
+
+    def _empty(self, partition: str) -> None:
+        stored = {name: kind for name, kind in self.schema.items() if name not in self.partition_by}
+        _overwrite(empty_frame(self.spark, stored).write, f"{self.path}/{partition}", "static")
+
+    def _announce(self) -> None:
+        """A session caches the files of a catalog table, and has to be told that they changed."""
+        for name in self.settings.get("published_as", ()):
+            if self.spark.catalog.tableExists(name):
+                self.spark.catalog.refreshTable(name)
+
+    def _new_text_ids(self, rows: DataFrame) -> list[str]:
+        return sorted(name for name in text_ids(rows) if self.schema.get(name) == "bigint")
 
     def _files(self, partition: str) -> list[str]:
         return files.matching(self.spark, f"{self.path}/{partition}", "*")
@@ -147,5 +215,16 @@ class Table:
         return files.parquet_writer(select_as(rows, self.schema)).partitionBy(*self.partition_by)
 
 
+def agree_on_ids(events: Events, tables: Collection[Table]) -> Events:
+    """Make each id text in all `tables`, and in the returned events, if it is in any of them."""
+    for table in tables:
+        table.recover()
+    known = (table.settings.get("text_ids", ()) for table in tables)
+    names = text_ids(*events.values()).union(*known)
+    for table in tables if names else ():
+        table.keep_as_text(names)
+    return {feed: ids_as_text(rows, names) for feed, rows in events.items()}
+
+
 def _overwrite(writer: DataFrameWriter, path: str, scope: str) -> None:
     writer.mode("overwrite").option("partitionOverwriteMode", scope).parquet(path)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import interval, time_slot
 from tillbook.functions.money import PRICE
+from tillbook.operators.joins import join_summary
 from tillbook.sources.feeds import EXTRA, ITEM, PURCHASE, Events, is_approved, timed
 from tillbook.streaming.job import Batch, StreamJob
 from tillbook.streaming.upserts import UpsertTable
@@ -58,13 +59,29 @@ class ApprovalItemMatch(StreamJob):
         reports = events.where("item_at IS NOT NULL").selectExpr(
             "purchase_id AS item_of", "slot AS item_slot", *_REPORT
         )
-        near = F.abs(F.col("item_at") - F.col("approved_at")) <= interval(self.reach)
+        # Adaptive execution can split both sides of an inner join, but only one of a left join.
         same_slot = F.expr("purchase_id = item_of AND slot = item_slot")
-        self.matches.upsert(batch, approvals.join(reports, same_slot & near, "left"))
+        pairs = approvals.join(reports, same_slot & self._is_near(F.col("item_at")))
+        unmatched = self._unmatched(approvals, events.where("item_at IS NOT NULL"))
+        self.matches.upsert(batch, pairs.unionByName(unmatched, allowMissingColumns=True))
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("slot")
 
+    def _is_near(self, item_at: Column) -> Column:
+        return F.abs(item_at - F.col("approved_at")) <= interval(self.reach)
+
+    def _unmatched(self, approvals: DataFrame, reports: DataFrame) -> DataFrame:
+        """If a report is near, so is the first or last one in its stretch of length `reach`."""
+        outermost = (
+            reports.groupBy(*_SLOT, time_slot(F.col("item_at"), self.reach))
+            .agg(F.array(F.min("item_at"), F.max("item_at")).alias("times"))
+            .groupBy(*_SLOT)
+            .agg(F.flatten(F.collect_list("times")).alias("times"))
+        )
+        matched = F.exists("times", self._is_near).eqNullSafe(True)
+        return join_summary(approvals, outermost, list(_SLOT), "left").where(~matched)
+
 
 class MissingSubsidiaryAlerts(StreamJob):
     """Alerts on purchases that get no subsidiary within `grace` of their first purchase event.

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_summary
 from tillbook.sources import files
 from tillbook.sources.schemas import Schema, ddl, empty_frame, select_as
+from tillbook.sources.settings import Settings
 from tillbook.streaming.job import Batch
 
+# A lookup reads whole pages, in at most so many ranges of keys.
+PAGE_ROWS = 2_000
+MAX_RANGES = 256
+
 
 class UpsertTable:
     """A table in which the rows that a batch writes for a key replace that key's earlier rows.
@@ -32,26 +37,28 @@ class UpsertTable:
     ) -> None:
         self.spark = spark
         self.path = path
-        self.schema = schema
+        self._settings = Settings(spark, path)
+        self.schema = {**schema, **self._settings.get("types", {})}
         self.keys = list(keys)
         self.fold_every = fold_every
-        self._stored_schema = {**schema, "batch_id": "bigint", "removed": "boolean"}
 
     def read(self) -> DataFrame:
         """The table's rows."""
         return self._resolve(self._live_folders())
 
     def lookup(self, batch: Batch, wanted: DataFrame) -> DataFrame:
-        """The rows from before `batch` whose key occurs in `wanted`, which is read twice."""
+        """The rows from before `batch` whose key occurs in `wanted`, which is read repeatedly.
+
+        The files are sorted by key, so Parquet skips the pages outside the ranges that are wanted.
+        """
         folders = self._live_folders(before=batch.id)
-        stored = self._scan(folders)
-        if folders and "purchase_id" in self.keys:
-            # The files are sorted by key, so Parquet skips the purchases outside this range.
-            least, greatest = wanted.agg(F.min("purchase_id"), F.max("purchase_id")).first()
-            stored = stored.where(F.col("purchase_id").between(least, greatest))
+        stored, changes = self._scan(folders), self._scan(folders[1:])
+        if folders and self.keys[0] == "purchase_id":
+            touched = _touched_ranges(wanted, "purchase_id")
+            stored, changes = stored.where(touched), changes.where(touched)
         asked = wanted.selectExpr(*self.keys, "true AS is_wanted")
         last_batches = (
-            asked.unionByName(self._scan(folders[1:]), allowMissingColumns=True)
+            asked.unionByName(changes, allowMissingColumns=True)
             .groupBy(self.keys)
             .agg(F.max("batch_id").alias("last_batch"), F.bool_or("is_wanted").alias("is_wanted"))
             .where("is_wanted")
@@ -63,6 +70,7 @@ class UpsertTable:
 
         Returns the rows as stored, with that condition in a `removed` column.
         """
+        self._follow_ids(batch, rows)
         flag = F.lit(False) if removed is None else removed.eqNullSafe(True)
         changes = self._write(batch.id, "changes", rows.withColumn("removed", flag))
         earlier = self._live_folders(before=batch.id)
@@ -79,6 +87,7 @@ class UpsertTable:
         removed: Column | None = None,
     ) -> DataFrame:
         """Upsert what `combine` makes of `rows` together with the stored rows of their keys."""
+        self._follow_ids(batch, rows)
         rows = select_as(rows, self.schema)
         if self._live_folders(before=batch.id):
             rows = batch.scratch.keep(rows)
@@ -94,6 +103,23 @@ class UpsertTable:
 
         self.merge(batch, summed(amounts), summed, removed)
 
+    @property
+    def _stored_schema(self) -> Schema:
+        return {**self.schema, "batch_id": "bigint", "removed": "boolean"}
+
+    def _follow_ids(self, batch: Batch, rows: DataFrame) -> None:
+        """Take on the types of columns that are, or hold, text ids. Only a new table can."""
+        types = {
+            name: kind
+            for name, kind in rows.dtypes
+            if "_id:string" in f"{name}:{kind}" and self.schema.get(name, kind) != kind
+        }
+        if types and self._live_folders(before=batch.id):
+            raise ValueError(f"{self.path} holds numeric ids; start the stream in a new folder")
+        if types:
+            self._settings.update({"types": types})
+            self.schema = {**self.schema, **types}
+
     def _live_folders(self, before: int | None = None) -> list[str]:
         """The newest completely written base, if there is one, and the changes that follow it."""
         live: list[str] = []
@@ -125,6 +151,29 @@ class UpsertTable:
         folder = f"{batch_id:012d}-{kind}"
         ordered = rows.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions(self.keys[0])
         writer = files.parquet_writer(select_as(ordered, self._stored_schema))
+        writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
         writer.parquet(f"{self.path}/{folder}", mode="overwrite")
         files.touch(self.spark, f"{self.path}/{folder}/_complete")
         return folder
+
+
+def _touched_ranges(wanted: DataFrame, key: str) -> Column:
+    """A filter that Parquet can apply: a few ranges with all `wanted` keys and little else.
+
+    Keys share a range if they have the same length and first characters, so a stray old key gets a
+    range of its own. As many characters count as `MAX_RANGES` allows.
+    """
+    groupings = ["''", *(f"length({key}) || ':' || left({key}, {size})" for size in range(24))]
+    counts = wanted.selectExpr(*(f"approx_count_distinct({each})" for each in groupings)).first()
+    finest = [each for each, count in zip(groupings, counts) if count <= MAX_RANGES][-1]
+    bounds = wanted.groupBy(F.expr(finest)).agg(F.min(key), F.max(key)).collect()
+
+    def literal(value: int | str) -> str:
+        return f"{value}L" if isinstance(value, int) else f"string(X'{value.encode().hex()}')"
+
+    def any_of(ranges: list[Row]) -> str:
+        if len(ranges) > 1:
+            return f"({any_of(ranges[::2])} OR {any_of(ranges[1::2])})"
+        return f"({key} >= {literal(ranges[0][1])} AND {key} <= {literal(ranges[0][2])})"
+
+    return F.expr(any_of(bounds) if bounds else "false")
