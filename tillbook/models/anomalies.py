@@ -175,11 +175,11 @@ def _with_silences(normed: DataFrame, through: date) -> DataFrame:
     silent = F.datediff(F.least(F.col(DAYS.until) - 1, F.lit(through)), day)
     weekdays = sum(F.floor((silent + 7 - n) / 7) * _weekday_factor(day + n) for n in range(1, 8))
     missed = F.col("usual_count") * pace * weekdays
+    # The days after a silence vouch for the rate too, but the less the longer it lasted.
+    earlier = F.count("*").over(in_order)
+    known = earlier + (F.col("active_days") - earlier) / F.greatest(silent, F.lit(1))
     judged = normed.withColumn(DAYS.until, F.lead(day).over(in_order)).withColumns(
-        {
-            "active_day": day,
-            "is_outage": (silent > 0) & _falls_short(F.lit(0), missed, F.count("*").over(in_order)),
-        }
+        {"active_day": day, "is_outage": (silent > 0) & _falls_short(F.lit(0), missed, known)}
     )
     filled = expand(judged, DAYS, F.when(F.col("is_outage"), F.lit(through)).otherwise(day))
     is_active, expected = day == F.col("active_day"), F.col("usual_count") * _weekday_factor(day)
