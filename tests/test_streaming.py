@@ -91,6 +91,18 @@ def test_totals_survive_folding_and_repeated_batches(spark, tmp_path):
     assert opened == {"000000000002-folded", "000000000003-changes"}
 
 
+def test_small_batches_never_rewrite_a_large_base(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), AMOUNTS, fold_every=2)
+    batches = [[(key, 1) for key in range(50_000)], [(1, -1)], [(2, 5)], [(3, -1)], [(3, 4)]]
+    with Scratch(spark) as scratch:
+        for batch_id in (0, 1, 2, 3, 3, 4):
+            batch = Batch(batch_id, frame(spark, AMOUNTS, batches[batch_id]), scratch)
+            table.add(batch, batch.rows, removed=F.col("amount") == 0)
+    assert sorted(tuples(table.read().where("purchase_id < 4"))) == [(0, 1), (2, 6), (3, 4)]
+    opened = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert opened == {"000000000000-changes", "000000000004-joined"}
+
+
 @pytest.mark.parametrize("key", ["id", "'P-' || (1000000 + id)"], ids=["numbers", "text"])
 def test_a_very_old_id_in_each_batch_does_not_widen_what_is_read(spark, tmp_path, key):
     table, stored = UpsertTable(spark, str(tmp_path), AMOUNTS, fold_every=4), 400_000

@@ -16,6 +16,8 @@ from tillbook.streaming.job import Batch
 # A lookup reads whole pages, in at most so many ranges of keys.
 PAGE_ROWS = 2_000
 MAX_RANGES = 256
+# A key's `last_batch` is null if only the first folder has it.
+_IS_NEWEST = "last_batch IS NULL OR batch_id = last_batch"
 
 
 class UpsertTable:
@@ -23,8 +25,8 @@ class UpsertTable:
 
     A batch writes only its own rows, to a folder of its own, and readers take each key from the
     newest folder that has it. The table as it was before a batch thus stays readable, which makes
-    every update safe to repeat. Every `fold_every` batches the folders are folded into a new base,
-    so a reader opens a bounded number of them.
+    every update safe to repeat. Every `fold_every` batches the folders of changes are joined, so a
+    reader opens a bounded number of them. The base is rewritten only once they are half its size.
     """
 
     def __init__(
@@ -44,7 +46,7 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self._resolve(self._live_folders())
+        return self._newest(self._live_folders()).where("NOT removed").select(*self.schema)
 
     def lookup(self, batch: Batch, wanted: DataFrame) -> DataFrame:
         """The rows from before `batch` whose key occurs in `wanted`, which is read repeatedly.
@@ -63,7 +65,8 @@ class UpsertTable:
             .agg(F.max("batch_id").alias("last_batch"), F.bool_or("is_wanted").alias("is_wanted"))
             .where("is_wanted")
         )
-        return self._standing(join_summary(stored, last_batches, self.keys))
+        found = join_summary(stored, last_batches, self.keys).where(_IS_NEWEST)
+        return found.where("NOT removed").select(*self.schema)
 
     def upsert(self, batch: Batch, rows: DataFrame, removed: Column | None = None) -> DataFrame:
         """Write `rows`, deleting the keys for which `removed` holds.
@@ -75,8 +78,7 @@ class UpsertTable:
         changes = self._write(batch.id, "changes", rows.withColumn("removed", flag))
         earlier = self._live_folders(before=batch.id)
         if len(earlier) >= self.fold_every:
-            folded = self._resolve([*earlier, changes]).repartitionByRange(*self.keys)
-            self._write(batch.id, "folded", folded.withColumn("removed", F.lit(False)))
+            self._fold(batch, [*earlier, changes])
         return self._scan([changes]).drop("batch_id")
 
     def merge(
@@ -120,6 +122,14 @@ class UpsertTable:
             self._settings.update({"types": types})
             self.schema = {**self.schema, **types}
 
+    def _fold(self, batch: Batch, folders: list[str]) -> None:
+        base, *changes = (files.size(self.spark, f"{self.path}/{name}") for name in folders)
+        if 2 * sum(changes) >= base:
+            kind, rows = "folded", self._newest(folders).where("NOT removed")
+        else:
+            kind, rows = "joined", self._newest(folders[1:])
+        self._write(batch.id, kind, rows.repartitionByRange(*self.keys))
+
     def _live_folders(self, before: int | None = None) -> list[str]:
         """The newest completely written base, if there is one, and the changes that follow it."""
         live: list[str] = []
@@ -127,19 +137,15 @@ class UpsertTable:
             folder = marker.partition("/")[0]
             batch_id, _, kind = folder.partition("-")
             if before is None or int(batch_id) < before:
-                live = [folder] if kind == "folded" else [*live, folder]
+                still_needed = {"folded": [], "joined": live[:1], "changes": live}
+                live = [*still_needed[kind], folder]
         return live
 
-    def _resolve(self, folders: Sequence[str]) -> DataFrame:
-        """The rows that the folders leave."""
+    def _newest(self, folders: Sequence[str]) -> DataFrame:
+        """Each key's rows from the last of the folders that has it, removals included."""
         changes = self._scan(folders[1:])
         last_batches = changes.groupBy(self.keys).agg(F.max("batch_id").alias("last_batch"))
-        return self._standing(join_summary(self._scan(folders), last_batches, self.keys, "left"))
-
-    def _standing(self, rows: DataFrame) -> DataFrame:
-        """The rows from their key's `last_batch`, which is null if only the first folder has it."""
-        newest = rows.where("last_batch IS NULL OR batch_id = last_batch")
-        return newest.where("NOT removed").select(*self.schema)
+        return join_summary(self._scan(folders), last_batches, self.keys, "left").where(_IS_NEWEST)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
