@@ -37,7 +37,7 @@ def plan(capsys):
         ("incomplete_purchases", 1),
         ("gmv_bridge", 2),
         ("replay_incremental_reconciliation", 2),
-        ("history_interval_audit", 2),
+        ("history_interval_audit", 1),
         ("daily_status_balance", 4),
     ],
 )

@@ -1,4 +1,4 @@
-"""Three made-up purchases whose history and closings can be followed by hand."""
+"""A published example of three purchases, whose history and closings can be followed by hand."""
 
 from __future__ import annotations
 

@@ -93,8 +93,8 @@ def _define(name: str, table: Table) -> None:
     spark = table.spark
     if spark.catalog.tableExists(name):
         (description,) = spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()
-        location = json.loads(description).get("location")
-        if location is None or not files.same_place(spark, location, table.path):
+        kind, location = map(json.loads(description).get, ("type", "location"))
+        if kind != "EXTERNAL" or not files.same_place(spark, location, table.path):
             raise ValueError(f"{name} already exists and is not the table at {table.path}")
         if dict(spark.table(name).dtypes) != table.schema:
             spark.sql(f"DROP TABLE {name}")

@@ -94,6 +94,7 @@ class LoadJob(ABC):
         }
         with self.runs.running(days) as run, Scratch(self.spark) as scratch:
             spans = self._spans(self.admit(events), days)
+            self._prepare(run)
             if len(self.outputs) > 1 or self.history.partitions():
                 spans = scratch.keep(spans)
             for phase in self.phases:
@@ -109,6 +110,9 @@ class LoadJob(ABC):
             stamped.repartition(writers, "as_of_date"), self.closings.partitions_for(days)
         )
 
+    def _prepare(self, run: Run) -> None:
+        """Whatever must be done while no table is being written."""
+
     @abstractmethod
     def _spans(self, events: Events, days: DayRange) -> DataFrame:
         """The states of the purchases over `days`."""

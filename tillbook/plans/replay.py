@@ -163,7 +163,7 @@ class ReplayJob(LoadJob):
         self.totals.recover()
         skipped, stamps = set(but_for), self.totals.read().select("day", "stamp").distinct()
         totalled = dict(stamps.collect()) if self.totals.exists() else {}
-        marked = set(files.matching(self.spark, self.snapshots.path, "*/_*.stamp"))
+        marked = set(files.matching(self.spark, self.snapshots.path, "*=*/_*.stamp"))
         stale = {
             day
             for day in {*self.snapshots.days(), *filter(totalled.get, totalled)} - skipped
@@ -215,6 +215,10 @@ class ReplayJob(LoadJob):
         )
         self.history.revise(self.history.filed(versions, days.end).unionByName(untouched), scope)
 
+    def _prepare(self, run: Run) -> None:
+        if Output.CLOSINGS in self.outputs:
+            self.mend_totals(but_for=run.days)
+
     def _spans(self, events: Events, days: DayRange) -> DataFrame:
         return daily_timeline(events, BOOKED_VIEW, days.start, days.end, self.as_landed)
 
@@ -246,7 +250,6 @@ class ReplayJob(LoadJob):
     def _write_closings(self, spans: DataFrame, run: Run) -> None:
         days = list(run.days)
         start, end = F.lit(run.days.start), F.lit(run.days.end)
-        self.mend_totals(but_for=days)
         stamp = run.marker if Output.SNAPSHOTS in self.outputs else None
         self.store_totals(snapshot_totals(spans, DAYS, end), days, stamp)
 

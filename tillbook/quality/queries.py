@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.days import DayRange
 from tillbook.operators.state import StateView
+from tillbook.plans.history import HistoryTable
 from tillbook.plans.incremental import IncrementalJob
+from tillbook.plans.layouts import BOOKED_PURCHASE
 from tillbook.plans.load import Output
-from tillbook.plans.replay import history_of_runs
+from tillbook.plans.replay import ReplayJob, history_of_runs
 from tillbook.quality import audits, deliveries, intake, prices, schedules, values
 from tillbook.sources.exports import read_events, read_run_requests, read_sales, read_table
 from tillbook.sources.feeds import ITEM, PURCHASE, union_feeds, usable
@@ -67,7 +69,9 @@ def history_interval_audit(
     spark: SparkSession, data_dir: str, run_days: Sequence[date] = OUT_OF_ORDER_RUNS
 ) -> DataFrame:
     """The purchases whose history is damaged by replay runs in the order of `run_days`."""
-    return audits.interval_faults(history_of_runs(read_events(spark, data_dir), run_days))
+    history = HistoryTable(spark, new_folder(spark, "history"), BOOKED_PURCHASE, ReplayJob.tracked)
+    history.reset(history_of_runs(read_events(spark, data_dir), run_days))
+    return audits.interval_faults(history.read())
 
 
 def stale_replay_days(
