@@ -17,6 +17,7 @@ from tillbook.plans.erasure import erase_buyers
 from tillbook.plans.incremental import IncrementalJob
 from tillbook.plans.load import Output
 from tillbook.plans.replay import BOOKED_VIEW, ReplayJob
+from tillbook.plans.requests import run_requests
 from tillbook.plans.schedule import requested_loads
 from tillbook.sources import files
 from tillbook.sources.exports import PRODUCT_ITEM_SCHEMA, PURCHASE_SCHEMA, RUN_REQUEST_SCHEMA, Sales
@@ -90,6 +91,12 @@ def test_a_mistyped_year_adds_days_but_no_cuts(spark):
     assert counts == {None: 73_058, day("01-10"): 31, day("02-10"): 28, day("03-10"): 22}
 
 
+def test_requests_from_before_the_first_event_store_nothing(spark, tmp_path):
+    job, log = ReplayJob(spark, str(tmp_path)), [(1, "replay", datetime(2023, 1, 5))]
+    run_requests(job, feeds(spark, QUARTER), frame(spark, RUN_REQUEST_SCHEMA, log))
+    assert all(table.read().isEmpty() for table in job.tables().values())
+
+
 def test_ids_that_became_text_still_break_ties_as_numbers(spark):
     events = feeds(spark, [event(1, "2023-01-01", buyer_id=buyer) for buyer in (9, 10)])
     as_text = {**events, PURCHASE: ids_as_text(events[PURCHASE], ["buyer_id"])}
