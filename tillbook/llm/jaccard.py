@@ -190,27 +190,36 @@ def _leaders(sets: DataFrame) -> DataFrame:
 
 
 def _seats(leaders: DataFrame, tile_sets: int) -> DataFrame:
-    """The tiles that each set goes to. A pair belongs to the least leader that both sets have."""
-    visits = leaders.withColumn("leader", F.explode("leaders"))
-    places = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
-    least = F.array_min("leaders")
-    met_before = (F.min(least) == F.max(least)) & (F.max(least) < F.col("leader"))
+    """The tiles that each set goes to. A pair belongs to the least leader that both sets have.
+
+    In a crowd of near copies, most sets at a meeting also have its `senior`, the least leader of
+    any of them. These have met already, so their slices meet only the other, `open` ones.
+    """
+    visits = leaders.select("*", F.explode("leaders").alias("leader"))
+    visits = visits.withColumn("least", F.array_min("leaders"))
+    places = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(tile_sets))
+    senior = F.when(F.min("least") < F.col("leader"), F.min("least"))
+    settled = F.when(senior.isNotNull(), F.min_by("places", "least")).otherwise(0)
     meetings = (
-        visits.groupBy("leader")
+        visits.groupBy("leader", "least")
+        .agg(F.sum(places).alias("places"))
+        .groupBy("leader")
         .agg(
-            F.least(F.ceil(places / tile_sets), F.count("*")).alias("slices"),
-            met_before.alias("met_before"),
+            senior.alias("senior"),
+            F.ceil(settled / tile_sets).alias("settled"),
+            F.ceil((F.sum("places") - settled) / tile_sets).alias("open"),
         )
-        .where("NOT met_before")
+        .where("open > 0")
     )
     return (
         join_summary(visits, meetings, ["leader"])
+        .selectExpr("*", "least <=> senior AS has_met", "xxhash64(node) AS lot")
         .selectExpr(
             "node",
             "leader",
             "leaders",
-            "pmod(xxhash64(node), slices) AS slice",
-            "explode(sequence(0, slices - 1)) AS other",
+            "if(has_met, open + pmod(lot, settled), pmod(lot, open)) AS slice",
+            "explode(sequence(0, open + if(has_met, 0, settled) - 1)) AS other",
         )
         .selectExpr(
             "* EXCEPT (other)",
