@@ -117,7 +117,10 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def _draw(ids: DataFrame, size: int, confirmed: bool) -> DataFrame:
-    drawn = ids.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    """The ids with the least hashes. A generous bound spares the final task the others."""
+    ids, lot = ids.distinct(), F.xxhash64("doc_id")
+    share = (2 * size + 100) / max(ids.count(), 1)
+    drawn = ids.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot, "doc_id").limit(size)
     return drawn.withColumn("confirmed", F.lit(confirmed))
 
 
