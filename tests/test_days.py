@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import day, days, tuples
 from tillbook.days import incremental_days, replay_days
-from tillbook.plans.requests import requested_days
+from tillbook.plans.schedule import requested_days
 from tillbook.sources.exports import read_run_requests
 
 TODAY = day("03-01")
