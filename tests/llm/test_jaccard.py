@@ -32,12 +32,8 @@ def brute_force(rows, width, threshold):
     return sorted((key, len(sets[key]), component[key], len(links[key])) for key in sets)
 
 
-@pytest.mark.parametrize(
-    ("width", "threshold", "vocabulary", "tile_sets"),
-    [(3, 0.9, 5000, 16), (5, 0.8, 5000, 256), (1, 0.5, 40, 40)],
-)
-def test_every_link_is_found_once(spark, width, threshold, vocabulary, tile_sets):
-    rng = random.Random(width)
+def crowds_and_chains(seed, vocabulary):
+    rng = random.Random(seed)
     hub, chain = prose(rng, 150, vocabulary), [prose(rng, 90, vocabulary)]
     for _ in range(30):
         chain.append(edited(rng, chain[-1], 1))
@@ -46,14 +42,30 @@ def test_every_link_is_found_once(spark, width, threshold, vocabulary, tile_sets
     texts += [edited(rng, hub, rng.randrange(4)) for _ in range(100)]
     texts += [prose(rng, rng.randrange(1, 12), vocabulary) for _ in range(60)]
     texts += [hub[: -rng.randrange(1, 250)] for _ in range(20)]
-    rows = list(zip(rng.sample(range(-1000, 1000), len(texts)), texts))
+    return list(zip(rng.sample(range(-1000, 1000), len(texts)), texts))
+
 
+@pytest.mark.parametrize(
+    ("width", "threshold", "vocabulary", "tile_sets"),
+    [(3, 0.9, 5000, 16), (5, 0.8, 5000, 256), (1, 0.5, 40, 40)],
+)
+def test_every_link_is_found_once(spark, width, threshold, vocabulary, tile_sets):
+    rows = crowds_and_chains(width, vocabulary)
     found = similar_groups(
         documents(spark, rows), width, threshold, tile_sets=tile_sets, shard_bytes=30_000
     )
     assert sorted(tuples(found)) == brute_force(rows, width, threshold)
 
 
+@pytest.mark.parametrize(("width", "threshold", "tile_sets"), [(3, 0.9, 4), (5, 0.8, 16)])
+def test_the_groups_are_the_same_without_counting_links(spark, width, threshold, tile_sets):
+    rows = crowds_and_chains(width, 5000)
+    found = similar_groups(
+        documents(spark, rows), width, threshold, tile_sets=tile_sets, count_links=False
+    )
+    assert sorted(tuples(found)) == [row[:3] for row in brute_force(rows, width, threshold)]
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     rows = [(1, "a b c d e f g h i j"), (2, "a b c d e f g h i"), (3, "a b c d e f g h")]
     found = similar_groups(documents(spark, rows), shingle_words=1, threshold=0.9)

@@ -9,10 +9,15 @@ shingle elects a leader, the least document that indexes it, and a set travels o
 leaders. The further orders are pseudo-random and filter the pairs there. Equal sets are one set
 from the start, crowded meetings are cut into tiles of bounded size, and a tile returns one row per
 linked set. So pairs never become rows, although every link is found and counted.
+
+Counting the links of n mutually similar sets takes n² comparisons. Where only the groups are
+wanted, a first pass of linear cost connects such a crowd, and a second compares whatever it left
+outside the crowd with everything else. The groups are the same.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -21,14 +26,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import SPACED, RollingHash, Words, bounds_of, list_column, mix, ranges
+from tillbook.llm.meetings import Meetings
 from tillbook.llm.shards import SHARD_BYTES, Question, Shards
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import join_summary
 from tillbook.sources.workspace import Scratch, materialize
 
 TILE_SETS = 256
-# A set takes one more place in a tile for every so many shingles.
-_SHINGLES_PER_PLACE = 1024
 _MATRIX_CELLS = 1 << 22
 _SETS_SCHEMA = (
     "doc_id long, n_shingles long, set_key struct<a: long, b: long>, "
@@ -43,6 +47,7 @@ def similar_groups(
     orders: int = 3,
     tile_sets: int = TILE_SETS,
     shard_bytes: int = SHARD_BYTES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of word shingles have a Jaccard similarity of `threshold` or more.
 
@@ -51,7 +56,7 @@ def similar_groups(
     and links with nothing. `orders`, `tile_sets` and `shard_bytes` affect only the cost.
 
     Returns per document: `doc_id`, `n_shingles`, `component_id` (the least id that links reach,
-    its own included) and `n_links` (the other documents that it is similar to).
+    its own included) and, with `count_links`, `n_links` (the other documents similar to it).
 
     A row without an id is left out, and rows that share an id are one document, with the greatest
     of their texts. Other columns are ignored. No rows give no rows.
@@ -73,33 +78,29 @@ def similar_groups(
             .drop("set_key")
             .join(classes.drop("set_key"), "node")
         )
-        seats = _seats(scratch.keep(_leaders(distinct_sets)), tile_sets)
-        linked = scratch.keep(
-            distinct_sets.select("node", "copies", "prefix", "shingles")
-            .join(seats, "node")
-            .groupBy("leader", "row_slice", "column_slice")
-            .applyInArrow(
-                lambda tile: _link_tile(tile, share, orders), "node long, root long, links long"
-            )
-        )
-        outcomes = classes.join(connected_components(linked, "node", "root"), "node", "left").join(
-            linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left"
-        )
-        return materialize(
-            members.join(outcomes, "set_key", "left").selectExpr(
-                "doc_id",
-                "n_shingles",
-                "coalesce(component, node, doc_id) AS component_id",
-                "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
-            )
-        )
+
+        def link(seats: DataFrame) -> DataFrame:
+            return scratch.keep(_link_tiles(distinct_sets, seats, share, orders))
+
+        meetings = Meetings.of(scratch.keep(_leaders(distinct_sets)), tile_sets, scratch)
+        columns = ["doc_id", "n_shingles", "coalesce(component, node, doc_id) AS component_id"]
+        if count_links:
+            linked = link(meetings.all_seats())
+            links = linked.groupBy("node").agg(F.sum("links").alias("links"))
+            outcomes = connected_components(linked, "node", "root").join(links, "node")
+            columns.append("coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links")
+        else:
+            outcomes = _connect(meetings, link)
+        outcomes = classes.join(outcomes, "node", "left")
+        return materialize(members.join(outcomes, "set_key", "left").selectExpr(*columns))
 
 
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
     """Keep the least id of each of the `similar_groups`, once, with all its columns."""
-    first = similar_groups(documents, shingle_words, threshold).where("doc_id = component_id")
+    groups = similar_groups(documents, shingle_words, threshold, count_links=False)
+    first = groups.where("doc_id = component_id")
     repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
     return (
         documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
@@ -189,43 +190,25 @@ def _leaders(sets: DataFrame) -> DataFrame:
     )
 
 
-def _seats(leaders: DataFrame, tile_sets: int) -> DataFrame:
-    """The tiles that each set goes to. A pair belongs to the least leader that both sets have.
+def _connect(meetings: Meetings, link: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each linked `node`'s `component`, without comparing a crowd that is connected already."""
+    components = connected_components(link(meetings.tree_seats()), "node", "root")
+    rest = meetings.left_by_trees(components)
+    if rest.is_empty():
+        return components
+    further = link(rest.all_seats()).selectExpr("node", "root AS component")
+    return connected_components(components.unionByName(further), "node", "component")
+
+
+def _link_tiles(sets: DataFrame, seats: DataFrame, share: Fraction, orders: int) -> DataFrame:
+    def link(tile: pa.Table) -> pa.Table:
+        return _link_tile(tile, share, orders)
 
-    In a crowd of near copies, most sets at a meeting also have its `senior`, the least leader of
-    any of them. These have met already, so their slices meet only the other, `open` ones.
-    """
-    visits = leaders.select("*", F.explode("leaders").alias("leader"))
-    visits = visits.withColumn("least", F.array_min("leaders"))
-    places = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(tile_sets))
-    senior = F.when(F.min("least") < F.col("leader"), F.min("least"))
-    settled = F.when(senior.isNotNull(), F.min_by("places", "least")).otherwise(0)
-    meetings = (
-        visits.groupBy("leader", "least")
-        .agg(F.sum(places).alias("places"))
-        .groupBy("leader")
-        .agg(
-            senior.alias("senior"),
-            F.ceil(settled / tile_sets).alias("settled"),
-            F.ceil((F.sum("places") - settled) / tile_sets).alias("open"),
-        )
-        .where("open > 0")
-    )
     return (
-        join_summary(visits, meetings, ["leader"])
-        .selectExpr("*", "least <=> senior AS has_met", "xxhash64(node) AS lot")
-        .selectExpr(
-            "node",
-            "leader",
-            "leaders",
-            "if(has_met, open + pmod(lot, settled), pmod(lot, open)) AS slice",
-            "explode(sequence(0, open + if(has_met, 0, settled) - 1)) AS other",
-        )
-        .selectExpr(
-            "* EXCEPT (other)",
-            "least(slice, other) AS row_slice",
-            "greatest(slice, other) AS column_slice",
-        )
+        sets.select("node", "copies", "prefix", "shingles")
+        .join(seats, "node")
+        .groupBy("leader", "row_slice", "column_slice")
+        .applyInArrow(link, "node long, root long, links long")
     )
 
 
