@@ -6,8 +6,11 @@ per range of hashes. Spark groups the packets by range, where equal hashes meet,
 answers, one byte for each hash, by shard again.
 
 A hash is in one packet per shard at most, however common its words are, and the number of shards
-and ranges grows with the corpus. So no group outgrows a task. Packets thin out as the shards grow
-in number: choose `shard_bytes` as large as a task's memory allows, about a thirtieth of it.
+and ranges grows with the corpus. So no group outgrows a task.
+
+With more ranges than a shard can fill packets for, the packets take two hops. Shards form teams
+and ranges form bands, both as large as the square root of their number. A relay for each team and
+band repacks the team's packets by range, and hands the answers back. They are the same either way.
 """
 
 from __future__ import annotations
@@ -28,6 +31,13 @@ from tillbook.llm.columns import whole_text
 
 SHARD_BYTES = 4 << 20
 _ROW_BYTES = 16
+# A packet for less text than this costs more in addresses than a second hop would.
+_PACKET_BYTES = 128
+_ADDRESS = "sender long, receiver long"
+_PACKET = f"{_ADDRESS}, entries long, types string, codes binary, values binary"
+_REPLY = f"{_ADDRESS}, answers binary"
+
+Answer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class Question(NamedTuple):
@@ -54,6 +64,8 @@ class Shards:
         size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
         tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._count = max(math.ceil(size / shard_bytes), tasks)
+        direct = self._count * _PACKET_BYTES <= shard_bytes
+        self._band = 1 if direct else math.ceil(math.sqrt(self._count))
         shard = F.pmod(F.xxhash64("doc_id"), F.lit(self._count))
         self._texts = texts.withColumn("shard", shard).repartition(tasks, "shard")
 
@@ -65,53 +77,101 @@ class Shards:
         topics = range(len(answers))
 
         def read_answered(shard: pa.Table, packets: pa.Table) -> pa.Table:
-            packets = packets.sort_by("hash_range")
+            packets = packets.sort_by("receiver")
             parts = (packets.filter(pc.equal(packets["topic"], topic)) for topic in topics)
             return read(_one_per_id(shard), *(_unpack(part["answers"], "u1") for part in parts))
 
         named = (answers[topic].withColumn("topic", F.lit(topic)) for topic in topics)
-        packets = reduce(DataFrame.unionByName, named).groupBy("shard")
+        packets = reduce(DataFrame.unionByName, named).groupBy("sender")
         return shards.cogroup(packets).applyInArrow(read_answered, schema)
 
     def ask(
-        self,
-        question: Callable[..., Question],
-        answer: Callable[[np.ndarray, np.ndarray], np.ndarray],
-        *answers: DataFrame,
+        self, question: Callable[..., Question], answer: Answer, *answers: DataFrame
     ) -> DataFrame:
         """Have each shard's `question`, which may build on earlier `answers`, answered by all.
 
         `answer` gets the values that shards have sent, after a number for each that is the same
         for the same window. It returns a byte for each value.
         """
-        count = self._count
+        count, band = self._count, self._band
 
         def send(shard: pa.Table, *known: np.ndarray) -> pa.Table:
             hashes, codes, values = question(shard, *known)
             half = np.uint64(32)
-            used, sizes = np.unique((hashes >> half) * np.uint64(count) >> half, return_counts=True)
-            return pa.table(
-                {
-                    "shard": pa.repeat(shard["shard"][0], len(used)),
-                    "hash_range": used.view(np.int64),
-                    "entries": sizes,
-                    "types": pa.repeat(f"{codes.dtype.str} {values.dtype.str}", len(used)),
-                    "codes": _pack(codes, sizes),
-                    "values": _pack(values, sizes),
-                }
-            )
-
-        def reply(packets: pa.Table) -> pa.Table:
-            code_type, value_type = packets["types"][0].as_py().split()
-            windows = pc.dictionary_encode(_unpack(packets["codes"], code_type)).indices.to_numpy()
-            found = answer(windows, _unpack(packets["values"], value_type)).astype(np.uint8)
-            replies = _pack(found, packets["entries"].to_numpy())
-            return packets.select(["shard", "hash_range"]).append_column("answers", replies)
-
-        address = "shard long, hash_range long"
-        packet = f"{address}, entries long, types string, codes binary, values binary"
-        by_range = self.visit(send, packet, *answers).groupBy("hash_range")
-        return by_range.applyInArrow(reply, f"{address}, answers binary")
+            hash_ranges = ((hashes >> half) * np.uint64(count) >> half).view(np.int64)
+            packets = _packets(shard["shard"][0], hash_ranges // band, codes, values)
+            if band == 1:
+                return packets
+            onward = (hash_ranges % band).astype(np.uint16)
+            return packets.append_column("onward", _pack(onward, packets["entries"].to_numpy()))
+
+        if band == 1:
+            return _replies(self.visit(send, _PACKET, *answers), answer)
+        return _relayed(self.visit(send, f"{_PACKET}, onward binary", *answers), answer, band)
+
+
+def _replies(packets: DataFrame, answer: Answer) -> DataFrame:
+    """Group the packets by their receiving range, and reply to each."""
+
+    def reply(received: pa.Table) -> pa.Table:
+        codes, values = _contents(received)
+        found = answer(pc.dictionary_encode(codes).indices.to_numpy(), values)
+        return _reply_to(received, found.astype(np.uint8))
+
+    return packets.groupBy("receiver").applyInArrow(reply, _REPLY)
+
+
+def _relayed(packets: DataFrame, answer: Answer, band: int) -> DataFrame:
+    """`_replies` for packets to bands, whose entries name their `onward` range within the band."""
+
+    def by_range(received: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        received = received.sort_by("sender")
+        onward = _unpack(received["onward"], "u2")
+        order = np.argsort(onward, kind="stable")
+        return received, order, onward[order] + np.int64(band * received["receiver"][0].as_py())
+
+    def forward(received: pa.Table) -> pa.Table:
+        received, order, hash_ranges = by_range(received)
+        codes, values = _contents(received)
+        return _packets(received["team"][0], hash_ranges, codes[order], values[order])
+
+    def hand_back(received: pa.Table, replies: pa.Table) -> pa.Table:
+        received, order, _ = by_range(received)
+        found = np.empty(len(order), np.uint8)
+        found[order] = _unpack(replies.sort_by("receiver")["answers"], "u1")
+        return _reply_to(received, found)
+
+    relays = packets.selectExpr("*", f"sender DIV {band} AS team").groupBy("team", "receiver")
+    replies = _replies(relays.applyInArrow(forward, _PACKET), answer)
+    returning = replies.selectExpr("*", f"receiver DIV {band} AS band").groupBy("sender", "band")
+    return relays.cogroup(returning).applyInArrow(hand_back, _REPLY)
+
+
+def _packets(
+    sender: pa.Scalar, receivers: np.ndarray, codes: np.ndarray, values: np.ndarray
+) -> pa.Table:
+    """One packet for each receiver, from entries that are sorted by it."""
+    used, sizes = np.unique(receivers, return_counts=True)
+    return pa.table(
+        {
+            "sender": pa.repeat(sender, len(used)),
+            "receiver": used,
+            "entries": sizes,
+            "types": pa.repeat(f"{codes.dtype.str} {values.dtype.str}", len(used)),
+            "codes": _pack(codes, sizes),
+            "values": _pack(values, sizes),
+        }
+    )
+
+
+def _contents(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    code_type, value_type = packets["types"][0].as_py().split()
+    return _unpack(packets["codes"], code_type), _unpack(packets["values"], value_type)
+
+
+def _reply_to(packets: pa.Table, answers: np.ndarray) -> pa.Table:
+    packed = _pack(answers, packets["entries"].to_numpy())
+    return packets.select(["sender", "receiver"]).append_column("answers", packed)
 
 
 def _one_per_id(shard: pa.Table) -> pa.Table:
