@@ -8,6 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import broadcast_if_small
+from tillbook.sources.workspace import materialize
+
 SPACE = r"[\x20\x09-\x0D]"
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 # ASCII letters and digits, and everything beyond ASCII.
@@ -64,7 +67,12 @@ def row_key(*content: str) -> Column:
     return F.struct(F.col("doc_id"), hashed.alias("content")).alias("row_key")
 
 
-def rows_with_keys(documents: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
-    """The documents whose `key` is a `row_key` of `chosen`, whatever other columns they have."""
+def rows_without_keys(documents: DataFrame, key: Column, rejected: DataFrame) -> DataFrame:
+    """The documents whose `key` is no `row_key` of `rejected`, whatever other columns they have.
+
+    The keys are counted, and the documents are shuffled only if there are too many to broadcast.
+    """
+    keys = materialize(rejected.select("row_key"))
     keyed = documents.select(key, F.struct("*").alias("row"))
-    return keyed.join(chosen.select("row_key"), "row_key", "left_semi").select("row.*")
+    kept = keyed.join(broadcast_if_small(keys, keys.count()), "row_key", "left_anti")
+    return kept.select("row.*")

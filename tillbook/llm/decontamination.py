@@ -27,7 +27,7 @@ from tillbook.llm.columns import (
     indexes,
     matches,
     row_key,
-    rows_with_keys,
+    rows_without_keys,
     whole_text,
 )
 from tillbook.llm.fm_index import FmIndex
@@ -88,8 +88,8 @@ def find_contamination(
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows that `find_contamination` does not call contaminated, unchanged."""
-    clean = find_contamination(documents, benchmark).where("NOT contaminated")
-    return rows_with_keys(documents, row_key("text"), clean)
+    contaminated = find_contamination(documents, benchmark).where("contaminated")
+    return rows_without_keys(documents, row_key("text"), contaminated)
 
 
 def without_spans(text: Column, spans: Column) -> Column:

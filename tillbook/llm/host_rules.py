@@ -19,7 +19,7 @@ from tillbook.llm.columns import (
     indexes,
     matches,
     row_key,
-    rows_with_keys,
+    rows_without_keys,
     whole_text,
 )
 from tillbook.operators.joins import join_summary
@@ -66,8 +66,8 @@ def drop_low_quality(
     documents: DataFrame, rules: Rules = Rules(), site: str = "source"
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, unchanged."""
-    kept = judge_quality(documents, rules, site).where("kept")
-    return rows_with_keys(documents, row_key("text", site), kept)
+    rejected = judge_quality(documents, rules, site).where("NOT kept")
+    return rows_without_keys(documents, row_key("text", site), rejected)
 
 
 def host_failure_rates(measured: DataFrame) -> DataFrame:
