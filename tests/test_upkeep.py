@@ -68,6 +68,29 @@ def test_an_erasure_that_was_stopped_is_finished_and_touches_little(spark, tmp_p
     assert data_files(tmp_path) == erased
 
 
+@pytest.mark.parametrize(
+    ("job_type", "versions"),
+    [
+        (IncrementalJob, [("1", None), ("2", "8"), ("2", None), ("3", "9"), ("4", None)]),
+        (ReplayJob, [(1, None), (2, 8), (3, 9), (4, None)]),
+    ],
+)
+def test_later_loads_do_not_bring_an_erased_buyer_back(spark, tmp_path, job_type, versions):
+    purchases = [event(key, "2023-01-10", buyer_id=6 + key) for key in (1, 2, 3)]
+    purchases += [event(key, "2023-01-11", buyer_id=7) for key in (1, 2, 4)]
+    events = feeds(spark, purchases, [event(1, "2023-01-10", price="9.00")])
+    outputs = [Output.HISTORY, Output.SNAPSHOTS]
+    job = job_type(spark, str(tmp_path), outputs)
+    job.run(events, days("01-10"))
+    erase_buyers(job, frame(spark, {"buyer_id": "bigint"}, [(7,)]))
+
+    job_type(spark, str(tmp_path), outputs).run(events, days("01-11"))
+
+    assert bag(job.history.read(), "purchase_id", "buyer_id") == dict.fromkeys(versions, 1)
+    last = job.snapshots.read().where("transaction_date = '2023-01-11' AND purchase_id <> 3")
+    assert tuples(last, "buyer_id") == [(None,)] * 3
+
+
 def test_consolidating_again_doubles_nothing(spark, tmp_path):
     exported = [(1, 5, None, 9, 0), (1, 6, None, 9, 0), (2, 7, None, None, 0), (None, 8)]
     sales = Sales(

@@ -23,8 +23,10 @@ def erase_buyers(job: LoadJob, requests: DataFrame) -> None:
 
     Only the partitions that hold such a buyer are rewritten, and altered versions get the hash of
     their new values. No row is merged or dropped. Erasing again changes nothing, and finishes an
-    erasure that was stopped. The feeds are left alone, so erase again after loading from them.
+    erasure that was stopped. The feeds are left alone, but the job remembers the buyers and leaves
+    them out of whatever it loads from then on, past days included.
     """
+    job.erased.add(requests)
     with Scratch(job.spark) as scratch, spread_writing(job.spark):
         buyers = scratch.keep(requests.selectExpr("string(buyer_id) AS erased").dropna().distinct())
         tables = (job.history, job.snapshots)

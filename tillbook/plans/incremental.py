@@ -19,6 +19,7 @@ from tillbook.plans.load import LoadJob, Output
 from tillbook.sources.bronze import DayFolders
 from tillbook.sources.feeds import Events, filter_events
 from tillbook.sources.files import spread_writing
+from tillbook.sources.ids import ids_as_text
 from tillbook.sources.run_log import Run
 from tillbook.sources.schemas import select_as
 
@@ -98,6 +99,15 @@ class IncrementalJob(LoadJob):
         for table in (self.snapshots, self.closings):
             table.empty(table.partitions_for(later for later in table.days() if later > day))
 
+    def lay_over(self, updates: DataFrame, current: DataFrame) -> DataFrame:
+        """The spans that `updates` make of the `current` versions, without the erased buyers."""
+        derived = {"item_gmv": gmv_or_zero()}
+        if self.erased.exist():
+            # A null would keep the earlier buyer. Empty text replaces them, yet equals null.
+            updates = self.erased.hide(ids_as_text(updates, ["buyer_id"]), blank="")
+            derived["buyer_id"] = F.nullif("buyer_id", F.lit(""))
+        return overlay(updates, current).withColumns(derived)
+
     def versions(self, spans: DataFrame) -> DataFrame:
         """The spans that open a version, as rows of the history."""
         validity = _BY_ARRIVAL if self.dated_by_arrival else _BY_BUSINESS_DAY
@@ -126,8 +136,7 @@ class IncrementalJob(LoadJob):
 
     def _spans(self, events: Events, days: DayRange) -> DataFrame:
         updates = daily_updates(filter_events(events, days.covers("landing_date")))
-        spans = overlay(updates, self.history.current_before(days.start))
-        return spans.withColumn("item_gmv", gmv_or_zero())
+        return self.lay_over(updates, self.history.current_before(days.start))
 
     def _snapshot_rows(self, spans: DataFrame, days: DayRange) -> DataFrame:
         dated = F.col("transaction_date")

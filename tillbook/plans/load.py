@@ -16,6 +16,7 @@ from tillbook.days import DayRange
 from tillbook.plans.history import HistoryTable
 from tillbook.plans.layouts import CLOSING
 from tillbook.session import concurrently
+from tillbook.sources.erased import ErasedBuyers
 from tillbook.sources.feeds import Events
 from tillbook.sources.run_log import Run, RunLog
 from tillbook.sources.schemas import Schema
@@ -58,6 +59,7 @@ class LoadJob(ABC):
         if (owner := self.settings.get("job", self.name)) != self.name:
             raise ValueError(f"{root} holds the tables of the {owner} job, not the {self.name} job")
         self.runs = RunLog(spark, f"{root}/runs")
+        self.erased = ErasedBuyers(spark, f"{root}/erased_buyers")
         self.snapshots = Table(
             spark, f"{root}/snapshots", self.snapshot_schema, ["transaction_date"]
         )

@@ -220,7 +220,8 @@ class ReplayJob(LoadJob):
             self.mend_totals(but_for=run.days)
 
     def _spans(self, events: Events, days: DayRange) -> DataFrame:
-        return daily_timeline(events, BOOKED_VIEW, days.start, days.end, self.as_landed)
+        spans = daily_timeline(events, BOOKED_VIEW, days.start, days.end, self.as_landed)
+        return self.erased.hide(spans)
 
     def _write_snapshots(self, spans: DataFrame, run: Run) -> None:
         self.store_snapshots(snapshots_of(spans, run.days), run.days)
