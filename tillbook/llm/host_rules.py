@@ -47,7 +47,8 @@ def judge_quality(documents: DataFrame, rules: Rules = Rules(), site: str = "sou
     Returns per row: `row_key`, `doc_id`, `host`, and
     - `n_words`, separated by ASCII white space, and `word_chars`, the characters in them;
     - `n_symbols`; `n_lines` that hold a word, and `n_dup_lines`, those equal to an earlier one;
-    - `n_repeat_words`, in windows of `repeat_words` words that occur twice or more in the text;
+    - `n_repeat_words`, in windows of `repeat_words` words that occur twice or more in the text,
+      as told by a 64-bit hash;
     - `base_failed` (too short or too repetitive), `failed` (any rule), the host's shrunk
       `failure_rate`, and `kept` (neither `base_failed` nor from a rejected host).
 
@@ -150,7 +151,22 @@ def _repeated_words(words: Column, width: int) -> Column:
         repeated = bind(bind(F.sort_array(placed), recurring_starts), words_covered)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeated).otherwise(0)
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + step] for step in range(width)))
+    return bind(_window_hashes(words, width), count)
 
-    return bind(F.transform(indexes(F.size(words) - width + 1), window), count)
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A 64-bit hash of each run of `width` words. Every pass doubles the words that it covers."""
+
+    def widened(hashes: Column, step: int) -> Column:
+        def paired(known: Column) -> Column:
+            count = F.greatest(F.size(known) - step, F.lit(0))
+            heads, tails = F.slice(known, 1, count), F.slice(known, 1 + step, count)
+            return F.zip_with(heads, tails, lambda head, tail: F.xxhash64(head, tail))
+
+        return bind(hashes, paired)
+
+    hashes, covered = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        hashes, covered = widened(hashes, step), covered + step
+    return hashes
