@@ -14,6 +14,7 @@ import corpus_pipeline
 from tests.llm.corpora import documents, edited, prose
 from tests.support import assert_same_rows, bag, tuples
 from tillbook.llm import expected_sql, queries
+from tillbook.llm.__main__ import save
 from tillbook.sources.workspace import materialize
 
 TABLES = ("documents", "benchmark", "labels", "pages")
@@ -51,6 +52,14 @@ def test_no_rows_give_no_rows(spark, sample_data, tmp_path, query):
     assert query(spark, copy_of(sample_data, tmp_path, lambda _, table: table[:0])).isEmpty()
 
 
+def test_a_result_is_saved_to_a_new_folder_only(spark, sample_data, tmp_path):
+    data_dir, output = sample_data / "sf0.001", tmp_path / "verdicts"
+    save(spark, "quality_verdicts", str(data_dir), str(output))
+    with pytest.raises(SystemExit, match="exists already"):
+        save(spark, "page_texts", str(data_dir), str(output))
+    assert len(pq.read_table(output)) == len(pq.read_table(data_dir / "documents.parquet"))
+
+
 def test_held_out_labels_do_not_reach_the_scores(spark, sample_data, tmp_path):
     scores = tuples(queries.toxicity_scores(spark, str(sample_data / "sf0.001")))
     held_out = {doc_id for doc_id, is_held_out, _, _ in scores if is_held_out}
