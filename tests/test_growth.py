@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import data_files, days, event, feeds, frame, tuples
+from tests.support import bag, data_files, day, days, event, feeds, frame, tuples
+from tillbook.operators.joins import sift
+from tillbook.operators.overlay import daily_updates
+from tillbook.operators.sizing import by_purchase
 from tillbook.plans import requests
+from tillbook.plans.incremental import IncrementalJob
 from tillbook.plans.load import Output
 from tillbook.plans.replay import ReplayJob
 from tillbook.sources.exports import RUN_REQUEST_SCHEMA
+from tillbook.sources.feeds import ITEM
+from tillbook.sources.schemas import conform
+from tillbook.sources.tables import Table
 
 # Six hundred purchases of seven products, all from the first of January.
 PURCHASES = [event(key, "2023-01-01", buyer_id=key % 50) for key in range(600)]
@@ -54,3 +62,62 @@ def test_requested_snapshots_are_written_compactly_by_small_tasks(
         rows = tuples(stored.read(), "product_id", "unit_price")
         assert rows == sorted(rows)
         assert stored.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffles(plan):
+    return len(re.findall(r"\bExchange ", plan))
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The rows of each write, by the name of the table."""
+    found, writer = defaultdict(list), Table._writer
+
+    def recording(table, rows):
+        found[table.path.split("/_staging")[0].rpartition("/")[2]].append(rows)
+        return writer(table, rows)
+
+    monkeypatch.setattr(Table, "_writer", recording)
+    return found
+
+
+def test_a_first_history_is_made_with_one_shuffle(spark, events, written, tmp_path):
+    IncrementalJob(spark, str(tmp_path), [Output.HISTORY]).run(events, FOUR_WEEKS)
+    assert [shuffles(plan_of(rows)) for rows in written["history"]] == [1]
+
+
+def repriced_every_second(spark):
+    """Item events of purchase 1 whose quantity counts the seconds of the year."""
+    rows = spark.range(200_000).selectExpr(
+        "1 AS purchase_id",
+        "id AS item_quantity",
+        "2 AS purchase_value",
+        "TIMESTAMP_NTZ '2023-01-01' + make_dt_interval(0, 0, 0, id) AS transaction_datetime",
+        "'2023-01-01' AS transaction_date",
+        "DATE '2023-01-03' AS landing_date",
+    )
+    return conform(rows, ITEM.schema)
+
+
+def test_only_a_busy_purchase_is_shrunk_before_the_shuffle(spark):
+    rows = spark.range(200_000).selectExpr("if(id < 9, nullif(id % 3, 0), 7) purchase_id", "id")
+    together = by_purchase(rows, lambda busy: busy.dropDuplicates(["purchase_id"]))
+    assert dict(tuples(together.groupBy("purchase_id").count())) == {None: 3, 1: 3, 2: 3, 7: 1}
+
+
+def test_a_busy_purchase_brings_its_latest_update(spark):
+    updates = daily_updates({**feeds(spark), ITEM: repriced_every_second(spark)})
+    assert tuples(updates, "day", "item_quantity") == [(day("01-03"), 199_999)]
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_sifting_loses_no_row_and_no_match(spark, monkeypatch, words):
+    monkeypatch.setattr("tillbook.operators.joins.MAX_BROADCAST_ROWS", words)
+    rows, others = spark.range(2000).selectExpr("nullif(id, 0) id"), spark.range(1, 2000, 100)
+    candidates, rest = map(bag, sift(rows, others, "id"))
+    assert candidates + rest == bag(rows)
+    assert bag(others) <= candidates and candidates.total() < 25 + 1000 / words

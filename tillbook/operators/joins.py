@@ -28,3 +28,17 @@ def join_summary(
 def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
     """Broadcast a join side of `at_most` so many narrow rows, or shuffle it if that is too many."""
     return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows.hint("merge")
+
+
+def sift(rows: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The `rows` whose `key` may occur in `others`, and those whose key surely does not.
+
+    Only the former need to be shuffled for a join. The keys of `others`, which must have the same
+    type, are hashed into a bitmap of bounded size, and the bitmap is broadcast.
+    """
+    word = F.expr(f"pmod(shiftright(xxhash64({key}), 6), {MAX_BROADCAST_ROWS})")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
+    bitmap = others.groupBy(word.alias("sift_word")).agg(F.bit_or(bit).alias("sift_bits"))
+    probed = rows.join(F.broadcast(bitmap), word == F.col("sift_word"), "left")
+    is_set = F.coalesce("sift_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return probed.where(is_set).select(rows.columns), probed.where(~is_set).select(rows.columns)

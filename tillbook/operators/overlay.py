@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.changes import ALL_ATTRIBUTES
+from tillbook.operators.joins import sift
+from tillbook.operators.sizing import by_purchase
 from tillbook.operators.state import StateView
 from tillbook.operators.versions import is_change
 from tillbook.sources.feeds import Events
@@ -40,7 +42,12 @@ _SO_FAR = f"{_DAY_BY_DAY} ROWS UNBOUNDED PRECEDING"
 
 def daily_updates(events: Events) -> DataFrame:
     """Per purchase and landing `day`, the values that the day's latest events bring."""
-    latest = _VIEW.unpack(_VIEW.fold(_VIEW.stack(events), "landing_date"), "landing_date")
+
+    def per_day(stacked: DataFrame) -> DataFrame:
+        return _VIEW.fold(stacked, "landing_date")
+
+    images = _VIEW.stack(events).select("purchase_id", "landing_date", *_VIEW.images)
+    latest = _VIEW.unpack(per_day(by_purchase(images, per_day)), "landing_date")
     return latest.selectExpr(
         "purchase_id",
         "landing_date AS day",
@@ -62,7 +69,8 @@ def overlay(updates: DataFrame, current: DataFrame) -> DataFrame:
     types = dict(updates.dtypes)
     fleeting = ["transaction_date", *(name for name in ALL_ATTRIBUTES if types[name] == "string")]
     seed = {name: types[name] for name in ("purchase_id", *STATE_COLUMNS)}
-    seeds = select_as(current, {**seed, "period": "date"}).join(updates, "purchase_id", "left_semi")
+    candidates, _ = sift(select_as(current, {**seed, "period": "date"}), updates, "purchase_id")
+    seeds = candidates.join(updates, "purchase_id", "left_semi")
     states = _lay_over(updates.unionByName(seeds, allowMissingColumns=True), fleeting)
     return _as_spans(states, fleeting)
 

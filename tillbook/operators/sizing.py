@@ -7,15 +7,37 @@ rows the task will make of them, and never uses more tasks than there are shuffl
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MAX_TASK_ROWS = 1_500_000
 # Fewer rows than this are not worth a task of their own, even if a core is idle.
 MIN_TASK_ROWS = 20_000
+# A purchase with more rows than this would hold up its task.
+BUSY_PURCHASE_ROWS = 50_000
+_SAMPLED_SHARE = 0.01
 
 
 def tasks_for(spark: SparkSession, rows: float) -> int:
     """How many tasks should share about so many rows."""
     cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_TASK_ROWS))
     return max(math.ceil(rows / MAX_TASK_ROWS), cores, 1)
+
+
+def by_purchase(rows: DataFrame, shrink: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Bring the rows of each purchase together in one shuffle, for aggregates and windows alike.
+
+    The rows of very busy purchases pass through `shrink` first, which must leave few rows that
+    mean the same. A sample finds those purchases and sizes the tasks; it decides no result.
+    """
+    counts = rows.select("purchase_id").sample(_SAMPLED_SHARE, 0).groupBy("purchase_id").count()
+    estimate = F.col("count") / _SAMPLED_SHARE
+    busy_id = F.when(estimate > BUSY_PURCHASE_ROWS, F.col("purchase_id"))
+    size, busy = counts.agg(F.sum(estimate), F.collect_list(busy_id)).first()
+    if busy:
+        is_busy = F.col("purchase_id").isin(busy)
+        shrunk = shrink(rows.where(is_busy)).select(rows.columns)
+        rows = rows.where(~is_busy | F.isnull("purchase_id")).unionByName(shrunk)
+    return rows.repartition(tasks_for(rows.sparkSession, size or 0), "purchase_id")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.changes import comparable
+from tillbook.operators.joins import sift
 from tillbook.operators.spans import DAYS, expand
 
 VERSION_KEY = ["purchase_id", "valid_from"]
@@ -78,8 +79,9 @@ def close_superseded(stored: DataFrame, successors: DataFrame) -> DataFrame:
         F.min_by("valid_from", "processing_date").alias("next_from"),
         F.min("processing_date").alias("next_loaded"),
     )
+    candidates, others = sift(stored, successors, "purchase_id")
     return _ended(
-        stored.join(firsts, "purchase_id", "left"),
+        candidates.join(firsts, "purchase_id", "left").unionByName(others, True),
         F.coalesce("valid_to", "next_from"),
         F.coalesce("closed_on", "next_loaded"),
     ).select(*stored.columns)

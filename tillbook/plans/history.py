@@ -14,6 +14,7 @@ from tillbook.functions.dates import month_start
 from tillbook.operators.spans import Axis
 from tillbook.operators.versions import VERSION_KEY, close_superseded, undo
 from tillbook.plans.layouts import VALIDITY
+from tillbook.sources.files import small_splits
 from tillbook.sources.schemas import Schema, select_as
 from tillbook.sources.tables import Partitions, Table
 
@@ -30,6 +31,8 @@ _STAMPS = ("hash_diff", "created_at", "request_id")
 _NOT_COMPARED = ("valid_to", "is_current", "closed_on", "period", *_STAMPS)
 # Every task may leave a file in each of this many partitions. For more, a shuffle is cheaper.
 FEW_PARTITIONS = 12
+# Likewise for a first load, whose tasks are full: it has two partitions for each month of its days.
+FEW_DAYS = 366
 
 
 class LaterDaysLoaded(RuntimeError):
@@ -108,10 +111,21 @@ class HistoryTable(Table):
         unstamped = {name: F.lit(None) for name in _STAMPS if name not in versions.columns}
         return select_as(versions.withColumns({"period": period, **unstamped}), self.schema)
 
-    def reset(self, versions: DataFrame, through: date | None = None) -> None:
-        """Make `versions`, loaded through a day, the whole history."""
+    def reset(
+        self, versions: DataFrame, through: date | None = None, since: date = date.min
+    ) -> None:
+        """Make `versions`, loaded `since` one day and `through` another, the whole history."""
         self.recover()
-        self.replace(self._stamped(self.gathered(self.filed(versions, through))), self.partitions())
+        filed = self.filed(versions, through)
+        is_short = through is not None and (through - since).days < FEW_DAYS
+        arranged = filed.sortWithinPartitions(*self.partition_by)
+        with small_splits(self.spark):
+            stamped = self._stamped(arranged if is_short else self.gathered(filed))
+            self.replace(stamped, self.partitions())
+
+    def rewrite(self, rows: DataFrame, partitions: Partitions) -> None:
+        with small_splits(self.spark):
+            super().rewrite(rows, partitions)
 
     def merge(
         self,
@@ -129,7 +143,7 @@ class HistoryTable(Table):
         """
         self.recover()
         if not self.partitions():
-            self.reset(versions, through)
+            self.reset(versions, through, since)
             return
         versions = self.filed(versions, through)
         days = DayRange(since, through or date.max)

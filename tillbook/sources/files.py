@@ -107,5 +107,13 @@ def spread_writing(spark: SparkSession) -> AbstractContextManager[None]:
     return preferring(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block for writing rows to partitions straight from the files that they are read from.
+
+    Each task then sorts all that it reads, which takes up to twenty times its size on disk.
+    """
+    return preferring(spark, {"spark.sql.files.maxPartitionBytes": "16m"})
+
+
 def _java_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, name)
