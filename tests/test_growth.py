@@ -14,6 +14,7 @@ from tillbook.operators.joins import sift
 from tillbook.operators.overlay import daily_updates
 from tillbook.operators.sizing import by_purchase
 from tillbook.plans import requests
+from tillbook.plans.erasure import erase_buyers
 from tillbook.plans.incremental import IncrementalJob
 from tillbook.plans.load import Output
 from tillbook.plans.replay import ReplayJob
@@ -121,3 +122,13 @@ def test_sifting_loses_no_row_and_no_match(spark, monkeypatch, words):
     candidates, rest = map(bag, sift(rows, others, "id"))
     assert candidates + rest == bag(rows)
     assert bag(others) <= candidates and candidates.total() < 25 + 1000 / words
+
+
+def test_an_erasure_shuffles_no_stored_row(spark, written, tmp_path):
+    monthly = [event(n, f"{2022 + n // 12}-{n % 12 + 1:02d}-01", buyer_id=1) for n in range(14)]
+    job = IncrementalJob(spark, str(tmp_path), [Output.HISTORY, Output.SNAPSHOTS])
+    job.run(feeds(spark, monthly), days("2022-01-01", "02-01"))
+    erase_buyers(job, frame(spark, {"buyer_id": "bigint"}, [(1,)]))
+    for name, table in (("history", job.history), ("snapshots", job.snapshots)):
+        assert shuffles(plan_of(written[name][-1])) == 0
+        assert tuples(table.read(), "buyer_id") == [(None,)] * 14

@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from tillbook.plans.history import HistoryTable
 from tillbook.plans.load import LoadJob
 from tillbook.session import concurrently
-from tillbook.sources.files import spread_writing
+from tillbook.sources.files import small_splits, spread_writing
 from tillbook.sources.tables import Table
 from tillbook.sources.workspace import Scratch
 
@@ -27,16 +28,18 @@ def erase_buyers(job: LoadJob, requests: DataFrame) -> None:
     them out of whatever it loads from then on, past days included.
     """
     job.erased.add(requests)
-    with Scratch(job.spark) as scratch, spread_writing(job.spark):
+    with Scratch(job.spark) as scratch, spread_writing(job.spark), small_splits(job.spark):
         buyers = scratch.keep(requests.selectExpr("string(buyer_id) AS erased").dropna().distinct())
-        tables = (job.history, job.snapshots)
-        concurrently(job.spark, (partial(_erase, table, buyers) for table in tables))
+        tables, count = (job.history, job.snapshots), buyers.count()
+        concurrently(job.spark, (partial(_erase, table, buyers, count) for table in tables))
 
 
-def _erase(table: Table, buyers: DataFrame) -> None:
+def _erase(table: Table, buyers: DataFrame, count: int) -> None:
     table.recover()
     for folder in table.abandoned():
         log.warning("%s was left by a stopped run and may hold erased buyers; remove it", folder)
+    # A broadcast leaves the rows of a partition together, so they can be written as they are read.
+    buyers, shuffled = broadcast_if_small(buyers, count), count > MAX_BROADCAST_ROWS
     is_listed = F.expr("string(buyer_id) = erased")
     scope = table.partitions_of(table.read().join(buyers, is_listed, "left_semi"))
     if not scope:
@@ -48,6 +51,6 @@ def _erase(table: Table, buyers: DataFrame) -> None:
         .withColumns({name: F.when(F.isnull("erased"), F.col(name)) for name in cleared})
     )
     if isinstance(table, HistoryTable):
-        table.revise(rows, scope)
+        table.revise(rows, scope, shuffled)
     else:
-        table.rewrite(table.gathered(rows), scope)
+        table.rewrite(table.gathered(rows) if shuffled else rows, scope)

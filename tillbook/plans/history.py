@@ -182,9 +182,10 @@ class HistoryTable(Table):
             kept = self.read(scope).join(wrong, VERSION_KEY, "left_anti")
             self.revise(kept.unionByName(right), scope)
 
-    def revise(self, filed: DataFrame, scope: set[str]) -> None:
-        """Rewrite the partitions in `scope` from versions that were shuffled by purchase."""
-        arranged = filed if 0 < len(scope) <= FEW_PARTITIONS else self.gathered(filed)
+    def revise(self, filed: DataFrame, scope: set[str], shuffled: bool = True) -> None:
+        """Rewrite the partitions in `scope` from versions that were `shuffled` or lie as read."""
+        is_scattered = shuffled and not 0 < len(scope) <= FEW_PARTITIONS
+        arranged = self.gathered(filed) if is_scattered else filed
         self.rewrite(self._stamped(arranged), scope)
 
     def _stamped(self, filed: DataFrame) -> DataFrame:
