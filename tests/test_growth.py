@@ -132,3 +132,12 @@ def test_an_erasure_shuffles_no_stored_row(spark, written, tmp_path):
     for name, table in (("history", job.history), ("snapshots", job.snapshots)):
         assert shuffles(plan_of(written[name][-1])) == 0
         assert tuples(table.read(), "buyer_id") == [(None,)] * 14
+
+
+def test_snapshot_ids_become_text_only_when_they_are_written(spark, written, tmp_path):
+    events = feeds(spark, [event(1, "2023-01-02", landed="01-01"), event(2, "2023-01-02")])
+    job = IncrementalJob(spark, str(tmp_path), [Output.HISTORY, Output.SNAPSHOTS])
+    for night in ("01-01", "01-02"):
+        job.run(events, days(night))
+    assert {dict(rows.dtypes)["purchase_id"] for rows in written["snapshots"]} == {"bigint"}
+    assert sorted(tuples(job.snapshots.read(), "purchase_id")) == [("1",), ("2",)]

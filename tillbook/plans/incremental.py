@@ -121,7 +121,7 @@ class IncrementalJob(LoadJob):
 
     def store_snapshots(self, states: DataFrame, days: Iterable[date] = ()) -> None:
         """Replace the snapshots of the days that `states` are dated, and empty the other `days`."""
-        rows = select_as(states, _DATED_PURCHASE)
+        rows = states.select(*_DATED_PURCHASE)
         rows = self.snapshots.gathered(rows.selectExpr("*", "transaction_date AS processing_date"))
         with spread_writing(self.spark):
             self.snapshots.replace(rows, self.snapshots.partitions_for(days))
@@ -146,7 +146,9 @@ class IncrementalJob(LoadJob):
         resting = self.history.current_before(days.start).join(
             select_as(spans, WIDE_PURCHASE), "purchase_id", "left_anti"
         )
-        rows = select_as(updated, _DATED_PURCHASE).union(select_as(resting, _DATED_PURCHASE))
+        # Numeric ids are smaller to shuffle, and become text only when they are written.
+        rows = updated.select(*_DATED_PURCHASE)
+        rows = rows.union(select_as(resting, dict(rows.dtypes)))
         return rows.where(days.covers("transaction_date"))
 
     def _write_snapshots(self, spans: DataFrame, run: Run) -> None:
