@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import bag, data_files, day, days, event, feeds, frame, tuples
+from tillbook.analytics import gmv
 from tillbook.operators.joins import sift
 from tillbook.operators.overlay import daily_updates
 from tillbook.operators.sizing import by_purchase
@@ -141,3 +142,11 @@ def test_snapshot_ids_become_text_only_when_they_are_written(spark, written, tmp
         job.run(events, days(night))
     assert {dict(rows.dtypes)["purchase_id"] for rows in written["snapshots"]} == {"bigint"}
     assert sorted(tuples(job.snapshots.read(), "purchase_id")) == [("1",), ("2",)]
+
+
+def test_the_cube_copies_totals_after_their_shuffle_and_in_small_tasks(events, small_tasks):
+    totals = gmv.cube(events)
+    after, before = plan_of(totals).split("Generate")
+    assert shuffles(after) == 1 and re.search(r"hashpartitioning\(buyer_id#\w+, 12\)", before)
+    counts = tuples(totals, "level", "purchases", "buyers")
+    assert sorted(counts) == [(level, 600, 50) for level in range(8)]

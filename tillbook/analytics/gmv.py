@@ -13,6 +13,7 @@ from tillbook.functions.dates import month_start
 from tillbook.functions.money import gmv, gmv_or_zero, or_zero, total
 from tillbook.operators.cuts import POSITIONS, Cut, CutChains
 from tillbook.operators.joins import join_summary
+from tillbook.operators.sizing import tasks_for
 from tillbook.operators.spans import DAYS, balances, expand
 from tillbook.operators.state import StateView
 from tillbook.sources.feeds import PURCHASE, Events, is_approved, usable
@@ -138,19 +139,30 @@ def cube(events: Events) -> DataFrame:
     """Purchases, distinct buyers and GMV by order month, subsidiary and status, with subtotals.
 
     `level` adds 4, 2 and 1 for the month, subsidiary and status being left out.
+
+    A buyer's totals are brought together before they are copied for each level. The copies never
+    cross the network, and a task tells apart only its own, bounded share of the buyers.
     """
     dimensions = ["order_month", "subsidiary", "purchase_status"]
+    levels = list(range(2 ** len(dimensions)))
+    shown = {
+        name: F.when(F.getbit("level", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(dimensions))
+    }
+    sums = [F.sum("purchases").alias("purchases"), total("gmv").alias("gmv")]
+    feed = events[PURCHASE]
     return (
         StateView("buyer_id", "order_date", "purchase_status", *VALUATION)
         .latest(events)
         .withColumns({"order_month": month_start("order_date"), "gmv": gmv()})
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("level"),
-            F.count("*").alias("purchases"),
-            F.count_distinct("buyer_id").alias("buyers"),
-            total("gmv").alias("gmv"),
-        )
-        .where("purchases > 0")
+        .groupBy("buyer_id", *dimensions)
+        .agg(F.count("*").alias("purchases"), total("gmv").alias("gmv"))
+        .repartition(tasks_for(feed.sparkSession, feed.count() * len(levels)), "buyer_id")
+        .withColumn("level", F.explode(F.lit(levels)))
+        .withColumns(shown)
+        .groupBy("buyer_id", "level", *dimensions)
+        .agg(*sums)
+        .groupBy("level", *dimensions)
+        .agg(F.count("buyer_id").alias("buyers"), *sums)
         .select("level", *dimensions, "purchases", "buyers", "gmv")
     )
