@@ -150,3 +150,9 @@ def test_the_cube_copies_totals_after_their_shuffle_and_in_small_tasks(events, s
     assert shuffles(after) == 1 and re.search(r"hashpartitioning\(buyer_id#\w+, 12\)", before)
     counts = tuples(totals, "level", "purchases", "buyers")
     assert sorted(counts) == [(level, 600, 50) for level in range(8)]
+
+
+def test_a_backfill_is_written_by_small_tasks(spark, events, small_tasks, tmp_path):
+    job = ReplayJob(spark, str(tmp_path), [Output.SNAPSHOTS])
+    job.run(events, FOUR_WEEKS)
+    assert_written_by_small_tasks(job.snapshots.path)
