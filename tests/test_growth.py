@@ -156,3 +156,14 @@ def test_a_backfill_is_written_by_small_tasks(spark, events, small_tasks, tmp_pa
     job = ReplayJob(spark, str(tmp_path), [Output.SNAPSHOTS])
     job.run(events, FOUR_WEEKS)
     assert_written_by_small_tasks(job.snapshots.path)
+
+
+def test_approvals_meet_their_events_in_one_shuffle(events):
+    plan = plan_of(gmv.at_approval(events))
+    assert shuffles(plan) == 1 and "Join" not in plan
+
+
+def test_a_busy_purchase_is_valued_at_its_first_approval(spark):
+    approvals = [event(1, f"2023-01-01 0{hour}:00", purchase_status="APROVADA") for hour in (2, 1)]
+    valued = gmv.at_approval({**feeds(spark, approvals), ITEM: repriced_every_second(spark)})
+    assert tuples(valued, "item_quantity", "approval_gmv", "current_gmv") == [(3600, 7200, 399_998)]

@@ -12,8 +12,7 @@ from tillbook.days import DayRange
 from tillbook.functions.dates import month_start
 from tillbook.functions.money import gmv, gmv_or_zero, or_zero, total
 from tillbook.operators.cuts import POSITIONS, Cut, CutChains
-from tillbook.operators.joins import join_summary
-from tillbook.operators.sizing import tasks_for
+from tillbook.operators.sizing import by_purchase, tasks_for
 from tillbook.operators.spans import DAYS, balances, expand
 from tillbook.operators.state import StateView
 from tillbook.sources.feeds import PURCHASE, Events, is_approved, usable
@@ -83,19 +82,34 @@ def as_known(events: Events, days: Sequence[date], waits: Sequence[int]) -> Data
 
 def at_approval(events: Events) -> DataFrame:
     """Each purchase valued as it stood at its first approval, beside its value now."""
-    approvals = (
-        usable(events[PURCHASE].where(is_approved()))
-        .groupBy("purchase_id")
-        .agg(F.min("transaction_datetime").alias("approved_at"))
+    approvals = usable(events[PURCHASE].where(is_approved())).selectExpr(
+        "purchase_id", "transaction_datetime AS approved_at"
     )
     view = StateView(*VALUATION, any_feed=True)
+    first_approval = F.min("approved_at")
     in_force = F.col("transaction_datetime") <= F.col("approved_at")
-    # The union keeps approvals without other events; an outer join could not split a hot purchase.
+
+    def around_approval(busy: DataFrame) -> DataFrame:
+        """The latest images up to a purchase's first approval, and the latest after it."""
+        firsts = busy.groupBy("purchase_id").agg(first_approval.alias("approved_at"))
+        return (
+            busy.drop("approved_at")
+            .join(F.broadcast(firsts), "purchase_id")
+            .groupBy("purchase_id", "approved_at", in_force)
+            .agg(F.max("transaction_datetime").alias("transaction_datetime"), *view.newest())
+        )
+
+    images = view.stack(events).select("purchase_id", "transaction_datetime", *view.images)
     return (
-        join_summary(view.stack(events), approvals, ["purchase_id"])
-        .unionByName(approvals, allowMissingColumns=True)
-        .groupBy("purchase_id", "approved_at")
-        .agg(view.state_where(in_force).alias("old"), view.state_where(F.lit(True)).alias("new"))
+        by_purchase(images.unionByName(approvals, allowMissingColumns=True), around_approval)
+        .withColumn("approved_at", first_approval.over(Window.partitionBy("purchase_id")))
+        .where("approved_at IS NOT NULL")
+        .groupBy("purchase_id")
+        .agg(
+            first_approval.alias("approved_at"),
+            view.state_where(in_force).alias("old"),
+            view.state_where(F.lit(True)).alias("new"),
+        )
         .select(
             "purchase_id",
             "approved_at",
