@@ -167,3 +167,14 @@ def test_a_busy_purchase_is_valued_at_its_first_approval(spark):
     approvals = [event(1, f"2023-01-01 0{hour}:00", purchase_status="APROVADA") for hour in (2, 1)]
     valued = gmv.at_approval({**feeds(spark, approvals), ITEM: repriced_every_second(spark)})
     assert tuples(valued, "item_quantity", "approval_gmv", "current_gmv") == [(3600, 7200, 399_998)]
+
+
+def test_spans_are_copied_for_reruns_after_their_shuffle(spark, events, written, tmp_path):
+    job = ReplayJob(spark, str(tmp_path), [Output.HISTORY])
+    job.run(feeds(spark, [event(6, "2022-12-31")]), days("2022-12-31"))
+    reruns = [(text, text) for text in ("2023-02-01", "2023-01-01") * 3]
+    requests.run_requests(job, events, request_log(spark, "replay", *reruns))
+    plan = plan_of(written["history"][-1])
+    assert re.search(r"(?s)BroadcastHashJoin \[chain.*REPARTITION_BY_NUM", plan)
+    versions = bag(job.history.read(), "purchase_id")
+    assert {key: count for (key,), count in versions.items() if count > 1} == {5: 3, 6: 2}
