@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from contextlib import closing
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -178,3 +179,12 @@ def test_spans_are_copied_for_reruns_after_their_shuffle(spark, events, written,
     assert re.search(r"(?s)BroadcastHashJoin \[chain.*REPARTITION_BY_NUM", plan)
     versions = bag(job.history.read(), "purchase_id")
     assert {key: count for (key,), count in versions.items() if count > 1} == {5: 3, 6: 2}
+
+
+def test_a_restart_neither_shuffles_nor_rewrites_the_versions(spark, events, written, tmp_path):
+    job = IncrementalJob(spark, str(tmp_path), [Output.HISTORY, Output.SNAPSHOTS])
+    with closing(job.steps(events, FOUR_WEEKS)) as steps:
+        assert next(steps) is Output.HISTORY
+    job.run(events, FOUR_WEEKS)
+    assert [shuffles(plan_of(rows)) for rows in written["history"]] == [0]
+    assert job.history.read().count() == job.snapshots.read().count() == 600
