@@ -188,3 +188,11 @@ def test_a_restart_neither_shuffles_nor_rewrites_the_versions(spark, events, wri
     job.run(events, FOUR_WEEKS)
     assert [shuffles(plan_of(rows)) for rows in written["history"]] == [0]
     assert job.history.read().count() == job.snapshots.read().count() == 600
+
+
+def test_requested_versions_are_written_without_being_gathered(spark, events, written, tmp_path):
+    job = IncrementalJob(spark, str(tmp_path), [Output.HISTORY])
+    log = request_log(spark, "incremental", ("2023-01-01", "2023-02-01"))
+    requests.run_incremental_requests(job, events, log)
+    assert [shuffles(plan_of(rows)) for rows in written["history"]] == [0]
+    assert job.history.read().count() == 601
