@@ -10,11 +10,12 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import bag, data_files, day, days, event, feeds, frame, tuples
+from tests.support import bag, data_files, day, days, event, feeds, frame, settings, tuples
 from tillbook.analytics import gmv
 from tillbook.operators.joins import sift
 from tillbook.operators.overlay import daily_updates
 from tillbook.operators.sizing import by_purchase
+from tillbook.operators.versions import close_superseded
 from tillbook.plans import requests
 from tillbook.plans.erasure import erase_buyers
 from tillbook.plans.incremental import IncrementalJob
@@ -196,3 +197,18 @@ def test_requested_versions_are_written_without_being_gathered(spark, events, wr
     requests.run_incremental_requests(job, events, log)
     assert [shuffles(plan_of(rows)) for rows in written["history"]] == [0]
     assert job.history.read().count() == 601
+
+
+def test_a_merge_leaves_unaffected_versions_in_the_tasks_that_read_them(spark):
+    def versions(ids, start):
+        dates = (f"DATE '{start}' AS {name}" for name in ("valid_from", "processing_date"))
+        ends = (f"date(NULL) AS {name}" for name in ("valid_to", "closed_on"))
+        return ids.selectExpr("id AS purchase_id", *dates, *ends)
+
+    stored = versions(spark.range(4000, numPartitions=4), "2023-01-01")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = close_superseded(stored, versions(spark.range(0, 4000, 1000), "2023-01-02"))
+        rows = tuples(merged.selectExpr("valid_to", "purchase_id DIV 1000", "spark_partition_id()"))
+    assert [end for end, *_ in rows if end] == [day("01-02")] * 4
+    kept = {(source, task) for end, source, task in rows if not end}
+    assert len(kept) == len({task for _, task in kept}) == 4
