@@ -10,7 +10,18 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import bag, data_files, day, days, event, feeds, frame, settings, tuples
+from tests.support import (
+    bag,
+    data_files,
+    day,
+    days,
+    event,
+    feeds,
+    frame,
+    settings,
+    tuples,
+    write_data_folder,
+)
 from tillbook.analytics import gmv
 from tillbook.operators.joins import sift
 from tillbook.operators.overlay import daily_updates
@@ -24,7 +35,9 @@ from tillbook.plans.replay import ReplayJob
 from tillbook.sources.exports import RUN_REQUEST_SCHEMA
 from tillbook.sources.feeds import ITEM
 from tillbook.sources.schemas import conform
+from tillbook.sources.streams import stream_events
 from tillbook.sources.tables import Table
+from tillbook.streaming.activity import StatusWindows
 
 # Six hundred purchases of seven products, all from the first of January.
 PURCHASES = [event(key, "2023-01-01", buyer_id=key % 50) for key in range(600)]
@@ -212,3 +225,13 @@ def test_a_merge_leaves_unaffected_versions_in_the_tasks_that_read_them(spark):
     assert [end for end, *_ in rows if end] == [day("01-02")] * 4
     kept = {(source, task) for end, source, task in rows if not end}
     assert len(kept) == len({task for _, task in kept}) == 4
+
+
+def test_status_windows_keep_one_row_of_state_per_event(spark, tmp_path):
+    twice = [*PURCHASES, *(event(key, "2023-01-01 01:00") for key in range(600))]
+    folder = write_data_folder(tmp_path, purchase_events=twice)
+    job = StatusWindows(spark, str(tmp_path / "job"))
+    query = job.start(stream_events(spark, folder, *job.feeds))
+    query.awaitTermination()
+    assert [state.numRowsUpdated for state in query.lastProgress.stateOperators] == [1200]
+    assert tuples(job.result(), "events", "purchases") == [(1200, 600)] * 4

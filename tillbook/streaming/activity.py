@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import interval, time_slot
+from tillbook.operators.sizing import by_purchase
 from tillbook.sources.feeds import PURCHASE, Events, timed
 from tillbook.streaming.job import Batch, StreamJob
 from tillbook.streaming.repeats import first_arrivals
@@ -18,6 +19,7 @@ _STATUS_WINDOW = {
     "window_end": "timestamp_ntz",
     "purchase_status": "string",
 }
+_PRESENCE = {"purchase_id": "bigint", **_STATUS_WINDOW}
 _BURST = {
     "purchase_id": "bigint",
     "first_event": "timestamp_ntz",
@@ -29,9 +31,10 @@ _BURST = {
 class StatusWindows(StreamJob):
     """Distinct events and distinct purchases per status in sliding windows.
 
-    Both counts are exact. The state store remembers each event, and each purchase's presence in a
-    window, as a row of its own, and a row adds 1 in the batch that first shows it. So no window
-    ever holds a set of its purchases.
+    Both counts are exact. Each event, and each purchase's presence in a window, is remembered as a
+    row of its own, and a row adds 1 in the batch that first shows it. So no window ever holds a set
+    of its purchases. The events are in the state store. The presences, which are several times as
+    many, are merged into a table in bulk rather than looked up one by one.
     """
 
     feeds = (PURCHASE,)
@@ -44,21 +47,30 @@ class StatusWindows(StreamJob):
         self.slide = slide
         counts = {**_STATUS_WINDOW, "events": "bigint", "purchases": "bigint"}
         self.counts = UpsertTable(spark, f"{root}/counts", counts, list(_STATUS_WINDOW))
+        presence = {**_PRESENCE, "first_batch": "bigint"}
+        self.presences = UpsertTable(spark, f"{root}/presences", presence, list(_PRESENCE))
 
     def prepare(self, streams: Events) -> DataFrame:
         events = timed(streams[PURCHASE]).selectExpr(
-            "purchase_id", "purchase_status", "transaction_datetime AS instant", "true AS is_event"
+            "purchase_id", "purchase_status", "transaction_datetime AS instant"
         )
-        presences = self._in_windows(events).withColumns(
-            {"instant": F.col("window_start"), "is_event": F.lit(False)}
-        )
-        return first_arrivals(events.unionByName(presences.select(events.columns)))
+        return first_arrivals(events)
 
     def apply(self, batch: Batch) -> None:
-        # An event counts in all windows that hold it, a presence in the one that starts with it.
-        counted = self._in_windows(batch.rows).where("is_event OR instant = window_start")
-        is_event = F.col("is_event").cast("int")
-        self.counts.add(batch, counted.withColumns({"events": is_event, "purchases": 1 - is_event}))
+        def earliest(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*_PRESENCE).agg(F.min("first_batch").alias("first_batch"))
+
+        events = self._in_windows(batch.scratch.keep(batch.rows))
+        presences = self.presences.merge(
+            batch,
+            events.withColumn("first_batch", F.lit(batch.id)),
+            lambda rows: earliest(by_purchase(rows, earliest)),
+        )
+        entered = presences.where(F.col("first_batch") == batch.id)
+        amounts = events.selectExpr(*_STATUS_WINDOW, "1 AS events", "0 AS purchases").unionByName(
+            entered.selectExpr(*_STATUS_WINDOW, "0 AS events", "1 AS purchases")
+        )
+        self.counts.add(batch, amounts)
 
     def result(self) -> DataFrame:
         return self.counts.read()
