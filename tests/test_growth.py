@@ -29,9 +29,10 @@ from tillbook.operators.sizing import by_purchase
 from tillbook.operators.versions import close_superseded
 from tillbook.plans import requests
 from tillbook.plans.erasure import erase_buyers
+from tillbook.plans.facts import FactTable
 from tillbook.plans.incremental import IncrementalJob
 from tillbook.plans.load import Output
-from tillbook.plans.replay import ReplayJob
+from tillbook.plans.replay import ReplayJob, daily_snapshots
 from tillbook.sources.exports import RUN_REQUEST_SCHEMA
 from tillbook.sources.feeds import ITEM
 from tillbook.sources.schemas import conform
@@ -246,3 +247,9 @@ def test_hashes_stay_compact_through_a_merge_and_a_rollback(spark, events, tmp_p
     hashes = [each.row_group(0).column(each.schema.names.index("hash_diff")) for each in filled]
     assert sum(column.num_values for column in hashes) == 600
     assert sum(column.total_compressed_size for column in hashes) < 600 * 45
+
+
+def test_facts_are_written_by_small_tasks(spark, events, small_tasks, tmp_path):
+    facts = FactTable(spark, str(tmp_path))
+    facts.load(daily_snapshots(events, FOUR_WEEKS), FOUR_WEEKS)
+    assert_written_by_small_tasks(facts.path)
