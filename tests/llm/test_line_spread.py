@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents
-from tests.support import bag, tuples
+from tests.support import bag, settings, tuples
 from tillbook.llm.line_spread import (
     drop_boilerplate,
     hashed_lines,
@@ -62,3 +63,17 @@ def test_coarse_sketches_of_two_crawls_still_give_the_exact_verdicts(spark):
     recounted = sorted(n_sites for n_sites, exact in found if exact)
     assert len(found) == 301
     assert recounted[:20] == list(range(200, 220)) and len(recounted) < 150
+
+
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_texts_without_boilerplate_stay_in_the_tasks_that_read_them(spark, keep_first):
+    corpus = spark.range(400, numPartitions=4).selectExpr(
+        "id AS doc_id", r"if(id % 100 = 0, 'notice\n', '') || id AS text", "'s' || id AS source"
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        cleaned = remove_boilerplate(corpus, min_sites=3, keep_first=keep_first)
+        placed = cleaned.selectExpr("n_removed_lines", "doc_id DIV 100", "spark_partition_id()")
+        rows = tuples(placed)
+    assert len(rows) == 400 and sum(removed for removed, *_ in rows) == 4 - keep_first
+    kept = {(source, task) for removed, source, task in rows if not removed}
+    assert len(kept) == len({task for _, task in kept}) == 4

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import bind, host_of, indexes, row_key, trim_spaces
-from tillbook.operators.joins import join_summary
+from tillbook.operators.joins import join_summary, sift
 from tillbook.sources.workspace import Scratch, materialize
 
 MIN_SITES = 10
@@ -53,7 +53,10 @@ def remove_boilerplate(
 
     text = F.col("original.text")
     keyed = documents.select(row_key("text"), F.struct("*").alias("original"))
-    return keyed.join(removals, "row_key", "left").select(
+    # Removals grow with the corpus and are never broadcast. Only texts that may have any meet them.
+    candidates, untouched = sift(keyed, removals, "row_key")
+    matched = candidates.join(removals.hint("merge"), "row_key", "left")
+    return matched.unionByName(untouched, allowMissingColumns=True).select(
         "original.doc_id",
         F.when(F.isnull("gone"), text).otherwise(bind(F.split(text, "\n"), rest)).alias("text"),
         F.coalesce(F.array_size("gone"), F.lit(0)).cast("long").alias("n_removed_lines"),
