@@ -174,6 +174,14 @@ def test_a_backfill_is_written_by_small_tasks(spark, events, small_tasks, tmp_pa
     assert_written_by_small_tasks(job.snapshots.path)
 
 
+def test_a_backfills_history_is_made_by_small_tasks(spark, events, small_tasks, written, tmp_path):
+    job = ReplayJob(spark, str(tmp_path), [Output.HISTORY])
+    job.run(events, FOUR_WEEKS)
+    sizes = [pq.read_metadata(path).num_rows for path in data_files(job.history.path)]
+    assert sum(sizes) == len(PURCHASES) and max(sizes) <= TASK_ROWS / 2
+    assert [shuffles(plan_of(rows)) for rows in written["history"]] == [1]
+
+
 def test_approvals_meet_their_events_in_one_shuffle(events):
     plan = plan_of(gmv.at_approval(events))
     assert shuffles(plan) == 1 and "Join" not in plan
@@ -253,3 +261,14 @@ def test_facts_are_written_by_small_tasks(spark, events, small_tasks, tmp_path):
     facts = FactTable(spark, str(tmp_path))
     facts.load(daily_snapshots(events, FOUR_WEEKS), FOUR_WEEKS)
     assert_written_by_small_tasks(facts.path)
+
+
+def test_short_spans_do_not_crowd_the_long_ones_into_few_tasks(spark, small_tasks, tmp_path):
+    restless = [event(key, f"2023-01-{n:02d}") for key in range(300) for n in (1, *range(8, 15))]
+    job = ReplayJob(spark, str(tmp_path), [Output.SNAPSHOTS])
+    job.run(feeds(spark, restless), days("01-01", "01-14"))
+    by_task = Counter()
+    for path in data_files(job.snapshots.path):
+        by_task[path.name.split("-")[1]] += pq.read_metadata(path).num_rows
+    assert by_task.total() == 300 * 14
+    assert max(by_task.values()) <= 1.5 * TASK_ROWS

@@ -56,9 +56,9 @@ def gather_blocks(
     Expanded as they are, each task would sort hundreds of times its input and leave a file in
     every partition; expanded before a shuffle, every row of the table would cross the network.
 
-    The spans are counted first, so that a task gets no more than it can sort in memory once they
-    are expanded and each step is written in so many `copies`. They stand in `order` within a block,
-    as like values side by side make small files.
+    The pieces are counted first. Tasks get equal numbers of them, whatever their lengths, so a task
+    gets no more than it can sort in memory if all fill their block and each step is written in so
+    many `copies`. They stand in `order` within a block: like values side by side make small files.
     """
     if steps <= BLOCK_STEPS:
         return spans
@@ -68,12 +68,12 @@ def gather_blocks(
         return F.floor((last - step).cast("int") / BLOCK_STEPS).cast("int")
 
     blocks = F.when(first <= final, F.sequence(block_of(final), block_of(first)))
-    (rows,) = spans.where(first <= final).agg(F.sum((final - first).cast("int") + 1)).first()
+    pieces = spans.withColumn("block", F.explode(blocks))
+    tasks = tasks_for(spans.sparkSession, pieces.count() * BLOCK_STEPS * copies)
     place = [*by, "block", *order, "purchase_id"]
     block_end = last - F.col("block") * BLOCK_STEPS
     return (
-        spans.withColumn("block", F.explode(blocks))
-        .repartitionByRange(tasks_for(spans.sparkSession, (rows or 0) * copies), *place)
+        pieces.repartitionByRange(tasks, *place)
         .sortWithinPartitions(*place)
         .withColumns(
             {

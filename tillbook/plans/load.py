@@ -50,6 +50,8 @@ class LoadJob(ABC):
     tracked: Sequence[str]
     # The order of the writes. The tables of one phase are written side by side.
     phases: Sequence[Sequence[Output]]
+    # The tables whose writers count the spans before they read them.
+    counted: frozenset[Output] = frozenset()
 
     def __init__(self, spark: SparkSession, root: str, outputs: Iterable[Output] = Output) -> None:
         self.spark = spark
@@ -97,7 +99,7 @@ class LoadJob(ABC):
         with self.runs.running(days) as run, Scratch(self.spark) as scratch:
             spans = self._spans(self.admit(events), days)
             self._prepare(run)
-            if len(self.outputs) > 1 or self.history.partitions():
+            if len(self.outputs) > 1 or self.outputs & self.counted or self.history.partitions():
                 spans = scratch.keep(spans)
             for phase in self.phases:
                 due = [output for output in phase if output in self.outputs]

@@ -16,6 +16,7 @@ from tillbook.days import DayRange
 from tillbook.functions.changes import BOOKING_ATTRIBUTES, comparable
 from tillbook.functions.dates import is_one_of, month_start
 from tillbook.functions.money import AMOUNT, gmv, gmv_or_zero
+from tillbook.operators.sizing import tasks_for
 from tillbook.operators.spans import DAYS, Axis, balances, expand, gather_blocks
 from tillbook.operators.state import StateView
 from tillbook.operators.timeline import daily_timeline
@@ -53,7 +54,8 @@ def snapshots_of(spans: DataFrame, days: DayRange) -> DataFrame:
     """A daily timeline as the snapshots of `days`, arranged for writing a partition per day."""
     last = F.lit(days.end)
     blocks = gather_blocks(spans, DAYS, last, len(days), order=SNAPSHOT_ORDER)
-    return as_snapshot(expand(blocks, DAYS, last))
+    # Left to the writer, this sort would also hold every row's GMV, the widest of its numbers.
+    return as_snapshot(expand(blocks, DAYS, last).sortWithinPartitions(DAYS.step))
 
 
 def daily_snapshots(events: Events, days: DayRange) -> DataFrame:
@@ -120,6 +122,7 @@ class ReplayJob(LoadJob):
     version_schema = {**snapshot_schema, "opened_by": "int", "closed_by": "int"}
     tracked = BOOKING_ATTRIBUTES
     phases = (tuple(Output),)
+    counted = frozenset({Output.HISTORY, Output.SNAPSHOTS})
 
     def __init__(
         self,
@@ -187,11 +190,13 @@ class ReplayJob(LoadJob):
         days: DayRange,
         scope: set[str],
         purchases: DataFrame | None = None,
+        sized: bool = False,
     ) -> None:
         """Apply the close-only rule to `runs`, in place of any earlier ones with that `number`.
 
         The partitions in `scope` are rewritten. If `purchases` are named, the runs are theirs
-        alone, and all other versions are copied without being looked at.
+        alone, and all other versions are copied without being looked at. If `sized`, the runs are
+        counted first, and dealt to as many tasks as it takes to sort them in memory.
         """
         own = {name: F.col(name) == number for name in ("opened_by", "closed_by")}
         stored = undo(self.history.read(scope), *own.values())
@@ -208,6 +213,9 @@ class ReplayJob(LoadJob):
             "request_id",
         )
         runs = runs.unionByName(current, allowMissingColumns=True)
+        if sized:
+            # A task sorts its runs, and the versions that it makes of them while it holds those.
+            runs = runs.repartition(tasks_for(self.spark, 2 * runs.count()), "purchase_id")
         versions = close_only_versions(runs, self.tracked).withColumns(
             {
                 "transaction_date": F.col("valid_from"),
@@ -216,6 +224,9 @@ class ReplayJob(LoadJob):
                 "closed_by": F.when(~F.col("is_current"), number),
             }
         )
+        if sized and not self.history.partitions():
+            self.history.reset(versions, days.end, days.start)
+            return
         self.history.revise(self.history.filed(versions, days.end).unionByName(untouched), scope)
 
     def _prepare(self, run: Run) -> None:
@@ -236,7 +247,7 @@ class ReplayJob(LoadJob):
         if run.attempt > 1 or not history.partitions():
             # An earlier attempt may have touched any purchase.
             scope |= history.periods(current=True)
-            self.merge_runs(eventful_runs(spans, days.end), run.number, days, scope)
+            self.merge_runs(eventful_runs(spans, days.end), run.number, days, scope, sized=True)
             return
 
         def values(states: DataFrame) -> DataFrame:
