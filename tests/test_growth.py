@@ -272,3 +272,16 @@ def test_short_spans_do_not_crowd_the_long_ones_into_few_tasks(spark, small_task
         by_task[path.name.split("-")[1]] += pq.read_metadata(path).num_rows
     assert by_task.total() == 300 * 14
     assert max(by_task.values()) <= 1.5 * TASK_ROWS
+
+
+def test_a_restarted_first_load_looks_up_no_earlier_versions(spark, events, written, tmp_path):
+    job = IncrementalJob(spark, str(tmp_path), [Output.HISTORY, Output.SNAPSHOTS])
+    loaded = days("01-01", "02-01")
+    with closing(job.steps(events, loaded)) as steps:
+        assert next(steps) is Output.HISTORY
+    spans = job.lay_over(daily_updates(events), job.history.current_before(loaded.start))
+    assert shuffles(plan_of(spans)) == 1
+    job.run(events, loaded)
+    assert "Join" not in plan_of(written["snapshots"][-1])
+    assert (job.history.read().count(), job.snapshots.read().count()) == (601, 600)
+    assert job.history.current_before(loaded.end).count() == 600

@@ -15,7 +15,7 @@ from tillbook.operators.spans import Axis
 from tillbook.operators.versions import VERSION_KEY, close_superseded, undo
 from tillbook.plans.layouts import VALIDITY
 from tillbook.sources.files import small_splits
-from tillbook.sources.schemas import Schema, select_as
+from tillbook.sources.schemas import Schema, empty_frame, select_as
 from tillbook.sources.tables import Partitions, Table
 
 BOOKKEEPING = {
@@ -72,6 +72,9 @@ class HistoryTable(Table):
         still_current = self.periods(current=True, through=day - ONE_DAY)
         closed_since = self.periods(current=False, since=day)
         versions = self._before(day, still_current | closed_since).where("is_current")
+        if closed_since and versions.isEmpty():
+            # The first load is being repeated. Spark would shuffle all its purchases to match none.
+            return empty_frame(self.spark, self.schema)
         return versions.withColumn("period", month_start("processing_date"))
 
     def valid_on(self, day: date) -> DataFrame:
