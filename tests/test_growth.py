@@ -236,6 +236,16 @@ def test_a_merge_leaves_unaffected_versions_in_the_tasks_that_read_them(spark):
     assert len(kept) == len({task for _, task in kept}) == 4
 
 
+def test_versions_come_to_the_tasks_that_hold_their_updates(spark, events, small_tasks, tmp_path):
+    job = IncrementalJob(spark, str(tmp_path), [Output.HISTORY], dated_by_arrival=True)
+    job.run(events, FOUR_WEEKS)
+    repriced = [event(key, "2023-02-01", price="1.50") for key in range(500, 2500)]
+    spans = job.lay_over(daily_updates(feeds(spark, items=repriced)), job.history.current())
+    assert shuffles(plan_of(spans).partition("Union")[0]) == 0
+    assert bag(spans, "day") == {(None,): 100, (day("02-01"),): 2000}
+    assert spans.where("buyer_id = purchase_id % 50").count() == 200
+
+
 def test_status_windows_keep_one_row_of_state_per_event(spark, tmp_path):
     twice = [*PURCHASES, *(event(key, "2023-01-01 01:00") for key in range(600))]
     folder = write_data_folder(tmp_path, purchase_events=twice)
@@ -285,3 +295,12 @@ def test_a_restarted_first_load_looks_up_no_earlier_versions(spark, events, writ
     assert "Join" not in plan_of(written["snapshots"][-1])
     assert (job.history.read().count(), job.snapshots.read().count()) == (601, 600)
     assert job.history.current_before(loaded.end).count() == 600
+
+
+def test_version_ids_become_text_only_after_they_are_sorted(spark, events, written, tmp_path):
+    job = IncrementalJob(spark, str(tmp_path), [Output.HISTORY], dated_by_arrival=True)
+    for loaded in (FOUR_WEEKS, days("02-01")):
+        job.run(events, loaded)
+    assert {kind for name, kind in written["history"][0].dtypes if "_id" in name} == {"bigint"}
+    repriced = job.history.read().where("purchase_id = '5'")
+    assert bag(repriced, "buyer_id", "valid_to") == {("5", day("02-01")): 1, ("5", None): 1}

@@ -70,7 +70,8 @@ def overlay(updates: DataFrame, current: DataFrame) -> DataFrame:
     fleeting = ["transaction_date", *(name for name in ALL_ATTRIBUTES if types[name] == "string")]
     seed = {name: types[name] for name in ("purchase_id", *STATE_COLUMNS)}
     candidates, _ = sift(select_as(current, {**seed, "period": "date"}), updates, "purchase_id")
-    seeds = candidates.join(updates, "purchase_id", "left_semi")
+    # This brings the versions to the updates. After a broadcast, both would have to be shuffled.
+    seeds = candidates.join(updates.hint("merge"), "purchase_id", "left_semi")
     states = _lay_over(updates.unionByName(seeds, allowMissingColumns=True), fleeting)
     return _as_spans(states, fleeting)
 

@@ -108,18 +108,17 @@ class HistoryTable(Table):
 
     def filed(self, versions: DataFrame, through: date | None = None) -> DataFrame:
         """`versions` in the table's layout, with the period they belong in after a load."""
-        closed_period = F.least(F.last_day("closed_on"), F.lit(through).cast("date"))
-        opened_period = month_start("processing_date")
-        period = F.when(F.col("is_current"), opened_period).otherwise(closed_period)
-        unstamped = {name: F.lit(None) for name in _STAMPS if name not in versions.columns}
-        return select_as(versions.withColumns({"period": period, **unstamped}), self.schema)
+        return _filed(versions, through, self.schema)
 
     def reset(
         self, versions: DataFrame, through: date | None = None, since: date = date.min
     ) -> None:
         """Make `versions`, loaded `since` one day and `through` another, the whole history."""
         self.recover()
-        filed = self.filed(versions, through)
+        # Numeric ids take a third of the room in a sort, and become text only when written.
+        numbers = {n: kind for n, kind in versions.dtypes if kind == "bigint"}
+        narrow = {n: numbers.get(n, kind) for n, kind in self.schema.items() if kind == "string"}
+        filed = _filed(versions, through, {**self.schema, **narrow})
         is_short = through is not None and (through - since).days < FEW_DAYS
         arranged = filed.sortWithinPartitions(*self.partition_by)
         with small_splits(self.spark):
@@ -218,6 +217,14 @@ class HistoryTable(Table):
             )
 
 
+def _filed(versions: DataFrame, through: date | None, schema: Schema) -> DataFrame:
+    closed_period = F.least(F.last_day("closed_on"), F.lit(through).cast("date"))
+    opened_period = month_start("processing_date")
+    period = F.when(F.col("is_current"), opened_period).otherwise(closed_period)
+    unstamped = {name: F.lit(None) for name in _STAMPS if name not in versions.columns}
+    return select_as(versions.withColumns({"period": period, **unstamped}), schema)
+
+
 def _fingerprint(versions: DataFrame) -> Row:
     """A count and a 64-bit checksum that ignore the order of the rows, and so need no shuffle."""
     # The hash passes over nulls, so it is told where they are.
