@@ -28,7 +28,7 @@ from tillbook.operators.joins import sift
 from tillbook.operators.overlay import daily_updates
 from tillbook.operators.sizing import by_purchase
 from tillbook.operators.versions import close_superseded
-from tillbook.plans import requests
+from tillbook.plans import queries, requests
 from tillbook.plans.erasure import erase_buyers
 from tillbook.plans.facts import FactTable
 from tillbook.plans.incremental import IncrementalJob
@@ -329,3 +329,11 @@ def test_a_rollback_only_adds_to_earlier_months(spark, events, tmp_path, monkeyp
     job.roll_back(day("02-01"))
     assert contents(job) == before
     assert january and january <= data_files(job.history.path)
+
+
+def test_facts_are_sorted_without_the_attributes_that_they_drop(spark, written, tmp_path):
+    folder = write_data_folder(tmp_path, purchase_events=PURCHASES, product_item_events=ITEMS)
+    assert queries.daily_gmv(spark, folder, FOUR_WEEKS).count() == len(FOUR_WEEKS)
+    (rows,) = written["fact_purchase"]
+    assert not re.search("buyer_id|producer_id", plan_of(rows))
+    assert rows.count() == len(PURCHASES) * len(FOUR_WEEKS)
